@@ -17,6 +17,7 @@ from uptake.schemas import field_key, series_key
 
 AGGREGATIONS = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max}
 QUARTILES = (25, 50, 75)
+VARIANCE_MODULUS = 2.0**16
 
 # Exact quantiles hold one period's values in memory: at most 22 MB at this length.
 LONGEST_EXACT_PERIOD = 31 * DAY
@@ -36,29 +37,44 @@ def min_max(points: DataFrame, period: timedelta) -> DataFrame:
     )
 
 
-def statistics(spread_of: Column) -> list[Column]:
-    """Count, extremes, mean and sum of `value`, and the sample variance and deviation."""
+def sample_variance(value: Column) -> Column:
+    """The sample variance, accurate also for a counter in the billions that moves by ones.
+
+    The usual running update loses as many digits as the values share. Values that lie close
+    together differ exactly as their remainders by a power of two do, unless a multiple of it lies
+    between them, so the variance is taken from the first of two staggered remainders that has not
+    wrapped. It stays a plain aggregate, which tasks and micro-batches can combine.
+    """
+
+    def remainders(number: Column) -> list[Column]:
+        remainder = number % VARIANCE_MODULUS
+        return [remainder, (remainder + F.signum(number) * VARIANCE_MODULUS / 2) % VARIANCE_MODULUS]
+
+    least, greatest = F.min(value), F.max(value)
+    choices = (
+        F.when(high - low == greatest - least, F.var_samp(each))
+        for each, low, high in zip(*map(remainders, (value, least, greatest)), strict=True)
+    )
+    return F.coalesce(*choices, F.var_samp(value))
+
+
+def statistics() -> list[Column]:
+    """Count, extremes, mean, sum, sample variance and deviation of `value`."""
+    variance = sample_variance(F.col("value"))
     return [
         F.count("*").alias("n_points"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
         F.sum("value").alias("sum_value"),
-        F.var_samp(spread_of).alias("variance"),
-        F.sqrt(F.var_samp(spread_of)).alias("stdev"),
+        variance.alias("variance"),
+        F.sqrt(variance).alias("stdev"),
     ]
 
 
 def basic_stats(points: DataFrame, period: timedelta) -> DataFrame:
-    """Count, extremes, mean, sum and spread; the spread of a single point is null.
-
-    Spread is measured from the group's least value, so a counter in the billions that moves by
-    ones keeps all its digits.
-    """
-    key = [*field_key(points), "period_start"]
-    excess = F.col("value") - F.min("value").over(Window.partitionBy(*key))
-    shifted = in_periods(points, period).withColumn("excess", excess)
-    return shifted.groupBy(*key).agg(*statistics(F.col("excess")))
+    """Count, extremes, mean, sum and spread; the spread of a single point is null."""
+    return in_periods(points, period).groupBy(*field_key(points), "period_start").agg(*statistics())
 
 
 def summarise(points: DataFrame, *periods: Column | str) -> DataFrame:
