@@ -13,27 +13,24 @@ from uptake.functions.numbers import plain_decimal
 
 NANOS_PER_SECOND = 10**9
 
-# The pieces of a line. All repeats are possessive, so a line of any length is read in one pass.
-NAME = r"(?:[^,= \\]++|\\[,= \\])++"
-NUMBER = r"-?\d++i|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-NOT_A_NUMBER = r'true|false|"(?:[^"\\]++|\\.)*+"'
-FIELD = rf"{NAME}=(?:{NUMBER}|{NOT_A_NUMBER})"
-HEAD = rf"{NAME}(?:,{NAME}={NAME})*+"
-LINE = rf"(?s)\A{HEAD} ({FIELD}(?:,{FIELD})*+) -?\d++\z"
+# For reading, each escaped character is masked by a line feed, which no line holds, and a letter.
+# A masked line can be cut at its separators without a regular expression.
+MASKS = {"\\": "\nb", ",": "\nc", "=": "\ne", " ": "\ns"}
+
+# The pieces of a masked line. All repeats are possessive, so a line of any length takes one pass.
+NAME = r"[^,= \\]++"
+VALUE = r"(?:-?(?:\d++i|(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)|true|false)"
+LINE = rf"\A{NAME}(?:,{NAME}={NAME})*+ {NAME}={VALUE}(?:,{NAME}={VALUE})*+ -?\d++\z"
+UP_TO_STRING = rf'(?s)((?:\A[^ ]*+ |\G,)(?:{NAME}={VALUE},)*+{NAME}=)"(?:[^"\\]++|\\.)*+"'
 
 
 def escape(text: Column) -> Column:
     """Protect the characters that separate the pieces of a line."""
-    for character in "\\,= ":
+    for character in MASKS:
         text = F.replace(text, F.lit(character), F.lit("\\" + character))
     return text
 
 
-def unescape(text: Column) -> Column:
-    """Undo `escape`."""
-    return F.when(text.contains("\\"), F.regexp_replace(text, r"\\(.)", "$1")).otherwise(text)
-
-
 def format_line(tags: Sequence[str]) -> Column:
     """The line for a row of `measurement`, the given tag columns, a `fields` map and `ts`.
 
@@ -59,64 +56,75 @@ def is_blank_or_comment(line: Column) -> Column:
 
 
 def split_line(line: Column) -> Column:
-    """A line's pieces, still escaped, as a struct.
+    """A line's three pieces, masked, for the functions below.
 
-    `head` is the measurement followed by each tag's name and text; `names` and `values` are the
-    fields, with an empty value for those that are not numeric. A line of the wrong form has no
-    fields, and `nanos` is null unless it fits 64 bits.
+    Strings are not stored, so each is replaced by `true`, which is not stored either.
     """
-    head = F.regexp_extract(line, rf"\A{HEAD}", 0)
-    field = F.lit(rf"(?s)({NAME})=(?:({NUMBER})|{NOT_A_NUMBER})")
-    return F.transform(
-        F.array(F.regexp_extract(line, LINE, 1)),
-        lambda fields: F.struct(
-            F.regexp_extract_all(head, F.lit(NAME), 0).alias("head"),
-            F.regexp_extract_all(fields, field, 1).alias("names"),
-            F.regexp_extract_all(fields, field, 2).alias("values"),
-            F.substring_index(line, " ", -1).try_cast("bigint").alias("nanos"),
-        ),
-    )[0]
+    masked = line
+    for character, mask in MASKS.items():
+        masked = F.replace(masked, F.lit("\\" + character), F.lit(mask))
+    without_strings = F.regexp_replace(masked, UP_TO_STRING, "$1true")
+    plain = F.when(line.contains('"'), without_strings).when(line.contains("\\"), masked)
+    return F.split(plain.otherwise(line), " ")
 
 
 def is_well_formed(pieces: Column) -> Column:
-    """Whether a split line has the right form, a valid time and no tag or field twice."""
-    tag_names = F.filter(pieces["head"], lambda _, position: position % 2 == 1)
-    return (
-        (F.size(pieces["names"]) > 0)
-        & pieces["nanos"].isNotNull()
-        & _all_differ(pieces["names"])
-        & _all_differ(tag_names)
-    )
+    """Whether a split line has the right form, a 64-bit time and no tag or field twice."""
+    names_differ = _names_differ(_tag_pairs(pieces)) & _names_differ(_field_pairs(pieces))
+    return F.array_join(pieces, " ").rlike(LINE) & _nanos(pieces).isNotNull() & names_differ
 
 
 def measurement_of(pieces: Column) -> Column:
     """The measurement of a well-formed line."""
-    return unescape(F.get(pieces["head"], 0))
+    return _unmask(F.substring_index(F.get(pieces, 0), ",", 1))
 
 
-def tags_of(pieces: Column) -> Column:
-    """The tags of a well-formed line as a map."""
-    head = F.transform(pieces["head"], unescape)
-    return F.map_from_arrays(
-        F.filter(head, lambda _, position: position % 2 == 1),
-        F.filter(head, lambda _, position: (position % 2 == 0) & (position > 0)),
-    )
+def tag_of(pieces: Column, name: str) -> Column:
+    """One tag of a well-formed line, null if it is absent."""
+    head, opening = F.get(pieces, 0), f",{name.translate(str.maketrans(MASKS))}="
+    text = F.substring_index(F.substring_index(head, opening, -1), ",", 1)
+    return F.when(head.contains(opening), _unmask(text))
 
 
 def numeric_fields_of(pieces: Column) -> Column:
-    """The numeric fields of a well-formed line as a map."""
-    fields = F.map_from_arrays(
-        F.transform(pieces["names"], unescape),
-        F.transform(pieces["values"], lambda text: F.rtrim(text, F.lit("i")).try_cast("double")),
-    )
-    return F.map_filter(fields, lambda _, value: value.isNotNull())
+    """The numeric fields of a well-formed line, as structs of `field` and `value`."""
+
+    def read(pair: Column) -> Column:
+        number = F.rtrim(F.substring_index(pair, "=", -1), F.lit("i")).cast("double")
+        return F.struct(_unmask(_name_of(pair)).alias("field"), number.alias("value"))
+
+    # Both true and false end in e, and no number does.
+    return F.transform(F.filter(_field_pairs(pieces), lambda pair: ~pair.endswith("e")), read)
 
 
 def time_of(pieces: Column) -> Column:
     """The time of a well-formed line, cut to whole seconds."""
-    nanos = pieces["nanos"].cast("decimal(19,0)")
-    return F.timestamp_seconds(F.floor(nanos / NANOS_PER_SECOND).cast("bigint"))
+    nanos = _nanos(pieces)
+    toward_zero = F.call_function("div", nanos, F.lit(NANOS_PER_SECOND))
+    return F.timestamp_seconds(toward_zero - (nanos % NANOS_PER_SECOND < 0).cast("int"))
+
+
+def _tag_pairs(pieces: Column) -> Column:
+    return F.split(F.get(F.split(F.get(pieces, 0), ",", 2), 1), ",")
 
 
-def _all_differ(names: Column) -> Column:
-    return F.size(F.array_distinct(names)) == F.size(names)
+def _field_pairs(pieces: Column) -> Column:
+    return F.split(F.get(pieces, 1), ",")
+
+
+def _nanos(pieces: Column) -> Column:
+    return F.get(pieces, 2).try_cast("bigint")
+
+
+def _name_of(pair: Column) -> Column:
+    return F.substring_index(pair, "=", 1)
+
+
+def _names_differ(pairs: Column) -> Column:
+    return F.size(F.array_distinct(F.transform(pairs, _name_of))).eqNullSafe(F.size(pairs))
+
+
+def _unmask(text: Column) -> Column:
+    for character, mask in MASKS.items():
+        text = F.replace(text, F.lit(mask), F.lit(character))
+    return text

@@ -1,16 +1,18 @@
 """Reading the popularity ranking out of an HTML page.
 
-The page is cut up by built-in functions, so its markup never leaves the JVM. Only the short names
-go to Python, which has the table of HTML entities and the regular expression dialect that targets
-are written in.
+Spark's XPath functions refuse HTML, and it has neither the table of entities nor a way to survive
+an invalid pattern in a column. Pages are therefore read by a small helper over Arrow batches.
 """
 
 import html
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # How the page marks the ranking table and its cells.
 TABLE_CLASS = "News"
@@ -19,9 +21,11 @@ RANK_CLASS = "phr1"
 NAME_CLASS = "phr2"
 HITS_CLASS = "phr3"
 
+ENTRY = pa.struct({"name": pa.string(), "rank": pa.int64(), "hits": pa.int64()})
+Entry = tuple[str, int | None, int | None]
+
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _REST_OF_TAG = rf"""(?:[^>"']++|{_QUOTED})*+>"""
-_NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?=</\1|\z))"
 
 
 def _tag(names: str) -> str:
@@ -32,110 +36,89 @@ def _tag(names: str) -> str:
 def _opening(name: str, css_class: str) -> str:
     """A whole opening tag whose class is exactly `css_class`."""
     attribute = r"\s(?i:class)\s*+=\s*+"
-    before = rf"""(?:(?!{attribute})[^>"']|{_QUOTED})*+"""
+    before = rf"""(?:[^>"'\s]++|{_QUOTED}|(?!{attribute})\s)*+"""
     value = rf"""(?:"{css_class}"|'{css_class}'|{css_class}(?=[\s>]))"""
     return _tag(name) + before + attribute + value + _REST_OF_TAG
 
 
-def _up_to(names: str) -> str:
-    """Everything before the next tag with one of the given names."""
-    return rf"(?:[^<]++|(?!{_tag(names)})<)*+"
-
-
-_ROW = _tag("tr") + _up_to("/?tr")
-_LINK = _opening("td", NAME_CLASS) + _up_to("a|/?td|/?th") + _tag("a") + _REST_OF_TAG
-_HEADING_CELL = _tag("th") + _REST_OF_TAG + rf"{HEADING}(?![^<])"
+_INSIDE_LINK_CELL = rf"(?:[^<]++|(?!{_tag('/?a|/?td|/?th')})<)*+"
+_NOT_MARKUP = re.compile(r"(?s)<(?:!--.*?(?:-->|\Z)|(?i:(script|style)[\s>].*?(?=</\1|\Z)))")
+_TABLE_OR_ROW = re.compile(f"({_tag('/?table|/?tr')})")
+_ANY_TAG = re.compile("</?[A-Za-z]" + _REST_OF_TAG)
+_RANKING_TABLE = re.compile(_opening("table", TABLE_CLASS))
+_HEADING = re.compile(f"{_tag('th')}{_REST_OF_TAG}{HEADING}(?![^<])")
+_RANK = re.compile(_opening("th", RANK_CLASS) + "([^<]*)")
+_HITS = re.compile(_opening("td", HITS_CLASS) + "([^<]*)")
+_NAME = re.compile(
+    f"{_opening('td', NAME_CLASS)}{_INSIDE_LINK_CELL}{_tag('a')}{_REST_OF_TAG}({_INSIDE_LINK_CELL})"
+)
 
 
 def ranking_entries(page: Column) -> Column:
-    """The entries of a page's ranking tables in page order, as structs of name, rank and hits.
+    """The entries of a page's ranking in page order, as structs of name, rank and hits.
 
-    Names still hold their entities. A rank or hits cell that is absent or not a number is null.
+    A rank or hits cell that is absent or not a plain number is null.
     """
-    stretches = F.split(F.regexp_replace(page, _NOT_MARKUP, ""), f"(?={_tag('/?table')})")
-    rows = F.aggregate(stretches, _outside_any_table(), _assign_table, _ranking_rows)
-    return F.transform(F.filter(rows, lambda row: row.rlike(_LINK)), _entry)
-
-
-def _outside_any_table() -> Column:
-    return F.struct(
-        F.array().cast("array<int>").alias("open"),
-        F.array().cast("array<struct<table: int, text: string>>").alias("stretches"),
-    )
-
-
-def _assign_table(seen: Column, text: Column) -> Column:
-    """Give the next stretch between two table tags to the innermost table open there."""
-    open_tables = (
-        F.when(
-            F.lower(text.substr(1, 6)) == "<table",
-            F.array_prepend(seen["open"], F.size(seen["stretches"])),
-        )
-        .otherwise(F.slice(seen["open"], 2, F.size(seen["open"])))
-    )
-    stretch = F.struct(F.get(open_tables, 0).alias("table"), text.alias("text"))
-    return F.struct(
-        open_tables.alias("open"), F.array_append(seen["stretches"], stretch).alias("stretches")
-    )
-
-
-def _ranking_rows(seen: Column) -> Column:
-    """The markup of the ranking tables' own rows. A row carries on after a table nested in it."""
-    stretches = seen["stretches"]
-
-    def rows_starting_in(stretch: Column, position: Column) -> Column:
-        table = stretch["table"]
-        has_class = F.get(stretches, table)["text"].rlike(r"\A" + _opening("table", TABLE_CLASS))
-        has_heading = F.exists(
-            stretches, lambda other: (other["table"] == table) & other["text"].rlike(_HEADING_CELL)
-        )
-        later = F.filter(stretches, lambda other, at: (other["table"] == table) & (at > position))
-        rest_of_row = F.regexp_extract(F.array_join(later["text"], ""), _up_to("/?tr"), 0)
-        rows = F.regexp_extract_all(F.concat(stretch["text"], rest_of_row), F.lit(_ROW), 0)
-        return F.when(has_class & has_heading, rows).otherwise(F.array())
 
-    return F.flatten(F.transform(stretches, rows_starting_in))
+    def read_pages(pages: pa.Array) -> pa.Array:
+        return pa.array([list(read_entries(text)) for text in pages.to_pylist()], pa.list_(ENTRY))
 
+    return F.arrow_udf(read_pages, from_arrow_type(pa.list_(ENTRY)))(page)
 
-def _entry(row: Column) -> Column:
-    def number(cell: str) -> Column:
-        digits = F.regexp_extract(row, cell + r"(?:\s*+(\d{1,18})\s*+(?![^<]))?", 1)
-        return digits.try_cast("bigint")
 
-    link = F.regexp_extract(row, f"{_LINK}({_up_to('/?a|/?td|/?th')})", 1)
-    return F.struct(
-        F.regexp_replace(link, "</?[A-Za-z]" + _REST_OF_TAG, "").alias("name"),
-        number(_opening("th", RANK_CLASS)).alias("rank"),
-        number(_opening("td", HITS_CLASS)).alias("hits"),
-    )
-
-
-def decode_entities(name: Column) -> Column:
-    """A name with its HTML entities decoded."""
-
-    def decode(names: pd.Series) -> pd.Series:
-        return names.map(html.unescape, na_action="ignore")
-
-    return F.pandas_udf(decode, "string")(name)
-
-
-def first_matching(entries: Column, pattern: Column) -> Column:
-    """The first entry whose decoded name holds a match, ignoring case.
+def first_matching_entry(page: Column, pattern: Column) -> Column:
+    """The first entry whose name holds a match of a regular expression, ignoring case.
 
     An invalid pattern matches nothing, so one mistyped target cannot stop the job.
     """
 
-    def search(names: pd.Series, patterns: pd.Series) -> pd.Series:
-        return pd.Series(map(_first_position, names, patterns), dtype="Int32")
-
-    return F.get(entries, F.pandas_udf(search, "int")(entries["name"], pattern))
-
-
-def _first_position(names: list[str] | None, pattern: str | None) -> int | None:
-    if names is None or pattern is None:
+    def search_pages(pages: pa.Array, patterns: pa.Array) -> pa.Array:
+        return pa.array(map(_first_match, pages.to_pylist(), patterns.to_pylist()), ENTRY)
+
+    return F.arrow_udf(search_pages, from_arrow_type(ENTRY))(page, pattern)
+
+
+@dataclass
+class _Table:
+    has_class: bool
+    has_heading: bool = False
+    open_row: list[str] = field(default_factory=list)
+
+
+def read_entries(page: str | None) -> Iterator[Entry]:
+    """The entries of one page: the rows with a name link that belong to a ranking table itself."""
+    _, *parts = _TABLE_OR_ROW.split(_NOT_MARKUP.sub("", page or ""))
+    open_tables, rows = [_Table(has_class=False)], []
+    for tag, text in zip(parts[::2], parts[1::2], strict=True):
+        match tag.lower():
+            case "<table":
+                open_tables.append(_Table(has_class=bool(_RANKING_TABLE.match(tag + text))))
+            case "</table" if len(open_tables) > 1:
+                open_tables.pop()
+            case "</tr":
+                open_tables[-1].open_row = []
+            case "<tr":
+                open_tables[-1].open_row = []
+                rows.append((open_tables[-1], open_tables[-1].open_row))
+        open_tables[-1].open_row.append(tag + text)
+        if HEADING in text and _HEADING.search(text):
+            open_tables[-1].has_heading = True
+    for table, pieces in rows:
+        if table.has_class and table.has_heading and (link := _NAME.search(row := "".join(pieces))):
+            yield html.unescape(_ANY_TAG.sub("", link[1])), _number(_RANK, row), _number(_HITS, row)
+
+
+def _number(cell: re.Pattern, row: str) -> int | None:
+    found = cell.search(row)
+    text = html.unescape(found[1]).strip() if found else ""
+    return int(text) if text.isascii() and text.isdigit() and len(text) <= 18 else None
+
+
+def _first_match(page: str | None, pattern: str | None) -> Entry | None:
+    if page is None or pattern is None:
         return None
     try:
         wanted = re.compile(pattern, re.IGNORECASE)
     except (re.error, ValueError, OverflowError, RecursionError):
         return None
-    return next((at for at, name in enumerate(names) if wanted.search(html.unescape(name))), None)
+    return next((entry for entry in read_entries(page) if wanted.search(entry[0])), None)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from uptake.operators.distribution import gather
 from uptake.schemas import field_key
 
 Fit = Callable[[np.ndarray, np.ndarray], Sequence]
@@ -41,10 +42,8 @@ def fit_histories(
         return pa.array(results, arrow_type)
 
     key = field_key(daily)
-    history = F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("day"), value)))
     return (
-        daily.groupBy(*key)
-        .agg(history.alias("history"))
+        gather(daily, key, F.struct(F.unix_date("day").alias("day"), value), "history")
         .withColumn("n_days", F.size("history"))
         .where(F.col("n_days") >= min_days)
         .select(*key, "n_days", F.arrow_udf(fit_batch, result_type)("history").alias("fit"))

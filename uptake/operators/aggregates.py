@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.periods import DAY, period_start
-from uptake.operators.distribution import join_on_key
+from uptake.operators.distribution import gather, join_on_key
 from uptake.schemas import field_key, series_key
 
 AGGREGATIONS = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max}
@@ -175,12 +175,8 @@ def quantiles(
         )
         for percent in percents
     )
-    return (
-        in_periods(points, period)
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("value")).alias("ordered"))
-        .select(*key, F.inline(F.array(*rows)))
-    )
+    groups = gather(in_periods(points, period), key, F.col("value"), "ordered")
+    return groups.select(*key, F.inline(F.array(*rows)))
 
 
 def rank_groups(

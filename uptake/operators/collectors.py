@@ -199,9 +199,7 @@ def _parse_bodies(rows: DataFrame, sources: list[str]) -> DataFrame:
     is_page = F.col("source") == RANKINGS.source
     if RANKINGS.source in sources:
         page = F.when(is_page & fetch_succeeded(), F.col("body"))
-        rows = evaluate_once(rows, entries=ranking_page.ranking_entries(page))
-        winner = ranking_page.first_matching(F.col("entries"), search_pattern())
-        rows = evaluate_once(rows, winner=winner)
+        rows = evaluate_once(rows, winner=ranking_page.first_matching_entry(page, search_pattern()))
     if any(source != RANKINGS.source for source in sources):
         text = F.when(~is_page & fetch_succeeded(), F.col("body"))
         rows = evaluate_once(rows, document=strict_json.parse(text))

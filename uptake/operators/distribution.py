@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil, inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from uptake.sources.filesystem import scratch_folder
 BROADCAST_LIMIT_BYTES = 10 * 2**20
 SMALL_BYTES_PER_CORE = 2 * 2**20
 
-BLOCKS_PER_PARTITION = 4
+ROWS_PER_BLOCK = 100_000
+MAX_BLOCKS = 20_000
 
 # How Spark lays out an increasing id, and the most tasks that can number rows together.
 ROWS_PER_TASK = 2**33
@@ -79,13 +82,28 @@ def numbers_after(last: int) -> Column:
     return F.when(task < MAX_NUMBERING_TASKS, number).otherwise(too_many)
 
 
+def gather(rows: DataFrame, key: Sequence[str], item: Column, name: str) -> DataFrame:
+    """One row for each group, with its items as a sorted array. Groups must have a bounded size.
+
+    Listing items cannot shrink them, so rows are shuffled as they are. Spark finds the groups by
+    sorting, which a leading hash makes much cheaper than comparing tag after tag.
+    """
+    return (
+        rows.withColumn("_hash", F.xxhash64(*key))
+        .repartition("_hash")
+        .groupBy("_hash", *key)
+        .agg(F.sort_array(F.collect_list(item)).alias(name))
+        .drop("_hash")
+    )
+
+
 def join_on_key(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on columns in which null equals null, keeping the left side's copy of them."""
-    packed = F.struct(*key)
-    keyed_right = right.withColumn("_key", packed).drop(*key)
-    return left.withColumn("_key", packed).join(keyed_right, "_key", how).drop("_key")
+    packed = {"_hash": F.xxhash64(*key), "_key": F.struct(*key)}
+    keyed_right = right.withColumns(packed).drop(*key)
+    return left.withColumns(packed).join(keyed_right, list(packed), how).drop(*packed)
 
 
 def lookup(
@@ -119,16 +137,17 @@ def lookup(
     return split_facts.join(repeated_table, [key, "_share"], how).drop("_share")
 
 
-def with_even_blocks(rows: DataFrame, order: str) -> DataFrame:
+def with_even_blocks(rows: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add `block`: consecutive ranges of a numeric column that hold about equally many rows.
 
-    The borders are quantiles, so gaps and bursts in the numbering do not matter.
+    The borders are quantiles, so gaps and bursts in the numbering do not matter. The rows are read
+    to find them, and should be cached or materialized.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows)
+    blocks = min(ceil(rows.count() / rows_per_block), MAX_BLOCKS)
+    if blocks <= 1:
+        return rows.withColumn("block", F.lit(0))
     borders = rows.approxQuantile(order, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
-    splits = sorted({float("-inf"), 0.0, *borders, float("inf")})
+    splits = sorted({-inf, *borders, inf})
     blocked = Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
     return blocked.withColumn("block", F.col("block").cast("int"))
 

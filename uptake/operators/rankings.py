@@ -18,12 +18,7 @@ def ranking_rows(snapshots: DataFrame, targets: DataFrame) -> DataFrame:
     )
     entries = F.posexplode(ranking_page.ranking_entries(F.col("body"))).alias("index", "entry")
     return pages.select("snapshot_id", "fetched_at", entries).select(
-        "snapshot_id",
-        "fetched_at",
-        (F.col("index") + 1).alias("pos"),
-        ranking_page.decode_entities(F.col("entry.name")).alias("name"),
-        "entry.rank",
-        "entry.hits",
+        "snapshot_id", "fetched_at", (F.col("index") + 1).alias("pos"), "entry.*"
     )
 
 

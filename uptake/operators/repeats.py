@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions.periods import day_of, whole_seconds
-from uptake.operators.distribution import join_on_key, with_even_blocks
+from uptake.functions.periods import week_of, whole_seconds
+from uptake.operators.distribution import ROWS_PER_BLOCK, gather, join_on_key, with_even_blocks
 from uptake.schemas import field_key
 
 REPEAT_INTERVAL = timedelta(minutes=10)
@@ -29,20 +29,27 @@ WHENEVER = 2**62
 
 
 def suppress_repeats(points: DataFrame, interval: timedelta = REPEAT_INTERVAL) -> DataFrame:
-    """The current points that are kept when each field is taken in time order."""
-    chunked = points.withColumn("block", F.unix_date(day_of("ts")))
+    """The current points that are kept when each field is taken in time order.
+
+    A chunk is a week, which holds at most one current point for each of its 604,800 seconds.
+    """
+    chunked = points.withColumn("block", F.unix_date(week_of("ts")))
     return _thin(chunked, interval, by_time=True).select(*points.columns)
 
 
 def suppress_arrivals(
-    points: DataFrame, last_kept: DataFrame, interval: timedelta = REPEAT_INTERVAL
+    points: DataFrame,
+    last_kept: DataFrame,
+    interval: timedelta = REPEAT_INTERVAL,
+    rows_per_chunk: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """The points that are kept when each field is taken in order of arrival, `seq`.
 
     `last_kept` holds the point that each field passed last before these arrived.
     """
-    chunked = with_even_blocks(points, "seq").unionByName(last_kept.withColumn("block", F.lit(-1)))
-    kept = _thin(chunked, interval, by_time=False)
+    chunked = with_even_blocks(points, "seq", rows_per_chunk)
+    opening = last_kept.withColumn("block", F.lit(-1))
+    kept = _thin(chunked.unionByName(opening), interval, by_time=False)
     return kept.where(F.col("block") >= 0).select(*points.columns)
 
 
@@ -50,9 +57,7 @@ def _thin(points: DataFrame, interval: timedelta, by_time: bool) -> DataFrame:
     key, wait = field_key(points), whole_seconds(interval)
     second = F.unix_seconds("ts").alias("second")
     reading = F.struct(second, "seq", "value") if by_time else F.struct("seq", second, "value")
-    chunks = points.groupBy(*key, "block").agg(
-        F.sort_array(F.collect_list(reading)).alias("readings")
-    )
+    chunks = gather(points, [*key, "block"], reading, "readings")
 
     def list_endings(readings: pa.Array) -> pa.Array:
         return _Chunks(readings, wait).endings(by_time)
@@ -67,12 +72,8 @@ def _thin(points: DataFrame, interval: timedelta, by_time: bool) -> DataFrame:
         F.element_at("readings", -1)["value"].alias("last_value"),
         endings("readings").alias("endings"),
     )
-    starts = (
-        chunks.select(*key, outline.alias("outline"))
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("outline")).alias("outlines"))
-        .select(*key, F.inline(_chain(F.col("outlines"), wait)))
-    )
+    outlines = gather(chunks.withColumn("outline", outline), key, F.col("outline"), "outlines")
+    starts = outlines.select(*key, F.inline(_chain(F.col("outlines"), wait)))
     kept = F.arrow_udf(walk, chunks.schema["readings"].dataType.simpleString())("readings", "due")
     return (
         join_on_key(chunks, starts, [*key, "block"])

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake.operators.distribution import gather
 from uptake.schemas import series_key
 
 
@@ -24,10 +25,8 @@ class Metric:
 
 def merge_fields(points: DataFrame) -> DataFrame:
     """One metric for each series and time, with a `fields` map in the order of the names."""
-    entries = F.sort_array(F.collect_list(F.struct("field", "value")))
-    return points.groupBy(*series_key(points), "ts").agg(
-        F.map_from_entries(entries).alias("fields")
-    )
+    metrics = gather(points, [*series_key(points), "ts"], F.struct("field", "value"), "fields")
+    return metrics.withColumn("fields", F.map_from_entries("fields"))
 
 
 def split_fields(metrics: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def read_archive(spark: SparkSession, archive: str, tags: Sequence[str] = TAGS)
 
 def describe_archive(parsed: DataFrame) -> DataFrame:
     """What an archive holds for each measurement and day, to check it against the store."""
-    line_sum = F.aggregate(F.map_values("fields"), F.lit(0.0), lambda total, value: total + value)
+    line_sum = F.aggregate("fields.value", F.lit(0.0), lambda total, value: total + value)
     return parsed.groupBy("measurement", day_of("ts").alias("day")).agg(
         F.count("*").alias("n_lines"),
         F.sum(F.size("fields")).alias("n_values"),

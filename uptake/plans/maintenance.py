@@ -33,16 +33,25 @@ def write_compacted(log: DataFrame, store: str) -> PointStore:
 
 
 def compact(spark: SparkSession, store: str, days: Collection[str] | None = None) -> PointStore:
-    """Rewrite some or all days of a store with one row for each point.
+    """Rewrite days of a store with one row for each point; by default, those written to repeatedly.
 
     Readers see the earlier files until the new ones are complete, and ingestion may go on.
     """
     points_store = PointStore(spark, store)
     base = points_store.latest()
+    if days is None:
+        days = [day for day, writes in base.partitions.items() if writes > 1]
     points_store.replace(with_day(current_points(points_store.points(days, base))), days, base)
     return points_store
 
 
+def tidy(spark: SparkSession, path: str) -> list[str]:
+    """Merge the small writes of any Parquet table, and list the folders it no longer needs."""
+    table = Table(spark, path, partition_by=Table(spark, path).latest().partition_columns)
+    table.merge_small_writes()
+    return table.superseded()
+
+
 class TieredStore:
     """A store whose old points live on as hourly and, older still, daily summaries."""
 

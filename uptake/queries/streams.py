@@ -22,40 +22,37 @@ from uptake.streaming.runner import Job, Progress, in_instalments, watch
 LIVE_PERIOD = timedelta(seconds=30)
 DOWNTIME_START = datetime(2024, 1, 22, tzinfo=UTC)
 
-StartJob = Callable[[DataFrame, Folder, Progress], Job]
+BuildJob = Callable[[DataFrame, str], Job]
 
 
 def _replay(
-    spark: SparkSession, instalments: Iterable[DataFrame], schema: str, start_job: StartJob
+    spark: SparkSession, instalments: Iterable[DataFrame], schema: str, build: BuildJob
 ) -> DataFrame:
     out = scratch_folder(spark, "replay")
-    stream = watch(spark, out / "arrivals", schema, max_files=None)
+    # An instalment's files are in no order, so each instalment is taken as one batch.
+    job = build(watch(spark, out / "arrivals", schema, max_files=None), out / "output")
     for number, rows in enumerate(instalments):
         rows.write.parquet(out / f"arrivals/{number}")
-        job = start_job(stream, out, Progress(out / "progress")).wait()
+        job.drain(out / "progress")
     return job.read()
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, start_job: StartJob) -> DataFrame:
+def _replay_feed(spark: SparkSession, data_dir: str, build: BuildJob) -> DataFrame:
     instalments = in_instalments(Inputs(spark, data_dir).messages, F.col("seq"))
-    return _replay(spark, instalments, schemas.MESSAGES, start_job)
+    return _replay(spark, instalments, schemas.MESSAGES, build)
 
 
 def _points(feed: DataFrame) -> DataFrame:
     return messages.to_points(messages.decode(feed))
 
 
-def _ingest(feed: DataFrame, out: Folder, progress: Progress) -> Job:
-    return ingest.ingest(feed, out / "store", out / "quarantine", progress)
+def _ingest(feed: DataFrame, output: str) -> Job:
+    return ingest.ingest(feed, f"{output}/store", f"{output}/quarantine")
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the feed as a stream and keep every message, with its topic, in a table."""
-
-    def start_job(feed: DataFrame, out: Folder, progress: Progress) -> Job:
-        return ingest.record(feed, out / "messages", progress)
-
-    return _replay_feed(spark, data_dir, start_job)
+    return _replay_feed(spark, data_dir, ingest.record)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,86 +72,80 @@ def stream_publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish counters as fetched answers arrive, and list those that reached the feed."""
     inputs = Inputs(spark, data_dir)
 
-    def start_job(snapshots: DataFrame, out: Folder, progress: Progress) -> Job:
-        feed, quarantine = out / "feed", out / "quarantine"
-        return ingest.publish_snapshots(snapshots, inputs.targets, feed, quarantine, progress)
+    def build(snapshots: DataFrame, output: str) -> Job:
+        feed, quarantine = f"{output}/feed", f"{output}/quarantine"
+        return ingest.publish_snapshots(snapshots, inputs.targets, feed, quarantine)
 
     instalments = in_instalments(inputs.snapshots, F.unix_seconds("fetched_at"))
-    published = messages.with_members(_replay(spark, instalments, schemas.SNAPSHOTS, start_job))
+    published = messages.with_members(_replay(spark, instalments, schemas.SNAPSHOTS, build))
     counters = F.explode(messages.numeric_fields("bigint")).alias("field", "value")
     return published.select("snapshot_id", "topic", messages.event_time().alias("ts"), counters)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct message of the at-least-once feed on exactly once."""
-
-    def start_job(feed: DataFrame, out: Folder, progress: Progress) -> Job:
-        return ingest.drop_redeliveries(feed, out / "distinct", progress)
-
-    return _replay_feed(spark, data_dir, start_job)
+    return _replay_feed(spark, data_dir, ingest.drop_redeliveries)
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of every field's newest value."""
 
-    def start_job(feed: DataFrame, out: Folder, progress: Progress) -> Job:
-        return aggregates.latest_values(_points(feed), out / "latest", progress)
+    def build(feed: DataFrame, output: str) -> Job:
+        return aggregates.latest_values(_points(feed), output)
 
-    return _replay_feed(spark, data_dir, start_job)
+    return _replay_feed(spark, data_dir, build)
 
 
 def stream_basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep count, extremes, mean, sum and spread of every field for each 30 seconds."""
 
-    def start_job(feed: DataFrame, out: Folder, progress: Progress) -> Job:
-        points = aggregates.distinct_points(feed)
-        return aggregates.basic_stats(points, LIVE_PERIOD, out / "stats", progress)
+    def build(feed: DataFrame, output: str) -> Job:
+        return aggregates.basic_stats(aggregates.distinct_points(feed), LIVE_PERIOD, output)
 
-    return _replay_feed(spark, data_dir, start_job)
+    return _replay_feed(spark, data_dir, build)
 
 
 def stream_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a histogram of open issues, active users and ranks that is never reset."""
 
-    def start_job(feed: DataFrame, out: Folder, progress: Progress) -> Job:
+    def build(feed: DataFrame, output: str) -> Job:
         points = series.with_fields(_points(feed), *HISTOGRAM_FIELDS)
-        return aggregates.histogram(points, HISTOGRAM_BORDERS, out / "histogram", progress)
+        return aggregates.histogram(points, HISTOGRAM_BORDERS, output)
 
-    return _replay_feed(spark, data_dir, start_job)
+    return _replay_feed(spark, data_dir, build)
 
 
 def stream_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live leaderboard of each day's ten series with the most stars."""
 
-    def start_job(feed: DataFrame, out: Folder, progress: Progress) -> Job:
-        stars = aggregates.distinct_points(feed, field="stars")
-        return aggregates.top_k(stars, 10, out / "leaders", progress)
+    def build(feed: DataFrame, output: str) -> Job:
+        return aggregates.top_k(aggregates.distinct_points(feed, field="stars"), 10, output)
 
-    return _replay_feed(spark, data_dir, start_job)
+    return _replay_feed(spark, data_dir, build)
 
 
 def stream_derivative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every field's change per second for each 30 seconds."""
 
-    def start_job(feed: DataFrame, out: Folder, progress: Progress) -> Job:
-        return sequences.derivative(_points(feed), LIVE_PERIOD, out / "rates", progress)
+    def build(feed: DataFrame, output: str) -> Job:
+        return sequences.derivative(_points(feed), LIVE_PERIOD, output)
 
-    return _replay_feed(spark, data_dir, start_job)
+    return _replay_feed(spark, data_dir, build)
 
 
 def stream_final_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a field's last value for each time it falls idle for five minutes."""
 
-    def start_job(feed: DataFrame, out: Folder, progress: Progress) -> Job:
-        return sequences.final_values(_points(feed), out / "runs", progress)
+    def build(feed: DataFrame, output: str) -> Job:
+        return sequences.final_values(_points(feed), output)
 
-    return _replay_feed(spark, data_dir, start_job)
+    return _replay_feed(spark, data_dir, build)
 
 
 def stream_suppress_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop unchanged values from the live feed, for at most ten minutes at a time."""
 
-    def start_job(feed: DataFrame, out: Folder, progress: Progress) -> Job:
-        return sequences.suppress_repeats(_points(feed), out / "thinned", progress)
+    def build(feed: DataFrame, output: str) -> Job:
+        return sequences.suppress_repeats(_points(feed), output)
 
-    return _replay_feed(spark, data_dir, start_job)
+    return _replay_feed(spark, data_dir, build)

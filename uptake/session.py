@@ -17,6 +17,7 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +26,12 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine tasks are cheap, and listing folders is faster than starting a job to list them.
+PREFERRED_LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for this library and return it.
@@ -34,7 +41,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in PREFERRED_SETTINGS.items():
+    local = PREFERRED_LOCAL_SETTINGS if spark.sparkContext.master.startswith("local") else {}
+    for name, value in (PREFERRED_SETTINGS | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     cloudpickle.register_pickle_by_value(uptake)

@@ -1,25 +1,34 @@
 """The input tables of a data folder, each read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from uptake import schemas
 from uptake.operators.distribution import spread
 from uptake.session import configure
+from uptake.sources.tables import Table
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of a Parquet file or folder, or of a table that one of our jobs keeps."""
+    table = Table(spark, path)
+    commit = table.latest()
+    if commit.number:
+        return table.read(at=commit).select(*StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).parquet(path)
 
 
 class Inputs:
-    """A folder holding NAME.parquet, a file or a folder of files, for each table."""
+    """The input tables: NAME.parquet in a folder, unless a table's own path is given by name."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **paths: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
-
-    def path(self, table: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{table}.parquet"
+        self.paths = paths
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        path = self.paths.get(table) or f"{self.folder}/{table}.parquet"
+        return read_table(self.spark, path, schema)
 
     @property
     def targets(self) -> DataFrame:

@@ -37,27 +37,25 @@ def parse_lines(lines: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
     Blank lines and comments are not bad, but have no fields.
     """
     line, pieces = F.col("line"), F.col("pieces")
+    skipped = metric_lines.is_blank_or_comment(line)
+    is_metric = ~skipped & metric_lines.is_well_formed(pieces)
     split = evaluate_once(lines, pieces=metric_lines.split_line(line))
-    metric = F.struct(
-        metric_lines.measurement_of(pieces).alias("measurement"),
-        metric_lines.tags_of(pieces).alias("tags"),
-        metric_lines.numeric_fields_of(pieces).alias("fields"),
-        metric_lines.time_of(pieces).alias("ts"),
-    )
-    return evaluate_once(split, metric=F.when(metric_lines.is_well_formed(pieces), metric)).select(
+    read = evaluate_once(split, fields=F.when(is_metric, metric_lines.numeric_fields_of(pieces)))
+    good_pieces = F.when(F.col("fields").isNotNull(), pieces)
+    return read.select(
         *lines.columns,
-        (F.col("metric").isNull() & ~metric_lines.is_blank_or_comment(line)).alias("is_bad"),
-        "metric.measurement",
-        *(F.col("metric.tags")[tag].alias(tag) for tag in tags),
-        "metric.fields",
-        "metric.ts",
+        (F.col("fields").isNull() & ~skipped).alias("is_bad"),
+        metric_lines.measurement_of(good_pieces).alias("measurement"),
+        *(metric_lines.tag_of(good_pieces, tag).alias(tag) for tag in tags),
+        "fields",
+        metric_lines.time_of(good_pieces).alias("ts"),
     )
 
 
 def line_points(parsed: DataFrame) -> DataFrame:
     """One point for each numeric field of each metric line."""
     carried = parsed.drop("line", "is_bad", "fields", "ts").columns
-    return parsed.select(*carried, F.explode("fields").alias("field", "value"), "ts")
+    return parsed.select(*carried, F.inline("fields"), "ts")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

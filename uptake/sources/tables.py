@@ -62,6 +62,12 @@ class Commit:
         wanted = set(partitions)
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The columns that the folders are split by."""
+        _, *levels = self.folders[0].split("/") if self.folders else [""]
+        return [level.partition("=")[0] for level in levels]
+
     @property
     def partitions(self) -> Counter[str]:
         """The values of the first partition column as text, with the number of folders of each."""
@@ -152,6 +158,12 @@ class Table:
             added = self._write(rows)
             self._commit(added, base.folders_of(partitions), rows.schema, batch, absorbed)
 
+    def merge_small_writes(self) -> None:
+        """Rewrite each partition that several writes have added to, leaving its rows as they are."""
+        base = self.latest()
+        if scattered := [name for name, writes in base.partitions.items() if writes > 1]:
+            self.replace(self.read(scattered, base), scattered, base)
+
     def retire(self, folders: Collection[str]) -> None:
         """Take folders out of the table, if they are still part of it."""
         if present := set(folders).intersection(self.latest().folders):

@@ -21,7 +21,7 @@ from uptake.operators.series import recency
 from uptake.schemas import field_key, series_key
 from uptake.sources.keyed_tables import KeyedTable
 from uptake.sources.tables import Batch, Table
-from uptake.streaming.runner import Job, Progress, start
+from uptake.streaming.runner import Job
 
 
 def distinct_points(
@@ -41,14 +41,14 @@ def distinct_points(
     return points.where(F.col("field") == field) if field else points
 
 
-def latest_values(points: DataFrame, output: str, progress: Progress) -> Job:
+def latest_values(points: DataFrame, output: str) -> Job:
     """Keep each field's newest point. A late point never replaces it, but a correction does."""
     key = field_key(points)
     newest = (F.max_by(name, recency()).alias(name) for name in ("ts", "value", "seq"))
-    return _maintain(points.groupBy(*key).agg(*newest), key, output, progress)
+    return _maintain(points.groupBy(*key).agg(*newest), key, output)
 
 
-def histogram(points: DataFrame, borders: Sequence[float], output: str, progress: Progress) -> Job:
+def histogram(points: DataFrame, borders: Sequence[float], output: str) -> Job:
     """Keep, for each field and border `le`, how many values have ever been at or below it."""
     key = field_key(points)
     counts = F.map_from_arrays(
@@ -59,23 +59,23 @@ def histogram(points: DataFrame, borders: Sequence[float], output: str, progress
         .agg(counts.alias("counts"))
         .select(*key, F.explode("counts").alias("le", "n_cumulative"))
     )
-    return _maintain(buckets, [*key, "le"], output, progress)
+    return _maintain(buckets, [*key, "le"], output)
 
 
-def basic_stats(points: DataFrame, period: timedelta, output: str, progress: Progress) -> Job:
+def basic_stats(points: DataFrame, period: timedelta, output: str) -> Job:
     """Keep count, extremes, mean, sum and spread of each field for every period."""
     key = field_key(points)
     stats = (
         points.groupBy(*key, event_window("ts", period))
-        .agg(*aggregates.statistics(F.col("value")))
+        .agg(*aggregates.statistics())
         .withColumns({"window": F.col("window.start"), "day": day_of("window.start")})
         .withColumnRenamed("window", "period_start")
     )
-    job = _maintain(stats, [*key, "period_start"], output, progress, partition_by=["day"])
-    return Job(job.query, lambda: job.read().drop("day"))
+    job = _maintain(stats, [*key, "period_start"], output, partition_by=["day"])
+    return Job(job.stream, job.store_batch, lambda: job.read().drop("day"))
 
 
-def top_k(points: DataFrame, k: int, output: str, progress: Progress) -> Job:
+def top_k(points: DataFrame, k: int, output: str) -> Job:
     """Keep each day's `k` series with the highest mean. The points should be of one field.
 
     A late point can lower a mean and let another series in, so all means are kept in a table of
@@ -93,23 +93,20 @@ def top_k(points: DataFrame, k: int, output: str, progress: Progress) -> Job:
         return best.select("day", "rank", *series, "mean_value")
 
     means = KeyedTable(spark, f"{output}/means", daily.schema, series, partition_by=["day"])
-    board = Table(spark, f"{output}/board", ranked(means.read(())).schema, partition_by=["day"])
+    board = Table(spark, f"{output}/board", ranked(means.read(())).schema)
 
     def store_batch(changed: DataFrame, batch: Batch) -> None:
         with cached(changed):
-            days = board.partitions_in(changed)
+            days = means.changes.partitions_in(changed)
             means.upsert(changed, batch)
-        board.replace(ranked(means.read(days)), days, batch=batch)
+        other_days = board.read().where(~F.col("day").isin(days))
+        board.replace(ranked(means.read(days)).union(other_days).hint("rebalance"), batch=batch)
 
-    return Job(start(daily, store_batch, progress), board.read)
+    return Job(daily, store_batch, board.read)
 
 
 def _maintain(
-    results: DataFrame,
-    key: Sequence[str],
-    output: str,
-    progress: Progress,
-    partition_by: Sequence[str] = (),
+    results: DataFrame, key: Sequence[str], output: str, partition_by: Sequence[str] = ()
 ) -> Job:
     table = KeyedTable(results.sparkSession, output, results.schema, key, partition_by)
 
@@ -117,4 +114,4 @@ def _maintain(
         # A repeated batch must be computed again to restore the state; its rows replace themselves.
         table.upsert(changed)
 
-    return Job(start(results, store_batch, progress), table.read)
+    return Job(results, store_batch, table.read)

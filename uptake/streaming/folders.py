@@ -9,7 +9,7 @@ from uptake.sources import metric_files
 from uptake.sources.filesystem import Folder
 from uptake.sources.point_store import with_day
 from uptake.sources.tables import Batch, Table
-from uptake.streaming.runner import MAX_FILES_PER_BATCH, Job, Progress, file_reader, start
+from uptake.streaming.runner import MAX_FILES_PER_BATCH, Job, file_reader
 
 LEDGER = "file_name string, outcome string, n_bad_lines bigint, batch string"
 
@@ -20,7 +20,6 @@ def watch_folder(
     finished_folder: str,
     error_folder: str,
     output: str,
-    progress: Progress,
     pattern: str = metric_files.DEFAULT_PATTERN,
     max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> Job:
@@ -33,7 +32,7 @@ def watch_folder(
     batch that is repeated after a crash stores nothing twice and finishes the moves.
     """
     points = Table(spark, f"{output}/points", metric_files.FILE_POINTS, partition_by=["day"])
-    ledger = Table(spark, f"{output}/ledger", LEDGER, partition_by=["batch"])
+    ledger = Table(spark, f"{output}/ledger", LEDGER)
     finished, failed = Folder(spark, finished_folder), Folder(spark, error_folder)
     for needed in (Folder(spark, folder), finished, failed):
         needed.create()
@@ -59,8 +58,8 @@ def watch_folder(
                     points.append(with_day(metric_files.line_points(sound)), batch)
                     ledger.append(files.withColumn("batch", F.lit(name)), batch)
         destination = F.when(is_error, failed.qualified).otherwise(finished.qualified)
-        moves = ledger.read([name]).select("file_name", destination.alias("destination"))
-        metric_files.move_files(moves, folder)
+        done = ledger.read().where(F.col("batch") == name)
+        metric_files.move_files(done.select("file_name", destination.alias("destination")), folder)
 
     def read() -> DataFrame:
         stored = points.read().groupBy("file_name").agg(
@@ -74,7 +73,7 @@ def watch_folder(
         )
 
     reader = file_reader(spark, max_files)
-    return Job(start(metric_files.read_lines(reader, folder, pattern), store_batch, progress), read)
+    return Job(metric_files.read_lines(reader, folder, pattern), store_batch, read)
 
 
 def with_ignored_files(report: DataFrame, folder: str) -> DataFrame:

@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake import schemas
 from uptake.operators import collectors
 from uptake.operators.distribution import cached
 from uptake.operators.messages import Decoding
 from uptake.plans.collect import snapshot_messages
 from uptake.plans.ingest import decoded_points
+from uptake.schemas import MESSAGE_COLUMNS
 from uptake.sources.feed import Feed
 from uptake.sources.point_store import PointStore, with_day
 from uptake.sources.tables import Batch, Table
-from uptake.streaming.runner import Job, Progress, start
+from uptake.streaming.runner import Job
 
 
-def record(messages: DataFrame, output: str, progress: Progress) -> Job:
+def record(messages: DataFrame, output: str) -> Job:
     """Keep every arriving message unchanged in a table, from which it can be ingested again."""
     table = Table(messages.sparkSession, output, messages.schema)
-    return Job(start(messages, table.append, progress), table.read)
+    return Job(messages, table.append, table.read)
 
 
 def ingest(
     messages: DataFrame,
     store: str,
     quarantine: str,
-    progress: Progress,
     decoding: Decoding = Decoding(),
 ) -> Job:
     """Append the points of arriving messages to the store, and the rejects to the quarantine.
@@ -39,11 +38,11 @@ def ingest(
         with decoded_points(arrived, quarantine, decoding, batch) as points:
             points_store.append(with_day(points), batch)
 
-    return Job(start(messages, store_batch, progress), points_store.points)
+    return Job(messages, store_batch, points_store.points)
 
 
 def publish_snapshots(
-    snapshots: DataFrame, targets: DataFrame, feed: str, quarantine: str, progress: Progress
+    snapshots: DataFrame, targets: DataFrame, feed: str, quarantine: str
 ) -> Job:
     """Publish the counters of arriving snapshots, one delivery for each batch."""
     spark = snapshots.sparkSession
@@ -55,10 +54,10 @@ def publish_snapshots(
             rejects.append(collectors.rejected(outcomes), batch)
             output.publish(snapshot_messages(outcomes), key=f"{batch.stream}-{batch.number}")
 
-    return Job(start(snapshots, store_batch, progress), output.read)
+    return Job(snapshots, store_batch, output.read)
 
 
-def drop_redeliveries(messages: DataFrame, feed: str, progress: Progress) -> Job:
+def drop_redeliveries(messages: DataFrame, feed: str) -> Job:
     """Pass the first delivery of each distinct topic and payload on to another feed.
 
     `dropDuplicates` would keep an arbitrary copy among those of one batch, so the lowest `seq` is
@@ -76,11 +75,10 @@ def drop_redeliveries(messages: DataFrame, feed: str, progress: Progress) -> Job
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
         .where("is_new")
-        .select(*schemas.MESSAGE_COLUMNS)
+        .select(*MESSAGE_COLUMNS)
     )
 
     def store_batch(new: DataFrame, batch: Batch) -> None:
         output.forward(new, key=f"{batch.stream}-{batch.number}")
 
-    query = start(first_deliveries, store_batch, progress)
-    return Job(query, lambda: output.read().select(*schemas.MESSAGE_COLUMNS))
+    return Job(first_deliveries, store_batch, lambda: output.read().select(*MESSAGE_COLUMNS))

@@ -4,19 +4,23 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
-from typing import NamedTuple
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from uptake.functions.periods import whole_seconds
+from uptake.operators.distribution import estimated_bytes
 from uptake.sources.filesystem import Folder
 from uptake.sources.tables import Batch
 
 FLUSH_INTERVAL = timedelta(seconds=10)
 MAX_FILES_PER_BATCH = 1000
 
+MIN_INSTALMENTS = 3
+BYTES_PER_INSTALMENT = 64 * 2**30
+
 # Spark would otherwise skip, without a word, files a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -24,27 +28,45 @@ ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
-class Progress:
-    """Where a stream saves its progress, and whether it keeps running once it has caught up."""
+class Job:
+    """A stream, what to do with each micro-batch's new or changed rows, and the stored result.
 
-    checkpoint: str
-    continuous: bool = False
-    flush_interval: timedelta = FLUSH_INTERVAL
+    Progress is saved in a checkpoint folder. After a crash Spark repeats the last batch under the
+    same number, and tables take each `Batch` only once, which together gives exactly-once results.
+    """
 
+    stream: DataFrame
+    store_batch: Callable[[DataFrame, Batch], None]
+    read: Callable[[], DataFrame]
 
-class Job(NamedTuple):
-    """A started stream, and a way to read what it has stored so far."""
+    def start(self, checkpoint: str, flush_interval: timedelta = FLUSH_INTERVAL) -> StreamingQuery:
+        """Run in the background until stopped, storing what has arrived at every interval."""
+        every = f"{whole_seconds(flush_interval)} seconds"
+        return self._writer(checkpoint).trigger(processingTime=every).start()
 
-    query: StreamingQuery
-    read: Callable[[], DataFrame]
+    def drain(self, checkpoint: str) -> StreamingQuery:
+        """Store everything that has arrived since the saved progress, then stop."""
+        query = self._writer(checkpoint).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return query
+
+    def _writer(self, checkpoint: str) -> DataStreamWriter:
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._handle)
+        return writer.option("checkpointLocation", checkpoint)
 
-    def wait(self) -> "Job":
-        """Block until the stream has drained or is stopped; raise its error if it failed."""
+    def _handle(self, rows: DataFrame, number: int) -> None:
+        session = rows.sparkSession
+        stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stream with state turns adaptive execution off, but writes need it to split hot days.
+        adaptive = session.conf.get(ADAPTIVE_EXECUTION)
+        session.conf.set(ADAPTIVE_EXECUTION, "true")
         try:
-            self.query.awaitTermination()
+            self.store_batch(rows, Batch(stream_id, number))
         finally:
-            self.query.stop()
-        return self
+            session.conf.set(ADAPTIVE_EXECUTION, adaptive)
 
 
 def file_reader(spark: SparkSession, max_files: int | None = MAX_FILES_PER_BATCH) -> DataStreamReader:
@@ -61,38 +83,11 @@ def watch(
     return file_reader(spark, max_files).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def start(
-    stream: DataFrame, store_batch: Callable[[DataFrame, Batch], None], progress: Progress
-) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to `store_batch`.
-
-    After a crash Spark repeats the last batch under the same number. Tables take each `Batch` only
-    once, which together gives exactly-once results.
-    """
-
-    def handle(rows: DataFrame, number: int) -> None:
-        session = rows.sparkSession
-        stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # A stream with state turns adaptive execution off, but our writes need it to split hot days.
-        adaptive = session.conf.get(ADAPTIVE_EXECUTION)
-        session.conf.set(ADAPTIVE_EXECUTION, "true")
-        try:
-            store_batch(rows, Batch(stream_id, number))
-        finally:
-            session.conf.set(ADAPTIVE_EXECUTION, adaptive)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    if progress.continuous:
-        writer = writer.trigger(processingTime=f"{whole_seconds(progress.flush_interval)} seconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=progress.checkpoint)
-
-
-def in_instalments(rows: DataFrame, order: Column, count: int = 3) -> Iterator[DataFrame]:
-    """Cut rows into about `count` consecutive ranges of a numeric, non-null expression."""
+def in_instalments(rows: DataFrame, order: Column) -> Iterator[DataFrame]:
+    """Cut a table into consecutive ranges of a numeric, non-null expression, to replay it."""
+    count = max(MIN_INSTALMENTS, ceil(estimated_bytes(rows) / BYTES_PER_INSTALMENT))
     fractions = [index / count for index in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []
+    cuts = rows.agg(F.percentile_approx(order, fractions, 100 * count)).first()[0] or []
     for low, high in pairwise([None, *sorted(set(cuts)), None]):
         above = F.lit(True) if low is None else order > low
         yield rows.where(above if high is None else above & (order <= high))

@@ -19,7 +19,7 @@ from uptake.schemas import field_key
 from uptake.sources.keyed_tables import KeyedTable
 from uptake.sources.point_store import PointStore, with_day
 from uptake.sources.tables import Batch
-from uptake.streaming.runner import Job, Progress, start
+from uptake.streaming.runner import Job
 
 # The partition of runs that cross midnight. Every other run is stored under its day.
 SEVERAL_DAYS = "several-days"
@@ -29,7 +29,6 @@ def derivative(
     points: DataFrame,
     period: timedelta,
     output: str,
-    progress: Progress,
     max_roll_over: int = rates.MAX_ROLL_OVER,
 ) -> Job:
     """Keep each field's change per second for every period, rolling a lone sample forward.
@@ -73,11 +72,11 @@ def derivative(
     def read() -> DataFrame:
         return table.read().select(*key, "period_start", "rate").dropna(subset="rate")
 
-    return Job(start(points, store_batch, progress), read)
+    return Job(points, store_batch, read)
 
 
 def final_values(
-    points: DataFrame, output: str, progress: Progress, timeout: timedelta = runs.IDLE_TIMEOUT
+    points: DataFrame, output: str, timeout: timedelta = runs.IDLE_TIMEOUT
 ) -> Job:
     """Keep the last point of every run. A late point may extend a run or fuse two into one."""
     key = field_key(points)
@@ -101,11 +100,11 @@ def final_values(
             pieces = pieces_of(arrived).unionByName(before.drop("span"))
             table.revise(before, filed(runs.join_pieces(pieces, timeout)), batch)
 
-    return Job(start(points, store_batch, progress), lambda: table.read().drop("seq", "span"))
+    return Job(points, store_batch, lambda: table.read().drop("seq", "span"))
 
 
 def suppress_repeats(
-    points: DataFrame, output: str, progress: Progress, interval: timedelta = repeats.REPEAT_INTERVAL
+    points: DataFrame, output: str, interval: timedelta = repeats.REPEAT_INTERVAL
 ) -> Job:
     """Store only the points that change a value or come an interval after the last one passed.
 
@@ -124,7 +123,7 @@ def suppress_repeats(
                 last = (F.max_by(name, "seq").alias(name) for name in ("value", "ts", "seq"))
                 memory.upsert(kept.groupBy(*key).agg(*last), batch)
 
-    return Job(start(points, store_batch, progress), passed.points)
+    return Job(points, store_batch, passed.points)
 
 
 def _days_within(points: DataFrame, reach: timedelta) -> DataFrame:
