@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from uptake.schemas import MESSAGES, POINTS, SERIES
+
 INPUT_TABLES = (
     "targets",
     "endpoints",
@@ -81,6 +84,38 @@ def connect_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def point(ts: datetime, value: float, field: str = "pulls", **tags: str | None) -> tuple:
+    """A point without its `seq`, in a series that differs from the default one by `tags`."""
+    series = {**dict.fromkeys(SERIES), "measurement": "usage", "host": "h", **tags}
+    return *series.values(), field, float(value), ts
+
+
+def log_of(spark: SparkSession, points: Iterable[tuple]) -> DataFrame:
+    """A log in which the points were written in the order given."""
+    return table(spark, POINTS, [(*row, seq) for seq, row in enumerate(points, 1)])
+
+
+def payload(ts: datetime, **fields: object) -> str:
+    """A message payload."""
+    return json.dumps({**fields, "ts": f"{ts.isoformat()}Z"})
+
+
+def feed_of(spark: SparkSession, messages: Iterable[tuple], first_seq: int = 1) -> DataFrame:
+    """A feed on which pairs of topic and payload arrived in the order given."""
+    return table(spark, MESSAGES, [(n, *row, MONDAY) for n, row in enumerate(messages, first_seq)])
+
+
+def evaluate(spark: SparkSession, function: Callable, values: Iterable, kind="string") -> list:
+    """What a function of one column gives for each value."""
+    rows = table(spark, f"position int, given {kind}", enumerate(values))
+    return [result for _, result in rows_of(rows.select("position", function(rows.given)))]
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark would start to execute."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

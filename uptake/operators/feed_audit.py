@@ -144,12 +144,11 @@ def busy_topics(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("topic"), size).alias("sketch"),
         F.count("*").alias("n_total"),
     )
-    merged = sketches.agg(
+    # Spark cannot merge zero sketches; grouping by a constant gives no row instead.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
         F.sum("n_total").alias("n_total"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / min_share)))
-    return (
-        merged.select(F.inline(top).alias("topic", "n_messages"), "n_total")
-        .where(F.col("n_messages") >= 0.75 * min_share * F.col("n_total"))
-    )
+    counts = merged.select(F.inline(top).alias("topic", "n_messages"), "n_total")
+    return counts.where(F.col("n_messages") >= 0.75 * min_share * F.col("n_total"))

@@ -17,7 +17,7 @@ from uptake.queries.settings import HISTOGRAM_BORDERS, HISTOGRAM_FIELDS
 from uptake.sources.filesystem import Folder, scratch_folder
 from uptake.sources.inputs import Inputs
 from uptake.streaming import aggregates, ingest, sequences
-from uptake.streaming.runner import Job, Progress, in_instalments, watch
+from uptake.streaming.runner import Job, in_instalments, watch
 
 LIVE_PERIOD = timedelta(seconds=30)
 DOWNTIME_START = datetime(2024, 1, 22, tzinfo=UTC)
