@@ -16,8 +16,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
-        # Tests run thousands of tiny jobs, for which quick compilation beats fast code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     with build_session("local[*]", settings) as session:

@@ -10,6 +10,8 @@ from uptake.operators.series import current_points
 from uptake.sources.point_store import PointStore
 from uptake.sources.tables import Table
 
+NOW = "--run-time 2024-02-01"
+
 
 @pytest.fixture
 def run(spark, tiny_data_dir, tmp_path):
@@ -17,7 +19,9 @@ def run(spark, tiny_data_dir, tmp_path):
 
     def run_line(line):
         words = shlex.split(line)
-        cli.main([w.replace("DATA", tiny_data_dir).replace("~", str(tmp_path)) for w in words], spark)
+        cli.main(
+            [w.replace("DATA", tiny_data_dir).replace("~", str(tmp_path)) for w in words], spark
+        )
 
     return run_line
 
@@ -30,9 +34,8 @@ def test_every_command_explains_itself(name, capsys):
 
 
 def test_from_targets_to_charts(spark, run, tmp_path, capsys):
-    now = "--run-time 2024-02-01"
-    run(f"fetch --data DATA --offline --output ~/fetched {now}")
-    run(f"collect --data DATA --table snapshots=~/fetched --feed ~/feed --quarantine ~/bad {now}")
+    run(f"fetch --data DATA --offline --output ~/fetched {NOW}")
+    run(f"collect --data DATA --table snapshots=~/fetched --feed ~/feed --quarantine ~/bad {NOW}")
     run("stream-ingest --feed ~/feed --store ~/live --quarantine ~/q1 --checkpoint ~/saved --drain")
     run("ingest --feed ~/feed --store ~/store --quarantine ~/q2")
     live, store = (PointStore(spark, tmp_path / name) for name in ("live", "store"))
@@ -53,14 +56,18 @@ def test_from_targets_to_charts(spark, run, tmp_path, capsys):
     run("archive --store ~/store --output ~/archive")
     run("expire --store ~/store --summaries ~/old --hourly-from 2024-01-01 --raw-from 2024-03-01")
     assert store.points().isEmpty()
-    assert all(Table(spark, tmp_path / name).latest().folders for name in ("charts", "archive", "old"))
+    assert all(
+        Table(spark, tmp_path / name).latest().folders for name in ("charts", "archive", "old")
+    )
 
 
 def test_running_the_whole_system_again_changes_no_value(spark, run, tmp_path):
     contents = []
     for _ in range(2):
-        run("collect-to-store --data DATA --feed ~/f --store ~/s --quarantine ~/q --run-time 20240201")
-        contents.append(rows_of(current_points(PointStore(spark, tmp_path / "s").read()).drop("seq")))
+        run(f"collect-to-store --data DATA --feed ~/f --store ~/s --quarantine ~/q {NOW}")
+        contents.append(
+            rows_of(current_points(PointStore(spark, tmp_path / "s").read()).drop("seq"))
+        )
     assert contents[0] == contents[1] != []
 
 

@@ -67,7 +67,12 @@ CASES = [
         figures(("unique_user_count", 80), (None, 1), ("unique_user_count", 81.0)),
         NO_USERS | {"total_users": 81},
     ),
-    ("mattermost", None, figures(("daily_active_users", 8), ("daily_active_users", None)), NO_USERS),
+    (
+        "mattermost",
+        None,
+        figures(("daily_active_users", 8), ("daily_active_users", None)),
+        NO_USERS,
+    ),
     ("mattermost", None, '[{"name":"post_count"}]', NO_USERS),
     ("mattermost", None, '[{"name":"unique_user_count"}]', "missing_key"),
     ("mattermost", None, '[{"name":null},null]', "missing_key"),
@@ -152,7 +157,9 @@ def test_published_payloads_hold_exactly_the_counters_and_the_time(spark, data_d
     assert_same_rows(rows_of(collection.encode_payloads(spark, data_dir)), encoded)
 
 
-def test_a_run_that_is_repeated_loses_and_doubles_nothing(spark, tiny_data_dir, tmp_path, monkeypatch):
+def test_a_run_that_is_repeated_loses_and_doubles_nothing(
+    spark, tiny_data_dir, tmp_path, monkeypatch
+):
     def run():
         folders = tmp_path / "feed", tmp_path / "quarantine"
         return collect.collect(Inputs(spark, tiny_data_dir), MONDAY, *folders, ["dockerhub"])

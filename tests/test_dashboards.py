@@ -30,12 +30,16 @@ def draw(panel, points, now):
     }
     by_peak = dict.fromkeys(legend for legend, _ in sorted(lines, key=lambda s: (-lines[s], s)))
     shown = list(by_peak)[: panel.top]
-    return [(panel.dashboard, panel.title, *s, value) for s, value in lines.items() if s[0] in shown]
+    return [
+        (panel.dashboard, panel.title, *s, value) for s, value in lines.items() if s[0] in shown
+    ]
 
 
 def test_one_pass_gives_what_each_panel_gives_alone(spark, data_dir, stated):
     points = sorted(stated("current_points").to_pylist(), key=lambda row: row["ts"])
-    drawn = [draw(panel, points, RUN_TIME.replace(tzinfo=None)) for panel in dashboards.load_panels()]
+    drawn = [
+        draw(panel, points, RUN_TIME.replace(tzinfo=None)) for panel in dashboards.load_panels()
+    ]
     assert all(drawn)
     assert_same_rows(rows_of(store.dashboard_refresh(spark, data_dir)), sum(drawn, []))
 

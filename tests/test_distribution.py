@@ -40,7 +40,9 @@ def test_running_aggregates_cross_blocks(skewed, aggregate, combine):
     rows = distribution.with_even_blocks(skewed.dropna(), "id", 100).withColumn("n", F.hash("id"))
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     running = distribution.with_running(rows, "so_far", aggregate, combine, "n", "key", "id")
-    assert rows_of(running, "id", "so_far") == rows_of(rows.select("id", aggregate("n").over(earlier)))
+    assert rows_of(running, "id", "so_far") == rows_of(
+        rows.select("id", aggregate("n").over(earlier))
+    )
 
 
 def test_components_agree_with_merging_sets(spark):
@@ -66,4 +68,6 @@ def test_names_are_linked_through_case_and_cycles(spark):
         table(spark, "org string, project string", links),
         table(spark, "org string", zip(["D", "lone", "lone", None])),
     )
-    assert rows_of(linked) == [*((name, "C", 5) for name in "CDbcd"), ("lone", "lone", 1), ("x", "x", 1)]
+    assert rows_of(linked) == [
+        *((name, "C", 5) for name in "CDbcd"), ("lone", "lone", 1), ("x", "x", 1)
+    ]

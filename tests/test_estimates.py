@@ -14,7 +14,9 @@ from uptake.schemas import SERIES
 
 def test_quartiles_are_within_one_percent_of_their_rank(spark, data_dir, stated):
     groups = defaultdict(list)
-    for *key, value in rows_of(stated("current_points"), "measurement", "field", "week_start", "value"):
+    for *key, value in rows_of(
+        stated("current_points"), "measurement", "field", "week_start", "value"
+    ):
         groups[tuple(key)].append(value)
     found = rows_of(aggregates.approx_quantiles(spark, data_dir))
     assert [row[:4] for row in found] == [(*key, pct) for key in groups for pct in (25, 50, 75)]
@@ -38,7 +40,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, stated):
 
 
 def test_many_series_that_differ_only_in_which_tag_is_null(spark):
-    base = log_of(spark, [point(MONDAY, 1)]).withColumn("n", F.explode(F.expr("sequence(1, 100000)")))
+    base = log_of(spark, [point(MONDAY, 1)]).withColumn(
+        "n", F.explode(F.expr("sequence(1, 100000)"))
+    )
     log = base.withColumn("org", F.col("n").cast("string"))
     log = log.union(base.withColumn("repo", F.col("n").cast("string")))
     [(n_series, n_orgs)] = rows_of(sketches.series_cardinality(log), "n_series", "n_orgs")

@@ -91,7 +91,9 @@ def test_plain_decimals_are_shortest_and_read_back(spark):
     check(spark, plain_decimal, known, "double")
     draw = random.Random(1)
     values = [5e-324, *filter(isfinite, struct.unpack("500d", draw.randbytes(4000)))]
-    for value, written in zip(values, evaluate(spark, plain_decimal, values, "double"), strict=True):
+    for value, written in zip(
+        values, evaluate(spark, plain_decimal, values, "double"), strict=True
+    ):
         assert float(written) == value and "e" not in written.lower()
         shortest = Decimal(repr(value)).normalize().as_tuple().digits
         assert len(written.replace(".", "").strip("-0")) == len(shortest)
@@ -127,5 +129,7 @@ def test_base64_is_decoded_only_when_it_surely_is_that(spark):
 
 
 def test_globs_cover_whole_names(spark):
-    cases = {"a_users": True, "_users": True, "c\nd": True, "o.k": True, "oak": False, "o.k\n": False}
+    cases = {
+        "a_users": True, "_users": True, "c\nd": True, "o.k": True, "oak": False, "o.k\n": False
+    }
     check(spark, lambda name: name.rlike(text.glob_regex("*_users", "c*", "o.k")), cases)

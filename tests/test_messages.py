@@ -81,11 +81,15 @@ def test_ingesting_a_grown_feed_adds_only_the_new_rows(spark, tmp_path):
 def test_a_backlog_overwrites_field_by_field_whatever_its_numbers(spark, tmp_path):
     folders = tmp_path / "store", tmp_path / "rejects"
     stored = feed_of(spark, [(TOPIC, payload(MONDAY, a=1, b=2, c=3))], first_seq=1000)
-    backlog = feed_of(spark, [(TOPIC, payload(MONDAY, a=7, d=4)), (TOPIC, payload(MONDAY, a=8, b=2))])
+    backlog = feed_of(
+        spark, [(TOPIC, payload(MONDAY, a=7, d=4)), (TOPIC, payload(MONDAY, a=8, b=2))]
+    )
     store = ingest.ingest(stored, *folders)
     write = ingest.merge_backlog(backlog, *folders)
     ingest.merge_backlog(backlog, *folders)
-    effect = rows_of(effect_of_write(store.points(), write), "field", "value", "old_value", "outcome")
+    effect = rows_of(
+        effect_of_write(store.points(), write), "field", "value", "old_value", "outcome"
+    )
     assert effect == [
         ("a", 8, 1, "updated"),
         ("b", 2, 2, "unchanged"),
@@ -129,7 +133,9 @@ def test_members_are_converted_exactly(spark):
 
 def test_delivery_audit_agrees_with_a_walk_through_each_topic(spark):
     draw = random.Random(3)
-    times = [draw.choice([-200_000, -3601, -3600, 0, 70_000]) + draw.randint(0, 3) for _ in range(200)]
+    times = [
+        draw.choice([-200_000, -3601, -3600, 0, 70_000]) + draw.randint(0, 3) for _ in range(200)
+    ]
     arrived = [(f"stats/social/{min(draw.randint(0, 40), 20)}", second) for second in times]
     by_topic = defaultdict(list)
     for topic, second in arrived:

@@ -7,7 +7,17 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import MONDAY, assert_same_rows, at, feed_of, log_of, payload, point, rows_of, table
+from tests.support import (
+    MONDAY,
+    assert_same_rows,
+    at,
+    feed_of,
+    log_of,
+    payload,
+    point,
+    rows_of,
+    table,
+)
 from uptake.plans import archive
 from uptake.queries import store
 from uptake.sources import metric_files
@@ -80,6 +90,17 @@ def test_an_archive_reads_back_exactly_and_is_replaced_whole(spark, tmp_path):
     assert rows_of(archive.describe_archive(parsed), "n_lines", "n_files") == [(1, 1), (5, 3)]
 
 
+def test_an_archive_is_restored_only_if_it_is_sound(spark, tmp_path):
+    points = [point(MONDAY, 1), point(MONDAY, 2, "stars")]
+    archive.write_archive(log_of(spark, points), tmp_path / "sound")
+    restored = archive.restore_archive(spark, tmp_path / "sound", tmp_path / "store")
+    damaged = Table(spark, tmp_path / "damaged", file_format="text")
+    damaged.append(table(spark, "line string", zip(["m a=1 1", "m a="])))
+    with pytest.raises(Exception, match="damaged line"):
+        archive.restore_archive(spark, tmp_path / "damaged", tmp_path / "store")
+    assert rows_of(restored.points().drop("seq")) == points
+
+
 def test_a_point_that_would_not_read_back_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="read back"):
         archive.write_archive(log_of(spark, [point(MONDAY, 1, measurement="#a")]), tmp_path)
@@ -94,7 +115,9 @@ def test_the_archive_of_the_sample_store_holds_all_its_points(spark, data_dir, s
 
 
 def test_exported_lines_are_escaped_and_ordered(spark, tmp_path):
-    feed = feed_of(spark, [("stats/social/a b", payload(MONDAY, **{"é": 1.5e3, "a,": -2.5, "Z": 1}))])
+    feed = feed_of(
+        spark, [("stats/social/a b", payload(MONDAY, **{"é": 1.5e3, "a,": -2.5, "Z": 1}))]
+    )
     archive.export_lines(feed, tmp_path)
     assert "".join(path.read_text("utf-8") for path in tmp_path.rglob("part-*.txt")) == (
         r"social,host=collector.example,topic=stats/social/a\ b Z=1,a\,=-2.5,é=1500"

@@ -100,7 +100,9 @@ def test_forecasts_beat_the_last_close_on_the_held_out_week(spark, data_dir, his
     assert_same_rows([row[:-1] for row in found], expected)
     assert all(0 <= row[-1] < np.inf for row in found)
     scored = [row[-3:] for row in found if row[-2] not in (None, row[-3])]
-    assert median(abs(guess - actual) / abs(last - actual) for last, actual, guess in scored) <= 0.35
+    assert median(
+        abs(guess - actual) / abs(last - actual) for last, actual, guess in scored
+    ) <= 0.35
 
 
 def test_forecasts_skip_failed_readings_and_never_see_the_future(spark, tmp_path):
@@ -129,7 +131,9 @@ def test_clusters_of_the_sample_systems(spark, data_dir, stated):
         if (age := weekly[-1][0] - week) < 26:
             hits[system][25 - age] = count
     found = rows_of(insights.cluster_adoption_curves(spark, data_dir))
-    assert [row[:2] for row in found] == sorted((s, h.max()) for s, h in hits.items() if h.max() > 0)
+    assert [row[:2] for row in found] == sorted(
+        (s, h.max()) for s, h in hits.items() if h.max() > 0
+    )
     systems, _, clusters, distances = zip(*found, strict=True)
     shapes = np.array([hits[system] / hits[system].max() for system in systems])
     check_clusters(shapes, clusters, distances, 4)
@@ -156,7 +160,9 @@ def test_active_users_beat_the_median_on_the_held_out_week(spark, data_dir, stat
     seen, tested = defaultdict(list), []
     for *series, ts, _, active, split, estimate in found:
         assert 0 <= estimate < np.inf
-        assert split == ("missing" if active is None else "train" if ts.date() < HELD_OUT else "test")
+        assert split == (
+            "missing" if active is None else "train" if ts.date() < HELD_OUT else "test"
+        )
         if split == "train":
             seen[tuple(series)].append(active)
         elif split == "test":
@@ -170,7 +176,9 @@ def test_active_users_beat_the_median_on_the_held_out_week(spark, data_dir, stat
 def test_estimates_depend_on_neither_test_rows_nor_partitioning(spark, tiny_data_dir, tmp_path):
     log = Inputs(spark, tiny_data_dir).points.where("platform = 'reddit'")
     is_test_value = F.expr("field = 'active_users' AND ts >= '2024-01-08'")
-    altered = log.withColumn("value", F.when(is_test_value, 1e6).otherwise(log.value)).repartition(5)
+    altered = log.withColumn(
+        "value", F.when(is_test_value, 1e6).otherwise(log.value)
+    ).repartition(5)
     first, second = (
         training.estimate_active_users(rows, datetime(2024, 1, 8), tmp_path / str(n))
         for n, rows in enumerate([log, altered])

@@ -36,7 +36,9 @@ def wandering_series(steps, seed):
 
 @pytest.mark.parametrize("hours", [1, 30, 500])
 def test_in_time_order(spark, hours):
-    interval, points = timedelta(hours=hours), list(wandering_series([1, 1800, 3600, 20_000], hours))
+    interval, points = timedelta(hours=hours), list(
+        wandering_series([1, 1800, 3600, 20_000], hours)
+    )
     kept = repeats.suppress_repeats(log_of(spark, points[::-1]), interval)
     assert_same_rows(rows_of(kept, *COLUMNS), walk(points, interval))
 

@@ -56,7 +56,9 @@ def test_as_of_join_agrees_with_a_search_of_all_readings(spark):
     draw = random.Random(4)
 
     def scattered(count):
-        return [(draw.choice("aab") if n % 9 else None, 6 * draw.randint(0, 200)) for n in range(count)]
+        return [
+            (draw.choice("aab") if n % 9 else None, 6 * draw.randint(0, 200)) for n in range(count)
+        ]
 
     asked, known = scattered(300), scattered(60)
     rows, readings = (
@@ -65,11 +67,15 @@ def test_as_of_join_agrees_with_a_search_of_all_readings(spark):
     )
 
     def winner(org, hour):
-        fitting = [(h, n) for n, (o, h) in enumerate(known) if org and o == org and 0 <= hour - h <= 48]
+        fitting = [
+            (h, n) for n, (o, h) in enumerate(known) if org and o == org and 0 <= hour - h <= 48
+        ]
         return float(max(fitting)[1]) if fitting else None
 
     joined = series.join_as_of(rows, readings, ["org"], 48 * HOUR)
-    assert [value for _, value in rows_of(joined, "seq", "known_value")] == [winner(*a) for a in asked]
+    assert [value for _, value in rows_of(joined, "seq", "known_value")] == [
+        winner(*a) for a in asked
+    ]
 
 
 @pytest.mark.parametrize("base", [0, 4.3e9, 2**32 - 2, 2**32 + 2**15 - 2, -(2**40) - 2, 1e15])
@@ -88,7 +94,9 @@ def test_quantiles_agree_with_numpy(spark):
     draw = random.Random(5)
     groups = {str(n): [draw.randint(-5, 5) for _ in range(n)] for n in range(1, 12)}
     log = log_of(
-        spark, [point(at(n), v, org=org) for org, values in groups.items() for n, v in enumerate(values)]
+        spark, [
+            point(at(n), v, org=org) for org, values in groups.items() for n, v in enumerate(values)
+        ]
     )
     percents, methods = (0, 25, 50, 75, 100), ("linear", "median_unbiased")
     expected = [
@@ -112,7 +120,9 @@ def test_a_value_on_a_border_belongs_to_the_bucket_below(spark):
 
 def test_top_k_can_rank_groups_of_series_and_puts_nulls_first(spark):
     scores = [("a", "x", 3), ("a", "y", 3), (None, "x", 6), ("b", "x", 5)]
-    log = log_of(spark, [point(MONDAY, value, org=org, image=image) for org, image, value in scores])
+    log = log_of(
+        spark, [point(MONDAY, value, org=org, image=image) for org, image, value in scores]
+    )
     best = aggregates.top_k(log, DAY, k=2, aggregation="sum", group_by=["org"])
     assert rows_of(best, "rank", "org", "value") == [(1, None, 6), (2, "a", 3), (2, "a", 3)]
 

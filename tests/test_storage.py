@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MONDAY, at, log_of, point, rows_of, table
 from uptake.plans import maintenance
-from uptake.sources.feed import Feed, PublishError
+from uptake.sources.feed import Feed, PublishError, from_kafka
 from uptake.sources.filesystem import scratch_folder
 from uptake.sources.keyed_tables import KeyedTable
 from uptake.sources.point_store import with_day
@@ -99,6 +99,13 @@ def test_a_delivery_that_lost_messages_is_never_shown(spark, tmp_path, monkeypat
     assert feed.read().isEmpty()
 
 
+def test_kafka_records_become_messages_in_the_order_of_their_offsets(spark):
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    records = [(b"a", b"2", 3, 8, MONDAY), (b"a", b"1", 3, 7, MONDAY), (None, None, 0, 7, MONDAY)]
+    found = rows_of(from_kafka(table(spark, schema, records)))
+    assert [row[1:3] for row in found] == [("", None), ("a", "1"), ("a", "2")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -106,12 +113,16 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_time_range_opens_only_its_days(spark, tmp_path):
-    store = maintenance.load_points(log_of(spark, [point(at(days=n), n) for n in range(5)]), tmp_path)
+    store = maintenance.load_points(
+        log_of(spark, [point(at(days=n), n) for n in range(5)]), tmp_path
+    )
     assert len(store.covering(at(days=1.5), at(days=2.5)).inputFiles()) == 2
 
 
 def test_compaction_keeps_the_current_points(spark, tmp_path):
-    store = maintenance.load_points(log_of(spark, [point(MONDAY, 1), point(at(days=1), 2)]), tmp_path)
+    store = maintenance.load_points(
+        log_of(spark, [point(MONDAY, 1), point(at(days=1), 2)]), tmp_path
+    )
     store.merge(log_of(spark, [point(MONDAY, 3)]))
     assert rows_of(maintenance.compact(spark, tmp_path).points(), "value") == [(2,), (3,)]
 

@@ -35,12 +35,16 @@ def test_only_spaces_count_as_unset(spark):
 
 def test_tag_text_is_not_searched_for_placeholders(spark):
     log = log_of(spark, [point(MONDAY, 1, org="{host}%s")])
-    assert rows_of(labels.compose_tag(log, "label", "{org}/{repo}{{}}"), "label") == [("{host}%s/{}",)]
+    assert rows_of(labels.compose_tag(log, "label", "{org}/{repo}{{}}"), "label") == [
+        ("{host}%s/{}",)
+    ]
 
 
 def test_date_tags_follow_daylight_saving_and_overflow_to_null(spark):
     log = log_of(spark, [point(at(days=days), 1) for days in (0, 182, 100_000)])
-    tagged = labels.date_tag(labels.date_tag(log, "ns", "unix_ns"), "hour", "HH", zone="Europe/Berlin")
+    tagged = labels.date_tag(
+        labels.date_tag(log, "ns", "unix_ns"), "hour", "HH", zone="Europe/Berlin"
+    )
     found = rows_of(tagged, "ts", "hour", "ns")
     assert [hour for _, hour, _ in found[:2]] == ["01", "02"]
     assert (found[0][2], found[2][2]) == (1_704_067_200 * 10**9, None)
@@ -52,7 +56,9 @@ def test_a_keep_list_cannot_exceed_the_limit(spark):
 
 
 def test_new_and_renamed_tags_take_part_in_later_operators(spark):
-    log = labels.relabel(log_of(spark, [point(MONDAY, 1, org="a")]), Relabelling(tags={"org": "team"}))
+    log = labels.relabel(
+        log_of(spark, [point(MONDAY, 1, org="a")]), Relabelling(tags={"org": "team"})
+    )
     both = labels.add_copies(log, log.team == "a", Relabelling(set_tags={"env": "copy"}))
     assert rows_of(aggregates.min_max(both, DAY), "team", "env") == [("a", None), ("a", "copy")]
 

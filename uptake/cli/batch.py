@@ -26,6 +26,7 @@ from uptake.functions.periods import parse_duration
 from uptake.operators import series
 from uptake.plans import archive, collect, dashboards, ingest, maintenance, refresh, training
 from uptake.queries.catalog import all_queries
+from uptake.schemas import TAGS
 from uptake.sources.feed import Feed
 from uptake.sources.http import HttpTransport, ReplayTransport
 from uptake.sources.point_store import PointStore
@@ -219,6 +220,17 @@ def write_archive(spark: SparkSession, args: Namespace) -> None:
     archive.write_archive(points, args.output, args.lines_per_file)
 
 
+@COMMANDS.add(
+    "restore",
+    option("archive", "folder written by the archive command"),
+    STORE,
+    option("--tags", "the tags of the archived store", nargs="+", default=TAGS),
+)
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Merge an archive back into a store."""
+    archive.restore_archive(spark, args.archive, args.store, args.tags)
+
+
 @COMMANDS.add("export-lines", FEED, OUTPUT, *DECODING)
 def export_lines(spark: SparkSession, args: Namespace) -> None:
     """Write every metric of the feed as a line of text."""

@@ -61,16 +61,21 @@ def fit_activity(training: DataFrame) -> ActivityModel:
     rhythm, usual_level = [0.0] * HOURS_IN_WEEK, 0.0
     for _ in range(FITTING_TURNS):
         explained = F.col("n") * F.col("level")
-        hours = with_levels(rhythm).groupBy("hour").agg(
-            F.sum("n").alias("n"),
-            _exact_sum(F.col("share") - explained).alias("left"),
-            _exact_sum(explained).alias("levels"),
+        by_hour = (
+            with_levels(rhythm)
+            .groupBy("hour")
+            .agg(
+                F.sum("n").alias("n"),
+                _exact_sum(F.col("share") - explained).alias("left"),
+                _exact_sum(explained).alias("levels"),
+            )
         )
-        hours = sorted(hours.collect())
+        hours = sorted(by_hour.collect())
         for hour in hours:
             # One more poll that shows no effect keeps rarely seen hours near zero.
             rhythm[hour["hour"]] = hour["left"] / (hour["n"] + 1)
-        usual_level = sum(hour["levels"] for hour in hours) / (sum(hour["n"] for hour in hours) or 1)
+        if hours:
+            usual_level = sum(hour["levels"] for hour in hours) / sum(hour["n"] for hour in hours)
     levels = with_levels(rhythm).select("series", "level").distinct()
     return ActivityModel(levels, rhythm, usual_level)
 
@@ -80,7 +85,8 @@ def estimate_activity(polls: DataFrame, model: ActivityModel) -> DataFrame:
     level = F.coalesce("level", F.lit(model.usual_level))
     log_active = F.log1p("total_users") + level + F.get(_array(model.rhythm), _hour_of_week())
     estimate = F.least(F.greatest(F.expm1(log_active), F.lit(0.0)), F.lit(float(2**63)))
-    return lookup(polls, model.levels, "series", "ts").withColumn("estimate", estimate).drop("level")
+    with_level = lookup(polls, model.levels, "series", "ts")
+    return with_level.withColumn("estimate", estimate).drop("level")
 
 
 def activity_error(estimated: DataFrame) -> DataFrame:

@@ -79,7 +79,9 @@ def _distances(centres: list[list[float]]) -> Column:
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    numbered = F.transform(_distances(centres), lambda distance, at: F.struct(distance, at.alias("at")))
+    numbered = F.transform(
+        _distances(centres), lambda distance, at: F.struct(distance, at.alias("at"))
+    )
     return F.array_min(numbered)["at"]
 
 
@@ -97,11 +99,12 @@ def _grid_cell() -> Column:
 
 def _group_means(curves: DataFrame, group: Column) -> dict[int, tuple[int, list[float]]]:
     """The size and mean curve of each of a fixed number of groups, in the groups' order."""
+    exact_total = F.sum(F.col("level").cast("decimal(38,15)"))
     totals = (
         curves.withColumn("group", group)
         .select("group", F.posexplode("curve").alias("week", "level"))
         .groupBy("group", "week")
-        .agg(F.count("*").alias("size"), F.sum(F.col("level").cast("decimal(38,15)")).alias("total"))
+        .agg(F.count("*").alias("size"), exact_total.alias("total"))
     )
     groups = {}
     for number, _, size, total in sorted(totals.collect()):
@@ -115,7 +118,7 @@ def _farthest_curve(curves: DataFrame, centres: list[list[float]]) -> list[float
     return apart.agg(F.max(F.struct("distance", "curve"))["curve"]).first()[0]
 
 
-def _largest_move(before, after) -> float:
+def _largest_move(before: list[list[float]], after: list[list[float]]) -> float:
     return np.linalg.norm(np.subtract(before, after), axis=1).max()
 
 

@@ -4,7 +4,7 @@ Every result has a `period_start` timestamp. A series has at most one current po
 the period bounds each group however dense the series is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from itertools import pairwise
 
@@ -77,6 +77,26 @@ def basic_stats(points: DataFrame, period: timedelta) -> DataFrame:
     return in_periods(points, period).groupBy(*field_key(points), "period_start").agg(*statistics())
 
 
+def as_points(
+    summary: DataFrame, suffixes: Mapping[str, str], originals: DataFrame | None = None
+) -> DataFrame:
+    """Turn columns of a summary into points that can be stored, with or without the originals.
+
+    Each column gives a field named with its suffix, such as pulls_mean, at the period's start.
+    """
+    fields = (
+        F.struct(
+            F.concat("field", F.lit(suffix)).alias("field"),
+            F.col(column).cast("double").alias("value"),
+        )
+        for column, suffix in suffixes.items()
+    )
+    derived = summary.select(
+        *series_key(summary), F.inline(F.array(*fields)), F.col("period_start").alias("ts")
+    ).dropna(subset="value")
+    return derived if originals is None else derived.union(originals.select(*derived.columns))
+
+
 def summarise(points: DataFrame, *periods: Column | str) -> DataFrame:
     """The figures kept in place of raw points, for each series, field and value of `periods`."""
     return points.groupBy(*field_key(points), *periods).agg(

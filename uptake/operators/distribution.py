@@ -119,14 +119,14 @@ def lookup(
     A table within `broadcast_limit` bytes is broadcast. Beyond it, each key that would overfill a
     shuffle partition is split into as many shares as it needs, by the hash of `row_id`, and its
     table row is repeated for each. There are fewer such keys than partitions, so their list is
-    safe to broadcast.
+    safe to fetch and broadcast.
     """
     if estimated_bytes(table) <= broadcast_limit:
         return facts.join(F.broadcast(table), key, how)
     total = facts.agg(F.count("*")).scalar()
     needed = F.ceil(F.col("count") / total * shuffle_partitions(facts))
     sized = facts.groupBy(key).count().select(key, needed.alias("_shares"))
-    hot_keys = F.broadcast(materialize(sized.where("_shares > 1"), "hot-keys"))
+    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(sized.where("_shares > 1").toArrow()))
     shares = F.coalesce("_shares", F.lit(1))
     split_facts = join_on_key(facts, hot_keys, [key], "left").select(
         *facts.columns, F.pmod(F.xxhash64(row_id), shares).alias("_share")
@@ -137,7 +137,9 @@ def lookup(
     return split_facts.join(repeated_table, [key, "_share"], how).drop("_share")
 
 
-def with_even_blocks(rows: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def with_even_blocks(
+    rows: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
     """Add `block`: consecutive ranges of a numeric column that hold about equally many rows.
 
     The borders are quantiles, so gaps and bursts in the numbering do not matter. The rows are read

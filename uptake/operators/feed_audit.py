@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions import strict_json
 from uptake.functions.periods import HOUR, seconds_between, whole_seconds
-from uptake.operators.distribution import materialize, with_even_blocks, with_running
+from uptake.operators.distribution import lookup, materialize, with_even_blocks, with_running
 from uptake.operators.messages import (
     accepted,
     decode,
@@ -82,12 +82,12 @@ def delivery_audit(messages: DataFrame, late_after: timedelta = HOUR) -> DataFra
 
 def _median_lags(deliveries: DataFrame) -> DataFrame:
     """The exact median: the mean of the one or two lags whose counts reach across the middle."""
-    lags = deliveries.groupBy("topic", "lag").count()
+    lags = materialize(deliveries.groupBy("topic", "lag").count(), "lags")
     blocked = lags.withColumn("block", F.floor(F.col("lag") / LAG_BLOCK_SECONDS))
     counted = with_running(blocked, "below", F.sum, add, "count", "topic", "lag").fillna(0, "below")
     halves = lags.groupBy("topic").agg((F.sum("count") / 2).alias("half"))
     return (
-        counted.join(halves, "topic")
+        lookup(counted, halves, "topic", "lag")
         .where(F.col("half").between(F.col("below"), F.col("below") + F.col("count")))
         .groupBy("topic")
         .agg(F.avg("lag").alias("median_lag"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.operators.distribution import materialize
+from uptake.operators.distribution import lookup, materialize
 
 
 def link_names(org_map: DataFrame, targets: DataFrame) -> DataFrame:
@@ -20,13 +20,12 @@ def link_names(org_map: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("node", F.lower("name"))
     )
     roots = connected_components(org_map.select(F.lower("org"), F.lower("project")))
-    grouped = names.join(roots, "node", "left").select(
-        "name", F.coalesce("root", "node").alias("root")
-    )
+    grouped = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = materialize(grouped.select("name", "root"), "grouped-names")
     groups = grouped.groupBy("root").agg(
         F.min("name").alias("group_name"), F.count("*").alias("n_names")
     )
-    return grouped.join(groups, "root").drop("root")
+    return lookup(grouped, groups, "root", "name").drop("root")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,12 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014). Chains halve with each pass and the
-    number of edges never grows. A node's neighbours are only ever reduced to their minimum, so a
-    hub is not gathered in one task.
+    number of edges never grows. A node's neighbours are only ever reduced to their minimum, which
+    is handed back by a lookup that splits hubs, so no neighbourhood is gathered in one task.
     """
     links = materialize(_downward(edges.toDF("node", "root")), "links")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_large_star(links), "links")
+        links = materialize(_small_star(links), "links")
     return links
 
 
@@ -59,7 +59,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select(
+    return lookup(links, onward, "root", "node").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
@@ -68,7 +68,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return (
-        links.join(_least_neighbours(links), "node")
+        lookup(links, _least_neighbours(links), "node", "root")
         .select(moved.alias("node"), F.col("least").alias("root"))
         .distinct()
     )

@@ -65,7 +65,9 @@ def apply_function(
     tags that are columns of `points`. A task that is retried calls it again for the same metrics.
     """
     tags = [name for name in series_key(points) if name != "measurement"]
-    metrics = merge_fields(points).select("measurement", F.struct(*tags).alias("tags"), "fields", "ts")
+    metrics = merge_fields(points).select(
+        "measurement", F.struct(*tags).alias("tags"), "fields", "ts"
+    )
     known_tags, constants = frozenset(tags), dict(constants or {})
 
     def results(rows: list[dict]) -> Iterator[dict]:

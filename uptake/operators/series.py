@@ -262,8 +262,7 @@ def join_as_of(
     answers = (
         timeline.withColumn("known", F.last("reading", ignorenulls=True).over(so_far))
         .where(is_question & (seconds_between("known.ts", "ts") <= tolerance.total_seconds()))
-        .select(
-            *on, "ts", F.col("known.value").alias("known_value"), F.col("known.ts").alias("known_ts")
-        )
+        .withColumns({"known_value": F.col("known.value"), "known_ts": F.col("known.ts")})
+        .select(*on, "ts", "known_value", "known_ts")
     )
     return rows.join(answers, [*on, "ts"], "left").select(*rows.columns, "known_value", "known_ts")

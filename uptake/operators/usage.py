@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions import text
 from uptake.functions.periods import FIRST_MONDAY, cut_to_seconds, instant
-from uptake.operators.distribution import materialize
+from uptake.operators.distribution import lookup, materialize
 from uptake.operators.targets import search_pattern
 from uptake.operators.wildcards import match_wildcards
 
@@ -155,7 +155,7 @@ def claimed_names(countme: DataFrame, targets: DataFrame) -> DataFrame:
     names = materialize(names, "reported-names")
     matches = materialize(match_wildcards(tracked, names), "matched-names")
     claims = (
-        matches.join(tracked.groupBy("pattern").count(), "pattern")
+        lookup(matches, tracked.groupBy("pattern").count(), "pattern", "name")
         .groupBy("name")
         .agg(F.sum("count").alias("n_targets"))
     )

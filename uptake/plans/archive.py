@@ -12,6 +12,7 @@ from uptake.operators.messages import Decoding, accepted, decode
 from uptake.operators.reshape import merge_fields
 from uptake.schemas import TAGS, series_key
 from uptake.sources.metric_files import DEFAULT_PATTERN, line_points, parse_lines, read_lines
+from uptake.sources.point_store import PointStore
 from uptake.sources.tables import Table
 
 LINES_PER_FILE = 10_000
@@ -56,6 +57,17 @@ def read_archive(spark: SparkSession, archive: str, tags: Sequence[str] = TAGS)
     return parse_lines(stored.select(F.input_file_name().alias("file"), "line"), tags)
 
 
+def restore_archive(
+    spark: SparkSession, archive: str, store: str, tags: Sequence[str] = TAGS
+) -> PointStore:
+    """Merge an archive's points back into a store. A damaged line fails the job."""
+    parsed, points_store = read_archive(spark, archive, tags), PointStore(spark, store)
+    damaged = F.raise_error(F.format_string("damaged line in %s", "file"))
+    checked = parsed.withColumn("fields", F.when(parsed.is_bad, damaged).otherwise(parsed.fields))
+    points_store.merge(line_points(checked).drop("file"))
+    return points_store
+
+
 def describe_archive(parsed: DataFrame) -> DataFrame:
     """What an archive holds for each measurement and day, to check it against the store."""
     line_sum = F.aggregate("fields.value", F.lit(0.0), lambda total, value: total + value)

@@ -29,7 +29,9 @@ def load_panels(folder: Traversable = BUNDLED_DASHBOARDS) -> list[Panel]:
     return panels
 
 
-def refresh_dashboards(log: DataFrame, panels: Sequence[Panel], now: datetime, output: str) -> Table:
+def refresh_dashboards(
+    log: DataFrame, panels: Sequence[Panel], now: datetime, output: str
+) -> Table:
     """Replace the table that charts are drawn from; all panels change at the same moment."""
     if not panels or len({(panel.dashboard, panel.title) for panel in panels}) < len(panels):
         raise ValueError("there must be panels, with titles that differ within a dashboard")

@@ -25,6 +25,13 @@ def basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dated(aggregates.basic_stats(_current(spark, data_dir), DAY), "day")
 
 
+def summary_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add each day's mean and peak of active users to its points, as fields of their own."""
+    points = _current(spark, data_dir, "active_users")
+    suffixes = {"mean_value": "_mean", "max_value": "_max"}
+    return aggregates.as_points(aggregates.basic_stats(points, DAY), suffixes, originals=points)
+
+
 def min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every field's lowest and highest value in each week."""
     return _dated(aggregates.min_max(_current(spark, data_dir), WEEK), "week_start")

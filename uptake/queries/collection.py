@@ -13,7 +13,9 @@ from uptake.sources.http import ReplayTransport
 from uptake.sources.inputs import Inputs
 
 
-def _publish_source(spark: SparkSession, data_dir: str, collector: collectors.Collector) -> DataFrame:
+def _publish_source(
+    spark: SparkSession, data_dir: str, collector: collectors.Collector
+) -> DataFrame:
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark, collector.source)
     run = collect.collect(inputs, RUN_TIME, out / "feed", out / "quarantine", [collector.source])
     return collectors.observations(run.outcomes, collector)
@@ -56,7 +58,9 @@ def ranking_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each usable snapshot the topic it is published on."""
-    return _accepted_snapshots(spark, data_dir).select("snapshot_id", "target_id", "source", "topic")
+    return _accepted_snapshots(spark, data_dir).select(
+        "snapshot_id", "target_id", "source", "topic"
+    )
 
 
 def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ def filter_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each subscribed message's measurement."""
-    return messages.subscribed(Inputs(spark, data_dir).messages).select("seq", "topic", "measurement")
+    return messages.subscribed(Inputs(spark, data_dir).messages).select(
+        "seq", "topic", "measurement"
+    )
 
 
 def decode_fields(spark: SparkSession, data_dir: str) -> DataFrame:

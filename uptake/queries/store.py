@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake.functions.periods import MINUTE, WEEK, instant
 from uptake.operators import messages, series
 from uptake.operators.distribution import materialize
+from uptake.operators.projects import reading
 from uptake.plans import archive, dashboards, maintenance
 from uptake.queries.settings import RUN_TIME
 from uptake.schemas import SERIES
@@ -77,14 +78,9 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_series_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each reading of image pulls the org's popularity rank as last known then."""
     log = Inputs(spark, data_dir).points
-
-    def readings(platform: str, field: str) -> DataFrame:
-        return series.with_fields(log, field).where(log.platform == platform)
-
-    pulls = series.current_points(readings("dockerhub", "pulls"))
-    pulls, ranks = (
-        rows.withColumn("owner", F.lower("org")) for rows in (pulls, readings("distrowatch", "rank"))
-    )
+    owner = {"owner": F.lower("org")}
+    pulls = series.current_points(log.where(reading("dockerhub", "pulls"))).withColumns(owner)
+    ranks = log.where(reading("distrowatch", "rank")).withColumns(owner)
     return series.join_as_of(pulls, ranks, ["host", "owner"], timedelta(hours=48)).select(
         *SERIES,
         "ts",

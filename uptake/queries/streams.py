@@ -14,7 +14,7 @@ from uptake import schemas
 from uptake.functions.periods import instant
 from uptake.operators import messages, series
 from uptake.queries.settings import HISTOGRAM_BORDERS, HISTOGRAM_FIELDS
-from uptake.sources.filesystem import Folder, scratch_folder
+from uptake.sources.filesystem import scratch_folder
 from uptake.sources.inputs import Inputs
 from uptake.streaming import aggregates, ingest, sequences
 from uptake.streaming.runner import Job, in_instalments, watch
@@ -38,7 +38,7 @@ def _replay(
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, build: BuildJob) -> DataFrame:
-    instalments = in_instalments(Inputs(spark, data_dir).messages, F.col("seq"))
+    instalments = in_instalments(Inputs(spark, data_dir).messages, "seq")
     return _replay(spark, instalments, schemas.MESSAGES, build)
 
 
@@ -76,7 +76,7 @@ def stream_publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         feed, quarantine = f"{output}/feed", f"{output}/quarantine"
         return ingest.publish_snapshots(snapshots, inputs.targets, feed, quarantine)
 
-    instalments = in_instalments(inputs.snapshots, F.unix_seconds("fetched_at"))
+    instalments = in_instalments(inputs.snapshots, "fetched_at")
     published = messages.with_members(_replay(spark, instalments, schemas.SNAPSHOTS, build))
     counters = F.explode(messages.numeric_fields("bigint")).alias("field", "value")
     return published.select("snapshot_id", "topic", messages.event_time().alias("ts"), counters)

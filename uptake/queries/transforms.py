@@ -119,9 +119,13 @@ def compose_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a tag of the feed's rank field, and a version field of numeric image tags."""
-    metrics = messages.for_store(messages.accepted(messages.decode(Inputs(spark, data_dir).messages)))
-    converted = conversions.tag_to_field(conversions.field_to_tag(metrics, "rank"), "image", "version")
-    return reshape.split_fields(converted)
+    decoded = messages.decode(Inputs(spark, data_dir).messages)
+    return (
+        messages.for_store(messages.accepted(decoded))
+        .transform(conversions.field_to_tag, "rank")
+        .transform(conversions.tag_to_field, "image", "version")
+        .transform(reshape.split_fields)
+    )
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 
 import uptake
 
-# Results are wrong without these: days are UTC days, and of a repeated JSON key the last counts.
+# Results depend on these: overflow is an error, days are UTC, the last of a JSON key counts.
 REQUIRED_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -17,7 +18,6 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,8 +41,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    local = PREFERRED_LOCAL_SETTINGS if spark.sparkContext.master.startswith("local") else {}
-    for name, value in (PREFERRED_SETTINGS | local).items():
+    preferred, context = dict(PREFERRED_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        preferred |= PREFERRED_LOCAL_SETTINGS
+        preferred["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     cloudpickle.register_pickle_by_value(uptake)

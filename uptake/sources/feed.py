@@ -17,6 +17,8 @@ SCHEMA = f"{MESSAGES}, target_id bigint, snapshot_id bigint"
 
 DELIVERY_NAME = re.compile(r"delivery-(?P<last_seq>\d{19})-(?P<key>.+)")
 
+MAX_KAFKA_PARTITIONS = 2**16
+
 
 class PublishError(RuntimeError):
     """The stored messages are not the ones that were published. Readers see none of them."""
@@ -78,6 +80,20 @@ class Feed:
             self.folder.rename(draft, name)
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Records of Spark's Kafka source as messages, for a feed that is not a folder.
+
+    A record's key is the message's topic. Each topic thus stays in one Kafka partition, where the
+    offset gives the order of arrival.
+    """
+    return records.select(
+        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        F.coalesce(F.col("key").cast("string"), F.lit("")).alias("topic"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("received_at"),
+    )
+
+
 def _receipt_columns() -> list[Column]:
     hashes = F.xxhash64(*PUBLISHED_COLUMNS).cast("decimal(28,0)")
     return [F.count("*").alias("n_messages"), F.sum(hashes).alias("checksum")]

@@ -10,7 +10,7 @@ from uptake.sources.tables import Table
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The declared columns of a Parquet file or folder, or of a table that one of our jobs keeps."""
+    """The declared columns of a Parquet file or folder, or of a table that a job has stored."""
     table = Table(spark, path)
     commit = table.latest()
     if commit.number:

@@ -45,8 +45,9 @@ class KeyedTable:
 
         `among` has some of the key's columns, and narrows the rows before they are shuffled.
         """
-        changes = self.changes.read(partitions, at)
-        if among is not None:
+        commit = at or self.changes.latest()
+        changes = self.changes.read(partitions, commit)
+        if among is not None and commit.folders_of(partitions):
             changes = join_on_key(changes, among.distinct(), among.columns, "left_semi")
         values = [name for name in (*self.columns, "withdrawn") if name not in self.key]
         return (

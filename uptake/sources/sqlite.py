@@ -18,6 +18,7 @@ from uptake.sources.filesystem import Folder, open_in_task, scratch_folder
 
 BYTES_PER_SLICE = 64 * 2**20
 ROWS_PER_BATCH = 20_000
+DOWNLOAD_TIMEOUT_SECONDS = 60
 
 
 def read_sqlite(
@@ -70,7 +71,10 @@ def read_sqlite(
 
 def _download(url: str, path: str) -> None:
     files, location = open_in_task(path)
-    with urllib.request.urlopen(url, timeout=60) as body, files.open_output_stream(location) as copy:
+    with (
+        urllib.request.urlopen(url, timeout=DOWNLOAD_TIMEOUT_SECONDS) as body,
+        files.open_output_stream(location) as copy,
+    ):
         shutil.copyfileobj(body, copy)
 
 

@@ -16,6 +16,7 @@ import time
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -159,7 +160,7 @@ class Table:
             self._commit(added, base.folders_of(partitions), rows.schema, batch, absorbed)
 
     def merge_small_writes(self) -> None:
-        """Rewrite each partition that several writes have added to, leaving its rows as they are."""
+        """Rewrite each partition that several writes have added to, changing no row."""
         base = self.latest()
         if scattered := [name for name, writes in base.partitions.items() if writes > 1]:
             self.replace(self.read(scattered, base), scattered, base)
@@ -197,21 +198,26 @@ class Table:
         batch: Batch | None = None,
         absorbed: Sequence[str] = (),
     ) -> None:
-        previous, gone = self.latest(), set(retired)
-        if not gone.issubset(previous.folders):
-            raise WriteConflict(f"{self.folder.path} was rewritten while this job ran")
-        known = StructType.fromJson(previous.schema) if previous.schema else StructType()
-        columns = [*known, *(column for column in schema if column.name not in known.names)]
-        commit = Commit(
-            number=previous.number + 1,
-            schema=StructType(columns).jsonValue(),
-            folders=[name for name in previous.folders if name not in gone] + added,
-            batches={**previous.batches, **({batch.stream: batch.number} if batch else {})},
-            absorbed=absorbed,
-            written_at=time.time(),
-        )
+        """Record a change on top of the newest commit, again if another job got there first."""
         self.folder.create("commits")
-        self.folder.write_text(self._commit_name(commit.number), json.dumps(asdict(commit)))
+        gone = set(retired)
+        while True:
+            previous = self.latest()
+            if not gone.issubset(previous.folders):
+                raise WriteConflict(f"{self.folder.path} was rewritten while this job ran")
+            known = StructType.fromJson(previous.schema) if previous.schema else StructType()
+            columns = [*known, *(column for column in schema if column.name not in known.names)]
+            commit = Commit(
+                number=previous.number + 1,
+                schema=StructType(columns).jsonValue(),
+                folders=[name for name in previous.folders if name not in gone] + added,
+                batches={**previous.batches, **({batch.stream: batch.number} if batch else {})},
+                absorbed=absorbed,
+                written_at=time.time(),
+            )
+            with suppress(FileExistsError):
+                self.folder.write_text(self._commit_name(commit.number), json.dumps(asdict(commit)))
+                return
 
     def _count_commits(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""

@@ -7,9 +7,10 @@ By default nothing is dropped for being late, so state that is keyed by time kee
 in RocksDB. A `horizon` trades that away: older state is released, and later points are ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def distinct_points(
     horizon: timedelta | None = None,
 ) -> DataFrame:
     """The points of a stream of messages, or of one field, counting a redelivered message once."""
-    decoded = decode(messages, decoding).where(F.col("reason").isNull())
+    decoded = decode(_without_nearby_copies(messages), decoding).where(F.col("reason").isNull())
     if field:
         decoded = decoded.where(F.map_contains_key("fields", field))
     if horizon:
@@ -41,6 +42,22 @@ def distinct_points(
     return points.where(F.col("field") == field) if field else points
 
 
+def _without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """Drop copies within each task first, which `dropDuplicates` does not do on a stream.
+
+    Otherwise a message that floods the feed would be decoded every time and shuffled to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(["topic", "payload"], use_threads=False)
+            first = copies.aggregate([("seq", "min")]).rename_columns({"seq_min": "seq"})
+            yield from first.select(batch.schema.names).to_batches()
+
+    texts = messages.select("seq", "topic", "payload")
+    return texts.mapInArrow(thin, texts.schema)
+
+
 def latest_values(points: DataFrame, output: str) -> Job:
     """Keep each field's newest point. A late point never replaces it, but a correction does."""
     key = field_key(points)

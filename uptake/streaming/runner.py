@@ -6,7 +6,7 @@ from datetime import timedelta
 from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -69,7 +69,9 @@ class Job:
             session.conf.set(ADAPTIVE_EXECUTION, adaptive)
 
 
-def file_reader(spark: SparkSession, max_files: int | None = MAX_FILES_PER_BATCH) -> DataStreamReader:
+def file_reader(
+    spark: SparkSession, max_files: int | None = MAX_FILES_PER_BATCH
+) -> DataStreamReader:
     """A reader for files as they appear, at most `max_files` of them in a batch."""
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
@@ -83,11 +85,11 @@ def watch(
     return file_reader(spark, max_files).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def in_instalments(rows: DataFrame, order: Column) -> Iterator[DataFrame]:
-    """Cut a table into consecutive ranges of a numeric, non-null expression, to replay it."""
+def in_instalments(rows: DataFrame, order: str) -> Iterator[DataFrame]:
+    """Cut a table into consecutive ranges of a non-null number or time, to replay it."""
     count = max(MIN_INSTALMENTS, ceil(estimated_bytes(rows) / BYTES_PER_INSTALMENT))
     fractions = [index / count for index in range(1, count)]
     cuts = rows.agg(F.percentile_approx(order, fractions, 100 * count)).first()[0] or []
     for low, high in pairwise([None, *sorted(set(cuts)), None]):
-        above = F.lit(True) if low is None else order > low
-        yield rows.where(above if high is None else above & (order <= high))
+        above = F.lit(True) if low is None else F.col(order) > low
+        yield rows.where(above if high is None else above & (F.col(order) <= high))

@@ -41,10 +41,19 @@ def derivative(
     orders = {"first": recency(earliest=True), "last": recency()}
     sample = ("ts", "value", "seq")
 
+    def marked(samples: DataFrame, is_new: bool) -> DataFrame:
+        return samples.withColumn("is_new", F.lit(is_new))
+
     def affected_periods(samples: DataFrame) -> DataFrame:
-        ends = in_periods(samples, period).groupBy(*key, "period_start").agg(
-            *(F.max_by(name, orders[end]).alias(f"{end}_{name}") for end in orders for name in sample),
-            F.max("is_new").alias("is_new"),
+        kept = [
+            F.max_by(name, order).alias(f"{end}_{name}")
+            for end, order in orders.items()
+            for name in sample
+        ]
+        ends = (
+            in_periods(samples, period)
+            .groupBy(*key, "period_start")
+            .agg(*kept, F.max("is_new").alias("is_new"))
         )
         distance = seconds_between(F.lag("period_start").over(periods), "period_start")
         follows_new = F.lag("is_new").over(periods) & (distance <= reach.total_seconds())
@@ -55,7 +64,7 @@ def derivative(
             .drop("is_new", "is_affected")
         )
 
-    schema = affected_periods(points.withColumn("is_new", F.lit(True))).schema
+    schema = affected_periods(marked(points, is_new=True)).schema
     table = KeyedTable(points.sparkSession, output, schema, [*key, "period_start"], ["day"])
 
     def store_batch(arrived: DataFrame, batch: Batch) -> None:
@@ -65,8 +74,8 @@ def derivative(
             both_ends = (
                 F.struct(*(F.col(f"{end}_{name}").alias(name) for name in sample)) for end in orders
             )
-            earlier = stored.select(*key, F.inline(F.array(*both_ends)), F.lit(False).alias("is_new"))
-            samples = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier)
+            earlier = stored.select(*key, F.inline(F.array(*both_ends)))
+            samples = marked(arrived, is_new=True).unionByName(marked(earlier, is_new=False))
             table.upsert(affected_periods(samples), batch)
 
     def read() -> DataFrame:
