@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -71,9 +72,20 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Compare column names and rows."""
-    assert actual.column_names == expected.column_names, expected.column_names
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    """Like `assert_same_rows` for large results, which must also have the same column names."""
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows
+    sortable = [column for column in actual.schema if not pa.types.is_nested(column.type)]
+    sortable.sort(key=lambda column: pa.types.is_floating(column.type))
+    order = [(column.name, "ascending") for column in sortable]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name].cast(actual[name].type)
+        if pa.types.is_floating(got.type):
+            assert got.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        else:
+            assert got.equals(wanted), f"column {name} differs"
 
 
 def connect_tables(data_dir: str) -> duckdb.DuckDBPyConnection:

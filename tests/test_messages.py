@@ -58,8 +58,8 @@ def test_every_message_yields_points_or_a_reason(spark):
     assert points == [(1, "", -2.5), (1, "a", 1), (2, "a", 4)]
 
 
-def test_decoding_parses_once_and_stays_in_one_stage(spark, data_dir):
-    feed = spark.read.parquet(f"{data_dir}/messages.parquet")
+def test_decoding_parses_once_and_stays_in_one_stage(spark):
+    feed = feed_of(spark, [(TOPIC, payload(MONDAY, a=1))])
     plan = physical_plan(messages.to_points(messages.decode(feed)))
     assert plan.count("parseJson") == 1 and "Exchange" not in plan and "Python" not in plan
 

@@ -1,5 +1,7 @@
 """Every ready-made query that has a SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table, physical_plan
@@ -9,12 +11,26 @@ from uptake.queries.statements import load_statements
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The plan and rows of each selected query. Several run at once to keep the cores busy."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return physical_plan(result), result.toArrow()
+
+    selected = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {(name := item.callspec.params["name"]): pool.submit(run, name) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & load_statements().keys()))
-def test_query_agrees_with_its_statement(spark, data_dir, stated, name):
-    result = QUERIES[name](spark, data_dir)
-    plan, expected = physical_plan(result), stated(name)
+def test_query_agrees_with_its_statement(outcomes, stated, name):
+    expected = stated(name)
+    plan, rows = outcomes[name].result()
     assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(rows, expected)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
 

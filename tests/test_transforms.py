@@ -63,6 +63,13 @@ def test_new_and_renamed_tags_take_part_in_later_operators(spark):
     assert rows_of(aggregates.min_max(both, DAY), "team", "env") == [("a", None), ("a", "copy")]
 
 
+def test_columns_are_converted_by_name_pattern(spark):
+    schema = "a_users string, b_users double, ok boolean, big double, other string"
+    rows = table(spark, schema, [("12.9", -1e10, True, 4.3e9, "1")])
+    converted = conversions.cast_columns(rows, integer=["*_users"], float=["ok"], string=["big"])
+    assert rows_of(converted) == [(12, -(10**10), 1.0, "4300000000", "1")]
+
+
 def test_a_tag_can_name_the_measurement(spark):
     log = log_of(spark, [point(MONDAY, 1, platform="github"), point(MONDAY, 2)])
     renamed = conversions.tag_to_measurement(log, "platform")

@@ -17,7 +17,7 @@ from uptake.functions import ranking_page, strict_json
 from uptake.functions.periods import cut_to_seconds
 from uptake.functions.strict_json import ARRAY, member, string_value, whole_number
 from uptake.functions.text import render
-from uptake.operators.distribution import evaluate_once, lookup
+from uptake.operators.distribution import evaluate_once, lookup, spread
 from uptake.operators.targets import fetch_succeeded, search_pattern
 
 
@@ -159,6 +159,7 @@ def extract(
     covers every snapshot, so those of unknown targets and sources are accounted for too.
     """
     sources = [collector.source for collector in collectors]
+    snapshots = spread(snapshots, "snapshot_id")
     covers_all = all(collector.source in sources for collector in COLLECTORS)
     if covers_all:
         rows = lookup(snapshots, targets, "target_id", "snapshot_id")

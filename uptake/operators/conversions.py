@@ -1,6 +1,8 @@
 """Changing the type of a value, or its role between tag, field and measurement."""
 
+import re
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,42 +16,52 @@ from uptake.operators.messages import with_members
 NUMERIC_TEXT = r"\A-?\d++(?:\.\d++)?\z"
 
 
-def cast_members(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each payload member whose name fits one of the globs, converted to every other type.
+def conversions_of(text: Column, is_flag: Column) -> dict[str, Column]:
+    """A value, given as its plain text, in each type; a conversion that fails gives null.
 
-    Numbers, strings and booleans are taken; a conversion that fails gives null. Integers are cut
-    from the decimal digits, not from a double, so all 64 bits are exact.
+    A real boolean, marked by `is_flag`, is also the number 1 or 0. Integers are cut from the
+    decimal digits, not from a double, so all 64 bits are exact.
     """
-    value, kind, text = F.col("value"), F.col("kind"), F.col("as_string")
+    digits = F.when(is_flag, (text == "true").cast("int").cast("string")).when(
+        text.rlike(NUMERIC_TEXT), text
+    )
+    whole = F.substring_index(digits, ".", 1).try_cast("decimal(20,0)")
+    spelled_flag = F.when(text.rlike(r"\A(?i:true|false)\z"), text.cast("boolean"))
+    return {
+        "float": digits.cast("double"),
+        "integer": whole.try_cast("bigint"),
+        "unsigned": F.when(whole.between(0, Decimal(2**64 - 1)), whole),
+        "boolean": F.coalesce(digits.rlike("[1-9]"), spelled_flag),
+        "string": text,
+    }
+
+
+def cast_columns(rows: DataFrame, **names_by_type: Sequence[str]) -> DataFrame:
+    """Convert the columns whose names fit some globs, as in `integer=["pulls", "*_users"]`."""
+    converted = {}
+    for target, globs in names_by_type.items():
+        for name, kind in rows.dtypes:
+            if re.match(glob_regex(*globs), name):
+                text = plain_decimal(rows[name]) if kind == "double" else rows[name].cast("string")
+                converted[name] = conversions_of(text, F.lit(kind == "boolean"))[target]
+    return rows.withColumns(converted)
+
+
+def cast_members(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each number, string or boolean in a payload whose name fits a glob, in every type."""
+    value, kind = F.col("value"), F.col("kind")
     members = (
         with_members(messages)
         .select("seq", F.explode("members").alias("name", "value"))
         .where(F.col("name").rlike(glob_regex(*names)))
     )
     is_double = F.schema_of_variant(value) == "DOUBLE"
-    typed = evaluate_once(
-        members,
-        kind=strict_json.json_type(value),
-        as_string=F.when(is_double, plain_decimal(value.cast("double"))).otherwise(
-            value.cast("string")
-        ),
-    ).where(kind.isin("number", "string", "boolean"))
-    digits = (
-        F.when(kind == "boolean", (text == "true").cast("int").cast("string"))
-        .when((kind == "number") | text.rlike(NUMERIC_TEXT), text)
-    )
-    whole = F.substring_index(digits, ".", 1).try_cast("decimal(20,0)")
-    flag = F.when(text.rlike(r"\A(?i:true|false)\z"), text.cast("boolean"))
-    return typed.select(
-        "seq",
-        "name",
-        digits.cast("double").alias("as_float"),
-        whole.try_cast("bigint").alias("as_integer"),
-        F.when(whole.between(0, F.lit(str(2**64 - 1)).cast("decimal(20,0)")), whole).alias(
-            "as_unsigned"
-        ),
-        F.coalesce(digits.rlike("[^-0.]"), flag).alias("as_boolean"),
-        "as_string",
+    text = F.when(is_double, plain_decimal(value.cast("double"))).otherwise(value.cast("string"))
+    results = conversions_of(F.col("text"), kind == "boolean")
+    return (
+        evaluate_once(members, kind=strict_json.json_type(value), text=text)
+        .where(kind.isin("number", "string", "boolean"))
+        .select("seq", "name", *(result.alias(f"as_{name}") for name, result in results.items()))
     )
 
 

@@ -33,11 +33,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Deal a small input out to all cores before costly parsing; leave a large one as it is."""
+    """Deal a few small files out to all cores before costly parsing; leave other input as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) > cores * SMALL_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, row_id)
+    is_small = not rows.isStreaming and estimated_bytes(rows) <= cores * SMALL_BYTES_PER_CORE
+    if is_small and 0 < len(rows.inputFiles()) < cores / 2:
+        return rows.repartition(cores, row_id)
+    return rows
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.text import render
 from uptake.operators.distribution import lookup
-from uptake.schemas import series_key
+from uptake.schemas import series_key, tag_names
 
 EPOCH_UNITS = {
     "unix": F.unix_seconds,
@@ -129,7 +129,7 @@ def limit_tags(points: DataFrame, limit: int, keep: Sequence[str] = ()) -> DataF
     """
     if len(keep) > limit:
         raise ValueError(f"cannot keep {len(keep)} tags under a limit of {limit}")
-    others = sorted(set(series_key(points)) - {"measurement", *keep})
+    others = sorted(set(tag_names(points)) - set(keep))
     present = sum((F.col(tag).isNotNull().cast("int") for tag in keep), F.lit(0))
     columns = {}
     for tag in others:

@@ -1,6 +1,6 @@
 """Encoding counters as messages, and decoding messages into metrics and points.
 
-Nothing here shuffles or keeps state, so every function serves tables and streams alike.
+Each message is handled by itself, so every function serves tables and streams alike.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from uptake.functions import strict_json, topics
 from uptake.functions.periods import format_message_time, parse_message_time
 from uptake.functions.topics import SUBSCRIPTIONS, Subscription
-from uptake.operators.distribution import evaluate_once
+from uptake.operators.distribution import evaluate_once, spread
 from uptake.schemas import MESSAGE_COLUMNS, SERIES, TOPIC_TAGS
 
 DEFAULT_HOST = "collector.example"
@@ -82,6 +82,10 @@ def subscribed(
 
 def with_members(messages: DataFrame) -> DataFrame:
     """Add `members`, the payload's top level; null unless the payload is a strict JSON object."""
+    return _parse_payloads(spread(messages, "seq"))
+
+
+def _parse_payloads(messages: DataFrame) -> DataFrame:
     return evaluate_once(messages, members=strict_json.parse(F.col("payload"), strict_json.OBJECT))
 
 
@@ -103,7 +107,7 @@ def with_constant_tags(metrics: DataFrame, tags: Mapping[str, str]) -> DataFrame
 
 def decode(messages: DataFrame, decoding: Decoding = Decoding()) -> DataFrame:
     """Add each message's series, `fields` and `ts`, and a `reason` if it yields no point."""
-    parsed = with_members(route(messages, decoding.subscriptions))
+    parsed = _parse_payloads(route(spread(messages, "seq"), decoding.subscriptions))
     reason = (
         F.when(F.col("measurement").isNull(), "unsubscribed")
         .when(F.col("members").isNull(), "bad_json")

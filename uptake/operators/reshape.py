@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.operators.distribution import gather
-from uptake.schemas import series_key
+from uptake.schemas import series_key, tag_names
 
 
 @dataclass
@@ -64,24 +65,44 @@ def apply_function(
     The function returns nothing, one metric or several. It may change anything, but can only set
     tags that are columns of `points`. A task that is retried calls it again for the same metrics.
     """
-    tags = [name for name in series_key(points) if name != "measurement"]
-    metrics = merge_fields(points).select(
-        "measurement", F.struct(*tags).alias("tags"), "fields", "ts"
-    )
+    tags = tag_names(points)
+    packed = ["measurement", F.struct(*tags).alias("tags"), "fields", "ts"]
+    metrics = merge_fields(points).select(*packed)
     known_tags, constants = frozenset(tags), dict(constants or {})
 
-    def results(rows: list[dict]) -> Iterator[dict]:
-        for row in rows:
-            returned = function(Metric(**row), **constants)
+    def results(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for given in _metrics_in(batch):
+            returned = function(given, **constants)
             for metric in [returned] if isinstance(returned, Metric) else returned or ():
                 if not known_tags.issuperset(metric.tags):
                     raise ValueError(f"no column for tags {sorted(set(metric.tags) - known_tags)}")
-                yield {**vars(metric), "tags": dict(metric.tags), "fields": dict(metric.fields)}
+                yield metric.measurement, dict(metric.tags), dict(metric.fields), metric.ts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pylist(maps_as_pydicts="strict")
-            yield pa.RecordBatch.from_pylist(list(results(rows)), batch.schema)
+            rows = pa.array(list(results(batch)), pa.struct(batch.schema))
+            yield pa.RecordBatch.from_struct_array(rows)
 
     changed = metrics.mapInArrow(run, metrics.schema)
     return split_fields(changed.select("measurement", "tags.*", "fields", "ts"))
+
+
+def _metrics_in(batch: pa.RecordBatch) -> Iterator[Metric]:
+    """Build metrics from whole columns, which is many times faster than converting row by row."""
+
+    def listed(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist()
+
+    tags, fields = batch["tags"], batch["fields"]
+    names, values = listed(fields.keys), listed(fields.items)
+    tag_columns = tags.type.names
+    rows = zip(
+        listed(batch["measurement"]),
+        zip(*map(listed, tags.flatten()), strict=True),
+        pairwise(listed(fields.offsets)),
+        listed(batch["ts"]),
+        strict=True,
+    )
+    for measurement, texts, (start, end), ts in rows:
+        own_fields = dict(zip(names[start:end], values[start:end]))
+        yield Metric(measurement, dict(zip(tag_columns, texts)), own_fields, ts.replace(tzinfo=UTC))

@@ -10,7 +10,7 @@ from uptake.functions.periods import day_of
 from uptake.operators.distribution import materialize
 from uptake.operators.messages import Decoding, accepted, decode
 from uptake.operators.reshape import merge_fields
-from uptake.schemas import TAGS, series_key
+from uptake.schemas import TAGS, tag_names
 from uptake.sources.metric_files import DEFAULT_PATTERN, line_points, parse_lines, read_lines
 from uptake.sources.point_store import PointStore
 from uptake.sources.tables import Table
@@ -23,8 +23,7 @@ def export_lines(messages: DataFrame, output: str, decoding: Decoding = Decoding
 
     Returns the lines with the `seq` of their messages.
     """
-    tags = [name for name in decoding.series if name != "measurement"]
-    line = format_line([*tags, "topic"]).alias("line")
+    line = format_line([*TAGS, *decoding.tags, "topic"]).alias("line")
     lines = materialize(accepted(decode(messages, decoding)).select("seq", line), "lines")
     Table(messages.sparkSession, output, file_format="text").replace(lines.select("line"))
     return lines
@@ -32,10 +31,9 @@ def export_lines(messages: DataFrame, output: str, decoding: Decoding = Decoding
 
 def write_archive(points: DataFrame, archive: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Replace an archive with current points, in files of one measurement, one day and a size."""
-    tags = [name for name in series_key(points) if name != "measurement"]
     unwritable = F.format_string("measurement '%s' would read back as a comment", "measurement")
     line = F.when(is_blank_or_comment(F.col("measurement")), F.raise_error(unwritable)).otherwise(
-        format_line(tags)
+        format_line(tag_names(points))
     )
     lines = merge_fields(points).select(
         line.alias("line"),

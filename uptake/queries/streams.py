@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from uptake import schemas
 from uptake.functions.periods import instant
 from uptake.operators import messages, series
+from uptake.operators.distribution import spread
 from uptake.queries.settings import HISTOGRAM_BORDERS, HISTOGRAM_FIELDS
 from uptake.sources.filesystem import scratch_folder
 from uptake.sources.inputs import Inputs
@@ -32,7 +33,7 @@ def _replay(
     # An instalment's files are in no order, so each instalment is taken as one batch.
     job = build(watch(spark, out / "arrivals", schema, max_files=None), out / "output")
     for number, rows in enumerate(instalments):
-        rows.write.parquet(out / f"arrivals/{number}")
+        spread(rows, rows.columns[0]).write.parquet(out / f"arrivals/{number}")
         job.drain(out / "progress")
     return job.read()
 

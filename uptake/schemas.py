@@ -37,6 +37,11 @@ def series_key(points: DataFrame) -> list[str]:
     return [name for name, kind in points.dtypes if kind == "string" and name != "field"]
 
 
+def tag_names(points: DataFrame) -> list[str]:
+    """The columns of a series other than its measurement."""
+    return [name for name in series_key(points) if name != "measurement"]
+
+
 def field_key(points: DataFrame) -> list[str]:
     """The columns that identify one field of one series."""
     return [*series_key(points), "field"]

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from uptake import schemas
-from uptake.operators.distribution import spread
 from uptake.session import configure
 from uptake.sources.tables import Table
 
@@ -43,7 +42,7 @@ class Inputs:
     @property
     def snapshots(self) -> DataFrame:
         """Fetched answers that have not been published yet."""
-        return spread(self._read("snapshots", schemas.SNAPSHOTS), "snapshot_id")
+        return self._read("snapshots", schemas.SNAPSHOTS)
 
     @property
     def countme(self) -> DataFrame:
@@ -53,7 +52,7 @@ class Inputs:
     @property
     def messages(self) -> DataFrame:
         """The feed as it was received."""
-        return spread(self._read("messages", schemas.MESSAGES), "seq")
+        return self._read("messages", schemas.MESSAGES)
 
     @property
     def points(self) -> DataFrame:
