@@ -33,11 +33,15 @@ def at(seconds: float = 0, **offset: float) -> datetime:
     return MONDAY + timedelta(seconds=seconds, **offset)
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of tuples, in which times without a zone are UTC."""
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """An Arrow table of tuples, in which times without a zone are UTC."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, layout))
+    return pa.Table.from_pylist([dict(zip(layout.names, row, strict=True)) for row in rows], layout)
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """The same as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -4,30 +4,43 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_table, physical_plan
+from tests.odd_tables import write_odd_tables
+from tests.support import assert_same_table, connect_tables, physical_plan
 from uptake.queries.catalog import all_queries
 from uptake.queries.statements import load_statements
 
 QUERIES = all_queries()
+STATEMENTS = load_statements()
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    """The folder of the sample tables, then one of tables full of edge cases."""
+    if request.param == "sample":
+        return data_dir
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir):
+def outcomes(request, spark, tables):
     """The plan and rows of each selected query. Several run at once to keep the cores busy."""
 
     def run(name):
-        result = QUERIES[name](spark, data_dir)
+        result = QUERIES[name](spark, tables)
         return physical_plan(result), result.toArrow()
 
     selected = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
-    yield {(name := item.callspec.params["name"]): pool.submit(run, name) for item in selected}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & load_statements().keys()))
-def test_query_agrees_with_its_statement(outcomes, stated, name):
-    expected = stated(name)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
+def test_query_agrees_with_its_statement(outcomes, tables, name):
+    expected = connect_tables(tables).sql(STATEMENTS[name]).to_arrow_table()
     plan, rows = outcomes[name].result()
     assert expected.num_rows > 0
     assert_same_table(rows, expected)

@@ -10,7 +10,7 @@ from tests.support import MONDAY, at, log_of, point, rows_of, table
 from uptake.plans import maintenance
 from uptake.sources.feed import Feed, PublishError, from_kafka
 from uptake.sources.filesystem import scratch_folder
-from uptake.sources.keyed_tables import KeyedTable
+from uptake.sources.keyed_tables import KeyedTable, read_stored
 from uptake.sources.point_store import with_day
 from uptake.sources.tables import Batch, Table, WriteConflict
 
@@ -74,7 +74,7 @@ def test_keyed_rows_are_replaced_withdrawn_and_compacted(spark, tmp_path, pairs)
     keyed.upsert(pairs((4, "c")))
     assert keyed.changes.read().count() == 2
     keyed.upsert(pairs((5, "c")))
-    assert rows_of(keyed.read()) == [(None, "a"), (5, "c")]
+    assert rows_of(read_stored(spark, tmp_path)) == [(None, "a"), (5, "c")]
 
 
 def messages(spark, *payloads):

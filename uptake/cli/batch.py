@@ -29,6 +29,7 @@ from uptake.queries.catalog import all_queries
 from uptake.schemas import TAGS
 from uptake.sources.feed import Feed
 from uptake.sources.http import HttpTransport, ReplayTransport
+from uptake.sources.keyed_tables import read_stored
 from uptake.sources.point_store import PointStore
 
 COMMANDS = options.Commands()
@@ -65,7 +66,7 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.add(
     "import-hits",
-    option("databases", "SQLite files, as paths or HTTP addresses", nargs="+"),
+    option("databases", "SQLite files, folders of them, or HTTP addresses", nargs="+"),
     OUTPUT,
     option("--expire-days", "keep a copy of at most this age", type=float, default=1),
 )
@@ -147,6 +148,12 @@ def read(spark: SparkSession, args: Namespace) -> None:
     print_or_save(series.downsample(points, args.step) if args.step else points.drop("seq"), args)
 
 
+@COMMANDS.add("show", option("table", "folder of a stored table"), PRINT_OR_SAVE)
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Read any stored table, such as a quarantine, a rollup or a live table."""
+    print_or_save(read_stored(spark, args.table), args)
+
+
 @COMMANDS.add("sql", option("statement", "a query in Spark SQL"), STORE, PRINT_OR_SAVE)
 def run_sql(spark: SparkSession, args: Namespace) -> None:
     """Query the store's current points, which appear as the view `points`."""

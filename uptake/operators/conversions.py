@@ -68,7 +68,7 @@ def cast_members(messages: DataFrame, names: Sequence[str]) -> DataFrame:
 def field_to_tag(metrics: DataFrame, field: str, tag: str | None = None) -> DataFrame:
     """Turn a field of the `fields` map into a tag; with the tag 'measurement', into the name."""
     tag = tag or field
-    text = plain_decimal(F.col("fields")[field])
+    text = plain_decimal(metrics["fields"][field])
     before = F.col(tag) if tag in metrics.columns else F.lit(None)
     return metrics.withColumns({tag: F.coalesce(text, before), "fields": _fields_without(field)})
 

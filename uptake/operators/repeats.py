@@ -33,8 +33,9 @@ def suppress_repeats(points: DataFrame, interval: timedelta = REPEAT_INTERVAL) -
 
     A chunk is a week, which holds at most one current point for each of its 604,800 seconds.
     """
-    chunked = points.withColumn("block", F.unix_date(week_of("ts")))
-    return _thin(chunked, interval, by_time=True).select(*points.columns)
+    wait, weekly = whole_seconds(interval), points.withColumn("block", F.unix_date(week_of("ts")))
+    chunks = _with_starts(_in_chunks(weekly, "second", "seq"), wait, by_time=True)
+    return _walk(chunks, wait).select(*points.columns)
 
 
 def suppress_arrivals(
@@ -47,24 +48,29 @@ def suppress_arrivals(
 
     `last_kept` holds the point that each field passed last before these arrived.
     """
-    chunked = with_even_blocks(points, "seq", rows_per_chunk)
-    opening = last_kept.withColumn("block", F.lit(-1))
-    kept = _thin(chunked.unionByName(opening), interval, by_time=False)
-    return kept.where(F.col("block") >= 0).select(*points.columns)
+    wait, blocked = whole_seconds(interval), with_even_blocks(points, "seq", rows_per_chunk)
+    # Without a number, the point passed last comes before all others and is not passed again.
+    opening = last_kept.withColumns({"block": F.lit(0), "seq": F.lit(None)})
+    chunks = _in_chunks(blocked.unionByName(opening), "seq", "second")
+    if points.count() > rows_per_chunk:
+        chunks = _with_starts(chunks, wait, by_time=False)
+    else:
+        chunks = chunks.withColumn("due", F.lit(AT_ONCE))
+    return _walk(chunks, wait).dropna(subset="seq").select(*points.columns)
 
 
-def _thin(points: DataFrame, interval: timedelta, by_time: bool) -> DataFrame:
-    key, wait = field_key(points), whole_seconds(interval)
-    second = F.unix_seconds("ts").alias("second")
-    reading = F.struct(second, "seq", "value") if by_time else F.struct("seq", second, "value")
-    chunks = gather(points, [*key, "block"], reading, "readings")
+def _in_chunks(points: DataFrame, *order: str) -> DataFrame:
+    """One row for each field and `block`, with its `readings` in order."""
+    timed = points.withColumn("second", F.unix_seconds("ts"))
+    return gather(timed, [*field_key(points), "block"], F.struct(*order, "value"), "readings")
+
+
+def _with_starts(chunks: DataFrame, wait: int, by_time: bool) -> DataFrame:
+    """Steps 1 and 2: add `due`, the time from which a chunk's first kept point may come."""
 
     def list_endings(readings: pa.Array) -> pa.Array:
         return _Chunks(readings, wait).endings(by_time)
 
-    def walk(readings: pa.Array, due: pa.Array) -> pa.Array:
-        return _Chunks(readings, wait).kept(due.to_numpy())
-
     endings = F.arrow_udf(list_endings, "array<struct<first: bigint, last: bigint>>")
     outline = F.struct(
         "block",
@@ -72,14 +78,21 @@ def _thin(points: DataFrame, interval: timedelta, by_time: bool) -> DataFrame:
         F.element_at("readings", -1)["value"].alias("last_value"),
         endings("readings").alias("endings"),
     )
+    key = field_key(chunks)
     outlines = gather(chunks.withColumn("outline", outline), key, F.col("outline"), "outlines")
     starts = outlines.select(*key, F.inline(_chain(F.col("outlines"), wait)))
-    kept = F.arrow_udf(walk, chunks.schema["readings"].dataType.simpleString())("readings", "due")
-    return (
-        join_on_key(chunks, starts, [*key, "block"])
-        .select(*key, "block", F.inline(kept))
-        .withColumn("ts", F.timestamp_seconds("second"))
-    )
+    return join_on_key(chunks, starts, [*key, "block"])
+
+
+def _walk(chunks: DataFrame, wait: int) -> DataFrame:
+    """Step 3: the kept points of each chunk."""
+
+    def keep(readings: pa.Array, due: pa.Array) -> pa.Array:
+        return _Chunks(readings, wait).kept(due.to_numpy())
+
+    kept = F.arrow_udf(keep, dict(chunks.dtypes)["readings"])("readings", "due")
+    points = chunks.select(*field_key(chunks), F.inline(kept))
+    return points.withColumn("ts", F.timestamp_seconds("second"))
 
 
 def _chain(outlines: Column, wait: int) -> Column:

@@ -5,7 +5,7 @@ WITH sorted AS (
     GROUP BY series, field, week_start
 ), placed AS (
     SELECT *, (n - 1) * pct / 100 + 1 AS h7,
-           least(greatest((n + 1 / 3) * pct / 100 + 1 / 3, 1), n) AS h8,
+           least(greatest(((3 * n + 1) * pct + 100) / 300, 1), n) AS h8,
            floor(h7)::BIGINT AS i7, floor(h8)::BIGINT AS i8
     FROM sorted
 )

@@ -83,4 +83,14 @@ class KeyedTable:
     def _stamped(self, changes: DataFrame, commit_number: int) -> DataFrame:
         """Within one write, a key's new row outranks the withdrawal of its old one."""
         revision = 2 * commit_number + (~F.col("withdrawn")).cast("bigint")
-        return changes.select(*self.columns, "withdrawn", revision.alias("revision"))
+        labelled = (F.col(n).alias(n, metadata={"key": n in self.key}) for n in self.columns)
+        return changes.select(*labelled, "withdrawn", revision.alias("revision"))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of any stored Parquet table, keyed or not."""
+    rows = Table(spark, path).read()
+    if rows.columns[-2:] != ["withdrawn", "revision"]:
+        return rows
+    key = [column.name for column in rows.schema if column.metadata.get("key")]
+    return KeyedTable(spark, path, rows.schema[:-2], key).read()

@@ -3,12 +3,12 @@
 import shutil
 import sqlite3
 import urllib.request
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import closing
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import LocalFileSystem
+from pyarrow.fs import FileSelector, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,44 +29,67 @@ def read_sqlite(
     required: Collection[str] = (),
     bytes_per_slice: int = BYTES_PER_SLICE,
 ) -> DataFrame:
-    """The rows of `table` in all the files, which lie on shared storage or at HTTP addresses.
+    """The rows of `table` in files on shared storage, folders of *.db files, or HTTP addresses.
 
     Reading fails if a file lacks the table or a `required` column; other missing columns are null.
     A file on a mounted file system is read in slices of row ids by many tasks. SQLite cannot seek
     in an object store, so a file there is loaded by one task and has to fit in its memory.
     """
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def find(path: str, url: str) -> Iterator[pa.RecordBatch]:
+        if url:
+            _download(url, path)
+        yield pa.record_batch({"path": _databases_at(path)})
+
+    def cut(path: str) -> Iterator[pa.RecordBatch]:
+        statements = _slices(path, table, layout.names, required, bytes_per_slice)
+        yield pa.record_batch({"path": [path] * len(statements), "statement": statements})
+
+    def read(path: str, statement: str) -> Iterator[pa.RecordBatch]:
+        with closing(_connect(path)) as database:
+            cursor = database.execute(statement)
+            while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(layout)))
+
+    found = _for_each_row(_places(spark, files), find, "path string")
+    tasks = shuffle_partitions(found)
+    slices = _for_each_row(found.repartition(tasks), cut, "path string, statement string")
+    return _for_each_row(slices.repartition(tasks), read, schema)
+
+
+def _for_each_row(
+    work: DataFrame, do: Callable[..., Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from do(**row)
+
+    return work.mapInArrow(run, schema)
+
+
+def _places(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The `path` of each file or folder, and the `url` to download it from first, if any."""
     if not files:
         raise ValueError("no database files were given")
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-    is_remote = [name.startswith(("http://", "https://")) for name in files]
-    downloads = scratch_folder(spark, "downloads").qualified if any(is_remote) else None
     places = [
-        {"path": f"{downloads}/{index}.db", "url": name}
-        if is_remote[index]
+        {"path": f"{scratch_folder(spark, 'download').qualified}/copy.db", "url": name}
+        if name.startswith(("http://", "https://"))
         else {"path": Folder(spark, name).qualified, "url": ""}
-        for index, name in enumerate(files)
+        for name in files
     ]
+    return spark.createDataFrame(pa.Table.from_pylist(places))
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in batch.to_pylist():
-                path = place["path"]
-                if place["url"]:
-                    _download(place["url"], path)
-                for statement in _slices(path, table, layout.names, required, bytes_per_slice):
-                    yield pa.record_batch({"path": [path], "statement": [statement]})
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                with closing(_connect(piece["path"])) as database:
-                    cursor = database.execute(piece["statement"])
-                    while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(layout)))
-
-    listed = spark.createDataFrame(pa.Table.from_pylist(places))
-    slices = listed.mapInArrow(plan, "path string, statement string")
-    return slices.repartition(shuffle_partitions(slices)).mapInArrow(read, schema)
+
+def _databases_at(path: str) -> list[str]:
+    files, location = open_in_task(path)
+    if files.get_file_info(location).is_file:
+        return [path]
+    entries = files.get_file_info(FileSelector(location))
+    if found := [f"{path}/{entry.base_name}" for entry in entries if entry.extension == "db"]:
+        return found
+    raise FileNotFoundError(f"there is no database file in {path}")
 
 
 def _download(url: str, path: str) -> None:

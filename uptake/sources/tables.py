@@ -175,7 +175,8 @@ class Table:
         used = set()
         for number in range(1, self._count_commits() + 1):
             used.update(json.loads(self.folder.read_text(self._commit_name(number)))["folders"])
-        return [self.folder / f"data/{name}" for name in sorted(used - set(self.latest().folders))]
+        unused = (f"data/{name}" for name in sorted(used - set(self.latest().folders)))
+        return [self.folder / name for name in unused if self.folder.exists(name)]
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return the names of the partition folders made in it."""
