@@ -71,6 +71,41 @@ def test_running_the_whole_system_again_changes_no_value(spark, run, tmp_path):
     assert contents[0] == contents[1] != []
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "stream-record --feed ~/feed --output ~/out",
+        "stream-distinct --feed ~/feed --output ~/out",
+        "stream-latest --feed ~/feed --output ~/out --tag env=test",
+        "stream-stats --feed ~/feed --output ~/out --period 1w --horizon 7d",
+        "stream-histogram --feed ~/feed --output ~/out --fields rank --borders 1 2.5",
+        "stream-top --feed ~/feed --output ~/out --field stars --places 3",
+        "stream-rates --feed ~/feed --output ~/out --period 1m",
+        "stream-runs --feed ~/feed --output ~/out --timeout 1h",
+        "stream-thin --feed ~/feed --output ~/out --interval 1h",
+        "stream-publish --snapshots ~/in --data DATA --feed ~/feed --quarantine ~/bad",
+        "watch-folder ~/in --finished ~/done --errors ~/bad --output ~/out",
+    ],
+)
+def test_a_stream_can_start_before_anything_has_arrived(run, tmp_path, line):
+    run(f"{line} --checkpoint ~/saved --drain")
+    assert (tmp_path / "saved" / "metadata").exists()
+
+
+def test_models_are_fitted_to_a_loaded_store(run, capsys):
+    run("load --data DATA --store ~/store")
+    run("forecast --store ~/store --model ~/forecaster --first-day 2024-01-08")
+    run("estimate-activity --store ~/store --model ~/activity --test-from 2024-01-08")
+    run("cluster-curves --data DATA --model ~/curves --clusters 2")
+    for stored, column in [
+        ("forecaster/error", "relative_error"),
+        ("activity/error", "mean_error"),
+        ("curves/mean_curves", "mean_curve"),
+    ]:
+        run(f"show ~/{stored}")
+        assert column in capsys.readouterr().out
+
+
 def test_a_query_result_can_be_saved(spark, run, tmp_path):
     run("query stale_targets --data DATA --output ~/stale")
     assert "reason" in spark.read.parquet(str(tmp_path / "stale")).columns

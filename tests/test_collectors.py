@@ -157,6 +157,15 @@ def test_published_payloads_hold_exactly_the_counters_and_the_time(spark, data_d
     assert_same_rows(rows_of(collection.encode_payloads(spark, data_dir)), encoded)
 
 
+def test_a_run_can_leave_out_earlier_snapshots(spark, tiny_data_dir, tmp_path):
+    inputs, folders = Inputs(spark, tiny_data_dir), (tmp_path / "feed", tmp_path / "quarantine")
+    run = collect.collect(inputs, MONDAY, *folders, ["dockerhub"], since=at(days=30))
+    everything = collectors.extract(inputs.snapshots, inputs.targets, [collectors.IMAGES])
+    times = rows_of(everything, "ts")
+    recent = [(ts,) for (ts,) in times if ts >= at(days=30)]
+    assert rows_of(run.outcomes, "ts") == recent and 0 < len(recent) < len(times)
+
+
 def test_a_run_that_is_repeated_loses_and_doubles_nothing(
     spark, tiny_data_dir, tmp_path, monkeypatch
 ):

@@ -34,6 +34,9 @@ from uptake.sources.point_store import PointStore
 
 COMMANDS = options.Commands()
 
+SINCE = option("--since", "leave out snapshots fetched before this time", type=options.moment)
+MODEL = required("--model", "folder for the fitted model and its error")
+
 
 @COMMANDS.add(
     "query",
@@ -81,21 +84,24 @@ def import_hits(spark: SparkSession, args: Namespace) -> None:
     FEED,
     QUARANTINE,
     RUN_TIME,
+    SINCE,
     option("--sources", "collectors to run (default: all)", nargs="+", choices=collect.ALL_SOURCES),
     option("--strict", "fail if any snapshot is unusable", action="store_true"),
 )
 def run_collectors(spark: SparkSession, args: Namespace) -> None:
     """Read counters from snapshots and weekly hits, and publish them on the feed."""
     inputs, sources = inputs_of(spark, args), args.sources or collect.ALL_SOURCES
-    collect.collect(inputs, args.run_time, args.feed, args.quarantine, sources, args.strict)
+    collect.collect(
+        inputs, args.run_time, args.feed, args.quarantine, sources, args.strict, args.since
+    )
 
 
-@COMMANDS.add("collect-to-store", *INPUTS, FEED, STORE, QUARANTINE, RUN_TIME, *DECODING)
+@COMMANDS.add("collect-to-store", *INPUTS, FEED, STORE, QUARANTINE, RUN_TIME, SINCE, *DECODING)
 def collect_to_store(spark: SparkSession, args: Namespace) -> None:
     """Collect, publish and ingest in one run."""
     inputs, decoding = inputs_of(spark, args), decoding_of(args)
     collect.collect_to_store(
-        inputs, args.run_time, args.feed, args.store, args.quarantine, decoding
+        inputs, args.run_time, args.feed, args.store, args.quarantine, decoding, args.since
     )
 
 
@@ -256,9 +262,6 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
     print_or_save(archive.load_files(spark, args.folder, args.quarantine, args.pattern), args)
 
 
-MODEL = required("--model", "folder for the fitted model and its error")
-
-
 @COMMANDS.add(
     "forecast",
     STORE,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from uptake.operators.distribution import cached
 from uptake.operators.messages import Decoding, decode, rejected, to_points, without_used_text
 from uptake.operators.series import current_points
-from uptake.sources.point_store import PointStore, with_day
+from uptake.sources.point_store import PointStore
 from uptake.sources.tables import Batch, Table
 
 
@@ -45,7 +45,7 @@ def ingest(
     """
     points_store = PointStore(messages.sparkSession, store)
     with decoded_points(messages, quarantine, decoding) as points:
-        points_store.append_new(with_day(points), [*decoding.series, "field", "ts", "seq"])
+        points_store.add_writes(points)
     return points_store
 
 
@@ -71,7 +71,6 @@ def replay_quarantine(
     rejects, points_store = Table(spark, quarantine), PointStore(spark, store)
     held = rejects.latest()
     with cached(decode(rejects.read(at=held).drop("reason"), decoding)) as decoded:
-        points = with_day(to_points(decoded, decoding))
-        points_store.append_new(points, [*decoding.series, "field", "ts", "seq"])
+        points_store.add_writes(to_points(decoded, decoding))
         rejects.replace(rejected(decoded), base=held)
     return points_store

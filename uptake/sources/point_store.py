@@ -36,6 +36,10 @@ class PointStore(Table):
         stored = self.read(days, at)
         return stored.select(*field_key(stored), "value", "ts", "seq")
 
+    def add_writes(self, log: DataFrame) -> None:
+        """Append points under their own `seq`, except for the writes that are stored already."""
+        self.append_new(with_day(log), ["seq", *field_key(log), "ts"])
+
     def merge(self, incoming: DataFrame) -> int:
         """Make each incoming point the current one, and return the `seq` of this write.
 

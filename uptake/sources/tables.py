@@ -132,10 +132,16 @@ class Table:
         self.replace(rows, partitions=(), batch=batch)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, looking only at the partitions they go to."""
+        """Add the rows whose key is not stored yet. The key's first column must not be null.
+
+        Stored rows are only compared if they lie in the new rows' partitions and within their range
+        of that column, so most files of a long history are skipped by their statistics.
+        """
         commit = self.latest()
         if commit.folders:
             stored = self.read(self.partitions_in(rows) if self.partition_by else None, commit)
+            least, greatest = rows.agg(F.min(key[0]), F.max(key[0])).first()
+            stored = stored.where(F.col(key[0]).between(least, greatest))
             stored = stored.unionByName(rows.limit(0), allowMissingColumns=True)
             stored = stored.select(F.struct(*key).alias("stored_key"))
             rows = rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")
