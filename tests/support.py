@@ -13,17 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from uptake.schemas import MESSAGES, POINTS, SERIES
-
-INPUT_TABLES = (
-    "targets",
-    "endpoints",
-    "snapshots",
-    "countme",
-    "messages",
-    "points",
-    "org_map",
-    "metric_files",
-)
+from uptake.sources.inputs import TABLES
 
 MONDAY = datetime(2024, 1, 1)
 
@@ -95,7 +85,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def connect_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB in which each input table is a view."""
     database = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in TABLES:
         database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return database
 

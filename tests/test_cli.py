@@ -4,9 +4,10 @@ import shlex
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import at, log_of, point, rows_of
 from uptake import cli
 from uptake.operators.series import current_points
+from uptake.plans.maintenance import load_points
 from uptake.sources.point_store import PointStore
 from uptake.sources.tables import Table
 
@@ -26,7 +27,7 @@ def run(spark, tiny_data_dir, tmp_path):
     return run_line
 
 
-@pytest.mark.parametrize("name", [c.name for c in (*cli.batch.COMMANDS, *cli.streams.COMMANDS)])
+@pytest.mark.parametrize("name", [command.name for command in cli.COMMANDS])
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([name, "--help"])
@@ -92,6 +93,36 @@ def test_a_stream_can_start_before_anything_has_arrived(run, tmp_path, line):
     assert (tmp_path / "saved" / "metadata").exists()
 
 
+@pytest.fixture(scope="module")
+def small_store(spark, tmp_path_factory):
+    """Pulls of 1, 1 and 7 and stars of 0, 1 and 2, a minute apart, and one point the day before."""
+    pulls = [point(at(minutes=n), value) for n, value in enumerate([1, 1, 7])]
+    stars = [point(at(minutes=n), n, "stars") for n in range(3)]
+    folder = tmp_path_factory.mktemp("store")
+    load_points(log_of(spark, [*pulls, *stars, point(at(-1), 99)]), folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("line", "column", "expected"),
+    [
+        ("stats", "sum_value", [3, 9]),
+        ("value-counts --fields pulls", "n_points", [1, 2]),
+        ("histogram --fields pulls --borders 5", "n_bucket", [1, 2]),
+        ("quantiles --percents 75", "r7", [1.5, 4]),
+        ("quantiles --percents 100 --approximate --period 52w", "estimate", [2, 7]),
+        ("top --fields stars --by max --group-by", "score", [2, 2, 2]),
+        ("rates --fields pulls", "rate", [0.05]),
+        ("rates --per stars", "rate", [3]),
+        ("runs --fields pulls --timeout 59s", "value", [1, 1, 7]),
+        ("thin --fields pulls", "value", [1, 7]),
+    ],
+)
+def test_a_store_can_be_summarised(spark, run, small_store, tmp_path, line, column, expected):
+    run(f"{line} --store {small_store} --days 2024-01-01 --output ~/result")
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")), column) == list(zip(expected))
+
+
 def test_models_are_fitted_to_a_loaded_store(run, capsys):
     run("load --data DATA --store ~/store")
     run("forecast --store ~/store --model ~/forecaster --first-day 2024-01-08")

@@ -144,6 +144,13 @@ def test_a_pause_of_exactly_the_timeout_continues_a_run(spark):
     ]
 
 
+@pytest.mark.parametrize("timeout", [1, 300, 3600])
+def test_every_second_of_a_dense_run_counts_once(spark, timeout):
+    log = timeline(spark, *((second, write) for write in (1, 2) for second in range(-400, 400)))
+    found = runs.final_values(log, timedelta(seconds=timeout))
+    assert rows_of(found, "run_start", "ts", "value", "n_points") == [(at(-400), at(399), 2, 800)]
+
+
 def test_daily_increase_survives_resets_and_failed_readings(spark):
     hours = [(0, 100), (24, 110), (25, 0), (26, 55), (27, 20), (100, 9)]
     log = log_of(spark, [point(at(hours=hour), value) for hour, value in hours])

@@ -1,14 +1,17 @@
 """The command line: one subcommand for each job."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from uptake.cli import batch, streams
+from uptake.cli import batch, streams, summaries
 from uptake.cli.options import assignment
 from uptake.session import build_session, configure
 
+COMMANDS = (*batch.COMMANDS, *summaries.COMMANDS, *streams.COMMANDS)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
@@ -20,7 +23,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", type=assignment, action="append", default=[], help="a Spark setting, NAME=VALUE"
     )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*batch.COMMANDS, *streams.COMMANDS):
+    for command in COMMANDS:
         summary = command.run.__doc__
         subparser = subcommands.add_parser(command.name, help=summary, description=summary)
         subparser.set_defaults(run=command.run)
@@ -35,5 +38,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if spark is not None:
         args.run(configure(spark), args)
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("uptake").setLevel(logging.INFO)
     with build_session(args.master, dict(args.conf)) as session:
         args.run(session, args)

@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptake.functions.periods import as_utc
+from uptake.functions.periods import as_utc, parse_duration
 from uptake.operators.messages import DEFAULT_HOST, Decoding
 from uptake.sources.inputs import Inputs
 from uptake.sources.metric_files import DEFAULT_PATTERN
@@ -47,6 +47,11 @@ def required(flag: str, description: str, **settings: Any) -> Option:
     return option(flag, description, required=True, **settings)
 
 
+def duration(flag: str, description: str, default: str) -> options.Option:
+    """An option for a length of time."""
+    return option(flag, f"{description} (default: {default})", type=parse_duration, default=default)
+
+
 def assignments(flag: str, description: str) -> Option:
     """An option of the form NAME=VALUE that may be repeated."""
     return option(flag, description, type=assignment, action="append", default=[])

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake import schemas
 from uptake.cli import options
-from uptake.cli.options import DECODING, FEED, OUTPUT, QUARANTINE, decoding_of, option, required
+from uptake.cli.options import (
+    DECODING,
+    FEED,
+    OUTPUT,
+    QUARANTINE,
+    decoding_of,
+    duration,
+    option,
+    required,
+)
 from uptake.functions.periods import parse_duration
 from uptake.operators import messages, series
 from uptake.streaming import aggregates, folders, ingest, sequences
@@ -14,12 +23,6 @@ from uptake.streaming.runner import MAX_FILES_PER_BATCH, Job, watch
 
 COMMANDS = options.Commands()
 
-
-def duration(flag: str, description: str, default: str) -> options.Option:
-    """An option for a length of time."""
-    return option(flag, f"{description} (default: {default})", type=parse_duration, default=default)
-
-
 PACE = (
     required("--checkpoint", "folder in which progress is saved"),
     option("--drain", "stop once everything that has arrived is stored", action="store_true"),

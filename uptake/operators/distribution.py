@@ -5,13 +5,13 @@ from contextlib import contextmanager
 from math import ceil, inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from uptake.sources.filesystem import scratch_folder
 
 # Sizes as Spark estimates them, which for files is their compressed length.
-BROADCAST_LIMIT_BYTES = 10 * 2**20
+BROADCAST_LIMIT_BYTES = 4 * 2**20
 SMALL_BYTES_PER_CORE = 2 * 2**20
 
 ROWS_PER_BLOCK = 100_000
@@ -171,7 +171,7 @@ def with_running(
     between them.
     """
 
-    def earlier(partition: list[str], by: str):
+    def earlier(partition: list[str], by: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
 
     totals = rows.groupBy(key, "block").agg(aggregate(value).alias(value))

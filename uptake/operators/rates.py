@@ -1,30 +1,41 @@
-"""Rates of change of current points, over time or against another field."""
+"""Rates of change, over time or against another field."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.periods import seconds_between, whole_seconds
 from uptake.operators.aggregates import in_periods
 from uptake.operators.distribution import join_on_key
+from uptake.operators.series import current_points, recency
 from uptake.schemas import field_key, series_key
 
 MAX_ROLL_OVER = 10
+ENDS = ("first", "last")
 
 
-def period_ends(points: DataFrame, period: timedelta) -> DataFrame:
-    """The time and value of the first and the last point in each period."""
+def period_ends(log: DataFrame, period: timedelta, *also: Column) -> DataFrame:
+    """Each period's first and last current point, as `first_ts`, `last_value` and so on."""
+    ends = (
+        F.max_by(name, recency(earliest=end == "first")).alias(f"{end}_{name}")
+        for end in ENDS
+        for name in ("value", "seq")
+    )
     return (
-        in_periods(points, period)
-        .groupBy(*field_key(points), "period_start")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.min_by("value", "ts").alias("first_value"),
-            F.max("ts").alias("last_ts"),
-            F.max_by("value", "ts").alias("last_value"),
-        )
+        in_periods(log, period)
+        .groupBy(*field_key(log), "period_start")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *ends, *also)
+    )
+
+
+def ends_as_log(ends: DataFrame) -> DataFrame:
+    """The points that `period_ends` kept, so that they can be reduced again with newer ones."""
+    points = (
+        F.struct(*(F.col(f"{end}_{name}").alias(name) for name in ("value", "ts", "seq")))
+        for end in ENDS
     )
+    return ends.select(*field_key(ends), F.inline(F.array(*points)))
 
 
 def with_rates(ends: DataFrame, period: timedelta, max_roll_over: int = MAX_ROLL_OVER) -> DataFrame:
@@ -35,7 +46,7 @@ def with_rates(ends: DataFrame, period: timedelta, max_roll_over: int = MAX_ROLL
     """
     periods = Window.partitionBy(*field_key(ends)).orderBy("period_start")
 
-    def previous(column: str):
+    def previous(column: str) -> Column:
         return F.lag(column).over(periods)
 
     distance = seconds_between(previous("period_start"), "period_start")
@@ -48,40 +59,38 @@ def with_rates(ends: DataFrame, period: timedelta, max_roll_over: int = MAX_ROLL
     return ends.withColumns({"from_ts": from_ts, "rate": rate})
 
 
-def derivative(
-    points: DataFrame, period: timedelta, max_roll_over: int = MAX_ROLL_OVER
-) -> DataFrame:
+def derivative(log: DataFrame, period: timedelta, max_roll_over: int = MAX_ROLL_OVER) -> DataFrame:
     """Each field's change per second in every period that has two samples to measure between."""
     return (
-        with_rates(period_ends(points, period), period, max_roll_over)
+        with_rates(period_ends(log, period), period, max_roll_over)
         .where(F.col("rate").isNotNull())
         .withColumnRenamed("last_ts", "to_ts")
-        .select(*field_key(points), "period_start", "from_ts", "to_ts", "rate")
+        .select(*field_key(log), "period_start", "from_ts", "to_ts", "rate")
     )
 
 
-def derivative_by_field(points: DataFrame, period: timedelta, variable: str) -> DataFrame:
+def derivative_by_field(log: DataFrame, period: timedelta, variable: str) -> DataFrame:
     """How far other fields move for each unit that `variable` moves in a period.
 
     Changes are taken between the variable's first and last time in the period. A field needs a
     point at both, and periods in which the variable ends where it began give nothing.
     """
     is_variable = F.col("field") == variable
-    span = [*series_key(points), "period_start"]
+    span = [*series_key(log), "period_start"]
     moves = (
-        period_ends(points.where(is_variable), period)
+        period_ends(log.where(is_variable), period)
         .withColumn("variable_change", F.col("last_value") - F.col("first_value"))
         .where(F.col("variable_change") != 0)
         .select(*span, "first_ts", "last_ts", "variable_change")
     )
 
-    def value_at(end: str):
+    def value_at(end: str) -> Column:
         return F.max(F.when(F.col("ts") == F.col(end), F.col("value")))
 
-    key = [*field_key(points), "period_start"]
+    key = [*field_key(log), "period_start"]
     return (
         join_on_key(
-            in_periods(points.where(~is_variable), period),
+            in_periods(current_points(log.where(~is_variable)), period),
             moves.withColumn("ts", F.explode(F.array("first_ts", "last_ts"))),
             [*span, "ts"],
         )

@@ -11,28 +11,33 @@ from uptake.schemas import field_key
 
 IDLE_TIMEOUT = timedelta(minutes=5)
 
+# The seconds of a piece are marked in a few 64-bit words, which counts a rewritten point once.
+LONGEST_PIECE = timedelta(seconds=320)
+WORD = 64
 
-def _combined(counted: bool) -> list[Column]:
-    """What pieces of one run amount to: its start, and its newest point."""
-    return [
-        F.min("run_start").alias("run_start"),
-        F.max("ts").alias("ts"),
-        F.max_by("value", recency()).alias("value"),
-        F.max_by("seq", recency()).alias("seq"),
-        *([F.sum("n_points").alias("n_points")] if counted else []),
-    ]
 
+def _newest_point() -> list[Column]:
+    newest = (F.max_by(name, recency()).alias(name) for name in ("value", "seq"))
+    return [F.max("ts").alias("ts"), *newest]
 
-def run_pieces(points: DataFrame, timeout: timedelta) -> DataFrame:
-    """Reduce points to pieces of runs, at most one for each period as long as the timeout.
+
+def run_pieces(log: DataFrame, timeout: timedelta) -> DataFrame:
+    """Reduce a log to pieces of runs, one for each period no longer than the timeout.
 
     No gap inside such a period can end a run. What is left of a series depends on how long it has
     been reported, not on how densely.
     """
+    period = min(timeout, LONGEST_PIECE)
+    offset = seconds_between("period", "ts").cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset % WORD)
+    distinct_seconds = sum(
+        F.bit_count(F.bit_or(F.when(offset.between(first, first + WORD - 1), bit).otherwise(0)))
+        for first in range(0, whole_seconds(period), WORD)
+    )
     return (
-        points.withColumns({"run_start": F.col("ts"), "n_points": F.lit(1)})
-        .groupBy(*field_key(points), period_start("ts", timeout).alias("period"))
-        .agg(*_combined(counted=True))
+        log.withColumn("period", period_start("ts", period))
+        .groupBy(*field_key(log), "period")
+        .agg(F.min("ts").alias("run_start"), *_newest_point(), distinct_seconds.alias("n_points"))
         .drop("period")
     )
 
@@ -43,16 +48,17 @@ def join_pieces(pieces: DataFrame, timeout: timedelta) -> DataFrame:
     in_order = Window.partitionBy(*key).orderBy("run_start")
     reached = F.max("ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = seconds_between(reached, "run_start") > whole_seconds(timeout)
+    counts = [F.sum("n_points").alias("n_points")] if "n_points" in pieces.columns else []
     return (
         pieces.withColumn("after_pause", after_pause)
         .withColumn("run", F.count_if("after_pause").over(in_order))
         .groupBy(*key, "run")
-        .agg(*_combined(counted="n_points" in pieces.columns))
+        .agg(F.min("run_start").alias("run_start"), *_newest_point(), *counts)
         .drop("run")
     )
 
 
-def final_values(points: DataFrame, timeout: timedelta = IDLE_TIMEOUT) -> DataFrame:
+def final_values(log: DataFrame, timeout: timedelta = IDLE_TIMEOUT) -> DataFrame:
     """The last current point of each run, with the run's start and its number of points."""
-    runs = join_pieces(run_pieces(points, timeout), timeout)
-    return runs.select(*field_key(points), "ts", "value", "run_start", "n_points")
+    runs = join_pieces(run_pieces(log, timeout), timeout)
+    return runs.select(*field_key(log), "ts", "value", "run_start", "n_points")

@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.functions.periods import DAY, HOUR, period_start
@@ -79,7 +79,7 @@ class TieredStore:
 
         is_daily = F.col("day") < hourly_from
 
-        def periods(ts: str):
+        def periods(ts: str) -> tuple[str, Column]:
             start = F.when(is_daily, period_start(ts, DAY)).otherwise(period_start(ts, HOUR))
             return "day", start.alias("period_start")
 

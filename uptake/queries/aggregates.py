@@ -39,17 +39,18 @@ def min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derivative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every field's change per second in each hour, rolling a lone sample forward."""
-    return rates.derivative(_current(spark, data_dir), HOUR)
+    return rates.derivative(Inputs(spark, data_dir).points, HOUR)
 
 
 def derivative_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far other fields move for each star gained in a week."""
-    return _dated(rates.derivative_by_field(_current(spark, data_dir), WEEK, "stars"), "week_start")
+    log = Inputs(spark, data_dir).points
+    return _dated(rates.derivative_by_field(log, WEEK, "stars"), "week_start")
 
 
 def final_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report a field's last value each time it falls idle for five minutes."""
-    return runs.final_values(_current(spark, data_dir))
+    return runs.final_values(Inputs(spark, data_dir).points)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:

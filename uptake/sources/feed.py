@@ -1,5 +1,6 @@
 """The message feed: a folder that collectors append to and ingest jobs read."""
 
+import logging
 import re
 import uuid
 from typing import NamedTuple
@@ -11,6 +12,8 @@ from uptake.operators.distribution import numbers_after
 from uptake.schemas import MESSAGES
 from uptake.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 # What a publisher supplies. The ids say where a message came from; ingestion does not read them.
 PUBLISHED_COLUMNS = ("topic", "payload", "target_id", "snapshot_id")
 SCHEMA = f"{MESSAGES}, target_id bigint, snapshot_id bigint"
@@ -55,6 +58,7 @@ class Feed:
         earlier = [match for match in map(DELIVERY_NAME.fullmatch, self.folder.names()) if match]
         for delivery in earlier:
             if delivery["key"] == key:
+                logger.info("these messages are already in %s", self.folder / delivery[0])
                 return delivery[0]
 
         last_seq = max((int(delivery["last_seq"]) for delivery in earlier), default=0)
@@ -70,6 +74,7 @@ class Feed:
             raise PublishError(f"published {sent} to {self.folder.path}, found {_receipt(found)}")
         name = f"delivery-{found['last_seq'] or last_seq:019d}-{key}"
         self.folder.rename(draft, name)
+        logger.info("published %d messages as %s", sent.n_messages, self.folder / name)
         return name
 
     def forward(self, messages: DataFrame, key: str) -> None:

@@ -7,6 +7,17 @@ from uptake import schemas
 from uptake.session import configure
 from uptake.sources.tables import Table
 
+TABLES = (
+    "targets",
+    "endpoints",
+    "snapshots",
+    "countme",
+    "messages",
+    "points",
+    "org_map",
+    "metric_files",
+)
+
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of a Parquet file or folder, or of a table that a job has stored."""
@@ -21,6 +32,8 @@ class Inputs:
     """The input tables: NAME.parquet in a folder, unless a table's own path is given by name."""
 
     def __init__(self, spark: SparkSession, folder: str, **paths: str):
+        if unknown := sorted(paths.keys() - set(TABLES)):
+            raise ValueError(f"there are no input tables named {unknown}")
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
         self.paths = paths

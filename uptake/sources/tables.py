@@ -12,6 +12,7 @@ Readers follow the newest commit, so they see all of a write or none of it. Noth
 """
 
 import json
+import logging
 import time
 import uuid
 from collections import Counter
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 
 from uptake.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """A micro-batch of a stream. A table accepts each one once, however often it is replayed."""
@@ -153,7 +156,7 @@ class Table:
         partitions: Collection[str] | None = None,
         base: Commit | None = None,
         batch: Batch | None = None,
-        absorbed: Sequence[str] = (),
+        absorbed: Sequence[str] | None = None,
     ) -> None:
         """Put rows in the place of some or all partitions.
 
@@ -203,7 +206,7 @@ class Table:
         retired: Collection[str],
         schema: StructType,
         batch: Batch | None = None,
-        absorbed: Sequence[str] = (),
+        absorbed: Sequence[str] | None = None,
     ) -> None:
         """Record a change on top of the newest commit, again if another job got there first."""
         self.folder.create("commits")
@@ -219,12 +222,14 @@ class Table:
                 schema=StructType(columns).jsonValue(),
                 folders=[name for name in previous.folders if name not in gone] + added,
                 batches={**previous.batches, **({batch.stream: batch.number} if batch else {})},
-                absorbed=absorbed,
+                absorbed=previous.absorbed if absorbed is None else absorbed,
                 written_at=time.time(),
             )
             with suppress(FileExistsError):
                 self.folder.write_text(self._commit_name(commit.number), json.dumps(asdict(commit)))
-                return
+                break
+        changes = f"{len(added)} folders added, {len(gone)} retired"
+        logger.info("%s is at commit %d: %s", self.folder.path, commit.number, changes)
 
     def _count_commits(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.periods import day_of, seconds_between, whole_seconds
 from uptake.operators import rates, repeats, runs
-from uptake.operators.aggregates import in_periods
 from uptake.operators.distribution import cached
-from uptake.operators.series import recency
 from uptake.schemas import field_key
 from uptake.sources.keyed_tables import KeyedTable
 from uptake.sources.point_store import PointStore, with_day
@@ -38,23 +36,12 @@ def derivative(
     """
     key, reach = field_key(points), max_roll_over * period
     periods = Window.partitionBy(*key).orderBy("period_start")
-    orders = {"first": recency(earliest=True), "last": recency()}
-    sample = ("ts", "value", "seq")
 
     def marked(samples: DataFrame, is_new: bool) -> DataFrame:
         return samples.withColumn("is_new", F.lit(is_new))
 
     def affected_periods(samples: DataFrame) -> DataFrame:
-        kept = [
-            F.max_by(name, order).alias(f"{end}_{name}")
-            for end, order in orders.items()
-            for name in sample
-        ]
-        ends = (
-            in_periods(samples, period)
-            .groupBy(*key, "period_start")
-            .agg(*kept, F.max("is_new").alias("is_new"))
-        )
+        ends = rates.period_ends(samples, period, F.max("is_new").alias("is_new"))
         distance = seconds_between(F.lag("period_start").over(periods), "period_start")
         follows_new = F.lag("is_new").over(periods) & (distance <= reach.total_seconds())
         return (
@@ -71,10 +58,7 @@ def derivative(
         with cached(arrived):
             nearby = _days_within(arrived, reach + period)
             stored = table.read(table.changes.partitions_in(nearby), among=nearby)
-            both_ends = (
-                F.struct(*(F.col(f"{end}_{name}").alias(name) for name in sample)) for end in orders
-            )
-            earlier = stored.select(*key, F.inline(F.array(*both_ends)))
+            earlier = rates.ends_as_log(stored)
             samples = marked(arrived, is_new=True).unionByName(marked(earlier, is_new=False))
             table.upsert(affected_periods(samples), batch)
 
