@@ -47,7 +47,7 @@ def required(flag: str, description: str, **settings: Any) -> Option:
     return option(flag, description, required=True, **settings)
 
 
-def duration(flag: str, description: str, default: str) -> options.Option:
+def duration(flag: str, description: str, default: str) -> Option:
     """An option for a length of time."""
     return option(flag, f"{description} (default: {default})", type=parse_duration, default=default)
 

@@ -52,19 +52,18 @@ def watch_folder(
     def store_batch(lines: DataFrame, batch: Batch) -> None:
         name, is_error = f"{batch.stream}-{batch.number}", F.col("outcome") == "error"
         if not ledger.latest().has(batch):
-            with cached(metric_files.parse_lines(lines).drop("line")) as parsed:
-                with cached(judge(parsed)) as files:
-                    sound = parsed.join(files.where(is_error), "file_name", "left_anti")
-                    points.append(with_day(metric_files.line_points(sound)), batch)
-                    ledger.append(files.withColumn("batch", F.lit(name)), batch)
+            parsed = metric_files.parse_lines(lines).drop("line")
+            with cached(parsed), cached(judge(parsed)) as files:
+                sound = parsed.join(files.where(is_error), "file_name", "left_anti")
+                points.append(with_day(metric_files.line_points(sound)), batch)
+                ledger.append(files.withColumn("batch", F.lit(name)), batch)
         destination = F.when(is_error, failed.qualified).otherwise(finished.qualified)
         done = ledger.read().where(F.col("batch") == name)
         metric_files.move_files(done.select("file_name", destination.alias("destination")), folder)
 
     def read() -> DataFrame:
-        stored = points.read().groupBy("file_name").agg(
-            F.count("*").alias("n_points"), F.sum("value").alias("value_sum")
-        )
+        totals = F.count("*").alias("n_points"), F.sum("value").alias("value_sum")
+        stored = points.read().groupBy("file_name").agg(*totals)
         return (
             ledger.read()
             .join(stored, "file_name", "left")

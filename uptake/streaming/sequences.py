@@ -24,10 +24,7 @@ SEVERAL_DAYS = "several-days"
 
 
 def derivative(
-    points: DataFrame,
-    period: timedelta,
-    output: str,
-    max_roll_over: int = rates.MAX_ROLL_OVER,
+    points: DataFrame, period: timedelta, output: str, max_roll_over: int = rates.MAX_ROLL_OVER
 ) -> Job:
     """Keep each field's change per second for every period, rolling a lone sample forward.
 
@@ -68,9 +65,7 @@ def derivative(
     return Job(points, store_batch, read)
 
 
-def final_values(
-    points: DataFrame, output: str, timeout: timedelta = runs.IDLE_TIMEOUT
-) -> Job:
+def final_values(points: DataFrame, output: str, timeout: timedelta = runs.IDLE_TIMEOUT) -> Job:
     """Keep the last point of every run. A late point may extend a run or fuse two into one."""
     key = field_key(points)
 
