@@ -11,7 +11,6 @@ from uptake.plans import maintenance
 from uptake.sources.feed import Feed, PublishError, from_kafka
 from uptake.sources.filesystem import scratch_folder
 from uptake.sources.keyed_tables import KeyedTable, read_stored
-from uptake.sources.point_store import with_day
 from uptake.sources.tables import Batch, Table, WriteConflict
 
 PAIRS = "n int, part string"
@@ -141,8 +140,10 @@ def test_expiry_counts_every_point_once_through_stops_and_late_points(spark, tmp
         tiers.roll_up(date(2024, 1, 2), date(2024, 1, 3))
     assert content() == [("day", 2, 2), ("hour", 2, 25.5), ("hour", 1, 26), ("raw", 1, 49)]
 
-    store.append(with_day(log_of(spark, [point(MONDAY, 0)])))
-    for _ in range(2):
+    store.merge(log_of(spark, [point(MONDAY, 0)]))
+    for load_again in (False, False, True):
+        if load_again:
+            maintenance.load_points(log, tmp_path / "raw")
         tiers.roll_up(date(2024, 1, 3), date(2024, 1, 3))
         assert content() == [("day", 3, 2), ("day", 3, 26), ("raw", 1, 49)]
     assert list(store.latest().partitions) == ["2024-01-03"]

@@ -3,8 +3,7 @@
 Starting centres are usually drawn at random, which ties the result to how the rows happen to be
 partitioned. Here Spark first sums all curves into the cells of a coarse grid of shapes. The grid's
 size is fixed, so many starts can be tried on it, and the best is then refined on the curves
-themselves until no system changes its group. Sums are exact, so the same input gives the same
-groups.
+themselves until the centres settle. Sums are exact, so the same input gives the same groups.
 """
 
 import numpy as np

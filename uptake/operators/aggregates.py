@@ -106,6 +106,7 @@ def summarise(points: DataFrame, *periods: Column | str) -> DataFrame:
         F.sum("value").alias("sum_value"),
         F.max_by("value", "ts").alias("last_value"),
         F.max("ts").alias("last_ts"),
+        F.max("seq").alias("max_seq"),
     )
 
 
@@ -118,6 +119,7 @@ def merge_summaries(summaries: DataFrame, *periods: Column | str) -> DataFrame:
         F.sum("sum_value").alias("sum_value"),
         F.max_by("last_value", "last_ts").alias("last_value"),
         F.max("last_ts").alias("last_ts"),
+        F.max("max_seq").alias("max_seq"),
     )
 
 

@@ -64,7 +64,8 @@ class TieredStore:
 
         The commit that stores the summaries names the raw folders they absorb, and only then do
         these expire. A run that stops in between has counted nothing twice, and the next run
-        finishes its work. A point that arrives after its day has expired is added to the summary.
+        finishes its work. A point that arrives after its day has expired is added to the summary,
+        unless its `seq` shows that it is an old write which has been loaded again.
         """
         if hourly_from > raw_from:
             raise ValueError(f"hourly summaries cannot start at {hourly_from}, after {raw_from}")
@@ -83,10 +84,14 @@ class TieredStore:
             start = F.when(is_daily, period_start(ts, DAY)).otherwise(period_start(ts, HOUR))
             return "day", start.alias("period_start")
 
-        rows = summarise(with_day(current_points(self.raw.points(expiring, raw))), *periods("ts"))
+        points = with_day(current_points(self.raw.points(expiring, raw)))
         if stored.folders_of(days):
-            both = rows.unionByName(self.summaries.read(days, stored), allowMissingColumns=True)
-            rows = merge_summaries(both.drop("tier"), *periods("period_start"))
+            earlier = self.summaries.read(days, stored).drop("tier")
+            added = summarise(_written_after(points, earlier), *periods("ts"))
+            both = added.unionByName(earlier, allowMissingColumns=True)
+            rows = merge_summaries(both, *periods("period_start"))
+        else:
+            rows = summarise(points, *periods("ts"))
         rows = rows.withColumn("tier", F.when(is_daily, "day").otherwise("hour"))
         absorbed = raw.folders_of(expiring)
         self.summaries.replace(rows, days, stored, absorbed=absorbed)
@@ -111,6 +116,15 @@ class TieredStore:
         return tiers.select(*columns)
 
 
+def _written_after(points: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The points that were written after all those in the summaries of their field and day."""
+    key = [*field_key(points), "day"]
+    newer_tags = {tag: F.lit(None).cast("string") for tag in key if tag not in summaries.columns}
+    seen = summaries.withColumns(newer_tags).groupBy(*key).agg(F.max("max_seq").alias("seen"))
+    is_new = F.col("seen").isNull() | (F.col("seq") > F.col("seen"))
+    return join_on_key(points, seen, key, "left").where(is_new).drop("seen")
+
+
 def build_daily_rollup(log: DataFrame, rollup: str) -> KeyedTable:
     """Summarise a log for each series, field and day. `touched` is false until a refresh."""
     return _store_daily_rollup(with_day(log), rollup, touched=False)
