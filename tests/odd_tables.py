@@ -81,7 +81,9 @@ def _points(draw: random.Random) -> list[tuple]:
 
 
 def _messages(draw: random.Random) -> list[tuple]:
-    topics = [f"stats/usage/dockerhub/{org or ''}/{n}" for org in NAMES for n in ("8", "base")]
+    topics = [
+        f"stats/usage/dockerhub/{org or ''}/{n}" for org in NAMES for n in ("8", "base", "a/b")
+    ]
     topics += ["stats/social/a", "stats/social/a:1", "stats/social/ ", "/stats/usage/a/b/c\n", ""]
     sent = [
         (topic, payload(ts, **{name: draw.choice([*VALUES, None, "7", True]) for name in names}))

@@ -12,11 +12,15 @@ TAGGABLE_TOPIC = r"\A[A-Za-z0-9_.-]++(?:/[A-Za-z0-9_.-]++)*+\z"
 
 @dataclass(frozen=True)
 class Subscription:
-    """Topics of one shape. In `pattern`, + is exactly one level; `tags` name the last levels."""
+    """Topics of one shape, and how they are filed.
+
+    In `pattern`, + is exactly one level. `tags` say which of platform, org, image and repo the last
+    levels are; None skips a level.
+    """
 
     pattern: str
     measurement: str
-    tags: tuple[str, ...]
+    tags: tuple[str | None, ...]
 
     def matches(self, levels: Column) -> Column:
         """Whether a topic, split into its levels, has this shape."""

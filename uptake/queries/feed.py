@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.functions.topics import SUBSCRIPTIONS, Subscription
 from uptake.operators import feed_audit, messages, series
 from uptake.plans import archive, ingest, maintenance
 from uptake.schemas import MESSAGE_COLUMNS, SERIES
@@ -30,6 +31,15 @@ def reject_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine_messages(inputs.messages, out / "messages").read().drop("received_at")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover quarantined messages by also subscribing to usage topics with a level too many."""
+    inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "recovery")
+    ingest.quarantine_messages(inputs.messages, out / "messages")
+    lenient = Subscription("stats/usage/+/+/+/+", "usage", ("platform", "org", "image", None))
+    decoding = messages.Decoding(subscriptions=(*SUBSCRIPTIONS, lenient))
+    return ingest.replay_quarantine(spark, out / "messages", out / "store", decoding).points()
+
+
 def export_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every metric of the feed as a line of text, topic included."""
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "export")
