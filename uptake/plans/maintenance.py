@@ -139,7 +139,8 @@ def refresh_daily_rollup(log: DataFrame, changed: DataFrame, rollup: str) -> Key
     """
     key = [*field_key(log), "day"]
     changed = with_day(changed)
-    days = [row["day"] for row in changed.select("day").distinct().collect()]
+    # The days travel as text, since PySpark cannot make literals of very early dates.
+    days = [day for (day,) in changed.select(F.col("day").cast("string")).distinct().collect()]
     dated = log if "day" in log.columns else with_day(log)
     affected = join_on_key(
         dated.where(F.col("day").isin(days)), changed.select(*key).distinct(), key, "left_semi"
