@@ -11,6 +11,7 @@ GROUP_BYTES = 2**17
 
 # Odd multipliers with well-spread bits: 2^64 over the golden ratio, and one of SplitMix64's.
 GOLDEN, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+LOWER_HALF = np.uint64(2**32 - 1)
 
 # Byte tables that lower-case A to Z and turn whatever separates words into a space.
 _LOWERED = [bytes([byte]).lower() for byte in range(256)]
@@ -119,18 +120,12 @@ def without_ranges(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
 
 
-def sliding_minima(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of consecutive windows with the same smallest hash: first windows, and its places.
-
-    Hashes are compared by their upper half, and the leftmost of equal ones counts.
-    """
-    lower_half = np.uint64(2**32 - 1)
-    least = hashes & ~lower_half
-    least |= np.arange(len(hashes), dtype=np.uint64)
+def sliding_minima(ranks: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of consecutive windows with the same least rank: their first windows and ranks."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        least = np.minimum(least[:-step], least[step:])
+        ranks = np.minimum(ranks[:-step], ranks[step:])
         covered += step
-    firsts = np.flatnonzero(changes(least))
-    return firsts, (least[firsts] & lower_half).view(np.int64)
+    firsts = np.flatnonzero(changes(ranks))
+    return firsts, ranks[firsts]

@@ -65,39 +65,102 @@ def repeated_keys(
     fields: Sequence[str],
     expected_records: float,
 ) -> DataFrame:
-    """The records of texts whose key occurs more than once: `key`, `doc_id` and the int `fields`.
+    """The records of texts whose key occurs more than once, as `doc_id` and the int `fields`.
 
     `extract` gives the records of some texts: an unsigned 64-bit `key`, the index of the `text`,
-    and the fields. A key that repeats within a batch needs no further proof, so only one of its
-    records goes to the key's bucket and the others are dealt out evenly: no key makes a bucket hot.
+    and the fields.
     """
-    layout = {"key": np.int64, "doc_id": np.int64, **dict.fromkeys(fields, np.int32)}
+    names = ["doc_id", *fields]
+    return _shuffle_by_key(
+        texts,
+        extract,
+        fields,
+        expected_records,
+        lambda records: {name: records[name] for name in names},
+        _schema(["doc_id"], fields),
+    )
+
+
+def with_earliest_holders(
+    texts: DataFrame,
+    extract: Callable[[list[bytes]], Records],
+    fields: Sequence[str],
+    expected_records: float,
+    summarize: Callable[[Records], Records],
+    schema: str,
+) -> DataFrame:
+    """Pair records with the earliest record of their key, where that is in an earlier document.
+
+    `summarize` gets all pairs of some documents, as `doc_id` and the fields, and the same with the
+    prefix `source_`. It returns the columns of `schema`. Pairs return to the batch they came from,
+    where the record that went to a key's bucket tells the others what it found.
+    """
+    names = ["doc_id", *fields]
+    sources = [f"source_{name}" for name in names]
+
+    def with_least(records: Records, compared: list[str]) -> Records:
+        order = np.lexsort([records[name] for name in reversed(["key", *compared])])
+        opens = changes(records["key"][order])
+        least = order[opens][np.cumsum(opens) - 1]
+        own = {name: records[name][order] for name in ["batch", "key", *names] if name in records}
+        return own | {source: records[name][least] for source, name in zip(sources, compared)}
+
+    def back_home(batch: pa.Table) -> pa.Table:
+        pairs = with_least({n: batch[n].to_numpy() for n in ["key", *names, *sources]}, sources)
+        later = pairs["doc_id"] > pairs["source_doc_id"]
+        return pa.table(summarize({name: values[later] for name, values in pairs.items()}))
+
+    own, found = _schema(["batch", "key", "doc_id"], fields), _schema(sources[:1], sources[1:])
+    paired = _shuffle_by_key(
+        texts, extract, fields, expected_records, lambda r: with_least(r, names), f"{own}, {found}"
+    )
+    return paired.groupBy("batch").applyInArrow(back_home, schema)
+
 
-    def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _shuffle_by_key(
+    texts: DataFrame,
+    extract: Callable[[list[bytes]], Records],
+    fields: Sequence[str],
+    expected_records: float,
+    reduce: Callable[[Records], Records],
+    schema: str,
+) -> DataFrame:
+    """Reduce buckets of the records whose key is repeated, each with its `doc_id` and `batch`.
+
+    A key that repeats within a batch needs no further proof. Only its earliest record there goes to
+    the key's bucket, and the others are dealt out evenly, so no key can make a bucket hot.
+    """
+    place = {"doc_id": np.int64, **dict.fromkeys(fields, np.int32)}
+
+    def is_repeated(keys: np.ndarray) -> np.ndarray:
         order = np.argsort(keys)
         again = ~changes(keys[order])
         repeated = np.zeros(len(keys), bool)
         repeated[order[again | np.roll(again, -1)]] = True
-        return repeated, order[again]
+        return repeated
 
     def emit(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Records]]:
         ids, parts = batch["doc_id"].to_numpy(), []
         for rows, group in text_groups(batch["text"]):
             found = extract(group)
             parts.append({**found, "doc_id": ids[rows][found["text"]]})
-        records = {name: np.concatenate([part[name] for part in parts]) for name in layout}
-        records["proven"], surplus = repeats(records["key"])
-        routes = records["key"].copy()
+        records = {n: np.concatenate([part[n] for part in parts]) for n in ["key", *place]}
+        routes, proven = records["key"].copy(), is_repeated(records["key"])
+        order = np.flatnonzero(proven)
+        order = order[np.lexsort([values[order] for values in reversed(records.values())])]
+        surplus = order[~changes(routes[order])]
         routes[surplus] += mix((surplus + ids[0]).view(np.uint64))
-        yield routes, records
+        yield routes, {**records, "proven": proven, "batch": np.full(len(routes), ids[0])}
 
-    def keep_repeated(records: Records) -> Records:
-        keep = records["proven"] | repeats(records["key"])[0]
-        return {name: records[name][keep] for name in layout}
+    def reduce_repeated(records: Records) -> Records:
+        keep = records["proven"] | is_repeated(records["key"])
+        return reduce({name: values[keep] for name, values in records.items()})
 
-    schema = ", ".join(["key long", "doc_id long", *(f"`{name}` int" for name in fields)])
+    layout = {"batch": np.int64, "key": np.int64, **place, "proven": np.bool_}
     # Routes depend on a batch's rows, so a repeated task must get them in the same order.
     ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
-    return shuffle_records(
-        ordered, emit, {**layout, "proven": np.bool_}, expected_records, keep_repeated, schema
-    )
+    return shuffle_records(ordered, emit, layout, expected_records, reduce_repeated, schema)
+
+
+def _schema(longs: Sequence[str], ints: Sequence[str]) -> str:
+    return ", ".join([*(f"`{name}` long" for name in longs), *(f"`{name}` int" for name in ints)])

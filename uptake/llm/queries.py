@@ -3,14 +3,54 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import bpe, corpus, exact_dedup, repeats, simhash
+from uptake.llm import (
+    bpe,
+    corpus,
+    exact_dedup,
+    licenses,
+    mixing,
+    passages,
+    repeats,
+    simhash,
+    top_k,
+    toxicity,
+    url_filter,
+)
 from uptake.sources.filesystem import scratch_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+SIMHASH_SHINGLE_WORDS, SIMHASH_DISTANCE = 3, 3
+
+URL_RULES = (
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
+
+# The numbers of the sources src0, src1 and so on that make up each domain.
+DOMAIN_SOURCES = {
+    "web": range(0, 10),
+    "forums": range(10, 14),
+    "books": range(14, 18),
+    "science": range(18, 20),
+}
+RECIPE = mixing.Recipe(
+    domains={f"src{n}": domain for domain, numbers in DOMAIN_SOURCES.items() for n in numbers},
+    weights={
+        "domain": {"web": 40, "forums": 10, "books": 30, "science": 20},
+        "lang": {"en": 45, "de": 20, "fr": 20, "es": 15},
+    },
+    share=0.8,
+    max_epochs=2,
+    seed=1,
+)
+
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is covered by 100-byte strings that occurred earlier."""
@@ -23,6 +63,48 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that nearly repeat an earlier document."""
+    return passages.remove_repeated_passages(corpus.read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("passages").cast("long").alias("n_passages"),
+        F.array_sort(F.array_distinct("passages.source_id")).alias("source_ids"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "passages",
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document mentions."""
+    return licenses.scan_licenses(corpus.read(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the held-out fifth of the labels."""
+    documents = corpus.read(spark, data_dir, "documents")
+    model = toxicity_model(documents, corpus.read(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.judge(documents).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected"
+    )
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model trained and calibrated without the held-out labels."""
+    return toxicity.train(documents, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is in the training mixture."""
+    return mixing.select(corpus.read(spark, data_dir, "documents"), RECIPE)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     return tokenized(corpus.read(spark, data_dir, "documents")).drop("ids")
@@ -42,10 +124,16 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or else by the model."""
+    pages = corpus.read(spark, data_dir, "pages")
+    return url_filter.judge(pages, URL_RULES, url_filter.train(url_filter.starter_labels(spark)))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles, and its group at up to three bits."""
     documents = corpus.read(spark, data_dir, "documents")
-    groups = simhash.near_duplicate_groups(documents, shingle_words=3, max_distance=3)
+    groups = simhash.near_duplicate_groups(documents, SIMHASH_SHINGLE_WORDS, SIMHASH_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -54,3 +142,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     source, state = f"{data_dir}/documents.parquet", scratch_folder(spark, "exact-dedup").path
     stream = exact_dedup.Deduplicator(corpus.prepare(spark), source, state)
     return stream.catch_up().decisions().drop("locator").withColumnRenamed("digest", "text_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest integer inner product."""
+    vectors = top_k.quantized(corpus.read(spark, data_dir, "embeddings"), scale=64)
+    return top_k.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)

@@ -97,7 +97,10 @@ def _segments(texts: list[bytes], length: int, anchor_size: int) -> Records:
         while covered < anchor_size:
             hashes = hashes[:-covered] * (arrays.GOLDEN + np.uint64(covered)) + hashes[covered:]
             covered *= 2
-        firsts, anchors = arrays.sliding_minima(hashes, length - anchor_size + 1)
+        # The position fills a rank's lower half, so the leftmost of equal hashes is the anchor.
+        ranks = hashes & ~arrays.LOWER_HALF | np.arange(len(hashes), dtype=np.uint64)
+        firsts, least = arrays.sliding_minima(ranks, length - anchor_size + 1)
+        anchors = (least & arrays.LOWER_HALF).view(np.int64)
         found.append((firsts + base, anchors + base, hashes[anchors]))
     firsts, anchors, keys = map(np.concatenate, zip(*found))
     fresh = arrays.changes(anchors)
