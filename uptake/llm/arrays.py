@@ -107,6 +107,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order = np.argsort(values)
+    again = ~changes(values[order])
+    repeated = np.zeros(len(values), bool)
+    repeated[order[again | np.roll(again, -1)]] = True
+    return repeated
+
+
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open ranges, as the fewest ranges, in order."""
     starts, ends = np.sort(starts), np.sort(ends)

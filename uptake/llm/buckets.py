@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from uptake.llm.arrays import changes, mix, text_groups
+from uptake.llm.arrays import changes, is_repeated, mix, text_groups
 
 RECORDS_PER_BUCKET = 500_000
 MIN_BUCKETS = 1024
@@ -132,13 +132,6 @@ def _shuffle_by_key(
     """
     place = {"doc_id": np.int64, **dict.fromkeys(fields, np.int32)}
 
-    def is_repeated(keys: np.ndarray) -> np.ndarray:
-        order = np.argsort(keys)
-        again = ~changes(keys[order])
-        repeated = np.zeros(len(keys), bool)
-        repeated[order[again | np.roll(again, -1)]] = True
-        return repeated
-
     def emit(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Records]]:
         ids, parts = batch["doc_id"].to_numpy(), []
         for rows, group in text_groups(batch["text"]):

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake.llm.arrays import changes
+from uptake.llm.arrays import changes, is_repeated
 from uptake.llm.buckets import Records, shuffle_records
 from uptake.llm.components import component_roots
 from uptake.llm.corpus import stored, text_bytes
@@ -76,9 +76,7 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
             yield variants, {"variant": variants, "mask": mask}
 
     def collisions(records: Records) -> Records:
-        order = np.argsort(records["variant"])
-        again = ~changes(records["variant"][order])
-        met = order[again | np.roll(again, -1)]
+        met = np.flatnonzero(is_repeated(records["variant"]))
         met = met[np.lexsort((records["mask"][met], records["variant"][met]))]
         variant, mask = records["variant"][met], records["mask"][met]
         nearest = np.maximum.accumulate(np.where(changes(variant), np.arange(len(met)), 0))
