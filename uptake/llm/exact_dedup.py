@@ -6,8 +6,6 @@ byte with the text at that locator. Each micro-batch writes its findings to a le
 a run can stop at any point and a later one goes on with the files that have arrived since.
 """
 
-import re
-import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
 
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from uptake.llm.corpus import settings, stored, text_bytes
 from uptake.operators.distribution import lookup
-from uptake.sources.filesystem import Folder, scratch_folder
+from uptake.sources.filesystem import Folder, escape_glob, scratch_folder
 
 TEXTS = "doc_id long, text string"
 LOCATOR = "struct<row: long, file: string>"
@@ -124,15 +122,18 @@ class Deduplicator:
         arrivals = stored(lookup(arrivals, remembered, "digest", "locator"), "hits")
         hits = arrivals.where("locator != first").select("locator", "first")
         texts = _fetch(hits.select(F.explode(F.array("locator", "first")).alias("locator")))
+        # Copies take next to no room in a file, so its size is no reason to broadcast them.
         differing = (
-            lookup(hits, texts.toDF("first", "first_text"), "first", "locator")
-            .join(texts, "locator")
+            lookup(hits, texts.toDF("first", "first_text"), "first", "locator", broadcast_limit=0)
+            .join(texts.hint("merge"), "locator")
             .where(~F.col("text").eqNullSafe(F.col("first_text")))
             .select("locator", F.col("text").alias("other_text"))
         )
-        draft = f"ledger/_{uuid.uuid4().hex}"
-        arrivals.drop("first").join(differing, "locator", "left").write.parquet(self.folder / draft)
-        self.folder.rename(draft, name)
+        findings = arrivals.drop("first").join(differing, "locator", "left")
+        self.folder.create("ledger")
+        with self.folder.draft() as draft:
+            findings.write.parquet(self.folder / draft)
+            self.folder.publish(draft, name)
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -181,8 +182,8 @@ def _locator() -> Column:
 
 def _pattern(path: str) -> str:
     """A pattern that matches just this path, which lets a stream read a single file too."""
-    folder, slash, name = re.sub(r"([\\*?\[\]{}])", r"\\\1", path).rpartition("/")
-    return f"{folder}{slash}{{{name.replace(',', r'\,')}}}"
+    folder, slash, name = escape_glob(path).rpartition("/")
+    return f"{folder}{slash}{{{name}}}"
 
 
 def _quoted(name: str) -> str:
