@@ -47,6 +47,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "endpoints": [("dockerhub", "https://x.example/{org}/{item}/{org}", True, True)],
         "org_map": [(name, draw.choice([*known, ""])) for name in known[1:]],
         "metric_files": [],
+        "archive_files": [],
     }
     for name, rows in contents.items():
         pq.write_table(

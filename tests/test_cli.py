@@ -47,19 +47,33 @@ def test_from_targets_to_charts(spark, run, tmp_path, capsys):
     run("compact --store ~/store")
     assert rows_of(store.points().drop("seq")) == rows_of(current_points(live.points()).drop("seq"))
     run("tidy ~/store")
-    assert capsys.readouterr().out.count("day=2024-02-01") == 2
+    assert capsys.readouterr().out.count("/_retired/") == 2
 
     run("read --store ~/store --measurement usage --field hits --start 2024-01-01 --step 1d")
     run("sql 'SELECT DISTINCT platform FROM points' --store ~/store")
     printed = capsys.readouterr().out
     assert "step_start" in printed and "dockerhub" in printed
     run("dashboards --store ~/store --output ~/charts --run-time 2024-02-02")
-    run("archive --store ~/store --output ~/archive")
-    run("expire --store ~/store --summaries ~/old --hourly-from 2024-01-01 --raw-from 2024-03-01")
+    run("archive --store ~/store --output ~/archive --quarantine ~/q3")
+    run("restore ~/archive --store ~/restored --quarantine ~/q4")
+    restored = PointStore(spark, tmp_path / "restored").points()
+    assert rows_of(restored.drop("seq")) == rows_of(store.points().drop("seq"))
+    tiers = "--hourly-from 2024-01-01 --raw-from 2024-03-01"
+    run(f"expire --store ~/store --summaries ~/old --quarantine ~/q5 {tiers}")
     assert store.points().isEmpty()
-    assert all(
-        Table(spark, tmp_path / name).latest().folders for name in ("charts", "archive", "old")
-    )
+    assert all(Table(spark, tmp_path / name).parts() for name in ("charts", "archive", "old"))
+
+
+def test_from_a_poll_to_a_condensed_feed_and_a_merged_history(spark, run, tmp_path):
+    run(f"poll --data DATA --offline --feed ~/feed --snapshots ~/got --quarantine ~/bad {NOW}")
+    choices = "--buckets usage=10,1e6 social:stars,forks=5 --rank-by pulls stars --group-by 'o*'"
+    run(f"condense --feed ~/feed --output ~/counts --quarantine ~/q1 {choices}")
+    borders = Table(spark, tmp_path / "counts").read().select("le").distinct()
+    assert rows_of(borders) == list(zip(["+Inf", "10", "1000000", "5"]))
+    (tmp_path / "in").mkdir()
+    run("merge-collectors ~/in --feed ~/feed --store ~/s --output ~/history --quarantine ~/q2")
+    stored = PointStore(spark, tmp_path / "s").points()
+    assert Table(spark, tmp_path / "history").read().count() == stored.count() > 0
 
 
 def test_running_the_whole_system_again_changes_no_value(spark, run, tmp_path):
@@ -78,7 +92,7 @@ def test_running_the_whole_system_again_changes_no_value(spark, run, tmp_path):
         "stream-record --feed ~/feed --output ~/out",
         "stream-distinct --feed ~/feed --output ~/out",
         "stream-latest --feed ~/feed --output ~/out --tag env=test",
-        "stream-stats --feed ~/feed --output ~/out --period 1w --horizon 7d",
+        "stream-stats --feed ~/feed --output ~/out --period 1w",
         "stream-histogram --feed ~/feed --output ~/out --fields rank --borders 1 2.5",
         "stream-top --feed ~/feed --output ~/out --field stars --places 3",
         "stream-rates --feed ~/feed --output ~/out --period 1m",

@@ -11,9 +11,10 @@ from tests.support import MONDAY, assert_same_rows, at, feed_of, payload, physic
 from uptake.functions.topics import SUBSCRIPTIONS, Subscription
 from uptake.operators import conversions, feed_audit, messages
 from uptake.operators.messages import Decoding
-from uptake.operators.series import current_points, effect_of_write
+from uptake.operators.series import current_points, effect_of_merge
 from uptake.plans import ingest
 from uptake.schemas import TOPIC_TAGS
+from uptake.sources.inputs import Inputs
 from uptake.sources.tables import Table
 
 TOPIC = "stats/usage/dockerhub/acme/base"
@@ -50,6 +51,7 @@ def test_every_message_yields_points_or_a_reason(spark):
         ('{"a":1,"ts":1704067200}', "bad_time"),
         ('{"a":1,"ts":["2024-01-01T00:00:00Z"]}', "bad_time"),
         ("{}", "bad_time"),
+        ('{"a":1,"b":-1e999,"ts":"2024-01-01T00:00:00Z"}', "out_of_range"),
         *((text, "bad_json") for text in (None, "", "null", "[]", "7", "{bad", "{'a':1}")),
     ]
     decoded = messages.decode(feed_of(spark, [(TOPIC, text) for text, _ in cases]))
@@ -58,8 +60,8 @@ def test_every_message_yields_points_or_a_reason(spark):
     assert points == [(1, "", -2.5), (1, "a", 1), (2, "a", 4)]
 
 
-def test_decoding_parses_once_and_stays_in_one_stage(spark):
-    feed = feed_of(spark, [(TOPIC, payload(MONDAY, a=1))])
+def test_decoding_parses_once_and_stays_in_one_stage(spark, data_dir):
+    feed = Inputs(spark, data_dir).messages
     plan = physical_plan(messages.to_points(messages.decode(feed)))
     assert plan.count("parseJson") == 1 and "Exchange" not in plan and "Python" not in plan
 
@@ -85,10 +87,11 @@ def test_a_backlog_overwrites_field_by_field_whatever_its_numbers(spark, tmp_pat
         spark, [(TOPIC, payload(MONDAY, a=7, d=4)), (TOPIC, payload(MONDAY, a=8, b=2))]
     )
     store = ingest.ingest(stored, *folders)
+    before = store.points()
     write = ingest.merge_backlog(backlog, *folders)
     ingest.merge_backlog(backlog, *folders)
     effect = rows_of(
-        effect_of_write(store.points(), write), "field", "value", "old_value", "outcome"
+        effect_of_merge(before, store.log(write)), "field", "value", "old_value", "outcome"
     )
     assert effect == [
         ("a", 8, 1, "updated"),

@@ -1,9 +1,10 @@
 """Metric text files. The broken lines are made up for these tests."""
 
+import os
 import random
 import re
 from collections import defaultdict
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -18,10 +19,13 @@ from tests.support import (
     rows_of,
     table,
 )
-from uptake.plans import archive
+from uptake.operators.series import current_points
+from uptake.plans import archive, history, maintenance
 from uptake.queries import store
+from uptake.schemas import SERIES
 from uptake.sources import metric_files
-from uptake.sources.metric_files import line_points, parse_lines
+from uptake.sources.metric_files import FileChoice, line_points, parse_lines
+from uptake.sources.point_store import PointStore
 from uptake.sources.tables import Table
 from uptake.streaming.folders import watch_folder, with_ignored_files
 
@@ -44,7 +48,7 @@ def read_plainly(line):
         return text and re.sub(r"\\(.)", r"\1", text)
 
     return [
-        (line, plain(match[1]), plain(dict(tags).get("a")), plain(name), float(text.rstrip("i")))
+        (line, match[1], plain(dict(tags).get("a")), name, float(text.rstrip("i")))
         for name, text in fields
         if text[0] in "-0123456789"
     ]
@@ -83,27 +87,58 @@ def test_an_archive_reads_back_exactly_and_is_replaced_whole(spark, tmp_path):
     values = [0.1 + 0.2, -1e-9, 1e22, 4.3e9, 0]
     points = [point(at(n), value, 'f, ="', **odd) for n, value in enumerate(values)]
     points += [point(at(0), 1, "g", **odd), point(datetime(1969, 1, 1), 2)]
-    for _ in range(2):
-        archive.write_archive(log_of(spark, points), tmp_path, lines_per_file=2)
-    parsed = archive.read_archive(spark, tmp_path)
-    assert_same_rows(rows_of(line_points(parsed).drop("file")), points, tolerance=0)
+    folders = tmp_path / "archive", tmp_path / "unwritable"
+    for version in ([point(MONDAY, 5, "gone")], points):
+        archive.write_archive(log_of(spark, version), *folders, lines_per_file=2)
+    parsed = archive.read_archive(spark, folders[0])
+    assert_same_rows(rows_of(line_points(parsed).drop("file_name")), points, tolerance=0)
     assert rows_of(archive.describe_archive(parsed), "n_lines", "n_files") == [(1, 1), (5, 3)]
 
 
-def test_an_archive_is_restored_only_if_it_is_sound(spark, tmp_path):
-    points = [point(MONDAY, 1), point(MONDAY, 2, "stars")]
-    archive.write_archive(log_of(spark, points), tmp_path / "sound")
-    restored = archive.restore_archive(spark, tmp_path / "sound", tmp_path / "store")
-    damaged = Table(spark, tmp_path / "damaged", file_format="text")
-    damaged.append(table(spark, "line string", zip(["m a=1 1", "m a="])))
-    with pytest.raises(Exception, match="damaged line"):
-        archive.restore_archive(spark, tmp_path / "damaged", tmp_path / "store")
-    assert rows_of(restored.points().drop("seq")) == points
+def test_points_that_no_line_can_hold_are_quarantined_and_the_rest_restored(spark, tmp_path):
+    edges = datetime(1677, 9, 21, 0, 12, 44), datetime(2262, 4, 11, 23, 47, 16)
+    sound = [point(ts, 1) for ts in edges]
+    unwritable = {
+        point(datetime(1, 1, 8), 1): "time_out_of_range",
+        point(edges[0] - timedelta(seconds=1), 1): "time_out_of_range",
+        point(edges[1] + timedelta(seconds=1), 1): "time_out_of_range",
+        point(datetime(9999, 1, 1), 1): "time_out_of_range",
+        point(MONDAY, 1, measurement="#a"): "comment",
+        point(MONDAY, 1, "two\nlines"): "bad_name",
+        point(MONDAY, 1, ""): "bad_name",
+        point(MONDAY, float("inf")): "out_of_range",
+    }
+    files, held, store_folder, rejects = (tmp_path / name for name in "ahsr")
+    quarantine = archive.write_archive(log_of(spark, [*sound, *unwritable]), files, held)
+    assert {row[:-1]: row[-1] for row in rows_of(quarantine.read().drop("seq"))} == unwritable
+    restored = archive.restore_archive(spark, files, store_folder, rejects)
+    assert rows_of(restored, *SERIES, "field", "value", "ts") == sound
+
+
+def lay_out(folder, contents, encoding="utf-8"):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode(encoding))
+    return folder
 
 
-def test_a_point_that_would_not_read_back_is_refused(spark, tmp_path):
-    with pytest.raises(Exception, match="read back"):
-        archive.write_archive(log_of(spark, [point(MONDAY, 1, measurement="#a")]), tmp_path)
+def test_restoring_takes_the_last_write_and_holds_back_what_is_bad(spark, tmp_path):
+    contents = {
+        "_old/a=b/.x.out": "m\\ é a=1,b=1 1\nm\\ é a=2 2\nm a=\n",
+        "new.out": "m\\ é a=3 3\nm\\ é a=4,b=1e999 4",
+        "new.out.tmp": "m\\ é a=5 5",
+    }
+    folder = lay_out(tmp_path / "in", contents, "utf-16")
+    choice = FileChoice(["**/*.out"], encoding="utf-16")
+    for _ in range(2):
+        restored = archive.restore_archive(spark, folder, tmp_path / "s", tmp_path / "q", choice)
+    expected = [("m é", "a", 4, 4), ("m é", "b", 1, 1)]
+    assert rows_of(restored, "measurement", "field", "value", "n_writes") == expected
+    assert current_points(PointStore(spark, tmp_path / "s").points()).count() == 2
+    assert rows_of(Table(spark, tmp_path / "q").read(), "file_name", "line_number", "reason") == [
+        ("_old/a=b/.x.out", 3, "bad_line"),
+        ("new.out", 2, "out_of_range"),
+    ]
 
 
 def test_the_archive_of_the_sample_store_holds_all_its_points(spark, data_dir, stated):
@@ -133,10 +168,7 @@ def dropped(tmp_path):
         "empty.out": "",
         "c.OUT": "m a=16 1\n",
     }
-    (tmp_path / "in").mkdir()
-    for name, content in contents.items():
-        (tmp_path / "in" / name).write_bytes(content.encode())
-    return tmp_path / "in"
+    return lay_out(tmp_path / "in", contents)
 
 
 def test_loading_keeps_the_good_lines_of_a_file(spark, dropped, tmp_path):
@@ -166,3 +198,55 @@ def test_a_watcher_that_crashed_while_moving_files_finishes_the_job(spark, dropp
     ]
     left = [sorted(path.name for path in folder.iterdir()) for folder in (dropped, done, errors)]
     assert left == [["c.OUT"], ["a +%41.out", "empty.out"], ["bad.out"]]
+
+
+ODD_NAMES = [".a.out", "_a.out", "a:b.out", "a=[*].out"]
+
+
+def test_every_name_is_loaded_and_names_stay_as_written(spark, tmp_path):
+    folder = lay_out(tmp_path / "in", dict.fromkeys(ODD_NAMES, r"m\ n,org=o\ p a\,b=1 1"))
+    points = archive.load_files(spark, folder, tmp_path / "rejects")
+    assert rows_of(points, "file_name", "measurement", "org", "field") == [
+        (name, r"m\ n", "o p", r"a\,b") for name in ODD_NAMES
+    ]
+
+
+def test_the_watcher_takes_every_settled_name_also_a_second_time(spark, tmp_path):
+    folder, done, errors, tables, progress = (tmp_path / name for name in "idetp")
+    choice = FileChoice(ignore=["skip*"], settle=timedelta(hours=1))
+    job = watch_folder(spark, folder, done, errors, tables, choice, max_files=3)
+    lay_out(folder, {"fresh.out": "m a=1 1"})
+    for names, value in ([*ODD_NAMES, "skip.out"], 1), (["_a.out"], 2):
+        for name in names:
+            os.utime(lay_out(folder, {name: f"m a={value} 1"}) / name, (0, 0))
+        job.drain(str(progress))
+    report = with_ignored_files(job.read(), folder, choice)
+    stored = [(name, "finished", 1) for name in ODD_NAMES]
+    expected = [*stored, ("_a.out", "finished", 2), ("skip.out", "ignored", 0)]
+    assert rows_of(report, "file_name", "outcome", "value_sum") == sorted(expected)
+    assert sorted(path.name for path in folder.iterdir()) == ["fresh.out", "skip.out"]
+
+
+def test_a_merged_history_prefers_the_store_and_shows_conflicts(spark, tmp_path):
+    second = int(MONDAY.replace(tzinfo=UTC).timestamp())
+    contents = {
+        "settled.out": f"usage,host=a pulls=5,stars=1 {second}000000000\n"
+        f"usage stars=9 {second}000000000\nusage,host=a stars=2 {second}000000000",
+        "damaged.out": f"usage pulls=6 {second}000000000\nusage",
+        "unsettled.out": f"usage pulls=7 {second}000000000",
+    }
+    folder, store_folder = lay_out(tmp_path / "in", contents), tmp_path / "store"
+    for name in contents:
+        age_ms = 49 if name == "unsettled.out" else 50
+        os.utime(folder / name, ns=((second * 1000 - age_ms) * 10**6,) * 2)
+    maintenance.load_points(log_of(spark, [point(MONDAY, 5)]), store_folder)
+    for _ in range(2):
+        merged = history.merge_collectors(
+            store_folder, feed_of(spark, []), folder, MONDAY, tmp_path / "out", tmp_path / "q"
+        )
+    columns = "field", "value", "host", "n_readings", "n_hosts", "conflict"
+    assert rows_of(merged.read(), *columns) == [
+        ("pulls", 5, "h", 2, 2, False),
+        ("stars", 2, "a", 3, 2, True),
+    ]
+    assert len(list(folder.iterdir())) == 3

@@ -61,3 +61,11 @@ def test_gap_report_reads_neither_fields_nor_values(spark, data_dir):
 
 def test_top_k_is_cut_before_the_shuffle(spark, data_dir):
     assert "10, Partial" in physical_plan(QUERIES["top_k"](spark, data_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "condition"),
+    [("latest_week", "GreaterThan(weeknum,"), ("filter_topics", "StringStartsWith(topic,stats/")],
+)
+def test_a_filter_reaches_the_scan(spark, data_dir, name, condition):
+    assert condition in physical_plan(QUERIES[name](spark, data_dir)).partition("PushedFilters")[2]

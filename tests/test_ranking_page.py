@@ -6,7 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.support import MONDAY, physical_plan, rows_of, table
+from uptake import schemas
+from uptake.functions import ranking_page
 from uptake.functions.ranking_page import read_entries
+from uptake.operators import collectors
 
 HEADING = '<tr><th colspan="3">Page Hit Ranking</th></tr>'
 
@@ -34,6 +38,7 @@ def names(page):
         ranking(row("x"), opening='<table data-class="News">'),
         ranking(row("x"), opening="""<table title=' class="News"'>"""),
         ranking(row("x"), heading="<tr><th>Page Hit Ranking 2023</th></tr>"),
+        ranking(row("x"), heading="<tr><th>Page Hit Ranking<b> 2023</b></th></tr>"),
         ranking(row("x"), heading="<tr><td>Page Hit Ranking</td></tr>"),
         ranking(row("x"), heading=f"<tr><td><table>{HEADING}</table></td></tr>"),
         f"<!-- {ranking(row('x'))} -->",
@@ -81,3 +86,38 @@ def test_a_cut_page_gives_the_rows_it_has():
 def test_any_names_survive_being_written_as_html(entries):
     page = ranking(*(row(html.escape(name), rank, hits) for name, rank, hits in entries))
     assert list(read_entries(f"<table><tr><td>{page}</td></tr></table>")) == entries
+
+
+def test_entities_in_the_heading_and_stray_quotes_in_a_tag_lose_no_row():
+    stray = row("b").replace('href="x"', "href=o'neil")
+    heading = "<tr><th>Page&#32;Hit <i>Ranking</i></th></tr>"
+    assert names(ranking(row("a"), stray, row("c"), heading=heading)) == ["a", "b", "c"]
+
+
+def looked_up(spark, page, patterns):
+    targets = [(n, "distrowatch", "org", None, pattern) for n, pattern in enumerate(patterns)]
+    snapshots = [(n, n, MONDAY, 200, page, None) for n in range(len(patterns))]
+    return collectors.extract(
+        table(spark, schemas.SNAPSHOTS, snapshots), table(spark, schemas.TARGETS, targets)
+    )
+
+
+def test_patterns_are_perl_style_and_invalid_ones_match_nothing(spark):
+    valid = [r"^acme\z", r"\p{L}cme", "(?<n>acme)", r"\Qacme\E", "^(?i)acme", r"^(\w+\s?)+$"]
+    page = ranking(row("x" * 40 + "!", 1), row("Acme", 2))
+    outcomes = looked_up(spark, page, [*valid, "(", "[a", "*acme"])
+    found = rows_of(outcomes.selectExpr("target_id", "counters['rank']", "reason"))
+    assert [each[1:] for each in found] == [(2, None)] * len(valid) + [(None, "not_found")] * 3
+
+
+def test_a_page_is_parsed_once_and_no_snapshot_passes_through_python(spark, monkeypatch, tmp_path):
+    def noting(page):
+        with (tmp_path / "calls").open("a") as calls:
+            calls.write("x")
+        return [("Acme", 1, 5)]
+
+    monkeypatch.setattr(ranking_page, "read_entries", noting)
+    outcomes = looked_up(spark, ranking(row("Acme")), ["a", "c", "m", "e"])
+    assert rows_of(outcomes, "reason") == [(None,)] * 4
+    assert (tmp_path / "calls").read_text() == "x"
+    assert "Python" not in physical_plan(outcomes)

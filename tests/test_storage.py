@@ -1,16 +1,21 @@
 """Stored tables and the feed under failures, repeats and concurrent writers."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY, at, log_of, point, rows_of, table
-from uptake.plans import maintenance
+from tests.support import MONDAY, at, feed_of, log_of, payload, point, rows_of, rows_scanned, table
+from uptake.operators.series import current_points
+from uptake.plans import ingest, maintenance
+from uptake.plans.retention import TieredStore
+from uptake.schemas import POINTS
 from uptake.sources.feed import Feed, PublishError, from_kafka
 from uptake.sources.filesystem import scratch_folder
-from uptake.sources.keyed_tables import KeyedTable, read_stored
+from uptake.sources.keyed_tables import ROWS_PER_PAGE, KeyedTable, open_stored
+from uptake.sources.point_store import PointStore
 from uptake.sources.tables import Batch, Table, WriteConflict
 
 PAIRS = "n int, part string"
@@ -35,45 +40,88 @@ def test_a_failed_write_leaves_the_table_as_it_was(stored):
     assert rows_of(stored.read()) == [(1, "a"), (2, "b")]
 
 
-def test_replacing_a_partition_deletes_nothing(stored, pairs):
-    before = stored.latest()
-    stored.replace(pairs((3, "a")), ["a"])
+def test_replacing_a_partition_deletes_nothing(stored, pairs, spark):
+    stored.replace(pairs((3, "a")), stored.parts(["a"]))
     assert rows_of(stored.read()) == [(2, "b"), (3, "a")]
-    assert rows_of(stored.read(["a"], at=before)) == [(1, "a")]
-    assert [path.rpartition("/")[2] for path in stored.superseded()] == ["part=a"]
+    assert rows_of(spark.read.parquet(*stored.retired())) == [(1,)]
 
 
-def test_each_batch_is_taken_once(stored, pairs):
-    for batch in [Batch("s", 0), Batch("s", 0), Batch("t", 0), Batch("s", 1), Batch("s", 0)]:
+def test_spark_alone_can_open_a_table(spark, stored, pairs, tmp_path):
+    stored.append(pairs((4, "c")), Batch("s", 0))
+    stored.replace(pairs((3, "a")), stored.parts(["a"]))
+    assert rows_of(spark.read.parquet(str(tmp_path)), "n", "part") == rows_of(stored.read())
+
+
+def test_each_batch_is_taken_once_even_after_compaction(stored, pairs):
+    for batch in [Batch("s", 0), Batch("s", 0), Batch("t", 0), Batch("s", 1)]:
         stored.append(pairs((9, "c")), batch)
+    stored.compact()
+    stored.append(pairs((9, "c")), Batch("s", 0))
     assert stored.read(["c"]).count() == 3
 
 
+def test_a_batch_writes_only_its_own_rows_and_an_empty_one_nothing(stored, pairs, tmp_path):
+    for number in range(500):
+        (tmp_path / f"write={Batch('s', number)}/written={number}/part=a").mkdir(parents=True)
+    before = set(tmp_path.rglob("*"))
+    stored.append(pairs(), Batch("s", 500))
+    assert set(tmp_path.rglob("*")) == before
+    stored.append(pairs((9, "c")), Batch("s", 501))
+    added = [path for path in set(tmp_path.rglob("*")) - before if path.is_file()]
+    assert sum(path.stat().st_size for path in added) < 1000
+
+
+def test_writers_at_the_same_time_lose_nothing(spark, tmp_path, pairs):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: Table(spark, tmp_path).append(pairs((n, "a"))), range(16)))
+    assert rows_of(Table(spark, tmp_path).read(), "n") == list(zip(range(16)))
+
+
 def test_a_rewrite_keeps_rows_appended_meanwhile_and_yields_to_another_rewrite(stored, pairs):
-    base = stored.latest()
+    base = stored.parts(["a"])
     stored.append(pairs((5, "a")))
-    stored.replace(pairs((3, "a")), ["a"], base)
+    stored.replace(pairs((3, "a")), base)
     with pytest.raises(WriteConflict):
-        stored.replace(pairs((4, "a")), ["a"], base)
+        stored.replace(pairs((4, "a")), base)
     assert rows_of(stored.read(["a"])) == [(3, "a"), (5, "a")]
 
 
+def test_a_rewrite_that_stops_midway_shows_no_row_twice(spark, stored, pairs, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "retire", lambda *_: None)
+        stored.replace(pairs((3, "a")))
+    assert rows_of(stored.read()) == [(3, "a")]
+    stored.replace(pairs((4, "b")))
+    assert rows_of(spark.read.parquet(stored.folder.path), "n") == [(4,)]
+
+
 def test_tidying_merges_small_writes(spark, stored, pairs, tmp_path):
     stored.append(pairs((1, "a")))
     assert len(maintenance.tidy(spark, tmp_path)) == 2
-    assert stored.latest().partitions == {"a": 1, "b": 1}
+    assert sorted(part.partition for part in stored.parts()) == ["a", "b"]
     assert rows_of(stored.read()) == [(1, "a"), (1, "a"), (2, "b")]
 
 
 def test_keyed_rows_are_replaced_withdrawn_and_compacted(spark, tmp_path, pairs):
-    keyed = KeyedTable(spark, tmp_path, pairs().schema, ["part"], compact_after=3)
+    keyed = KeyedTable(spark, tmp_path, pairs().schema, ["part"])
     keyed.upsert(pairs((1, "a"), (2, "b"), (3, "c")))
     keyed.revise(pairs((1, "a"), (2, "b"), (3, "c")), pairs((None, "a"), (3, "c")))
     assert rows_of(keyed.read()) == [(None, "a"), (3, "c")]
     keyed.upsert(pairs((4, "c")))
+    maintenance.tidy(spark, tmp_path)
     assert keyed.changes.read().count() == 2
     keyed.upsert(pairs((5, "c")))
-    assert rows_of(read_stored(spark, tmp_path)) == [(None, "a"), (5, "c")]
+    assert rows_of(open_stored(spark, tmp_path).read()) == [(None, "a"), (5, "c")]
+
+
+@pytest.mark.parametrize("n_keys", [3000, 300_000])
+def test_ten_keys_are_found_in_a_few_pages_of_a_table_of_any_size(spark, tmp_path, n_keys):
+    rows = spark.range(n_keys, numPartitions=1).selectExpr("int(id) AS n", "string(id) AS part")
+    keyed = KeyedTable(spark, tmp_path, rows.schema, ["part"])
+    keyed.upsert(rows)
+    found = keyed.find(rows.where("n < 10").select("part"))
+    assert sorted(row.n for row in found.collect()) == list(range(10))
+    assert 0 < rows_scanned(found) <= 12 * ROWS_PER_PAGE
 
 
 def messages(spark, *payloads):
@@ -123,13 +171,29 @@ def test_compaction_keeps_the_current_points(spark, tmp_path):
         log_of(spark, [point(MONDAY, 1), point(at(days=1), 2)]), tmp_path
     )
     store.merge(log_of(spark, [point(MONDAY, 3)]))
-    assert rows_of(maintenance.compact(spark, tmp_path).points(), "value") == [(2,), (3,)]
+    store.compact()
+    assert rows_of(store.read(), "value") == [(2,), (3,)]
+
+
+@pytest.mark.parametrize("compacting", [False, True])
+def test_the_last_value_stays_through_ingesting_and_merging(spark, tmp_path, compacting):
+    store, folders = PointStore(spark, tmp_path / "s"), (tmp_path / "s", tmp_path / "q")
+    for job, values, current in [
+        (ingest.ingest, [1], 1),
+        (ingest.merge_backlog, [5], 5),
+        (ingest.ingest, [1], 5),
+        (ingest.ingest, [1, 2], 2),
+    ]:
+        job(feed_of(spark, [("stats/social/a", payload(MONDAY, n=n)) for n in values]), *folders)
+        if compacting:
+            store.compact()
+        assert rows_of(current_points(store.points()), "value") == [(current,)]
 
 
 def test_expiry_counts_every_point_once_through_stops_and_late_points(spark, tmp_path, monkeypatch):
     log = log_of(spark, [point(at(hours=hour), hour) for hour in (1, 2, 25, 25.5, 26, 49)])
     store = maintenance.load_points(log, tmp_path / "raw")
-    tiers = maintenance.TieredStore(spark, tmp_path / "raw", tmp_path / "summaries")
+    tiers = TieredStore(spark, tmp_path / "raw", tmp_path / "summaries")
 
     def content():
         found = rows_of(tiers.read(), "period_start", "tier", "n_points", "last_value")
@@ -137,16 +201,28 @@ def test_expiry_counts_every_point_once_through_stops_and_late_points(spark, tmp
 
     with monkeypatch.context() as patch:
         patch.setattr(Table, "retire", lambda *_: None)
-        tiers.roll_up(date(2024, 1, 2), date(2024, 1, 3))
+        tiers.roll_up(date(2024, 1, 2), date(2024, 1, 3), tmp_path / "late")
     assert content() == [("day", 2, 2), ("hour", 2, 25.5), ("hour", 1, 26), ("raw", 1, 49)]
 
     store.merge(log_of(spark, [point(MONDAY, 0)]))
     for load_again in (False, False, True):
+        assert not Table(spark, tmp_path / "late").parts()
         if load_again:
             maintenance.load_points(log, tmp_path / "raw")
-        tiers.roll_up(date(2024, 1, 3), date(2024, 1, 3))
+        tiers.roll_up(date(2024, 1, 3), date(2024, 1, 3), tmp_path / "late")
         assert content() == [("day", 3, 2), ("day", 3, 26), ("raw", 1, 49)]
-    assert list(store.latest().partitions) == ["2024-01-03"]
+    assert [part.partition for part in store.parts()] == ["2024-01-03"]
+
+
+def test_after_expiry_old_points_count_repeats_do_not_and_corrections_are_held(spark, tmp_path):
+    store, late = PointStore(spark, tmp_path / "raw"), tmp_path / "late"
+    tiers = TieredStore(spark, tmp_path / "raw", tmp_path / "summaries")
+    # Second, value and seq. The second set has a recovered point, a redelivery and a correction.
+    for writes in [(1, 1, 10), (2, 2, 11)], [(0, 7, 1), (2, 2, 12), (1, 9, 13)]:
+        store.add_writes(table(spark, POINTS, [(*point(at(s), v), seq) for s, v, seq in writes]))
+        tiers.roll_up(date(2024, 1, 2), date(2024, 1, 2), late)
+    assert rows_of(tiers.read(), "n_points", "sum_value") == [(3, 10)]
+    assert rows_of(Table(spark, late).read(), "seq", "value", "reason") == [(13, 9, "expired")]
 
 
 def test_a_refresh_writes_only_touched_rows_and_forgets_replaced_extremes(spark, tmp_path):
@@ -156,7 +232,7 @@ def test_a_refresh_writes_only_touched_rows_and_forgets_replaced_extremes(spark,
     correction = log_of(spark, [point(at(0), 1)])
     store.merge(correction)
     for n_writes in (1, 2):
-        daily = maintenance.refresh_daily_rollup(store.read(), correction, tmp_path / "daily")
+        daily = maintenance.refresh_daily_rollup(store.points(), correction, tmp_path / "daily")
         assert daily.changes.read().count() == 2 + n_writes
         assert rows_of(daily.read(), "field", "n_points", "max_value", "touched") == [
             ("pulls", 2, 2, True),

@@ -4,10 +4,12 @@ from datetime import timedelta
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import MONDAY, at, feed_of, payload, rows_of
 from uptake import schemas
 from uptake.operators import messages
+from uptake.sources.feed import Feed
 from uptake.sources.keyed_tables import KeyedTable
 from uptake.streaming import aggregates, ingest, sequences
 from uptake.streaming.runner import Job, watch
@@ -97,14 +99,13 @@ def test_a_repeated_batch_is_counted_once(feed):
     assert feed.drain(job, "le", "n_cumulative") == [("+Inf", 3), ("1", 2)]
 
 
-@pytest.mark.parametrize(("horizon", "n_points"), [(None, 2), (timedelta(hours=1), 1)])
-def test_late_points_count_unless_a_horizon_is_set(feed, horizon, n_points):
-    points = aggregates.distinct_points(feed.messages, horizon=horizon)
+def test_points_count_however_late_they_are(feed):
+    points = aggregates.distinct_points(feed.messages)
     job = aggregates.basic_stats(points, PERIOD, feed.output)
     feed.deliver((0, 1), (90_000, 5))
     job.drain(feed.checkpoint)
     feed.deliver((0, 1), (0, 3))
-    assert feed.drain(job, "period_start", "n_points") == [(MONDAY, n_points), (at(90_000), 1)]
+    assert feed.drain(job, "period_start", "n_points") == [(MONDAY, 2), (at(90_000), 1)]
 
 
 def test_a_late_point_can_cost_a_series_its_place(feed):
@@ -152,3 +153,24 @@ def test_passed_points_are_remembered_through_a_crash_between_the_two_writes(fee
     job.drain(feed.checkpoint)
     feed.deliver((599, 1), (600, 1), (5, 2), (604, 2), (605, 2))
     assert feed.drain(job, "seq") == [(100,), (201,), (202,), (204,)]
+
+
+def thinned(arriving, output):
+    return sequences.suppress_repeats(messages.to_points(messages.decode(arriving)), output)
+
+
+@pytest.mark.parametrize(("build", "n_passed"), [(thinned, 6), (ingest.drop_redeliveries, 2)])
+def test_cutting_a_delivery_into_batches_changes_nothing(spark, tmp_path, build, n_passed):
+    payloads = F.lit([payload(MONDAY, n=n) for n in (1, 2)])[F.col("id") % 2]
+    sent = spark.range(6, numPartitions=3).withColumns(
+        {"topic": F.lit("stats/social/a"), "payload": payloads}
+        | dict.fromkeys(["target_id", "snapshot_id"], F.col("id"))
+    )
+    Feed(spark, tmp_path / "feed").publish(sent)
+    passed = []
+    for max_files in (1, None):
+        arriving = watch(spark, tmp_path / "feed", schemas.MESSAGES, max_files)
+        job = build(arriving, f"{tmp_path}/output-{max_files}")
+        job.drain(f"{tmp_path}/progress-{max_files}")
+        passed.append(rows_of(job.read(), "seq"))
+    assert passed[0] == passed[1] and len(passed[0]) == n_passed

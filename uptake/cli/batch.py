@@ -4,7 +4,7 @@ from argparse import Namespace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from uptake.cli import options
 from uptake.cli.options import (
@@ -23,19 +23,53 @@ from uptake.cli.options import (
     required,
 )
 from uptake.functions.periods import parse_duration
+from uptake.models.forecast import RECENT_STEPS
 from uptake.operators import series
-from uptake.plans import archive, collect, dashboards, ingest, maintenance, refresh, training
+from uptake.operators.aggregates import Buckets
+from uptake.operators.targets import with_default_endpoints
+from uptake.plans import (
+    archive,
+    collect,
+    dashboards,
+    history,
+    ingest,
+    maintenance,
+    polling,
+    refresh,
+    retention,
+    training,
+)
 from uptake.queries.catalog import all_queries
 from uptake.schemas import TAGS
 from uptake.sources.feed import Feed
-from uptake.sources.http import HttpTransport, ReplayTransport
-from uptake.sources.keyed_tables import read_stored
+from uptake.sources.http import HttpTransport, ReplayTransport, Transport
+from uptake.sources.inputs import Inputs
+from uptake.sources.keyed_tables import open_stored
 from uptake.sources.point_store import PointStore
 
 COMMANDS = options.Commands()
 
 SINCE = option("--since", "leave out snapshots fetched before this time", type=options.moment)
 MODEL = required("--model", "folder for the fitted model and its error")
+TRANSPORT = (
+    option("--tasks", "tasks that make requests at once", type=int, default=HttpTransport.tasks),
+    option("--offline", "answer from the recorded snapshots", action="store_true"),
+)
+
+
+def _transport(inputs: Inputs, args: Namespace) -> Transport:
+    return ReplayTransport(inputs.snapshots) if args.offline else HttpTransport(args.tasks)
+
+
+def _own_endpoints(inputs: Inputs) -> DataFrame | None:
+    return inputs.endpoints if inputs.has("endpoints") else None
+
+
+def _buckets(text: str) -> Buckets:
+    """Read MEASUREMENT[:FIELD,...]=BORDER,..."""
+    scope, borders = options.assignment(text)
+    measurement, _, fields = scope.partition(":")
+    return Buckets(measurement, list(map(float, borders.split(","))), fields and fields.split(","))
 
 
 @COMMANDS.add(
@@ -55,21 +89,52 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
     OUTPUT,
     RUN_TIME,
     option("--expire-days", "skip targets with a good copy of at most this age", type=float),
-    option("--tasks", "tasks that make requests at once", type=int, default=HttpTransport.tasks),
-    option("--offline", "answer from the recorded snapshots", action="store_true"),
+    *TRANSPORT,
 )
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Request every target and keep the answers as snapshots."""
     inputs = inputs_of(spark, args)
-    transport = ReplayTransport(inputs.snapshots) if args.offline else HttpTransport(args.tasks)
+    endpoints = with_default_endpoints(spark, _own_endpoints(inputs))
+    transport = _transport(inputs, args)
     refresh.fetch_snapshots(
-        inputs.targets, inputs.endpoints, transport, args.output, args.run_time, args.expire_days
+        inputs.targets, endpoints, transport, args.output, args.run_time, args.expire_days
+    )
+
+
+@COMMANDS.add(
+    "poll",
+    *INPUTS,
+    FEED,
+    required("--snapshots", "folder in which the answers are kept"),
+    QUARANTINE,
+    RUN_TIME,
+    *TRANSPORT,
+    PRINT_OR_SAVE,
+)
+def poll(spark: SparkSession, args: Namespace) -> None:
+    """Request every target, publish its counters, and say what became of each."""
+    inputs = inputs_of(spark, args)
+    report = polling.poll(
+        inputs.targets,
+        inputs.countme,
+        _transport(inputs, args),
+        args.run_time,
+        args.feed,
+        args.snapshots,
+        args.quarantine,
+        _own_endpoints(inputs),
     )
+    print_or_save(report, args)
 
 
 @COMMANDS.add(
     "import-hits",
-    option("databases", "SQLite files, folders of them, or HTTP addresses", nargs="+"),
+    option(
+        "databases",
+        "SQLite files, folders of them, or HTTP addresses (default: the public one)",
+        nargs="*",
+        default=[refresh.COUNTME_ADDRESS],
+    ),
     OUTPUT,
     option("--expire-days", "keep a copy of at most this age", type=float, default=1),
 )
@@ -117,10 +182,63 @@ def ingest_feed(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Overwrite stored points with a backlog of messages from another feed."""
     backlog = Feed(spark, args.feed).read()
-    write = ingest.merge_backlog(backlog, args.store, args.quarantine, decoding_of(args))
+    written = ingest.merge_backlog(backlog, args.store, args.quarantine, decoding_of(args))
     if args.rollup:
-        log = PointStore(spark, args.store).read()
-        maintenance.refresh_daily_rollup(log, log.where(log.seq == write), args.rollup)
+        store = PointStore(spark, args.store)
+        log = store.points({part.partition for part in written})
+        maintenance.refresh_daily_rollup(log, store.log(written), args.rollup)
+
+
+@COMMANDS.add(
+    "merge-collectors",
+    option("folder", "folder into which other collectors drop metric files"),
+    *options.file_options(history.SETTLED_FILES),
+    FEED,
+    STORE,
+    OUTPUT,
+    QUARANTINE,
+    RUN_TIME,
+    *DECODING,
+)
+def merge_collectors(spark: SparkSession, args: Namespace) -> None:
+    """Make one history of the store, the feed and dropped files, whichever host reported it."""
+    history.merge_collectors(
+        args.store,
+        Feed(spark, args.feed).read(),
+        args.folder,
+        args.run_time,
+        args.output,
+        args.quarantine,
+        options.choice_of(args),
+        decoding_of(args),
+    )
+
+
+@COMMANDS.add(
+    "condense",
+    FEED,
+    OUTPUT,
+    QUARANTINE,
+    options.duration("--period", "length of a period", "1d"),
+    required("--buckets", "MEASUREMENT[:FIELD,...]=BORDER,...", nargs="+", type=_buckets),
+    required("--rank-by", "the fields by whose mean a group can lead", nargs="+"),
+    option("--places", "leading groups for each field and period", type=int, default=10),
+    option("--group-by", "names or globs of a group's tags", nargs="+", default=["*"]),
+    *DECODING,
+)
+def condense(spark: SparkSession, args: Namespace) -> None:
+    """Store running bucket counts of the feed's leading tag groups."""
+    history.condense_feed(
+        Feed(spark, args.feed).read(),
+        args.period,
+        args.output,
+        args.quarantine,
+        args.buckets,
+        args.rank_by,
+        args.places,
+        args.group_by,
+        decoding_of(args),
+    )
 
 
 @COMMANDS.add("replay-quarantine", QUARANTINE, STORE, *DECODING)
@@ -157,13 +275,14 @@ def read(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("show", option("table", "folder of a stored table"), PRINT_OR_SAVE)
 def show(spark: SparkSession, args: Namespace) -> None:
     """Read any stored table, such as a quarantine, a rollup or a live table."""
-    print_or_save(read_stored(spark, args.table), args)
+    print_or_save(open_stored(spark, args.table).read(), args)
 
 
 @COMMANDS.add("sql", option("statement", "a query in Spark SQL"), STORE, PRINT_OR_SAVE)
 def run_sql(spark: SparkSession, args: Namespace) -> None:
     """Query the store's current points, which appear as the view `points`."""
-    series.current_points(PointStore(spark, args.store).read()).createOrReplaceTempView("points")
+    store = PointStore(spark, args.store)
+    series.current_points(store.log(store.parts())).createOrReplaceTempView("points")
     print_or_save(spark.sql(args.statement), args)
 
 
@@ -185,20 +304,21 @@ def refresh_dashboards(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("compact", STORE, option("--days", "days to rewrite, as YYYY-MM-DD", nargs="+"))
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite days of the store with one row for each point."""
-    maintenance.compact(spark, args.store, args.days)
+    PointStore(spark, args.store).compact(args.days)
 
 
 @COMMANDS.add(
     "expire",
     STORE,
+    QUARANTINE,
     required("--summaries", "folder of the hourly and daily summaries"),
     required("--hourly-from", "earlier days are summarised by day", type=date.fromisoformat),
     required("--raw-from", "earlier days lose their raw points", type=date.fromisoformat),
 )
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Replace old points by hourly and daily summaries."""
-    tiers = maintenance.TieredStore(spark, args.store, args.summaries)
-    tiers.roll_up(args.hourly_from, args.raw_from)
+    tiers = retention.TieredStore(spark, args.store, args.summaries)
+    tiers.roll_up(args.hourly_from, args.raw_from, args.quarantine)
 
 
 @COMMANDS.add("tidy", option("table", "folder of a stored table"))
@@ -225,23 +345,27 @@ def backfill_usage(spark: SparkSession, args: Namespace) -> None:
     "archive",
     STORE,
     OUTPUT,
+    QUARANTINE,
     option("--lines-per-file", "most lines in a file", type=int, default=archive.LINES_PER_FILE),
 )
 def write_archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the store as metric text files."""
     points = series.current_points(PointStore(spark, args.store).points())
-    archive.write_archive(points, args.output, args.lines_per_file)
+    archive.write_archive(points, args.output, args.quarantine, args.lines_per_file)
 
 
 @COMMANDS.add(
     "restore",
-    option("archive", "folder written by the archive command"),
+    option("archive", "folder tree of metric text files"),
+    *options.file_options(archive.ARCHIVED_FILES),
     STORE,
+    QUARANTINE,
     option("--tags", "the tags of the archived store", nargs="+", default=TAGS),
 )
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Merge an archive back into a store."""
-    archive.restore_archive(spark, args.archive, args.store, args.tags)
+    choice = options.choice_of(args)
+    archive.restore_archive(spark, args.archive, args.store, args.quarantine, choice, args.tags)
 
 
 @COMMANDS.add("export-lines", FEED, OUTPUT, *DECODING)
@@ -253,13 +377,14 @@ def export_lines(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(
     "load-files",
     option("folder", "folder of metric text files"),
-    options.PATTERN,
+    *options.file_options(),
     QUARANTINE,
     PRINT_OR_SAVE,
 )
 def load_files(spark: SparkSession, args: Namespace) -> None:
     """Read the points in metric text files."""
-    print_or_save(archive.load_files(spark, args.folder, args.quarantine, args.pattern), args)
+    points = archive.load_files(spark, args.folder, args.quarantine, options.choice_of(args))
+    print_or_save(points, args)
 
 
 @COMMANDS.add(
@@ -269,12 +394,14 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
     required("--first-day", "first day to forecast", type=date.fromisoformat),
     option("--days", "days to forecast", type=int, default=7),
     option("--field", "the running total to forecast", default="pulls"),
+    option("--recent-steps", "daily steps that set the pace", type=int, default=RECENT_STEPS),
     PRINT_OR_SAVE,
 )
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast a running total from its history."""
     log = series.with_fields(PointStore(spark, args.store).points(), args.field)
-    print_or_save(training.backtest_forecast(log, args.first_day, args.model, args.days), args)
+    settings = args.first_day, args.model, args.days, args.recent_steps
+    print_or_save(training.backtest_forecast(log, *settings), args)
 
 
 @COMMANDS.add(

@@ -2,7 +2,7 @@
 
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from uptake.functions.periods import as_utc, parse_duration
 from uptake.operators.messages import DEFAULT_HOST, Decoding
 from uptake.sources.inputs import Inputs
-from uptake.sources.metric_files import DEFAULT_PATTERN
+from uptake.sources.metric_files import FileChoice
 
 Option = tuple[str, dict[str, Any]]
 Run = Callable[[SparkSession, Namespace], None]
@@ -78,13 +78,28 @@ STORE = required("--store", "folder of the time series store")
 QUARANTINE = required("--quarantine", "folder for unusable input")
 OUTPUT = required("--output", "folder for the result")
 PRINT_OR_SAVE = option("--output", "new folder for the result; without it, some rows are printed")
-PATTERN = option("--pattern", "names of the files to take", default=DEFAULT_PATTERN)
 DECODING = (
     option("--host", "host tag for every point", default=DEFAULT_HOST),
     assignments("--tag", "a further tag for every point, NAME=TEXT"),
 )
 
 
+def file_options(usual: FileChoice = FileChoice()) -> tuple[Option, ...]:
+    """The options that choose metric files, with a job's usual choice as their defaults."""
+    settle = usual.settle.total_seconds()
+    return (
+        option("--pattern", "the files to take; ** is any depth", nargs="+", default=usual.take),
+        option("--ignore", "the files to leave alone", nargs="+", default=usual.ignore),
+        option("--settle", "seconds that a file must have rested", type=float, default=settle),
+        option("--encoding", "the files' character encoding", default=usual.encoding),
+    )
+
+
+def choice_of(args: Namespace) -> FileChoice:
+    """What the `file_options` ask for."""
+    return FileChoice(args.pattern, args.ignore, timedelta(seconds=args.settle), args.encoding)
+
+
 def inputs_of(spark: SparkSession, args: Namespace) -> Inputs:
     """The tables that the `INPUTS` options name."""
     return Inputs(spark, args.data, **dict(args.table))

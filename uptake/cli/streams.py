@@ -16,7 +16,6 @@ from uptake.cli.options import (
     option,
     required,
 )
-from uptake.functions.periods import parse_duration
 from uptake.operators import messages, series
 from uptake.streaming import aggregates, folders, ingest, sequences
 from uptake.streaming.runner import MAX_FILES_PER_BATCH, Job, watch
@@ -31,7 +30,6 @@ PACE = (
 )
 LIVE_TABLE = (FEED, OUTPUT, *PACE, *DECODING)
 PERIOD = duration("--period", "length of a period", "30s")
-HORIZON = option("--horizon", "bound the state by ignoring points this late", type=parse_duration)
 
 
 def _run(job: Job, args: Namespace) -> None:
@@ -76,16 +74,14 @@ def stream_publish(spark: SparkSession, args: Namespace) -> None:
     option("folder", "folder in which metric text files appear"),
     required("--finished", "folder for the files that were stored"),
     required("--errors", "folder for the files that have a bad line"),
-    options.PATTERN,
+    *options.file_options(),
     OUTPUT,
     *PACE,
 )
 def watch_folder(spark: SparkSession, args: Namespace) -> None:
     """Store metric text files as they appear, then move them away."""
-    job = folders.watch_folder(
-        spark, args.folder, args.finished, args.errors, args.output, args.pattern, args.max_files
-    )
-    _run(job, args)
+    places = args.folder, args.finished, args.errors, args.output
+    _run(folders.watch_folder(spark, *places, options.choice_of(args), args.max_files), args)
 
 
 @COMMANDS.add("stream-record", FEED, OUTPUT, *PACE)
@@ -106,10 +102,10 @@ def stream_latest(spark: SparkSession, args: Namespace) -> None:
     _run(aggregates.latest_values(_points(spark, args), args.output), args)
 
 
-@COMMANDS.add("stream-stats", *LIVE_TABLE, PERIOD, HORIZON)
+@COMMANDS.add("stream-stats", *LIVE_TABLE, PERIOD)
 def stream_stats(spark: SparkSession, args: Namespace) -> None:
     """Keep count, extremes, mean, sum and spread for every period."""
-    points = aggregates.distinct_points(_feed(spark, args), decoding_of(args), None, args.horizon)
+    points = aggregates.distinct_points(_feed(spark, args), decoding_of(args))
     _run(aggregates.basic_stats(points, args.period, args.output), args)
 
 
@@ -128,14 +124,13 @@ def stream_histogram(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(
     "stream-top",
     *LIVE_TABLE,
-    HORIZON,
     required("--field", "the field to rank by"),
     option("--places", "places on the leaderboard", type=int, default=10),
 )
 def stream_top(spark: SparkSession, args: Namespace) -> None:
     """Keep each day's leaderboard of series."""
     feed = _feed(spark, args)
-    points = aggregates.distinct_points(feed, decoding_of(args), args.field, args.horizon)
+    points = aggregates.distinct_points(feed, decoding_of(args), args.field)
     _run(aggregates.top_k(points, args.places, args.output), args)
 
 

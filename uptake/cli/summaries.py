@@ -56,7 +56,7 @@ def histogram(spark: SparkSession, args: Namespace) -> None:
     "quantiles",
     *BY_PERIOD,
     option("--percents", "from 0 to 100", nargs="+", type=float, default=aggregates.QUARTILES),
-    option("--approximate", "use sketches, which suit any period", action="store_true"),
+    option("--approximate", "use sketches, which need no sort", action="store_true"),
 )
 def quantiles(spark: SparkSession, args: Namespace) -> None:
     """Give exact or approximate quantiles."""
@@ -73,7 +73,7 @@ def quantiles(spark: SparkSession, args: Namespace) -> None:
     *BY_PERIOD,
     option("--places", "groups to keep in each period", type=int, default=10),
     option("--by", "how to score a group", choices=aggregates.AGGREGATIONS, default="mean"),
-    option("--group-by", "the tags that form a group (default: all)", nargs="*"),
+    option("--group-by", "names or globs of a group's tags (default: all)", nargs="*"),
     option("--directions", "ends to keep", nargs="+", choices=["top", "bottom"], default=["top"]),
 )
 def top(spark: SparkSession, args: Namespace) -> None:

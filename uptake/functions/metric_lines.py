@@ -50,6 +50,17 @@ def format_line(tags: Sequence[str]) -> Column:
     )
 
 
+def why_unwritable(tags: Sequence[str]) -> Column:
+    """Why a point would not read back from a line; null if it would."""
+    names = [F.col(name) for name in ("measurement", *tags, "field")]
+    return (
+        F.when(F.col("measurement").startswith("#"), "comment")
+        .when(F.concat_ws("", *names).rlike(r"[\r\n]") | F.lit("").isin(names), "bad_name")
+        .when(F.abs(F.unix_seconds("ts")) > 2**63 // NANOS_PER_SECOND, "time_out_of_range")
+        .when(F.abs("value") >= float("inf"), "out_of_range")
+    )
+
+
 def is_blank_or_comment(line: Column) -> Column:
     """Whether a line is to be skipped."""
     return (line == "") | line.startswith("#")
@@ -74,9 +85,9 @@ def is_well_formed(pieces: Column) -> Column:
     return F.array_join(pieces, " ").rlike(LINE) & _nanos(pieces).isNotNull() & names_differ
 
 
-def measurement_of(pieces: Column) -> Column:
-    """The measurement of a well-formed line."""
-    return _unmask(F.substring_index(F.get(pieces, 0), ",", 1))
+def measurement_of(pieces: Column, unescape: bool) -> Column:
+    """The measurement of a well-formed line, unescaped or as written."""
+    return _unmask(F.substring_index(F.get(pieces, 0), ",", 1), unescape)
 
 
 def tag_of(pieces: Column, name: str) -> Column:
@@ -86,12 +97,12 @@ def tag_of(pieces: Column, name: str) -> Column:
     return F.when(head.contains(opening), _unmask(text))
 
 
-def numeric_fields_of(pieces: Column) -> Column:
+def numeric_fields_of(pieces: Column, unescape: bool) -> Column:
     """The numeric fields of a well-formed line, as structs of `field` and `value`."""
 
     def read(pair: Column) -> Column:
         number = F.rtrim(F.substring_index(pair, "=", -1), F.lit("i")).cast("double")
-        return F.struct(_unmask(_name_of(pair)).alias("field"), number.alias("value"))
+        return F.struct(_unmask(_name_of(pair), unescape).alias("field"), number.alias("value"))
 
     # Both true and false end in e, and no number does.
     return F.transform(F.filter(_field_pairs(pieces), lambda pair: ~pair.endswith("e")), read)
@@ -124,7 +135,7 @@ def _names_differ(pairs: Column) -> Column:
     return F.size(F.array_distinct(F.transform(pairs, _name_of))).eqNullSafe(F.size(pairs))
 
 
-def _unmask(text: Column) -> Column:
+def _unmask(text: Column, unescape: bool = True) -> Column:
     for character, mask in MASKS.items():
-        text = F.replace(text, F.lit(mask), F.lit(character))
+        text = F.replace(text, F.lit(mask), F.lit(character if unescape else "\\" + character))
     return text

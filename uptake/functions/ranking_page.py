@@ -1,57 +1,22 @@
-"""Reading the popularity ranking out of an HTML page.
+"""Reading the popularity ranking out of an HTML page, and searching it.
 
-Spark's XPath functions refuse HTML, and it has neither the table of entities nor a way to survive
-an invalid pattern in a column. Pages are therefore read by a small helper over Arrow batches.
+Spark's XPath functions refuse HTML, so pages go through the standard library's parser.
 """
 
-import html
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
+from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# How the page marks the ranking table and its cells.
+# How the page marks the ranking table, and the tag and class of its cells.
 TABLE_CLASS = "News"
 HEADING = "Page Hit Ranking"
-RANK_CLASS = "phr1"
-NAME_CLASS = "phr2"
-HITS_CLASS = "phr3"
+RANK_CELL, NAME_CELL, HITS_CELL = ("th", "phr1"), ("td", "phr2"), ("td", "phr3")
 
-ENTRY = pa.struct({"name": pa.string(), "rank": pa.int64(), "hits": pa.int64()})
-Entry = tuple[str, int | None, int | None]
-
-_QUOTED = r""""[^"]*+"|'[^']*+'"""
-_REST_OF_TAG = rf"""(?:[^>"']++|{_QUOTED})*+>"""
-
-
-def _tag(names: str) -> str:
-    """The start of a tag with one of the given names, in any case."""
-    return rf"<(?i:{names})(?=[\s/>])"
-
-
-def _opening(name: str, css_class: str) -> str:
-    """A whole opening tag whose class is exactly `css_class`."""
-    attribute = r"\s(?i:class)\s*+=\s*+"
-    before = rf"""(?:[^>"'\s]++|{_QUOTED}|(?!{attribute})\s)*+"""
-    value = rf"""(?:"{css_class}"|'{css_class}'|{css_class}(?=[\s>]))"""
-    return _tag(name) + before + attribute + value + _REST_OF_TAG
-
-
-_INSIDE_LINK_CELL = rf"(?:[^<]++|(?!{_tag('/?a|/?td|/?th')})<)*+"
-_NOT_MARKUP = re.compile(r"(?s)<(?:!--.*?(?:-->|\Z)|(?i:(script|style)[\s>].*?(?=</\1|\Z)))")
-_TABLE_OR_ROW = re.compile(f"({_tag('/?table|/?tr')})")
-_ANY_TAG = re.compile("</?[A-Za-z]" + _REST_OF_TAG)
-_RANKING_TABLE = re.compile(_opening("table", TABLE_CLASS))
-_HEADING = re.compile(f"{_tag('th')}{_REST_OF_TAG}{HEADING}(?![^<])")
-_RANK = re.compile(_opening("th", RANK_CLASS) + "([^<]*)")
-_HITS = re.compile(_opening("td", HITS_CLASS) + "([^<]*)")
-_NAME = re.compile(
-    f"{_opening('td', NAME_CLASS)}{_INSIDE_LINK_CELL}{_tag('a')}{_REST_OF_TAG}({_INSIDE_LINK_CELL})"
-)
+ENTRIES = pa.list_(pa.struct({"name": pa.string(), "rank": pa.int64(), "hits": pa.int64()}))
 
 
 def ranking_entries(page: Column) -> Column:
@@ -61,64 +26,108 @@ def ranking_entries(page: Column) -> Column:
     """
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([list(read_entries(text)) for text in pages.to_pylist()], pa.list_(ENTRY))
+        return pa.array(map(read_entries, pages.to_pylist()), ENTRIES)
 
-    return F.arrow_udf(read_pages, from_arrow_type(pa.list_(ENTRY)))(page)
+    return F.arrow_udf(read_pages, from_arrow_type(ENTRIES))(page)
 
 
-def first_matching_entry(page: Column, pattern: Column) -> Column:
-    """The first entry whose name holds a match of a regular expression, ignoring case.
+def name_regex(pattern: Column) -> Column:
+    """A regular expression made to ignore case; null, which matches nothing, if it is invalid."""
+    regex = F.concat(F.lit("(?iu)"), pattern)
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), regex)
+    return F.when(compiled.isNotNull(), regex)
 
-    An invalid pattern matches nothing, so one mistyped target cannot stop the job.
-    """
 
-    def search_pages(pages: pa.Array, patterns: pa.Array) -> pa.Array:
-        return pa.array(map(_first_match, pages.to_pylist(), patterns.to_pylist()), ENTRY)
+def first_matching_entry(entries: Column, regex: Column) -> Column:
+    """The first entry whose name holds a match of a `name_regex`."""
+    return F.get(F.filter(entries, lambda entry: F.regexp_like(entry["name"], regex)), 0)
+
 
-    return F.arrow_udf(search_pages, from_arrow_type(ENTRY))(page, pattern)
+def read_entries(page: str | None) -> list[tuple[str, int | None, int | None]]:
+    """The entries of one page: the rows with a name link that belong to a ranking table itself."""
+    parser = _TableRows()
+    parser.feed(page or "")
+    parser.close()
+    rankings = {row.table for row in parser.rows if row.heads_ranking()}
+    return [
+        (name, row.number(RANK_CELL), row.number(HITS_CELL))
+        for row in parser.rows
+        if row.table in rankings and (name := row.name()) is not None
+    ]
 
 
 @dataclass
-class _Table:
-    has_class: bool
-    has_heading: bool = False
-    open_row: list[str] = field(default_factory=list)
+class _Cell:
+    """A cell's tag and class, all its text, that before any child, and that of its first link."""
 
+    kind: tuple[str, str | None]
+    text: str = ""
+    lead: str | None = None
+    link: str | None = None
+    in_link: bool = False
 
-def read_entries(page: str | None) -> Iterator[Entry]:
-    """The entries of one page: the rows with a name link that belong to a ranking table itself."""
-    _, *parts = _TABLE_OR_ROW.split(_NOT_MARKUP.sub("", page or ""))
-    open_tables, rows = [_Table(has_class=False)], []
-    for tag, text in zip(parts[::2], parts[1::2], strict=True):
-        match tag.lower():
-            case "<table":
-                open_tables.append(_Table(has_class=bool(_RANKING_TABLE.match(tag + text))))
-            case "</table" if len(open_tables) > 1:
-                open_tables.pop()
-            case "</tr":
-                open_tables[-1].open_row = []
-            case "<tr":
-                open_tables[-1].open_row = []
-                rows.append((open_tables[-1], open_tables[-1].open_row))
-        open_tables[-1].open_row.append(tag + text)
-        if HEADING in text and _HEADING.search(text):
-            open_tables[-1].has_heading = True
-    for table, pieces in rows:
-        if table.has_class and table.has_heading and (link := _NAME.search(row := "".join(pieces))):
-            yield html.unescape(_ANY_TAG.sub("", link[1])), _number(_RANK, row), _number(_HITS, row)
-
-
-def _number(cell: re.Pattern, row: str) -> int | None:
-    found = cell.search(row)
-    text = html.unescape(found[1]).strip() if found else ""
-    return int(text) if text.isascii() and text.isdigit() and len(text) <= 18 else None
-
-
-def _first_match(page: str | None, pattern: str | None) -> Entry | None:
-    if page is None or pattern is None:
-        return None
-    try:
-        wanted = re.compile(pattern, re.IGNORECASE)
-    except (re.error, ValueError, OverflowError, RecursionError):
-        return None
-    return next((entry for entry in read_entries(page) if wanted.search(entry[0])), None)
+
+@dataclass
+class _Row:
+    """The cells of a row, and the position and class of the table that it belongs to."""
+
+    table: tuple[tuple[int, int], str | None]
+    cells: list[_Cell] = field(default_factory=list)
+    open_cell: _Cell | None = None
+
+    def heads_ranking(self) -> bool:
+        heads = (cell.text for cell in self.cells if cell.kind[0] == "th")
+        return self.table[1] == TABLE_CLASS and HEADING in heads
+
+    def name(self) -> str | None:
+        links = (cell.link for cell in self.cells if cell.kind == NAME_CELL)
+        return next((link for link in links if link is not None), None)
+
+    def number(self, kind: tuple[str, str]) -> int | None:
+        cell = next((cell for cell in self.cells if cell.kind == kind), _Cell(kind))
+        text = (cell.text if cell.lead is None else cell.lead).strip()
+        return int(text) if text.isascii() and text.isdigit() and len(text) <= 18 else None
+
+
+class _TableRows(HTMLParser):
+    """Collects the rows of all tables. `current` has the open row of each open table."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.rows: list[_Row] = []
+        self.current = [_Row(((0, 0), None))]
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        row, css_class = self.current[-1], dict(reversed(attrs)).get("class")
+        if (cell := row.open_cell) and cell.lead is None:
+            cell.lead = cell.text
+        if tag == "table":
+            self.current.append(_Row((self.getpos(), css_class)))
+        elif tag == "tr":
+            self.current[-1] = _Row(row.table)
+            self.rows.append(self.current[-1])
+        elif tag in ("td", "th"):
+            row.open_cell = _Cell((tag, css_class))
+            row.cells.append(row.open_cell)
+        elif tag == "a" and cell:
+            cell.in_link, cell.link = cell.link is None, cell.link or ""
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag: str) -> None:
+        row = self.current[-1]
+        if tag == "table" and len(self.current) > 1:
+            self.current.pop()
+        elif tag == "tr":
+            self.current[-1] = _Row(row.table)
+        elif tag in ("td", "th"):
+            row.open_cell = None
+        elif tag == "a" and row.open_cell:
+            row.open_cell.in_link = False
+
+    def handle_data(self, data: str) -> None:
+        if cell := self.current[-1].open_cell:
+            cell.text += data
+            if cell.in_link:
+                cell.link += data

@@ -22,9 +22,12 @@ RECENT_STEPS = 14
 SPIKE_LIMIT = 3.0
 
 
-def fit_forecaster(closes: DataFrame, min_days: int = 14) -> DataFrame:
+def fit_forecaster(
+    closes: DataFrame, recent_steps: int = RECENT_STEPS, min_days: int = 14
+) -> DataFrame:
     """One model row for each field with at least `min_days` daily closes.
 
+    `pace` is the median of the last `recent_steps` daily steps; more react later to a change.
     `baseline` is the last close as read; `level` and `level_day` are the last one above zero.
     """
     key = field_key(closes)
@@ -37,7 +40,7 @@ def fit_forecaster(closes: DataFrame, min_days: int = 14) -> DataFrame:
 
     pace = since_last_good(F.col("close")) / since_last_good(_effective_day("day"))
     steps = F.collect_list(F.when(F.col("pace") >= 0, F.struct("day", "pace")))
-    recent = F.sort_array(F.slice(F.sort_array(steps, asc=False), 1, RECENT_STEPS)["pace"])
+    recent = F.sort_array(F.slice(F.sort_array(steps, asc=False), 1, recent_steps)["pace"])
     good_day = F.when(is_good, F.col("day"))
     return (
         closes.withColumn("week_profile", F.lit(list(accumulate(weights))))

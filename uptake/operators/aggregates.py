@@ -6,21 +6,30 @@ the period bounds each group however dense the series is.
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from fnmatch import fnmatchcase
+from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.functions.periods import DAY, period_start
-from uptake.operators.distribution import gather, join_on_key
+from uptake.functions.periods import period_start
+from uptake.operators.distribution import join_on_key
 from uptake.schemas import field_key, series_key
 
 AGGREGATIONS = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max}
 QUARTILES = (25, 50, 75)
 VARIANCE_MODULUS = 2.0**16
+SUMMARY_FIGURES = ("n_points", "min_value", "max_value", "sum_value", "last_value")
 
-# Exact quantiles hold one period's values in memory: at most 22 MB at this length.
-LONGEST_EXACT_PERIOD = 31 * DAY
+
+class Buckets(NamedTuple):
+    """The right borders for some fields of a measurement, or for all that have no others."""
+
+    measurement: str
+    borders: Sequence[float]
+    fields: Sequence[str] = ()
 
 
 def in_periods(points: DataFrame, period: timedelta) -> DataFrame:
@@ -97,7 +106,7 @@ def as_points(
     return derived if originals is None else derived.union(originals.select(*derived.columns))
 
 
-def summarise(points: DataFrame, *periods: Column | str) -> DataFrame:
+def summarise(points: DataFrame, periods: Sequence[Column | str], *also: Column) -> DataFrame:
     """The figures kept in place of raw points, for each series, field and value of `periods`."""
     return points.groupBy(*field_key(points), *periods).agg(
         F.count("*").alias("n_points"),
@@ -106,11 +115,13 @@ def summarise(points: DataFrame, *periods: Column | str) -> DataFrame:
         F.sum("value").alias("sum_value"),
         F.max_by("value", "ts").alias("last_value"),
         F.max("ts").alias("last_ts"),
-        F.max("seq").alias("max_seq"),
+        *also,
     )
 
 
-def merge_summaries(summaries: DataFrame, *periods: Column | str) -> DataFrame:
+def merge_summaries(
+    summaries: DataFrame, periods: Sequence[Column | str], *also: Column
+) -> DataFrame:
     """Combine the results of `summarise` for different points, as if made in one go."""
     return summaries.groupBy(*field_key(summaries), *periods).agg(
         F.sum("n_points").alias("n_points"),
@@ -119,7 +130,7 @@ def merge_summaries(summaries: DataFrame, *periods: Column | str) -> DataFrame:
         F.sum("sum_value").alias("sum_value"),
         F.max_by("last_value", "last_ts").alias("last_value"),
         F.max("last_ts").alias("last_ts"),
-        F.max("max_seq").alias("max_seq"),
+        *also,
     )
 
 
@@ -172,33 +183,59 @@ def histogram(points: DataFrame, period: timedelta, borders: Sequence[float]) ->
     )
 
 
+def histograms(points: DataFrame, period: timedelta, buckets: Sequence[Buckets]) -> DataFrame:
+    """Like `histogram`, with borders by measurement and field. Other fields give no rows."""
+    tables, taken = [], F.lit(False)
+    for measurement, borders, fields in sorted(buckets, key=lambda each: not each.fields):
+        fits = (F.col("measurement") == measurement) & (not fields or F.col("field").isin(*fields))
+        tables.append(histogram(points.where(fits & ~taken), period, borders))
+        taken |= fits
+    return reduce(DataFrame.union, tables)
+
+
 def quantiles(
     points: DataFrame, period: timedelta, percents: Sequence[float] = QUARTILES
 ) -> DataFrame:
-    """Exact quantiles by definitions 7 and 8 of Hyndman and Fan (1996), a row for each `pct`."""
-    if period > LONGEST_EXACT_PERIOD:
-        raise ValueError(f"exact quantiles take periods up to {LONGEST_EXACT_PERIOD.days} days")
+    """Exact quantiles by definitions 7 and 8 of Hyndman and Fan (1996), a row for each `pct`.
+
+    Values are counted and the distinct ones ranked, so no group is ever held in memory.
+    """
     if not all(0 <= percent <= 100 for percent in percents):
         raise ValueError(f"percents must be between 0 and 100, got {percents}")
-    key = [*field_key(points), "period_start"]
-    ordered, n = F.col("ordered"), F.size("ordered")
+    key, n = [*field_key(points), "period_start"], F.col("n")
+    so_far = Window.partitionBy(*key).orderBy("value")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = value_counts(points, period).withColumns(
+        {"last_rank": F.sum("n_points").over(so_far), "n": F.sum("n_points").over(overall)}
+    )
 
     def value_at(position: Column) -> Column:
-        index = F.least(F.greatest(position, F.lit(1.0)), n) - 1
-        below, above = ordered[F.floor(index)], ordered[F.ceil(index)]
-        return below + (index - F.floor(index)) * (above - below)
+        rank = F.least(F.greatest(position, F.lit(1.0)), n)
+        below, above = (
+            F.min(F.when(F.col("last_rank") >= whole(rank), F.col("value")))
+            for whole in (F.floor, F.ceil)
+        )
+        return below + (rank - F.floor(rank)) * (above - below)
 
     rows = (
         F.struct(
             F.lit(percent).alias("pct"),
-            n.cast("bigint").alias("n_points"),
+            n.alias("n_points"),
             value_at((n - 1) * (percent / 100) + 1).alias("r7"),
             value_at(((3 * n + 1) * (percent / 100) + 1) / 3).alias("r8"),
         )
         for percent in percents
     )
-    groups = gather(in_periods(points, period), key, F.col("value"), "ordered")
-    return groups.select(*key, F.inline(F.array(*rows)))
+    return ranked.groupBy(*key, n).agg(F.array(*rows).alias("rows")).select(*key, F.inline("rows"))
+
+
+def matching_tags(points: DataFrame, patterns: Sequence[str]) -> list[str]:
+    """The columns of a series whose names fit any of the globs, in the order of these."""
+    tags = series_key(points)
+    fitting = [[tag for tag in tags if fnmatchcase(tag, pattern)] for pattern in patterns]
+    if not all(fitting):
+        raise ValueError(f"each of {list(patterns)} must fit one of {tags}")
+    return list(dict.fromkeys(tag for some in fitting for tag in some))
 
 
 def rank_groups(
@@ -222,11 +259,11 @@ def top_k(
 ) -> DataFrame:
     """The points of each period's and field's `k` highest ('top') or lowest ('bottom') groups.
 
-    Groups are series unless `group_by` names some tags. Points gain `direction`, `rank` and their
-    group's `score`; ties go by the grouping columns, nulls first.
+    Groups are series unless `group_by` has names or globs of some tags. Points gain `direction`,
+    `rank` and their group's `score`; ties go by the grouping columns, nulls first.
     """
     orders = {"top": F.desc("score"), "bottom": F.asc("score")}
-    tags = series_key(points) if group_by is None else list(group_by)
+    tags = series_key(points) if group_by is None else matching_tags(points, group_by)
     contest = ["field", "period_start"]
     points = in_periods(points, period)
     scores = points.groupBy(*contest, *tags).agg(AGGREGATIONS[aggregation]("value").alias("score"))
@@ -239,3 +276,19 @@ def top_k(
     for other in others:
         winners = winners.unionByName(other)
     return join_on_key(points, winners, [*contest, *tags])
+
+
+def leading_groups(
+    points: DataFrame, period: timedelta, fields: Sequence[str], k: int, group_by: Sequence[str]
+) -> DataFrame:
+    """All points of the groups whose mean is among a period's `k` highest for any of some fields.
+
+    A group is a measurement with the tags that fit the globs of `group_by`.
+    """
+    chosen = matching_tags(points, ["measurement", *group_by])
+    tags, timed = [tag for tag in series_key(points) if tag in chosen], in_periods(points, period)
+    contest = ["field", "period_start"]
+    ranked = timed.where(F.col("field").isin(*fields))
+    means = ranked.groupBy(*contest, *tags).agg(F.avg("value").alias("score"))
+    leaders = rank_groups(means, contest, F.desc("score"), tags, k).select("period_start", *tags)
+    return join_on_key(timed, leaders, leaders.columns, "left_semi").select(*points.columns)

@@ -1,7 +1,7 @@
 """Collectors: each reads one kind of fetched answer and finds its counters.
 
 Every snapshot gets exactly one outcome, either counters with a topic and time or the reason why it
-has none, so a bad answer never stops the others. All collectors run in one pass over the table.
+has none, so a bad answer never stops the others. Only ranking pages ever reach Python.
 """
 
 from collections.abc import Callable, Collection, Iterable, Mapping
@@ -17,9 +17,11 @@ from uptake.functions import ranking_page, strict_json
 from uptake.functions.periods import cut_to_seconds
 from uptake.functions.strict_json import ARRAY, member, string_value, whole_number
 from uptake.functions.text import render
-from uptake.operators.distribution import evaluate_once, lookup, spread
+from uptake.operators.distribution import evaluate_once, lookup, materialize
 from uptake.operators.targets import fetch_succeeded, search_pattern
 
+BAD_TARGET = "bad_target"
+
 
 class Reading(NamedTuple):
     """What an answer yields: a `problem` that makes it unusable (else null), and its counters."""
@@ -158,14 +160,41 @@ def extract(
     Running some of the collectors covers the snapshots of their sources. Running all of them
     covers every snapshot, so those of unknown targets and sources are accounted for too.
     """
+    outcomes = []
+    if for_json := [collector for collector in collectors if collector != RANKINGS]:
+        if all(collector in collectors for collector in COLLECTORS):
+            rows = lookup(snapshots, targets, "target_id", "snapshot_id")
+            rows = rows.where(~F.col("source").eqNullSafe(RANKINGS.source))
+        else:
+            rows = of_sources(snapshots, targets, *for_json)
+        document = strict_json.parse(F.when(fetch_succeeded(), F.col("body")))
+        outcomes.append(_outcomes(evaluate_once(rows, document=document), for_json))
+    if RANKINGS in collectors:
+        searching = targets.where(F.col("source") == RANKINGS.source)
+        searching = searching.withColumn("regex", ranking_page.name_regex(search_pattern()))
+        rows = with_entries(of_sources(snapshots, searching, RANKINGS))
+        winner = ranking_page.first_matching_entry(F.col("entries"), F.col("regex"))
+        outcomes.append(_outcomes(evaluate_once(rows, winner=winner), [RANKINGS]))
+    return reduce(DataFrame.union, outcomes)
+
+
+def of_sources(snapshots: DataFrame, targets: DataFrame, *collectors: Collector) -> DataFrame:
+    """The snapshots of some collectors' targets, with these targets' columns."""
+    chosen = targets.where(F.col("source").isin([collector.source for collector in collectors]))
+    return lookup(snapshots, chosen, "target_id", "snapshot_id", "inner")
+
+
+def with_entries(pages: DataFrame) -> DataFrame:
+    """Add the `entries` of the ranking to successful snapshots, parsing each distinct body once."""
+    pages = pages.withColumn("digest", F.when(fetch_succeeded(), F.sha2("body", 256)))
+    distinct = pages.select("digest", "body").dropna().distinct()
+    parsed = distinct.select("digest", ranking_page.ranking_entries(F.col("body")).alias("entries"))
+    return lookup(pages, materialize(parsed, "rankings"), "digest", "snapshot_id").drop("digest")
+
+
+def _outcomes(rows: DataFrame, collectors: Collection[Collector]) -> DataFrame:
+    """Judge snapshots that have what their readers look at: a `document` or a `winner`."""
     sources = [collector.source for collector in collectors]
-    snapshots = spread(snapshots, "snapshot_id")
-    covers_all = all(collector.source in sources for collector in COLLECTORS)
-    if covers_all:
-        rows = lookup(snapshots, targets, "target_id", "snapshot_id")
-    else:
-        chosen = targets.where(F.col("source").isin(sources))
-        rows = lookup(snapshots, chosen, "target_id", "snapshot_id", "inner")
 
     def by_source(choices: Iterable[Column]) -> Column:
         pairs = zip(sources, choices, strict=True)
@@ -173,7 +202,7 @@ def extract(
 
     readings = [collector.read(list(collector.counters)) for collector in collectors]
     reason = (
-        F.when(F.col("topic").isNull(), "bad_target")
+        F.when(F.col("topic").isNull(), BAD_TARGET)
         .when(~fetch_succeeded(), "fetch_failed")
         .otherwise(by_source(reading.problem for reading in readings))
     )
@@ -181,7 +210,6 @@ def extract(
         F.map_from_arrays(F.lit(list(collector.counters.values())), F.array(*reading.values))
         for collector, reading in zip(collectors, readings, strict=True)
     )
-    rows = _parse_bodies(rows, sources)
     rows = rows.withColumn("topic", by_source(render(collector.topic) for collector in collectors))
     return evaluate_once(rows, reason=reason).select(
         "snapshot_id",
@@ -195,18 +223,6 @@ def extract(
     )
 
 
-def _parse_bodies(rows: DataFrame, sources: list[str]) -> DataFrame:
-    """Add what the readers look at: the JSON `document`, or a ranking page's `winner`."""
-    is_page = F.col("source") == RANKINGS.source
-    if RANKINGS.source in sources:
-        page = F.when(is_page & fetch_succeeded(), F.col("body"))
-        rows = evaluate_once(rows, winner=ranking_page.first_matching_entry(page, search_pattern()))
-    if any(source != RANKINGS.source for source in sources):
-        text = F.when(~is_page & fetch_succeeded(), F.col("body"))
-        rows = evaluate_once(rows, document=strict_json.parse(text))
-    return rows
-
-
 def accepted(outcomes: DataFrame) -> DataFrame:
     """The outcomes that have counters to publish."""
     return outcomes.where(F.col("reason").isNull()).drop("reason", "body")

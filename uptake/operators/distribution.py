@@ -10,16 +10,10 @@ from pyspark.sql import functions as F
 
 from uptake.sources.filesystem import scratch_folder
 
-# Sizes as Spark estimates them, which for files is their compressed length.
+# A size as Spark estimates it, which for files is their compressed length.
 BROADCAST_LIMIT_BYTES = 4 * 2**20
-SMALL_BYTES_PER_CORE = 2 * 2**20
 
 ROWS_PER_BLOCK = 100_000
-MAX_BLOCKS = 20_000
-
-# How Spark lays out an increasing id, and the most tasks that can number rows together.
-ROWS_PER_TASK = 2**33
-MAX_NUMBERING_TASKS = 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,15 +26,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Deal a few small files out to all cores before costly parsing; leave other input as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = not rows.isStreaming and estimated_bytes(rows) <= cores * SMALL_BYTES_PER_CORE
-    if is_small and 0 < len(rows.inputFiles()) < cores / 2:
-        return rows.repartition(cores, row_id)
-    return rows
-
-
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once for each row.
 
@@ -74,13 +59,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def numbers_after(last: int) -> Column:
     """Unique numbers above `last`, with gaps, that tasks hand out without talking to each other.
 
-    They depend on the partitioning, so add them in the step that writes the rows.
+    They rise with the task and the row, so add them in the step that writes the rows.
     """
-    task = F.spark_partition_id()
-    row = F.monotonically_increasing_id() % ROWS_PER_TASK
-    too_many = F.raise_error(F.lit(f"at most {MAX_NUMBERING_TASKS} tasks can number rows"))
-    number = row * MAX_NUMBERING_TASKS + task + last + 1
-    return F.when(task < MAX_NUMBERING_TASKS, number).otherwise(too_many)
+    return F.monotonically_increasing_id() + (last + 1)
 
 
 def gather(rows: DataFrame, key: Sequence[str], item: Column, name: str) -> DataFrame:
@@ -146,7 +127,7 @@ def with_even_blocks(
     The borders are quantiles, so gaps and bursts in the numbering do not matter. The rows are read
     to find them, and should be cached or materialized.
     """
-    blocks = min(ceil(rows.count() / rows_per_block), MAX_BLOCKS)
+    blocks = ceil(rows.count() / rows_per_block)
     if blocks <= 1:
         return rows.withColumn("block", F.lit(0))
     borders = rows.approxQuantile(order, [i / blocks for i in range(1, blocks)], 0.25 / blocks)

@@ -5,6 +5,9 @@ Each message is handled by itself, so every function serves tables and streams a
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from math import inf
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from uptake.functions import strict_json, topics
 from uptake.functions.periods import format_message_time, parse_message_time
 from uptake.functions.topics import SUBSCRIPTIONS, Subscription
-from uptake.operators.distribution import evaluate_once, spread
+from uptake.operators.distribution import evaluate_once
 from uptake.schemas import MESSAGE_COLUMNS, SERIES, TOPIC_TAGS
 
 DEFAULT_HOST = "collector.example"
@@ -20,7 +23,8 @@ TIME_MEMBER = "ts"
 
 # Column names that decoding and the store use, and that a constant tag therefore cannot have.
 RESERVED_NAMES = frozenset(
-    [*SERIES, *MESSAGE_COLUMNS, "members", "fields", "reason", "field", "value", "ts", "day"]
+    [*SERIES, *MESSAGE_COLUMNS, "members", "fields", "reason", "field", "value", "ts"]
+    + ["day", "write", "written", "overridden", "withdrawn", "slot"]
 )
 
 
@@ -76,17 +80,19 @@ def route(messages: DataFrame, subscriptions: Sequence[Subscription] = SUBSCRIPT
 def subscribed(
     messages: DataFrame, subscriptions: Sequence[Subscription] = SUBSCRIPTIONS
 ) -> DataFrame:
-    """The routed messages on subscribed topics."""
-    return route(messages, subscriptions).where(F.col("measurement").isNotNull())
+    """The routed messages on subscribed topics. Their beginnings are filtered at the scan."""
+    beginnings = sorted({wanted.pattern.partition("+")[0] for wanted in subscriptions})
+    likely = messages.where(reduce(or_, map(F.col("topic").startswith, beginnings)))
+    return route(likely, subscriptions).where(F.col("measurement").isNotNull())
 
 
 def with_members(messages: DataFrame) -> DataFrame:
     """Add `members`, the payload's top level; null unless the payload is a strict JSON object."""
-    return _parse_payloads(spread(messages, "seq"))
+    return _parse_payloads(messages, F.col("payload"))
 
 
-def _parse_payloads(messages: DataFrame) -> DataFrame:
-    return evaluate_once(messages, members=strict_json.parse(F.col("payload"), strict_json.OBJECT))
+def _parse_payloads(messages: DataFrame, payload: Column) -> DataFrame:
+    return evaluate_once(messages, members=strict_json.parse(payload, strict_json.OBJECT))
 
 
 def numeric_fields(number_type: str = "double") -> Column:
@@ -107,12 +113,14 @@ def with_constant_tags(metrics: DataFrame, tags: Mapping[str, str]) -> DataFrame
 
 def decode(messages: DataFrame, decoding: Decoding = Decoding()) -> DataFrame:
     """Add each message's series, `fields` and `ts`, and a `reason` if it yields no point."""
-    parsed = _parse_payloads(route(spread(messages, "seq"), decoding.subscriptions))
+    if_subscribed = F.when(F.col("measurement").isNotNull(), F.col("payload"))
+    parsed = _parse_payloads(route(messages, decoding.subscriptions), if_subscribed)
     reason = (
         F.when(F.col("measurement").isNull(), "unsubscribed")
         .when(F.col("members").isNull(), "bad_json")
         .when(F.col("ts").isNull(), "bad_time")
         .when(F.size("fields") == 0, "no_fields")
+        .when(F.arrays_overlap(F.map_values("fields"), F.lit([inf, -inf])), "out_of_range")
     )
     return (
         evaluate_once(parsed, fields=numeric_fields(), ts=event_time())

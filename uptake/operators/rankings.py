@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.functions import ranking_page
 from uptake.functions.periods import day_of
-from uptake.operators.collectors import RANKINGS
-from uptake.operators.distribution import lookup, spread
-from uptake.operators.targets import fetch_succeeded
+from uptake.operators.collectors import RANKINGS, of_sources, with_entries
 
 
 def ranking_rows(snapshots: DataFrame, targets: DataFrame) -> DataFrame:
     """One row for each entry of each fetched ranking page; `pos` counts from 1 in page order."""
-    ranking_targets = targets.where(F.col("source") == RANKINGS.source).select("target_id")
-    answers = spread(snapshots.where(fetch_succeeded()), "snapshot_id")
-    pages = lookup(answers, ranking_targets, "target_id", "snapshot_id", "inner")
-    entries = F.posexplode(ranking_page.ranking_entries(F.col("body"))).alias("index", "entry")
+    pages = with_entries(of_sources(snapshots, targets, RANKINGS))
+    entries = F.posexplode("entries").alias("index", "entry")
     return pages.select("snapshot_id", "fetched_at", entries).select(
         "snapshot_id", "fetched_at", (F.col("index") + 1).alias("pos"), "entry.*"
     )

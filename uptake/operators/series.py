@@ -11,6 +11,7 @@ summary for each period.
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,7 @@ from uptake.functions.periods import (
     seconds_between,
     whole_seconds,
 )
+from uptake.operators.distribution import lookup, materialize
 from uptake.schemas import field_key, series_key
 
 
@@ -61,18 +63,49 @@ def overlay(log: DataFrame, incoming: DataFrame) -> DataFrame:
     return log.unionByName(incoming.withColumn("seq", last_write + 1))
 
 
-def effect_of_write(log: DataFrame, seq: int) -> DataFrame:
-    """Every point after write `seq`, with its `old_value` and the write's `outcome` for it."""
-    key = [*field_key(log), "ts"]
+def effect_of_merge(log: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every point once `incoming` points are merged into a log, with `old_value` and `outcome`."""
+    key, old, new = [*field_key(log), "ts"], F.col("old_value"), F.col("new_value")
     outcome = (
-        F.when(F.col("seq") < seq, "kept")
-        .when(F.col("old_value").isNull(), "inserted")
-        .when(F.col("old_value") == F.col("value"), "unchanged")
+        F.when(new.isNull(), "kept")
+        .when(old.isNull(), "inserted")
+        .when(old == new, "unchanged")
         .otherwise("updated")
     )
-    old_value = F.max_by("value", F.when(F.col("seq") < seq, F.col("seq"))).alias("old_value")
-    resolved = _resolve(log.where(F.col("seq") <= seq), old_value)
-    return resolved.select(*key, "value", "old_value", outcome.alias("outcome"))
+    merged = incoming.select(*key, F.col("value").alias("new_value"))
+    return (
+        log.unionByName(merged, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.max_by("value", "seq").alias("old_value"), F.max(new).alias("new_value"))
+        .select(*key, F.coalesce(new, old).alias("value"), old, outcome.alias("outcome"))
+    )
+
+
+def merge_hosts(*sources: DataFrame) -> DataFrame:
+    """One row for each point whichever host reported it, and whether the readings `conflict`.
+
+    The winner comes from the earliest of the sources; then it has the least host, null last, and
+    then the greatest value.
+    """
+    ranked = (source.withColumn("priority", F.lit(n)) for n, source in enumerate(sources))
+    readings = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ranked)
+    key = [*field_key(readings.drop("host")), "ts"]
+    best = (F.max(F.when(F.col("priority") == n, F.col("value"))) for n in range(len(sources)))
+    by_host = readings.groupBy(*key, "host").agg(
+        F.min("priority").alias("priority"),
+        F.coalesce(*best).alias("best"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.count("*").alias("n"),
+    )
+    winner = F.min(F.struct("priority", F.isnull("host").alias("is_unnamed"), "host", "best"))
+    return by_host.groupBy(*key).agg(
+        winner["best"].alias("value"),
+        winner["host"].alias("host"),
+        F.sum("n").alias("n_readings"),
+        F.count("*").alias("n_hosts"),
+        (F.min("least") != F.max("greatest")).alias("conflict"),
+    )
 
 
 def recency(earliest: bool = False) -> Column:
@@ -263,6 +296,8 @@ def join_as_of(
         timeline.withColumn("known", F.last("reading", ignorenulls=True).over(so_far))
         .where(is_question & (seconds_between("known.ts", "ts") <= tolerance.total_seconds()))
         .withColumns({"known_value": F.col("known.value"), "known_ts": F.col("known.ts")})
-        .select(*on, "ts", "known_value", "known_ts")
+        .select(F.struct(*on, "ts").alias("moment"), "known_value", "known_ts")
     )
-    return rows.join(answers, [*on, "ts"], "left").select(*rows.columns, "known_value", "known_ts")
+    keyed = rows.withColumns({"moment": F.struct(*on, "ts"), "row": F.hash(*rows.columns)})
+    aligned = lookup(keyed, materialize(answers, "known"), "moment", "row")
+    return aligned.select(*rows.columns, "known_value", "known_ts")

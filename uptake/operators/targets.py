@@ -2,12 +2,23 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.periods import DAY, day_of, instant
 from uptake.operators.distribution import lookup
 
+# Each source's public address, and whether its requests carry a user agent and a bearer token.
+DEFAULT_ENDPOINTS = (
+    ("dockerhub", "https://hub.docker.com/v2/repositories/{org}/{item}/", False, False),
+    ("vagrantup", "https://app.vagrantup.com/api/v1/user/{org}/", False, False),
+    ("github", "https://api.github.com/repos/{org}/{item}", True, False),
+    ("reddit", "https://www.reddit.com/r/{org}/about.json", True, False),
+    ("mattermost", "https://{item}/api/v4/analytics/old?name=standard", False, True),
+    ("distrowatch", "https://distrowatch.com/index.php?dataspan=1", False, False),
+)
+
 
 def search_pattern() -> Column:
     """What a target looks for: its query, or its org when the query is null or empty."""
@@ -28,8 +39,22 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("target_id").agg(latest).select("target_id", "latest.*")
 
 
+def with_default_endpoints(spark: SparkSession, endpoints: DataFrame | None = None) -> DataFrame:
+    """The given endpoints, and the usual ones of the sources that they do not name."""
+    names = ["source", "url_template", "sends_agent", "needs_token"]
+    defaults = spark.createDataFrame(pa.table(list(zip(*DEFAULT_ENDPOINTS)), names))
+    if endpoints is None:
+        return defaults
+    named = endpoints.where(F.col("source").isin([row[0] for row in DEFAULT_ENDPOINTS]))
+    overridden = [row.source for row in named.select("source").distinct().collect()]
+    return endpoints.unionByName(defaults.where(~F.col("source").isin(overridden)))
+
+
 def build_requests(targets: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """One request for each target of a polled source; `url` is null if a part of it is missing."""
+    """One request for each target of a polled source; `url` is null if a part of it is missing.
+
+    `token_name` is the item whose token the request must carry, or null if it needs none.
+    """
     template = F.col("url_template")
     lacks_part = (template.contains("{org}") & F.col("org").isNull()) | (
         template.contains("{item}") & F.col("item").isNull()
@@ -40,8 +65,9 @@ def build_requests(targets: DataFrame, endpoints: DataFrame) -> DataFrame:
         lambda piece: F.replace(piece, F.lit("{item}"), F.coalesce("item", F.lit(""))),
     )
     url = F.call_function("array_join", between_orgs, F.coalesce("org", F.lit("")))
+    token_name = F.when(F.col("needs_token"), F.coalesce("item", F.lit(""))).alias("token_name")
     return lookup(targets, endpoints, "source", "target_id", "inner").select(
-        "target_id", F.when(~lacks_part, url).alias("url"), "sends_agent", "needs_token"
+        "target_id", F.when(~lacks_part, url).alias("url"), "sends_agent", token_name
     )
 
 

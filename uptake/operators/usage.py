@@ -34,8 +34,9 @@ def latest_weeks(countme: DataFrame, weeks: int = 1) -> DataFrame:
     """The rows of the newest weeks of the whole table.
 
     Apply this before other filters: a system that is absent this week must not get older figures.
+    The week is fetched first, so that the scan can skip the partitions and row groups of others.
     """
-    newest = countme.agg(F.max("weeknum")).scalar()
+    newest = countme.agg(F.max("weeknum")).first()[0] or 0
     return countme.where(F.col("weeknum") > newest - weeks)
 
 
@@ -159,9 +160,9 @@ def claimed_names(countme: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.sum("count").alias("n_targets"))
     )
+    described = matches.join(names.join(claims, "name"), "name")
     return (
-        matches.join(names.join(claims, "name"), "name")
-        .join(tracked, "pattern")
+        lookup(described, tracked, "pattern", "name", "inner")
         .withColumnRenamed("name", "os_name")
         .select("target_id", "os_name", "hits", "first_week", "last_week", "n_targets")
     )
@@ -193,21 +194,21 @@ def market_share(countme: DataFrame) -> DataFrame:
     A week is ranked over its distinct totals, not its systems: n different counts add up to at
     least n(n-1)/2, so even a trillion hits leave under one and a half million rows to sort.
     """
-    systems = weekly_system_hits(countme)
+    systems = materialize(weekly_system_hits(countme), "system-hits")
+    total = F.struct("weeknum", "hits").alias("total")
     week = Window.partitionBy("weeknum")
     ahead = week.orderBy(F.desc("hits")).rowsBetween(Window.unboundedPreceding, -1)
     places = (
         systems.groupBy("weeknum", "hits")
         .count()
         .select(
-            "weeknum",
-            "hits",
+            total,
             F.try_divide("hits", F.sum(F.col("hits") * F.col("count")).over(week)).alias("share"),
             (F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1).cast("int").alias("rank"),
         )
     )
     gain = _week_before("rank", ["system"]) - F.col("rank")
-    return systems.join(places, ["weeknum", "hits"]).select(
+    return lookup(systems.select("*", total), places, "total", "system").select(
         "weeknum", "system", "hits", "share", "rank", gain.alias("rank_gain")
     )
 

@@ -1,21 +1,35 @@
-"""Metrics as text files: exporting, archiving and loading them."""
+"""Metrics as text files: exporting, archiving, restoring and loading them."""
 
 from collections.abc import Sequence
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.functions.metric_lines import format_line, is_blank_or_comment
+from uptake.functions.metric_lines import format_line, why_unwritable
 from uptake.functions.periods import day_of
 from uptake.operators.distribution import materialize
 from uptake.operators.messages import Decoding, accepted, decode
 from uptake.operators.reshape import merge_fields
 from uptake.schemas import TAGS, tag_names
-from uptake.sources.metric_files import DEFAULT_PATTERN, line_points, parse_lines, read_lines
+from uptake.sources.metric_files import FileChoice, chosen_lines, line_points, parse_lines
 from uptake.sources.point_store import PointStore
-from uptake.sources.tables import Table
+from uptake.sources.tables import Table, replace_table
 
 LINES_PER_FILE = 10_000
+ARCHIVED_FILES = FileChoice(take=("**/*.out",))
+BAD_LINES = "file_name string, line_number bigint, line string, reason string"
+
+# Of Spark's writers only that for CSV can name its files *.out. Given a separator, quote and escape
+# that no line can hold, it writes a single column unchanged.
+VERBATIM_LINES = {
+    "extension": "out",
+    "sep": "   ",
+    "quote": "\r",
+    "escape": "\r",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_lines(messages: DataFrame, output: str, decoding: Decoding = Decoding()) -> DataFrame:
@@ -29,41 +43,75 @@ def export_lines(messages: DataFrame, output: str, decoding: Decoding = Decoding
     return lines
 
 
-def write_archive(points: DataFrame, archive: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Replace an archive with current points, in files of one measurement, one day and a size."""
-    unwritable = F.format_string("measurement '%s' would read back as a comment", "measurement")
-    line = F.when(is_blank_or_comment(F.col("measurement")), F.raise_error(unwritable)).otherwise(
-        format_line(tag_names(points))
-    )
-    lines = merge_fields(points).select(
-        line.alias("line"),
+def write_archive(
+    points: DataFrame, archive: str, quarantine: str, lines_per_file: int = LINES_PER_FILE
+) -> Table:
+    """Replace an archive with current points, in files of one measurement, one day and a size.
+
+    Points that no line can hold replace the content of the quarantine table, which is returned.
+    """
+    tags = tag_names(points)
+    judged = points.withColumn("reason", why_unwritable(tags))
+    unwritable = replace_table(judged.where("reason IS NOT NULL"), quarantine)
+    lines = merge_fields(judged.where("reason IS NULL").drop("reason")).select(
+        format_line(tags).alias("line"),
         F.url_encode("measurement").alias("measurement"),
         day_of("ts").alias("day"),
     )
-    Table(
+    files = Table(
         points.sparkSession,
         archive,
         partition_by=["measurement", "day"],
-        file_format="text",
-        options={"maxRecordsPerFile": str(lines_per_file)},
-    ).replace(lines)
+        file_format="csv",
+        options={**VERBATIM_LINES, "maxRecordsPerFile": str(lines_per_file)},
+    )
+    files.replace(lines)
+    return unwritable
+
 
+def read_archive(
+    spark: SparkSession,
+    archive: str,
+    choice: FileChoice = ARCHIVED_FILES,
+    tags: Sequence[str] = TAGS,
+) -> DataFrame:
+    """The parsed lines of a folder tree, with all names unescaped.
 
-def read_archive(spark: SparkSession, archive: str, tags: Sequence[str] = TAGS) -> DataFrame:
-    """The parsed lines of an archive, each with the `file` that holds it."""
-    stored = Table(spark, archive, file_format="text").read()
-    return parse_lines(stored.select(F.input_file_name().alias("file"), "line"), tags)
+    Of an archive that `write_archive` keeps, only its present version is read.
+    """
+    files = Table(spark, archive)
+    versions = [f"write={part.write}" for part in files.parts()]
+    current, *_ = versions or files.folder.matching("write=rewrite-*") or [""]
+    lines = chosen_lines(spark, files.folder / current, choice)
+    return parse_lines(lines, tags, unescape_names=True)
 
 
 def restore_archive(
-    spark: SparkSession, archive: str, store: str, tags: Sequence[str] = TAGS
-) -> PointStore:
-    """Merge an archive's points back into a store. A damaged line fails the job."""
-    parsed, points_store = read_archive(spark, archive, tags), PointStore(spark, store)
-    damaged = F.raise_error(F.format_string("damaged line in %s", "file"))
-    checked = parsed.withColumn("fields", F.when(parsed.is_bad, damaged).otherwise(parsed.fields))
-    points_store.merge(line_points(checked).drop("file"))
-    return points_store
+    spark: SparkSession,
+    archive: str,
+    store: str,
+    quarantine: str,
+    choice: FileChoice = ARCHIVED_FILES,
+    tags: Sequence[str] = TAGS,
+) -> DataFrame:
+    """Merge an archive's points into a store, and return them as stored, with their `n_writes`.
+
+    Of several writes of a point the last counts, by path and then by line. Bad lines, and lines
+    with a number beyond the range of a double, are quarantined; all other values are restored.
+    """
+    parsed = read_archive(spark, archive, choice, tags)
+    in_range = F.filter("fields", lambda field: F.abs(field["value"]) < inf)
+    overflows = F.when(F.size(in_range) < F.size("fields"), "out_of_range")
+    parsed = quarantine_lines(parsed, quarantine, overflows).withColumn("fields", in_range)
+    last_write = F.max_by("value", F.struct("file_name", "line_number")).alias("value")
+    points = (
+        line_points(parsed, "line_number")
+        .groupBy("measurement", *tags, "field", "ts")
+        .agg(last_write, F.count("*").alias("n_writes"))
+    )
+    points_store = PointStore(spark, store)
+    written = points_store.merge(points)
+    return points_store.log(written).select(*points.columns) if written else points
 
 
 def describe_archive(parsed: DataFrame) -> DataFrame:
@@ -73,19 +121,29 @@ def describe_archive(parsed: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"),
         F.sum(F.size("fields")).alias("n_values"),
         F.sum(line_sum).alias("value_sum"),
-        F.count_distinct("file").alias("n_files"),
+        F.count_distinct("file_name").alias("n_files"),
     )
 
 
 def load_files(
-    spark: SparkSession, folder: str, quarantine: str, pattern: str = DEFAULT_PATTERN
+    spark: SparkSession, folder: str, quarantine: str, choice: FileChoice = FileChoice()
 ) -> DataFrame:
-    """The points in the files that fit a name pattern, each tagged with its `file_name`.
+    """The points in the chosen files of a folder, each tagged with its `file_name`.
 
     Bad lines go to the quarantine table; the good lines of their files still count.
     """
-    parsed = parse_lines(read_lines(spark.read, folder, pattern))
-    parsed = materialize(parsed.withColumn("line", F.when(parsed.is_bad, parsed.line)), "parsed")
-    bad_lines = parsed.where("is_bad").select("file_name", "line")
-    Table(spark, quarantine).append_new(bad_lines, bad_lines.columns)
-    return line_points(parsed)
+    parsed = parse_lines(chosen_lines(spark, folder, choice))
+    return line_points(quarantine_lines(parsed, quarantine))
+
+
+def quarantine_lines(
+    parsed: DataFrame, quarantine: str, problem: Column | None = None
+) -> DataFrame:
+    """Record bad lines and those with another `problem`, and return all lines, parsed just once."""
+    judged = parsed.withColumn("reason", F.when(F.col("is_bad"), "bad_line").otherwise(problem))
+    judged = judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    judged = materialize(judged, "parsed")
+    rejects = Table(parsed.sparkSession, quarantine, BAD_LINES)
+    columns = rejects.schema.names
+    rejects.append_new(judged.where("reason IS NOT NULL").select(*columns), columns)
+    return judged.drop("reason")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from uptake.functions.periods import parse_duration
 from uptake.operators.panels import Panel, evaluate_panels
-from uptake.sources.tables import Table
+from uptake.sources.tables import Table, replace_table
 
 BUNDLED_DASHBOARDS = files("uptake") / "dashboards"
 
@@ -35,6 +35,4 @@ def refresh_dashboards(
     """Replace the table that charts are drawn from; all panels change at the same moment."""
     if not panels or len({(panel.dashboard, panel.title) for panel in panels}) < len(panels):
         raise ValueError("there must be panels, with titles that differ within a dashboard")
-    charts = Table(log.sparkSession, output)
-    charts.replace(evaluate_panels(log, panels, now))
-    return charts
+    return replace_table(evaluate_panels(log, panels, now), output)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from uptake.operators.distribution import cached
 from uptake.operators.messages import Decoding, decode, rejected, to_points, without_used_text
 from uptake.operators.series import current_points
+from uptake.schemas import MESSAGES
 from uptake.sources.point_store import PointStore
-from uptake.sources.tables import Batch, Table
+from uptake.sources.tables import WRITE_COLUMNS, Batch, Part, Table
+
+REJECTS = f"{MESSAGES}, reason string"
 
 
 @contextmanager
@@ -18,7 +21,7 @@ def decoded_points(
 ) -> Iterator[DataFrame]:
     """Decode messages once, quarantine the rejected ones, and lend out the points of the rest."""
     with cached(without_used_text(decode(messages, decoding))) as decoded:
-        rejects = Table(messages.sparkSession, quarantine)
+        rejects = Table(messages.sparkSession, quarantine, REJECTS)
         if batch:
             rejects.append(rejected(decoded), batch)
         else:
@@ -30,7 +33,7 @@ def quarantine_messages(
     messages: DataFrame, quarantine: str, decoding: Decoding = Decoding()
 ) -> Table:
     """Record the messages that would leave no point, without storing the others."""
-    rejects = Table(messages.sparkSession, quarantine)
+    rejects = Table(messages.sparkSession, quarantine, REJECTS)
     rejects.append_new(rejected(decode(messages, decoding)), ["seq", "topic"])
     return rejects
 
@@ -51,11 +54,11 @@ def ingest(
 
 def merge_backlog(
     messages: DataFrame, store: str, quarantine: str, decoding: Decoding = Decoding()
-) -> int:
+) -> list[Part]:
     """Overwrite stored points, field by field, with messages that are numbered independently.
 
     Among the messages the highest `seq` wins; against the store, the message always does. Returns
-    the `seq` of the write, which becomes visible all at once.
+    the folders of the write, which becomes visible all at once.
     """
     with decoded_points(messages, quarantine, decoding) as points:
         return PointStore(messages.sparkSession, store).merge(current_points(points))
@@ -68,9 +71,9 @@ def replay_quarantine(
 
     Those that now decode are stored first and only then released from the quarantine.
     """
-    rejects, points_store = Table(spark, quarantine), PointStore(spark, store)
-    held = rejects.latest()
-    with cached(decode(rejects.read(at=held).drop("reason"), decoding)) as decoded:
+    rejects, points_store = Table(spark, quarantine, REJECTS), PointStore(spark, store)
+    held = rejects.parts()
+    with cached(decode(rejects.scan(held).drop("reason", *WRITE_COLUMNS), decoding)) as decoded:
         points_store.add_writes(to_points(decoded, decoding))
-        rejects.replace(rejected(decoded), base=held)
+        rejects.replace(rejected(decoded), held)
     return points_store

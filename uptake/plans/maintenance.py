@@ -1,24 +1,17 @@
-"""Looking after stored tables: loading, compaction, retention and summaries."""
+"""Looking after stored tables: loading, compaction and daily summaries."""
 
-from collections.abc import Collection
-from dataclasses import replace
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.functions.periods import DAY, HOUR, period_start
-from uptake.operators.aggregates import merge_summaries, summarise
+from uptake.operators.aggregates import SUMMARY_FIGURES, summarise
 from uptake.operators.distribution import join_on_key
 from uptake.operators.series import count_rewrites, current_points
 from uptake.operators.usage import usage_history
 from uptake.schemas import field_key
-from uptake.sources.keyed_tables import KeyedTable
-from uptake.sources.point_store import PointStore, with_day
+from uptake.sources.keyed_tables import KeyedTable, open_stored
+from uptake.sources.point_store import MERGE, PointStore, with_day
 from uptake.sources.tables import Table
 
-FIGURES = ("n_points", "min_value", "max_value", "sum_value", "last_value")
-
 
 def load_points(log: DataFrame, store: str) -> PointStore:
     """Make a log of points the content of a store."""
@@ -32,97 +25,13 @@ def write_compacted(log: DataFrame, store: str) -> PointStore:
     return load_points(count_rewrites(log), store)
 
 
-def compact(spark: SparkSession, store: str, days: Collection[str] | None = None) -> PointStore:
-    """Rewrite days of a store with one row for each point; by default, those written to repeatedly.
-
-    Readers see the earlier files until the new ones are complete, and ingestion may go on.
-    """
-    points_store = PointStore(spark, store)
-    base = points_store.latest()
-    if days is None:
-        days = [day for day, writes in base.partitions.items() if writes > 1]
-    points_store.replace(with_day(current_points(points_store.points(days, base))), days, base)
-    return points_store
-
-
 def tidy(spark: SparkSession, path: str) -> list[str]:
     """Merge the small writes of any Parquet table, and list the folders it no longer needs."""
-    table = Table(spark, path, partition_by=Table(spark, path).latest().partition_columns)
-    table.merge_small_writes()
-    return table.superseded()
-
-
-class TieredStore:
-    """A store whose old points live on as hourly and, older still, daily summaries."""
-
-    def __init__(self, spark: SparkSession, store: str, summaries: str):
-        self.raw = PointStore(spark, store)
-        self.summaries = Table(spark, summaries, partition_by=["day", "tier"])
-
-    def roll_up(self, hourly_from: date, raw_from: date) -> None:
-        """Summarise the days before `raw_from` by hour, and those before `hourly_from` by day.
-
-        The commit that stores the summaries names the raw folders they absorb, and only then do
-        these expire. A run that stops in between has counted nothing twice, and the next run
-        finishes its work. A point that arrives after its day has expired is added to the summary,
-        unless its `seq` shows that it is an old write which has been loaded again.
-        """
-        if hourly_from > raw_from:
-            raise ValueError(f"hourly summaries cannot start at {hourly_from}, after {raw_from}")
-        stored = self.summaries.latest()
-        self.raw.retire(stored.absorbed)
-        raw = self.raw.latest()
-        expiring = [day for day in raw.partitions if day < raw_from.isoformat()]
-        hourly = replace(stored, folders=[f for f in stored.folders if f.endswith("tier=hour")])
-        days = {*expiring, *(day for day in hourly.partitions if day < hourly_from.isoformat())}
-        if not days:
-            return
-
-        is_daily = F.col("day") < hourly_from
-
-        def periods(ts: str) -> tuple[str, Column]:
-            start = F.when(is_daily, period_start(ts, DAY)).otherwise(period_start(ts, HOUR))
-            return "day", start.alias("period_start")
-
-        points = with_day(current_points(self.raw.points(expiring, raw)))
-        if stored.folders_of(days):
-            earlier = self.summaries.read(days, stored).drop("tier")
-            added = summarise(_written_after(points, earlier), *periods("ts"))
-            both = added.unionByName(earlier, allowMissingColumns=True)
-            rows = merge_summaries(both, *periods("period_start"))
-        else:
-            rows = summarise(points, *periods("ts"))
-        rows = rows.withColumn("tier", F.when(is_daily, "day").otherwise("hour"))
-        absorbed = raw.folders_of(expiring)
-        self.summaries.replace(rows, days, stored, absorbed=absorbed)
-        self.raw.retire(absorbed)
-
-    def read(self) -> DataFrame:
-        """All tiers in one shape; a raw point is a summary of itself."""
-        raw, stored = self.raw.latest(), self.summaries.latest()
-        unexpired = replace(raw, folders=sorted(set(raw.folders) - set(stored.absorbed)))
-        points = current_points(self.raw.points(at=unexpired))
-        columns = [*field_key(points), "period_start", "tier", *FIGURES]
-        tiers = points.withColumns(
-            {
-                **dict.fromkeys(FIGURES, F.col("value")),
-                "n_points": F.lit(1).cast("bigint"),
-                "period_start": F.col("ts"),
-                "tier": F.lit("raw"),
-            }
-        )
-        if stored.folders:
-            tiers = tiers.unionByName(self.summaries.read(at=stored), allowMissingColumns=True)
-        return tiers.select(*columns)
-
-
-def _written_after(points: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The points that were written after all those in the summaries of their field and day."""
-    key = [*field_key(points), "day"]
-    newer_tags = {tag: F.lit(None).cast("string") for tag in key if tag not in summaries.columns}
-    seen = summaries.withColumns(newer_tags).groupBy(*key).agg(F.max("max_seq").alias("seen"))
-    is_new = F.col("seen").isNull() | (F.col("seq") > F.col("seen"))
-    return join_on_key(points, seen, key, "left").where(is_new).drop("seen")
+    table = Table(spark, path)
+    if parts := table.parts():
+        has_merges = any(part.write.startswith(MERGE) for part in parts)
+        (PointStore if has_merges else open_stored)(spark, path).compact()
+    return table.retired()
 
 
 def build_daily_rollup(log: DataFrame, rollup: str) -> KeyedTable:
@@ -150,7 +59,7 @@ def refresh_daily_rollup(log: DataFrame, changed: DataFrame, rollup: str) -> Key
 
 def _store_daily_rollup(log: DataFrame, rollup: str, touched: bool) -> KeyedTable:
     key = [*field_key(log), "day"]
-    rows = summarise(current_points(log), "day").select(*key, *FIGURES)
+    rows = summarise(current_points(log), ["day"]).select(*key, *SUMMARY_FIGURES)
     rows = rows.withColumn("touched", F.lit(touched))
     table = KeyedTable(log.sparkSession, rollup, rows.schema, key, partition_by=["day"])
     table.upsert(rows)
@@ -159,6 +68,7 @@ def _store_daily_rollup(log: DataFrame, rollup: str, touched: bool) -> KeyedTabl
 
 def backfill_usage(countme: DataFrame, targets: DataFrame, history: str) -> Table:
     """Store the usage history of every week in `countme`, replacing just those weeks."""
-    table = Table(countme.sparkSession, history, partition_by=["weeknum"])
-    table.replace(usage_history(countme, targets), table.partitions_in(countme))
+    rows = usage_history(countme, targets)
+    table = Table(countme.sparkSession, history, rows.schema, partition_by=["weeknum"])
+    table.replace(rows, table.parts(table.partitions_in(countme)))
     return table

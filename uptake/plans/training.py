@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 from uptake.models import activity, curves, forecast
 from uptake.operators.distribution import materialize
 from uptake.operators.series import daily_closes
-from uptake.sources.tables import Table
+from uptake.sources.tables import Table, replace_table
 
 
-def backtest_forecast(log: DataFrame, first_day: date, folder: str, days: int = 7) -> DataFrame:
+def backtest_forecast(
+    log: DataFrame,
+    first_day: date,
+    folder: str,
+    days: int = 7,
+    recent_steps: int = forecast.RECENT_STEPS,
+) -> DataFrame:
     """Fit on the days before `first_day`, forecast from it, and compare with what came to pass.
 
     Writes the tables `model` and `error`.
     """
     spark, day = log.sparkSession, F.col("day")
     closes = materialize(daily_closes(log).where(day < first_day + timedelta(days)), "closes")
-    model = Table(spark, f"{folder}/model")
-    model.replace(forecast.fit_forecaster(closes.where(day < first_day)))
+    fitted = forecast.fit_forecaster(closes.where(day < first_day), recent_steps)
+    model = replace_table(fitted, f"{folder}/model")
     scored = forecast.with_actuals(
         forecast.forecast(model.read(), first_day, days), closes.where(day >= first_day)
     )
@@ -49,10 +55,11 @@ def estimate_active_users(log: DataFrame, test_from: datetime, folder: str) -> D
     spark = log.sparkSession
     polls = materialize(activity.community_polls(log, test_from), "polls")
     fitted = activity.fit_activity(polls.where(F.col("split") == "train"))
-    Table(spark, f"{folder}/levels").replace(fitted.levels)
+    levels = replace_table(fitted.levels, f"{folder}/levels").read()
     shared = {"rhythm": F.lit(fitted.rhythm), "usual_level": F.lit(fitted.usual_level)}
     Table(spark, f"{folder}/shared").replace(_one_row(spark).withColumns(shared))
-    estimated = activity.estimate_activity(polls, load_activity_model(spark, folder))
+    stored = activity.ActivityModel(levels, rhythm=fitted.rhythm, usual_level=fitted.usual_level)
+    estimated = activity.estimate_activity(polls, stored)
     Table(spark, f"{folder}/error").replace(activity.activity_error(estimated))
     return estimated.select("series.*", *estimated.drop("series").columns)
 

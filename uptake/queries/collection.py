@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import collectors, messages, rankings, reshape, targets
-from uptake.plans import collect, refresh
+from uptake.plans import collect, polling, refresh
 from uptake.queries.settings import RUN_TIME
 from uptake.schemas import SERIES
 from uptake.sources.feed import Feed
@@ -26,6 +26,11 @@ def _accepted_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return collectors.accepted(collectors.extract(inputs.snapshots, inputs.targets))
 
 
+def _any_token(server: str) -> str:
+    """Offline requests go nowhere, so a placeholder serves as their token."""
+    return "offline"
+
+
 def image_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pulls and stars of each container image."""
     return _publish_source(spark, data_dir, collectors.IMAGES)
@@ -87,7 +92,7 @@ def collect_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system once, from fetched answers through the feed into an empty store."""
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "end-to-end")
     store = collect.collect_to_store(inputs, RUN_TIME, out / "feed", out / "store", out / "rejects")
-    return store.read().select(*SERIES, "field", "value", "ts", "n_writes")
+    return store.select(*SERIES, "field", "value", "ts", "n_writes")
 
 
 def reject_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +107,28 @@ def fetch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "fetch")
     transport = ReplayTransport(inputs.snapshots)
     stored = refresh.fetch_snapshots(
-        inputs.targets, inputs.endpoints, transport, out / "snapshots", RUN_TIME
+        inputs.targets, inputs.endpoints, transport, out / "answers", RUN_TIME, token_for=_any_token
     )
     size = F.octet_length("body").cast("bigint").alias("body_bytes")
     return stored.select("target_id", "url", "status", size, "error", "fetched_at")
 
 
+def poll_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll every target offline, without tokens for servers on own ports, and account for each."""
+    inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "poll")
+    return polling.poll(
+        inputs.targets,
+        inputs.countme,
+        ReplayTransport(inputs.snapshots),
+        RUN_TIME,
+        out / "feed",
+        out / "snapshots",
+        out / "quarantine",
+        inputs.endpoints,
+        token_for=lambda server: None if ":" in server else _any_token(server),
+    )
+
+
 def stale_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the targets whose copy is missing, empty or more than a day old."""
     inputs = Inputs(spark, data_dir)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.functions.periods import DAY
 from uptake.functions.topics import SUBSCRIPTIONS, Subscription
 from uptake.operators import feed_audit, messages, series
-from uptake.plans import archive, ingest, maintenance
+from uptake.operators.aggregates import Buckets
+from uptake.plans import archive, history, ingest, maintenance
+from uptake.queries.settings import HISTOGRAM_BORDERS
 from uptake.schemas import MESSAGE_COLUMNS, SERIES
 from uptake.sources.filesystem import scratch_folder
 from uptake.sources.inputs import Inputs
@@ -21,8 +24,28 @@ def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the existing store field by field, and show what became of each point."""
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "upsert")
     store = maintenance.load_points(inputs.points, out / "store")
-    write = ingest.merge_backlog(inputs.messages, out / "store", out / "quarantine")
-    return series.effect_of_write(store.points(), write)
+    before = store.points()
+    written = ingest.merge_backlog(inputs.messages, out / "store", out / "quarantine")
+    return series.effect_of_merge(before, store.log(written))
+
+
+def condense_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each day's ten leading orgs by pulls and by stars, as running bucket counts."""
+    inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "condense")
+    buckets = [
+        Buckets("usage", (1000, 100_000, 10_000_000)),
+        Buckets("social", HISTOGRAM_BORDERS, ("open_issues", "subscribers")),
+    ]
+    counts = history.condense_feed(
+        inputs.messages,
+        DAY,
+        out / "counts",
+        out / "quarantine",
+        buckets,
+        ranked_fields=("pulls", "stars"),
+        tag_patterns=("p*", "o*"),
+    )
+    return counts.read().select(*SERIES, "field", "day", "le", "n_points")
 
 
 def reject_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.functions.periods import MINUTE, WEEK, instant
-from uptake.operators import messages, series
+from uptake.operators import coverage, messages, series
 from uptake.operators.distribution import materialize
 from uptake.operators.projects import reading
-from uptake.plans import archive, dashboards, maintenance
+from uptake.plans import archive, dashboards, maintenance, retention
 from uptake.queries.settings import RUN_TIME
 from uptake.schemas import SERIES
 from uptake.sources.filesystem import scratch_folder
@@ -19,6 +19,9 @@ from uptake.sources.inputs import Inputs
 CHART_START = datetime(2023, 11, 20, tzinfo=UTC)
 CHART_END = datetime(2024, 1, 15, tzinfo=UTC)
 
+# A series that is polled daily counts as silent after this long.
+SILENCE = timedelta(hours=26)
+
 
 def write_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log of points partitioned by day, and read it back."""
@@ -72,7 +75,13 @@ def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where a series went unreported for over 26 hours, or has fallen silent."""
-    return series.collection_gaps(Inputs(spark, data_dir).points, CHART_END, timedelta(hours=26))
+    return series.collection_gaps(Inputs(spark, data_dir).points, CHART_END, SILENCE)
+
+
+def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find targets whose figures never arrived or stopped, and series that no target claims."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.target_coverage(inputs.targets, inputs.points, CHART_END, SILENCE)
 
 
 def align_series_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +102,7 @@ def align_series_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the store as text files split by measurement, day and size, and tally them."""
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "archive")
-    archive.write_archive(series.current_points(inputs.points), out / "archive")
+    archive.write_archive(series.current_points(inputs.points), out / "archive", out / "quarantine")
     return archive.describe_archive(archive.read_archive(spark, out / "archive"))
 
 
@@ -101,8 +110,8 @@ def rollup_and_expire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace old points by hourly and daily summaries, while the last week stays raw."""
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "retention")
     maintenance.load_points(inputs.points, out / "store")
-    tiers = maintenance.TieredStore(spark, out / "store", out / "summaries")
-    tiers.roll_up(hourly_from=date(2023, 12, 18), raw_from=date(2024, 1, 8))
+    tiers = retention.TieredStore(spark, out / "store", out / "summaries")
+    tiers.roll_up(date(2023, 12, 18), date(2024, 1, 8), out / "quarantine")
     return tiers.read()
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from uptake import schemas
 from uptake.functions.periods import instant
 from uptake.operators import messages, series
-from uptake.operators.distribution import spread
 from uptake.queries.settings import HISTOGRAM_BORDERS, HISTOGRAM_FIELDS
+from uptake.sources.feed import Feed
 from uptake.sources.filesystem import scratch_folder
 from uptake.sources.inputs import Inputs
 from uptake.streaming import aggregates, ingest, sequences
@@ -30,10 +30,9 @@ def _replay(
     spark: SparkSession, instalments: Iterable[DataFrame], schema: str, build: BuildJob
 ) -> DataFrame:
     out = scratch_folder(spark, "replay")
-    # An instalment's files are in no order, so each instalment is taken as one batch.
-    job = build(watch(spark, out / "arrivals", schema, max_files=None), out / "output")
+    job = build(watch(spark, out / "arrivals", schema), out / "output")
     for number, rows in enumerate(instalments):
-        spread(rows, rows.columns[0]).write.parquet(out / f"arrivals/{number}")
+        Feed(spark, out / "arrivals").forward(rows, str(number), order=rows.columns[0])
         job.drain(out / "progress")
     return job.read()
 

@@ -27,6 +27,7 @@ MESSAGES = "seq bigint, topic string, payload string, received_at timestamp"
 MESSAGE_COLUMNS = ("seq", "topic", "payload", "received_at")
 ORG_MAP = "org string, project string"
 METRIC_FILES = "file_name string, origin_path string, modified_at timestamp, content string"
+ARCHIVE_FILES = "path string, content string"
 
 
 def series_key(points: DataFrame) -> list[str]:

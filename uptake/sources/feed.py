@@ -2,10 +2,11 @@
 
 import logging
 import re
-import uuid
+import time
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators.distribution import numbers_after
@@ -53,36 +54,46 @@ class Feed:
         are shown. A delivery whose `key` is in the feed already is not made again; the key defaults
         to the messages' checksum, so a repeated run adds nothing and a different one loses nothing.
         """
-        sent = _receipt(messages.agg(*_receipt_columns()).first())
-        key = key or f"{sent.checksum:016x}"
         earlier = [match for match in map(DELIVERY_NAME.fullmatch, self.folder.names()) if match]
-        for delivery in earlier:
-            if delivery["key"] == key:
-                logger.info("these messages are already in %s", self.folder / delivery[0])
-                return delivery[0]
-
         last_seq = max((int(delivery["last_seq"]) for delivery in earlier), default=0)
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        messages.select(
+        offered = Observation()
+        numbered = messages.select(
             numbers_after(last_seq).alias("seq"),
             F.current_timestamp().alias("received_at"),
             *PUBLISHED_COLUMNS,
-        ).write.parquet(self.folder / draft)
-
-        found = self.read(draft).agg(*_receipt_columns(), F.max("seq").alias("last_seq")).first()
-        if _receipt(found) != sent:
-            raise PublishError(f"published {sent} to {self.folder.path}, found {_receipt(found)}")
-        name = f"delivery-{found['last_seq'] or last_seq:019d}-{key}"
-        self.folder.rename(draft, name)
+        )
+        with self.folder.draft() as draft:
+            numbered.observe(offered, *_receipt_columns()).write.parquet(self.folder / draft)
+            sent = _receipt(offered.get)
+            key = key or f"{sent.checksum:016x}"
+            for delivery in earlier:
+                if delivery["key"] == key:
+                    logger.info("these messages are already in %s", self.folder / delivery[0])
+                    return delivery[0]
+            found = self.read(draft).agg(*_receipt_columns(), F.max("seq").alias("seq")).first()
+            if _receipt(found) != sent:
+                raise PublishError(f"sent {sent} to {self.folder.path}, found {_receipt(found)}")
+            name = f"delivery-{found['seq'] or last_seq:019d}-{key}"
+            self._show(draft, name)
         logger.info("published %d messages as %s", sent.n_messages, self.folder / name)
         return name
 
-    def forward(self, messages: DataFrame, key: str) -> None:
-        """Append messages that keep their `seq` and `received_at`; each `key` is shown once."""
-        draft, name = f"_drafts/{uuid.uuid4().hex}", f"forwarded-{key}"
-        messages.write.parquet(self.folder / draft)
-        if not self.folder.exists(name):
-            self.folder.rename(draft, name)
+    def forward(self, rows: DataFrame, key: str, order: str = "seq") -> None:
+        """Append rows unchanged, in files that follow their `order`; each `key` is shown once."""
+        with self.folder.draft() as draft:
+            rows.repartitionByRange(order).write.parquet(self.folder / draft)
+            self._show(draft, f"forwarded-{key}")
+
+    def _show(self, draft: str, name: str) -> None:
+        """Publish a delivery whose files are dated in the order of their tasks, and so of `seq`.
+
+        A stream takes files by their age, so its batches follow `seq` wherever they are cut.
+        """
+        moment = 0
+        for file in sorted(self.folder.names(draft), key=lambda n: (int(n.split("-")[1]), n)):
+            moment = max(moment + 1, time.time_ns() // 10**6)
+            self.folder.set_modified(f"{draft}/{file}", moment)
+        self.folder.publish(draft, name)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -104,5 +115,5 @@ def _receipt_columns() -> list[Column]:
     return [F.count("*").alias("n_messages"), F.sum(hashes).alias("checksum")]
 
 
-def _receipt(totals: Row) -> Receipt:
+def _receipt(totals: Row | Mapping) -> Receipt:
     return Receipt(totals["n_messages"], int(totals["checksum"] or 0) % 2**64)

@@ -1,7 +1,10 @@
 """Folder bookkeeping on whichever file system a path names. Row data never passes through here."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -44,12 +47,38 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths that fit a glob of one or more levels."""
+        found = self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or ()
+        levels = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-levels:]) for entry in found)
+
     def rename(self, old: str, new: str) -> None:
-        """Rename a file or folder, failing rather than replacing another."""
-        if self.exists(new):
-            raise FileExistsError(self / new)
-        if not self._files.rename(self._resolve(old), self._resolve(new)):
-            raise OSError(f"could not rename {self / old} to {self / new}")
+        """Rename a file or folder. It is no error if another job has just done the same."""
+        if self.exists(old) and not self._files.rename(self._resolve(old), self._resolve(new)):
+            if self.exists(old):
+                raise OSError(f"could not rename {self / old} to {self / new}")
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new hidden name to write under. If it is not published, it is removed again."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._resolve(name), True)
+
+    def publish(self, draft: str, name: str) -> bool:
+        """Show a drafted folder all at once. Of jobs that want the same name, just one succeeds."""
+        if self.exists(name):
+            return False
+        self.rename(draft, name)
+        # If the name was taken meanwhile, Hadoop has moved the draft into it, where it is hidden.
+        return not self.exists(f"{name}/{draft}")
+
+    def set_modified(self, name: str, milliseconds: int) -> None:
+        """Set a file's modification time."""
+        self._files.setTimes(self._resolve(name), milliseconds, -1)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -60,14 +89,12 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._resolve(draft), False)
+        """Create a small UTF-8 file."""
+        stream = self._files.create(self._resolve(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new folder in this one that goes away when the application ends."""
@@ -77,6 +104,11 @@ class Folder:
         return self / name
 
 
+def escape_glob(path: str) -> str:
+    """A Hadoop glob that matches just this path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty working folder on the shared storage named by spark.checkpoint.dir.
 

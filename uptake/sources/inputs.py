@@ -1,10 +1,10 @@
 """The input tables of a data folder, each read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from uptake import schemas
 from uptake.session import configure
+from uptake.sources.filesystem import Folder
 from uptake.sources.tables import Table
 
 TABLES = (
@@ -16,15 +16,15 @@ TABLES = (
     "points",
     "org_map",
     "metric_files",
+    "archive_files",
 )
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of a Parquet file or folder, or of a table that a job has stored."""
-    table = Table(spark, path)
-    commit = table.latest()
-    if commit.number:
-        return table.read(at=commit).select(*StructType.fromDDL(schema).names)
+    table = Table(spark, path, schema)
+    if table.folder.matching("write=*"):
+        return table.read()
     return spark.read.schema(schema).parquet(path)
 
 
@@ -38,9 +38,15 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
         self.paths = paths
 
+    def has(self, table: str) -> bool:
+        """Whether an input table is there."""
+        return Folder(self.spark, self._path(table)).exists()
+
+    def _path(self, table: str) -> str:
+        return self.paths.get(table) or f"{self.folder}/{table}.parquet"
+
     def _read(self, table: str, schema: str) -> DataFrame:
-        path = self.paths.get(table) or f"{self.folder}/{table}.parquet"
-        return read_table(self.spark, path, schema)
+        return read_table(self.spark, self._path(table), schema)
 
     @property
     def targets(self) -> DataFrame:
@@ -81,3 +87,8 @@ class Inputs:
     def metric_files(self) -> DataFrame:
         """Text files received from other collectors, one for each row."""
         return self._read("metric_files", schemas.METRIC_FILES)
+
+    @property
+    def archive_files(self) -> DataFrame:
+        """The text files of the store's archive, one for each row."""
+        return self._read("archive_files", schemas.ARCHIVE_FILES)

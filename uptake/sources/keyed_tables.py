@@ -2,22 +2,26 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from uptake.operators.distribution import join_on_key
-from uptake.sources.tables import Batch, Commit, Table
+from uptake.sources.tables import Batch, Table, scattered
 
-# A partition is compacted once this many writes have added to it.
-COMPACT_AFTER_WRITES = 32
+SLOTS = 2**16
+SLOT_RANGES = 32
+ROWS_PER_PAGE = 256
 
 
 class KeyedTable:
     """A table whose rows are replaced by key.
 
-    A change is appended under a higher revision and readers keep each key's newest row, so a small
-    batch costs a small write however large the table is.
+    A change is appended and readers keep each key's newest row, so a small batch costs a small
+    write. Files are sorted by a `slot`, a hash of the key's text columns, in small pages, so a few
+    keys are also read back from a few pages however large the table is. `compact` is left to a job
+    of its own.
     """
 
     def __init__(
@@ -27,39 +31,34 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
-        compact_after: int = COMPACT_AFTER_WRITES,
     ):
         self.columns = schema.names
         self.key = list(dict.fromkeys([*key, *partition_by]))
-        self.compact_after = compact_after
-        stamped = StructType(list(schema)).add("withdrawn", "boolean").add("revision", "long")
-        self.changes = Table(spark, path, stamped, partition_by)
-
-    def read(
-        self,
-        partitions: Collection[str] | None = None,
-        at: Commit | None = None,
-        among: DataFrame | None = None,
-    ) -> DataFrame:
-        """The present rows of some or all partitions.
-
-        `among` has some of the key's columns, and narrows the rows before they are shuffled.
-        """
-        commit = at or self.changes.latest()
-        changes = self.changes.read(partitions, commit)
-        if among is not None and commit.folders_of(partitions):
-            changes = join_on_key(changes, among.distinct(), among.columns, "left_semi")
-        values = [name for name in (*self.columns, "withdrawn") if name not in self.key]
-        return (
-            changes.groupBy(*self.key)
-            .agg(*(F.max_by(name, "revision").alias(name) for name in values))
-            .where(~F.col("withdrawn"))
-            .select(*self.columns)
-        )
+        texts = [column.name for column in schema if column.dataType.typeName() == "string"]
+        hashed = [name for name in texts if name in key and name not in partition_by]
+        self.slot = F.pmod(F.hash(F.lit(0), *hashed), SLOTS)
+        stamped = StructType(list(schema)).add("withdrawn", "boolean").add("slot", "integer")
+        pages = {"parquet.page.row.count.limit": str(ROWS_PER_PAGE)}
+        self.changes = Table(spark, path, stamped, partition_by, ["slot"], options=pages)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The present rows of some or all partitions."""
+        return self._newest(self.changes.scan(self.changes.parts(partitions)))
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The present rows that agree with `keys` in the key's text and partition columns."""
+        if not (parts := self.changes.parts()):
+            return self.read(())
+        level = F.concat_ws("", *self.changes.partition_by)
+        found = keys.agg(F.collect_set(level), F.collect_set(self.slot)).first()
+        partitions, slots = map(set, found)
+        changes = self.changes.scan([part for part in parts if part.partition in partitions])
+        near = changes.where(_in_ranges(sorted(slots)))
+        return self._newest(join_on_key(near, keys.distinct(), keys.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Store rows, at most one for each key, in the place of those with the same key."""
-        self._record(rows.withColumn("withdrawn", F.lit(False)), batch)
+        self.changes.append(self._stamped(rows, F.lit(False)), batch)
 
     def revise(self, before: DataFrame, after: DataFrame, batch: Batch | None = None) -> None:
         """Turn the stored rows `before` into the rows `after`, writing only what differs."""
@@ -69,28 +68,42 @@ class KeyedTable:
             .groupBy(*self.columns)
             .agg(F.sum("weight").alias("weight"))
         )
-        differences = balance.where(F.col("weight") != 0)
-        self._record(differences.withColumn("withdrawn", F.col("weight") < 0), batch)
-
-    def _record(self, changes: DataFrame, batch: Batch | None) -> None:
-        self.changes.append(self._stamped(changes, self.changes.latest().number + 1), batch)
-        commit = self.changes.latest()
-        crowded = [name for name, n in commit.partitions.items() if n >= self.compact_after]
-        if crowded:
-            rows = self.read(crowded, commit).withColumn("withdrawn", F.lit(False))
-            self.changes.replace(self._stamped(rows, commit.number), crowded, commit)
-
-    def _stamped(self, changes: DataFrame, commit_number: int) -> DataFrame:
+        self.changes.append(self._stamped(balance.where("weight != 0"), F.col("weight") < 0), batch)
+
+    def compact(self) -> None:
+        """Rewrite partitions that several writes have added to, with one row for each key."""
+        if parts := scattered(self.changes.parts()):
+            rows = self._newest(self.changes.scan(parts))
+            self.changes.replace(self._stamped(rows, F.lit(False)), parts)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         """Within one write, a key's new row outranks the withdrawal of its old one."""
-        revision = 2 * commit_number + (~F.col("withdrawn")).cast("bigint")
+        revision = 2 * F.col("written") + (~F.col("withdrawn")).cast("bigint")
+        values = [name for name in (*self.columns, "withdrawn") if name not in self.key]
+        return (
+            changes.groupBy(*self.key)
+            .agg(*(F.max_by(name, revision).alias(name) for name in values))
+            .where(~F.col("withdrawn"))
+            .select(*self.columns)
+        )
+
+    def _stamped(self, rows: DataFrame, withdrawn: Column) -> DataFrame:
         labelled = (F.col(n).alias(n, metadata={"key": n in self.key}) for n in self.columns)
-        return changes.select(*labelled, "withdrawn", revision.alias("revision"))
+        return rows.select(*labelled, withdrawn.alias("withdrawn"), self.slot.alias("slot"))
+
+
+def open_stored(spark: SparkSession, path: str) -> Table | KeyedTable:
+    """Any stored Parquet table that has rows, keyed or not, as its files describe it."""
+    levels = {part.level.partition("=")[0] for part in Table(spark, path).parts()}
+    table = Table(spark, path, partition_by=sorted(levels - {""}))
+    schema = table.read().drop("withdrawn", "slot").schema
+    key = [column.name for column in schema if column.metadata.get("key")]
+    return KeyedTable(spark, path, schema, key, table.partition_by) if key else table
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The present rows of any stored Parquet table, keyed or not."""
-    rows = Table(spark, path).read()
-    if rows.columns[-2:] != ["withdrawn", "revision"]:
-        return rows
-    key = [column.name for column in rows.schema if column.metadata.get("key")]
-    return KeyedTable(spark, path, rows.schema[:-2], key).read()
+def _in_ranges(slots: Sequence[int]) -> str:
+    """A filter for Parquet's page index: a few ranges over sorted slots, cut at the widest gaps."""
+    if not slots:
+        return "false"
+    groups = np.split(slots, np.sort(np.argsort(-np.diff(slots))[: SLOT_RANGES - 1]) + 1)
+    return " OR ".join(f"(slot >= {group[0]} AND slot <= {group[-1]})" for group in groups)

@@ -1,82 +1,171 @@
-"""Folders of metric text files, one metric on each line."""
+"""Folders of metric text files, one metric on each line.
 
+Spark's file readers skip names that start with a dot or an underscore, refuse a colon, and remember
+a name for good. Other programs choose these names, so the files are listed and read through Arrow.
+"""
+
+import io
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileInfo, FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from uptake.functions import metric_lines
-from uptake.operators.distribution import evaluate_once
+from uptake.functions.periods import as_utc
+from uptake.operators.distribution import evaluate_once, materialize, shuffle_partitions
 from uptake.schemas import SERIES_COLUMNS, TAGS
 from uptake.sources.filesystem import Folder, open_in_task
 
-DEFAULT_PATTERN = "*.out"
+FILES = "file_name string, size bigint, modified_ns bigint"
 FILE_POINTS = f"file_name string, {SERIES_COLUMNS}, field string, value double, ts timestamp"
+ROWS_PER_BATCH = 10_000
+
+# What each wildcard of a name pattern stands for.
+WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
+
+
+@dataclass(frozen=True)
+class FileChoice:
+    """Which files of a folder to take, by their path within it, and how to read them.
+
+    In a pattern, * is any part of one name, ? one character of it, and ** any depth. A file is
+    settled once it has not been modified for the `settle` time.
+    """
+
+    take: Sequence[str] = ("*.out",)
+    ignore: Sequence[str] = ()
+    settle: timedelta = timedelta(0)
+    encoding: str = "utf-8"
 
+    def fits(self, file_name: str) -> bool:
+        """Whether a name is to be taken."""
+        return _matches(file_name, self.take) and not _matches(file_name, self.ignore)
 
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = DEFAULT_PATTERN
+    def is_settled(self, modified_ns: int, now: datetime | None = None) -> bool:
+        """Whether a file has rested long enough at a given time, or else at present."""
+        if now is None and not self.settle:
+            return True
+        since_epoch = as_utc(now or datetime.now(UTC)) - datetime.fromtimestamp(0, UTC)
+        return modified_ns <= (since_epoch - self.settle) // timedelta(microseconds=1) * 1000
+
+    def reaches(self, depth: int) -> bool:
+        """Whether a file below this many subfolders could be taken."""
+        return any("**" in pattern or pattern.count("/") >= depth for pattern in self.take)
+
+
+def list_files(
+    spark: SparkSession, folder: str, choice: FileChoice = FileChoice(), now: datetime | None = None
 ) -> DataFrame:
-    """The `file_name` and `line` of every line in the files whose names fit a glob.
+    """The FILES within a choice's reach, with whether each `fits` it and `is_settled`.
 
-    Pass `spark.read` or `spark.readStream`. Spark does not see names that start with . or _.
+    The subfolders of each depth are listed side by side, in tasks.
     """
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return reader.text(folder, lineSep="\n", pathGlobFilter=pattern).select(
-        name.alias("file_name"), F.regexp_replace("value", r"\r\z", "").alias("line")
-    )
+    root = Folder(spark, folder).qualified
+
+    def children(parents: Iterable[str]) -> Iterator[tuple]:
+        for parent in parents:
+            for name, entry in entries_of(root, parent):
+                is_settled = entry.is_file and choice.is_settled(entry.mtime_ns, now)
+                yield name, entry.size, entry.mtime_ns, choice.fits(name), is_settled, entry.is_file
+
+    schema = f"{FILES}, fits boolean, is_settled boolean, is_file boolean"
+    parents, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name")), []
+    while True:
+        levels.append(materialize(_map_names(parents, children, schema), "listing"))
+        parents = levels[-1].where("NOT is_file")
+        if not choice.reaches(len(levels)) or parents.isEmpty():
+            return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
+        parents = parents.repartition(shuffle_partitions(parents), "file_name")
+
+
+def entries_of(root: str, folder: str = "", deep: bool = False) -> Iterator[tuple[str, FileInfo]]:
+    """The files and folders in a subfolder of a qualified root, with their paths from the root."""
+    files, location = open_in_task(root)
+    selector = FileSelector(f"{location}/{folder}".rstrip("/"), recursive=deep)
+    for entry in files.get_file_info(selector):
+        if entry.type in (FileType.File, FileType.Directory):
+            yield entry.path[len(location) + 1 :], entry
+
+
+def read_lines(files: DataFrame, folder: str, encoding: str = "utf-8") -> DataFrame:
+    """The `file_name`, `line_number` and `line` of every line in the listed files.
+
+    Files are dealt out to tasks and read piece by piece. Bytes that the encoding does not allow
+    become replacement characters.
+    """
+    root = Folder(files.sparkSession, folder).qualified
+
+    def lines_of(names: Iterable[str]) -> Iterator[tuple[str, int, str]]:
+        storage, location = open_in_task(root)
+        for name in names:
+            content = storage.open_input_stream(f"{location}/{name}", compression=None)
+            with io.TextIOWrapper(content, encoding, errors="replace", newline="\n") as text:
+                for number, line in enumerate(text, 1):
+                    yield name, number, line.removesuffix("\n").removesuffix("\r")
+
+    dealt = files.repartition(shuffle_partitions(files), "file_name")
+    return _map_names(dealt, lines_of, "file_name string, line_number bigint, line string")
 
 
-def parse_lines(lines: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
+def chosen_lines(
+    spark: SparkSession, folder: str, choice: FileChoice = FileChoice(), now: datetime | None = None
+) -> DataFrame:
+    """The lines of the settled files that fit a choice."""
+    files = list_files(spark, folder, choice, now).where("fits AND is_settled")
+    return read_lines(files, folder, choice.encoding)
+
+
+def parse_lines(
+    lines: DataFrame, tags: Sequence[str] = TAGS, unescape_names: bool = False
+) -> DataFrame:
     """Add `is_bad` to each `line`, and for a metric its measurement, `tags`, `fields` and `ts`.
 
-    Blank lines and comments are not bad, but have no fields.
+    Blank lines and comments are not bad, but have no fields. Tags are unescaped; the names of the
+    measurement and the fields stay as written unless `unescape_names` is set.
     """
     line, pieces = F.col("line"), F.col("pieces")
     skipped = metric_lines.is_blank_or_comment(line)
     is_metric = ~skipped & metric_lines.is_well_formed(pieces)
-    split = evaluate_once(lines, pieces=metric_lines.split_line(line))
-    read = evaluate_once(split, fields=F.when(is_metric, metric_lines.numeric_fields_of(pieces)))
+    fields = F.when(is_metric, metric_lines.numeric_fields_of(pieces, unescape_names))
+    read = evaluate_once(evaluate_once(lines, pieces=metric_lines.split_line(line)), fields=fields)
     good_pieces = F.when(F.col("fields").isNotNull(), pieces)
     return read.select(
         *lines.columns,
         (F.col("fields").isNull() & ~skipped).alias("is_bad"),
-        metric_lines.measurement_of(good_pieces).alias("measurement"),
+        metric_lines.measurement_of(good_pieces, unescape_names).alias("measurement"),
         *(metric_lines.tag_of(good_pieces, tag).alias(tag) for tag in tags),
         "fields",
         metric_lines.time_of(good_pieces).alias("ts"),
     )
 
 
-def line_points(parsed: DataFrame) -> DataFrame:
+def line_points(parsed: DataFrame, *also: str) -> DataFrame:
     """One point for each numeric field of each metric line."""
-    carried = parsed.drop("line", "is_bad", "fields", "ts").columns
-    return parsed.select(*carried, F.inline("fields"), "ts")
+    carried = parsed.drop("line", "line_number", "is_bad", "fields", "ts").columns
+    return parsed.select(*carried, F.inline("fields"), "ts", *also)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `size` of each file in a folder, with the empty ones that scans skip."""
-    qualified = Folder(spark, folder).qualified
-
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, location = open_in_task(qualified)
-        found = [entry for entry in files.get_file_info(FileSelector(location)) if entry.is_file]
-        names = pa.array([entry.base_name for entry in found], pa.string())
-        sizes = pa.array([entry.size for entry in found], pa.int64())
-        yield pa.record_batch({"file_name": names, "size": sizes})
-
-    return spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, size bigint")
+def sound_files_only(parsed: DataFrame) -> DataFrame:
+    """The parsed lines of those files that have no bad line."""
+    damaged = parsed.where("is_bad").select("file_name").distinct()
+    return parsed.join(damaged, "file_name", "left_anti")
 
 
 def move_files(moves: DataFrame, folder: str) -> None:
-    """Move each `file_name` from a folder to the qualified folder in `destination`.
+    """Move FILES from a folder to the qualified folder in `destination`.
 
-    A file that is gone has been moved by an earlier attempt. One whose name is taken at the
-    destination gets a suffix, so nothing is overwritten.
+    A file that is gone, or is no longer the same, has been moved by an earlier attempt. One whose
+    name is taken at the destination gets a suffix, so nothing is overwritten.
     """
     qualified = Folder(moves.sparkSession, folder).qualified
 
@@ -85,12 +174,36 @@ def move_files(moves: DataFrame, folder: str) -> None:
         for batch in batches:
             places = {name: open_in_task(name)[1] for name in set(batch["destination"].tolist())}
             for row in batch.to_pylist():
-                old = f"{origin}/{row['file_name']}"
+                old = files.get_file_info(f"{origin}/{row['file_name']}")
                 new = f"{places[row['destination']]}/{row['file_name']}"
+                if (old.size, old.mtime_ns) != (row["size"], row["modified_ns"]):
+                    continue
                 if files.get_file_info(new).type != FileType.NotFound:
                     new = f"{new}.{uuid.uuid4().hex}"
-                if files.get_file_info(old).type != FileType.NotFound:
-                    files.move(old, new)
+                files.create_dir(new.rpartition("/")[0])
+                files.move(old.path, new)
             yield batch
 
     moves.mapInArrow(move, moves.schema).write.format("noop").mode("append").save()
+
+
+def _map_names(
+    files: DataFrame, rows_of: Callable[[Iterable[str]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Turn the file names of each task into rows."""
+    layout = to_arrow_type(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (name for batch in batches for name in batch["file_name"].to_pylist())
+        for rows in batched(rows_of(names), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
+
+    return files.select("file_name").mapInArrow(run, schema)
+
+
+def _matches(file_name: str, patterns: Sequence[str]) -> bool:
+    def regex(pattern: str) -> str:
+        pieces = re.split(r"(\*\*/|\*\*|\*|\?)", pattern)
+        return "".join(WILDCARDS.get(piece) or re.escape(piece) for piece in pieces)
+
+    return any(re.fullmatch(regex(pattern), file_name, re.DOTALL) for pattern in patterns)

@@ -1,14 +1,19 @@
 """The time series store: a log of points, partitioned by UTC day."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from uptake.functions.periods import as_utc, day_of
+from uptake.operators.distribution import join_on_key
 from uptake.schemas import POINTS, field_key
-from uptake.sources.tables import Commit, Table
+from uptake.sources.tables import WRITE_COLUMNS, Part, Table, new_label, scattered
+
+# A merged point has no place on the feed, and yields to any message that is stored after it.
+MERGE, MERGED_SEQ = "merge", -1
 
 
 def with_day(rows: DataFrame, time_column: str = "ts") -> DataFrame:
@@ -17,7 +22,10 @@ def with_day(rows: DataFrame, time_column: str = "ts") -> DataFrame:
 
 
 class PointStore(Table):
-    """Points as they were written. Of several rows for one point, the highest `seq` is current.
+    """Points as they were written.
+
+    A merge overrides all that was written for its points before it. Of the other rows for a point,
+    the one with the highest `seq`, its message's place on the feed, is current.
 
     Files are sorted by the columns that charts select on, so Parquet statistics skip most of a day.
     """
@@ -31,27 +39,64 @@ class PointStore(Table):
             sort_by=["measurement", "platform", "field"],
         )
 
-    def points(self, days: Collection[str] | None = None, at: Commit | None = None) -> DataFrame:
+    def points(self, days: Collection[str] | None = None) -> DataFrame:
         """The log of some or all days, without the counts that some jobs store beside it."""
-        stored = self.read(days, at)
-        return stored.select(*field_key(stored), "value", "ts", "seq")
+        log = self.log(self.parts(days))
+        return log.select(*field_key(log), "value", "ts", "seq")
+
+    def log(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows in some folders that no merge has overridden; among these, `seq` decides."""
+        return self._marked(parts).where(~F.col("overridden")).drop("overridden")
 
     def add_writes(self, log: DataFrame) -> None:
         """Append points under their own `seq`, except for the writes that are stored already."""
         self.append_new(with_day(log), ["seq", *field_key(log), "ts"])
 
-    def merge(self, incoming: DataFrame) -> int:
-        """Make each incoming point the current one, and return the `seq` of this write.
+    def merge(self, incoming: DataFrame) -> list[Part]:
+        """Make each incoming point the current one, and return the folders of this write.
+
+        Nothing stored is read or rewritten; compaction does that in its own time.
+        """
+        write = new_label(MERGE)
+        self.append(with_day(incoming.withColumn("seq", F.lit(MERGED_SEQ).cast("bigint"))), write)
+        return self.parts_of(write)
+
+    def compact(self, days: Collection[str] | None = None) -> None:
+        """Rewrite days with one row for each point; by default, those written to repeatedly.
 
-        The points are appended as one write that follows all stored ones. A few late points
-        therefore do not cause their days to be rewritten; compaction does that in its own time.
+        A row keeps the highest `seq` that its point has had, so an overridden message that is
+        ingested again stays overridden. Ingestion may go on meanwhile.
         """
-        seq = (self.read().agg(F.max("seq")).first()[0] or 0) + 1
-        self.append(with_day(incoming.withColumn("seq", F.lit(seq).cast("bigint"))))
-        return seq
+        if parts := scattered(self.parts()) if days is None else self.parts(days):
+            rows = self._marked(parts)
+            value = F.max_by("value", F.when(~F.col("overridden"), F.col("seq"))).alias("value")
+            key = field_key(rows)
+            current = rows.groupBy(*key, "ts", "day").agg(value, F.max("seq").alias("seq"))
+            self.replace(current.select(*key, "value", "ts", "seq", "day"), parts)
 
     def covering(self, start: datetime, stop: datetime) -> DataFrame:
         """The log of the days that a time range touches; no other folder is opened."""
         first, last = (as_utc(moment).date().isoformat() for moment in (start, stop))
-        commit = self.latest()
-        return self.points([day for day in commit.partitions if first <= day <= last], commit)
+        return self.points({p.partition for p in self.parts() if first <= p.partition <= last})
+
+    def _marked(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows with `overridden`. Only folders older than a merge of their day are joined."""
+        merges = [part for part in parts if part.write.startswith(MERGE)]
+        merged_at = {part.partition: part.written for part in merges}
+        older = {part for part in parts if part.written < merged_at.get(part.partition, 0)}
+        rows = self.scan([part for part in parts if part not in older]).drop(*WRITE_COLUMNS)
+        rows = rows.withColumn("overridden", F.lit(False))
+        if not older:
+            return rows
+        earlier, merged = (self.scan(some).drop("write") for some in (sorted(older), merges))
+        earlier = earlier.unionByName(merged.limit(0), allowMissingColumns=True)
+        merged = merged.unionByName(earlier.limit(0), allowMissingColumns=True)
+        key = [*field_key(earlier), "ts"]
+        newest = merged.groupBy(*key).agg(F.max("written").alias("merged_at"))
+        overridden = F.coalesce(F.col("written") < F.col("merged_at"), F.lit(False))
+        checked = join_on_key(earlier, newest, key, "left").withColumn("overridden", overridden)
+        return checked.drop("written", "merged_at").unionByName(rows, allowMissingColumns=True)
+
+    def _schema_of(self, parts: Sequence[Part]) -> StructType:
+        """Writes may bring tags of their own."""
+        return self._stored_schema(parts) if parts else self.schema

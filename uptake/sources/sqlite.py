@@ -4,11 +4,12 @@ import shutil
 import sqlite3
 import urllib.request
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
+from tempfile import NamedTemporaryFile
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, LocalFileSystem
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,8 @@ from uptake.operators.distribution import shuffle_partitions
 from uptake.sources.filesystem import Folder, open_in_task, scratch_folder
 
 BYTES_PER_SLICE = 64 * 2**20
+# Copying a file is about this much faster than decoding it, so thinner slices would gain nothing.
+SLICES_PER_FILE = 32
 ROWS_PER_BATCH = 20_000
 DOWNLOAD_TIMEOUT_SECONDS = 60
 
@@ -32,30 +35,29 @@ def read_sqlite(
     """The rows of `table` in files on shared storage, folders of *.db files, or HTTP addresses.
 
     Reading fails if a file lacks the table or a `required` column; other missing columns are null.
-    A file on a mounted file system is read in slices of row ids by many tasks. SQLite cannot seek
-    in an object store, so a file there is loaded by one task and has to fit in its memory.
+
+    A file is read in slices of row ids by several tasks. SQLite can only seek in a file of its own
+    machine, so on any storage a task streams the file to its disk and removes that copy when done.
     """
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def find(path: str, url: str) -> Iterator[pa.RecordBatch]:
+    def cut(path: str, url: str) -> Iterator[pa.RecordBatch]:
         if url:
             _download(url, path)
-        yield pa.record_batch({"path": _databases_at(path)})
-
-    def cut(path: str) -> Iterator[pa.RecordBatch]:
-        statements = _slices(path, table, layout.names, required, bytes_per_slice)
-        yield pa.record_batch({"path": [path] * len(statements), "statement": statements})
-
-    def read(path: str, statement: str) -> Iterator[pa.RecordBatch]:
-        with closing(_connect(path)) as database:
-            cursor = database.execute(statement)
+        for name, size in _databases_at(path):
+            count = min(size // bytes_per_slice + 1, SLICES_PER_FILE)
+            columns = {"path": [name] * count, "number": range(count), "count": [count] * count}
+            yield pa.record_batch(columns)
+
+    def read(path: str, number: int, count: int) -> Iterator[pa.RecordBatch]:
+        with _connect(path) as database:
+            select = _select(database, path, table, layout.names, required)
+            cursor = database.execute(f"{select} WHERE {_slice(database, table, number, count)}")
             while rows := cursor.fetchmany(ROWS_PER_BATCH):
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(layout)))
 
-    found = _for_each_row(_places(spark, files), find, "path string")
-    tasks = shuffle_partitions(found)
-    slices = _for_each_row(found.repartition(tasks), cut, "path string, statement string")
-    return _for_each_row(slices.repartition(tasks), read, schema)
+    slices = _for_each_row(_places(spark, files), cut, "path string, number long, count long")
+    return _for_each_row(slices.repartition(shuffle_partitions(slices)), read, schema)
 
 
 def _for_each_row(
@@ -82,12 +84,12 @@ def _places(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(places))
 
 
-def _databases_at(path: str) -> list[str]:
+def _databases_at(path: str) -> list[tuple[str, int]]:
     files, location = open_in_task(path)
-    if files.get_file_info(location).is_file:
-        return [path]
+    if (entry := files.get_file_info(location)).is_file:
+        return [(path, entry.size)]
     entries = files.get_file_info(FileSelector(location))
-    if found := [f"{path}/{entry.base_name}" for entry in entries if entry.extension == "db"]:
+    if found := [(f"{path}/{e.base_name}", e.size) for e in entries if e.extension == "db"]:
         return found
     raise FileNotFoundError(f"there is no database file in {path}")
 
@@ -101,39 +103,42 @@ def _download(url: str, path: str) -> None:
         shutil.copyfileobj(body, copy)
 
 
-def _connect(path: str) -> sqlite3.Connection:
-    files, location = open_in_task(path)
-    if isinstance(files, LocalFileSystem):
-        return sqlite3.connect(f"file:{quote(location)}?mode=ro&immutable=1", uri=True)
-    database = sqlite3.connect(":memory:")
-    with files.open_input_stream(location) as content:
-        database.deserialize(content.read())
-    return database
-
-
-def _slices(
-    path: str, table: str, columns: Sequence[str], required: Collection[str], bytes_per_slice: int
-) -> list[str]:
-    """SELECT statements that together return each row of one file's table once."""
+@contextmanager
+def _connect(path: str) -> Iterator[sqlite3.Connection]:
     files, location = open_in_task(path)
-    with closing(_connect(path)) as database:
-        found = database.execute("SELECT lower(name) FROM pragma_table_info(?)", [table])
-        present = {name for (name,) in found}
-        if not present:
-            raise ValueError(f"{path} has no table {table}")
-        if missing := sorted(set(required) - present):
-            raise ValueError(f"table {table} in {path} lacks the columns {missing}")
-        chosen = ", ".join(_quoted(name) if name in present else "NULL" for name in columns)
-        select = f"SELECT {chosen} FROM {_quoted(table)}"
-        row_ids = _row_ids(database, table)
-    if not row_ids or not isinstance(files, LocalFileSystem):
-        return [select]
+    with files.open_input_stream(location) as content, NamedTemporaryFile() as copy:
+        shutil.copyfileobj(content, copy)
+        copy.flush()
+        address = f"file:{quote(copy.name)}?mode=ro&immutable=1"
+        with closing(sqlite3.connect(address, uri=True)) as database:
+            yield database
+
+
+def _select(
+    database: sqlite3.Connection,
+    path: str,
+    table: str,
+    columns: Sequence[str],
+    required: Collection[str],
+) -> str:
+    """The SELECT for a file's table, once it is known to have the required columns."""
+    found = database.execute("SELECT lower(name) FROM pragma_table_info(?)", [table])
+    present = {name for (name,) in found}
+    if not present:
+        raise ValueError(f"{path} has no table {table}")
+    if missing := sorted(set(required) - present):
+        raise ValueError(f"table {table} in {path} lacks the columns {missing}")
+    chosen = ", ".join(_quoted(name) if name in present else "NULL" for name in columns)
+    return f"SELECT {chosen} FROM {_quoted(table)}"
+
+
+def _slice(database: sqlite3.Connection, table: str, number: int, count: int) -> str:
+    """The condition for one of `count` slices. A table without row ids is all in the first."""
+    if not (row_ids := _row_ids(database, table)):
+        return f"{number} = 0"
     first, last = row_ids
-    step = (last - first) * bytes_per_slice // files.get_file_info(location).size + 1
-    return [
-        f"{select} WHERE rowid BETWEEN {start} AND {min(start + step - 1, last)}"
-        for start in range(first, last + 1, step)
-    ]
+    start, end = (first + (last - first + 1) * part // count for part in (number, number + 1))
+    return f"rowid BETWEEN {start} AND {end - 1}"
 
 
 def _row_ids(database: sqlite3.Connection, table: str) -> tuple[int, int] | None:

@@ -1,34 +1,33 @@
-"""Stored tables that a failed or repeated job cannot damage.
+"""Stored tables: partitioned Parquet to which every write adds a folder of its own.
 
-Spark's overwrite mode deletes the old files before the new ones exist, and its append mode doubles
-rows when a job runs twice. Here every write goes to a new folder, and a small commit file then
-lists the folders that make up the table:
+    TABLE/write=LABEL/written=MICROSECONDS/day=2024-01-15/part-....parquet
 
-    TABLE/data/write=ID/day=2024-01-15/part-....parquet
-    TABLE/commits/0000000007.json
+`spark.read.parquet(TABLE)` opens one. A write is made under a hidden name and renamed, so it
+appears whole, and a micro-batch's folder is named after the batch, so it appears once. Writers
+share no file.
 
-Readers follow the newest commit, so they see all of a write or none of it. Nothing is ever deleted;
-`Table.superseded` names the folders that the storage's own housekeeping may remove.
+Nothing that an earlier run stored is deleted. Replaced folders are kept in TABLE/_retired, where
+Spark does not look. Until they are all there, the write that replaces them names them in a note.
 """
 
-import json
 import logging
 import time
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from contextlib import suppress
-from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from uptake.sources.filesystem import Folder
+from uptake.sources.filesystem import Folder, escape_glob
 
 logger = logging.getLogger(__name__)
 
+RETIRED, NOTE = "_retired", "_replaces"
+WRITE_COLUMNS = ("write", "written")
+
 
 class Batch(NamedTuple):
     """A micro-batch of a stream. A table accepts each one once, however often it is replayed."""
@@ -36,55 +35,34 @@ class Batch(NamedTuple):
     stream: str
     number: int
 
+    def __str__(self) -> str:
+        return f"batch-{self.stream}-{self.number}"
 
-class WriteConflict(RuntimeError):
-    """Another job replaced the same rows first. Nothing was changed; run the job again."""
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One state of a table. Number 0 is a table that has never been written.
-
-    `absorbed` names the folders of another table that this commit's rows stand in for.
-    """
 
-    number: int = 0
-    schema: dict | None = None
-    folders: Sequence[str] = ()
-    batches: Mapping[str, int] = field(default_factory=dict)
-    absorbed: Sequence[str] = ()
-    written_at: float = 0.0
+class Part(NamedTuple):
+    """What one write added to one partition. `level` is like day=2024-01-15, or empty."""
 
-    def has(self, batch: Batch | None) -> bool:
-        """Whether a micro-batch is already part of this state."""
-        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
-
-    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
-        """The folders that hold the given partitions, or all of them."""
-        if partitions is None:
-            return list(self.folders)
-        wanted = set(partitions)
-        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+    written: int
+    write: str
+    level: str = ""
 
     @property
-    def partition_columns(self) -> list[str]:
-        """The columns that the folders are split by."""
-        _, *levels = self.folders[0].split("/") if self.folders else [""]
-        return [level.partition("=")[0] for level in levels]
+    def partition(self) -> str:
+        """The value of the first partition column, as text."""
+        return self.level.partition("=")[2]
 
     @property
-    def partitions(self) -> Counter[str]:
-        """The values of the first partition column as text, with the number of folders of each."""
-        return Counter(_partition_of(folder) for folder in self.folders)
+    def path(self) -> str:
+        """Its folder within the table."""
+        return f"write={self.write}/written={self.written}/{self.level}".rstrip("/")
 
 
-def _partition_of(folder: str) -> str:
-    _, *levels = folder.split("/")
-    return levels[0].partition("=")[2] if levels else ""
+class WriteConflict(RuntimeError):
+    """Another job replaced the same rows first. Nothing was changed; run the job again."""
 
 
 class Table:
-    """A table in a folder. `schema` is only needed to read it before its first write."""
+    """A table in a folder. Without a `schema`, that of its files is used."""
 
     def __init__(
         self,
@@ -98,41 +76,50 @@ class Table:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.file_format = file_format
         self.options = dict(options or {})
 
-    def latest(self) -> Commit:
-        """The table's present state."""
-        number = self._count_commits()
-        if not number:
-            return Commit()
-        return Commit(**json.loads(self.folder.read_text(self._commit_name(number))))
-
-    def read(
-        self, partitions: Collection[str] | None = None, at: Commit | None = None
-    ) -> DataFrame:
-        """The rows of some or all partitions, now or as they were at an earlier commit."""
-        commit = at or self.latest()
-        schema = StructType.fromJson(commit.schema) if commit.schema else self.schema
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        paths = [self.folder / f"data/{name}" for name in commit.folders_of(partitions)]
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        if not paths:
-            return reader.format("parquet").load([])
-        return reader.load(paths, basePath=self.folder / "data").select(*schema.names)
+    def parts(self, partitions: Collection[str] | None = None) -> list[Part]:
+        """The folders that hold some or all partitions now, oldest first."""
+        replaced = {part for parts in self._notes().values() for part in parts}
+        present = (part for part in self.parts_of("*") if part not in replaced)
+        return [part for part in present if partitions is None or part.partition in partitions]
+
+    def parts_of(self, write: Batch | str) -> list[Part]:
+        """The folders of one write, found without looking at the others."""
+        found = self.folder.matching(f"write={write}/written=*/*=*")
+        if not found and not self.partition_by:
+            found = self.folder.matching(f"write={write}/written=*")
+        return sorted(map(_part, found))
+
+    def has(self, write: Batch | str) -> bool:
+        """Whether a write has been stored, even if it has been replaced since."""
+        return self.folder.exists(f"write={write}") or self.folder.exists(f"{RETIRED}/{write}")
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some or all partitions."""
+        return self.scan(self.parts(partitions)).drop(*WRITE_COLUMNS)
+
+    def scan(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows in some folders, with the `write` that made them and when it was `written`."""
+        schema = StructType([*self._schema_of(parts)]).add("write", "string").add("written", "long")
+        if not parts:
+            return self.spark.read.schema(schema).parquet()
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.load(self._paths(parts), self.file_format).select(*schema.names)
 
     def partitions_in(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong to. These are days or weeks, so the list is short."""
         values = rows.select(self.partition_by[0]).distinct()
         return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows."""
-        self.replace(rows, partitions=(), batch=batch)
+    def append(self, rows: DataFrame, write: Batch | str | None = None) -> None:
+        """Add rows. A `write` that has been stored before is skipped; no rows add no folder."""
+        if write is None or not self.has(write):
+            self._write(rows, str(write or new_label("rows")))
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. The key's first column must not be null.
@@ -140,9 +127,8 @@ class Table:
         Stored rows are only compared if they lie in the new rows' partitions and within their range
         of that column, so most files of a long history are skipped by their statistics.
         """
-        commit = self.latest()
-        if commit.folders:
-            stored = self.read(self.partitions_in(rows) if self.partition_by else None, commit)
+        if self.parts():
+            stored = self.read(self.partitions_in(rows) if self.partition_by else None)
             least, greatest = rows.agg(F.min(key[0]), F.max(key[0])).first()
             stored = stored.where(F.col(key[0]).between(least, greatest))
             stored = stored.unionByName(rows.limit(0), allowMissingColumns=True)
@@ -150,97 +136,108 @@ class Table:
             rows = rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")
         self.append(rows)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        base: Commit | None = None,
-        batch: Batch | None = None,
-        absorbed: Sequence[str] | None = None,
-    ) -> None:
-        """Put rows in the place of some or all partitions.
+    def replace(self, rows: DataFrame, parts: Sequence[Part] | None = None) -> None:
+        """Put rows in the place of the whole table, or of some folders that were listed before.
 
-        If the rows were computed from this table, pass the commit that was read as `base`: only
-        its folders are retired, so rows appended in the meantime survive.
+        Rows that others append meanwhile survive. Rows made from listed folders take the time of
+        the newest, so those others still count as written after them.
         """
-        base = base or self.latest()
-        if not base.has(batch):
-            added = self._write(rows)
-            self._commit(added, base.folders_of(partitions), rows.schema, batch, absorbed)
-
-    def merge_small_writes(self) -> None:
+        written = parts[-1].written if parts else None
+        if parts := self.parts() if parts is None else parts:
+            # Jobs that replace the same oldest folder compete for one name.
+            write = f"rewrite-{uuid.uuid5(uuid.NAMESPACE_URL, parts[0].path).hex}"
+            self._write(rows, write, parts, written)
+            self.retire(())
+        else:
+            self.append(rows)
+
+    def compact(self) -> None:
         """Rewrite each partition that several writes have added to, changing no row."""
-        base = self.latest()
-        if scattered := [name for name, writes in base.partitions.items() if writes > 1]:
-            self.replace(self.read(scattered, base), scattered, base)
-
-    def retire(self, folders: Collection[str]) -> None:
-        """Take folders out of the table, if they are still part of it."""
-        if present := set(folders).intersection(self.latest().folders):
-            self._commit([], present, StructType())
-
-    def superseded(self) -> list[str]:
-        """The paths of folders that earlier commits used and the present one does not."""
-        used = set()
-        for number in range(1, self._count_commits() + 1):
-            used.update(json.loads(self.folder.read_text(self._commit_name(number)))["folders"])
-        unused = (f"data/{name}" for name in sorted(used - set(self.latest().folders)))
-        return [self.folder / name for name in unused if self.folder.exists(name)]
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows to a new folder and return the names of the partition folders made in it."""
-        folders = [f"write=w{uuid.uuid4().hex}"]
+        if parts := scattered(self.parts()):
+            self.replace(self.scan(parts).drop(*WRITE_COLUMNS), parts)
+
+    def retire(self, parts: Collection[Part]) -> None:
+        """Take folders out of the table, after those that an interrupted job has left in it."""
+        for note, replaced in self._notes().items():
+            self._set_aside(replaced)
+            self.folder.rename(note, f"{note}-done")
+        self._set_aside(parts)
+
+    def retired(self) -> list[str]:
+        """The paths of folders that the table no longer uses."""
+        return [self.folder / f"{RETIRED}/{name}" for name in self.folder.names(RETIRED)]
+
+    def _schema_of(self, parts: Sequence[Part]) -> StructType:
+        if self.schema is None and not parts:
+            raise FileNotFoundError(f"there are no rows at {self.folder.path}")
+        return self._stored_schema(parts) if self.schema is None else self.schema
+
+    def _stored_schema(self, parts: Sequence[Part]) -> StructType:
+        one_of_each = self._paths({part.write: part for part in parts}.values())
+        reader = self.spark.read.options(basePath=self.folder.path, mergeSchema=True)
+        return reader.parquet(*one_of_each).drop(*WRITE_COLUMNS).schema
+
+    def _paths(self, parts: Collection[Part]) -> list[str]:
+        return [escape_glob(self.folder / part.path) for part in parts]
+
+    def _write(
+        self, rows: DataFrame, write: str, replaces: Sequence[Part] = (), written: int | None = None
+    ) -> None:
         if self.partition_by:
             # Rebalancing gathers a small partition into one file and splits a large one.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer.partitionBy(*self.partition_by).save(self.folder / f"data/{folders[0]}")
-        for _ in self.partition_by:
-            folders = [f"{up}/{name}" for up in folders for name in self.folder.names(f"data/{up}")]
-        return folders
-
-    def _commit(
-        self,
-        added: list[str],
-        retired: Collection[str],
-        schema: StructType,
-        batch: Batch | None = None,
-        absorbed: Sequence[str] | None = None,
-    ) -> None:
-        """Record a change on top of the newest commit, again if another job got there first."""
-        self.folder.create("commits")
-        gone = set(retired)
-        while True:
-            previous = self.latest()
-            if not gone.issubset(previous.folders):
-                raise WriteConflict(f"{self.folder.path} was rewritten while this job ran")
-            known = StructType.fromJson(previous.schema) if previous.schema else StructType()
-            columns = [*known, *(column for column in schema if column.name not in known.names)]
-            commit = Commit(
-                number=previous.number + 1,
-                schema=StructType(columns).jsonValue(),
-                folders=[name for name in previous.folders if name not in gone] + added,
-                batches={**previous.batches, **({batch.stream: batch.number} if batch else {})},
-                absorbed=previous.absorbed if absorbed is None else absorbed,
-                written_at=time.time(),
-            )
-            with suppress(FileExistsError):
-                self.folder.write_text(self._commit_name(commit.number), json.dumps(asdict(commit)))
-                break
-        changes = f"{len(added)} folders added, {len(gone)} retired"
-        logger.info("%s is at commit %d: %s", self.folder.path, commit.number, changes)
-
-    def _count_commits(self) -> int:
-        """Commits are numbered without gaps, so a few probes find the last without a listing."""
-        known, step = 0, 1
-        while step:
-            if self.folder.exists(self._commit_name(known + step)):
-                known, step = known + step, step * 2
+        counted = Observation()
+        writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**self.options)
+        with self.folder.draft() as draft:
+            path = self.folder / f"{draft}/written={written or time.time_ns() // 1000}"
+            writer.save(path, self.file_format, partitionBy=self.partition_by)
+            if replaces:
+                self.folder.write_text(f"{draft}/{NOTE}", "\n".join(p.path for p in replaces))
+                self.retire(())
+                is_current = set(replaces) <= set(self.parts())
+                if not (is_current and self.folder.publish(draft, f"write={write}")):
+                    raise WriteConflict(f"{self.folder.path} was rewritten while this job ran")
+            elif counted.get["rows"]:
+                self.folder.publish(draft, f"write={write}")
+        logger.info("%s: stored %s in place of %d folders", self.folder.path, write, len(replaces))
+
+    def _notes(self) -> dict[str, list[Part]]:
+        notes = self.folder.matching(f"write=rewrite-*/{NOTE}")
+        return {note: list(map(_part, self.folder.read_text(note).split("\n"))) for note in notes}
+
+    def _set_aside(self, parts: Collection[Part]) -> None:
+        by_write = defaultdict(set)
+        for part in parts:
+            by_write[part.write].add(part)
+        for write, own in by_write.items():
+            self.folder.create(RETIRED)
+            if own.issuperset(self.parts_of(write)):
+                self.folder.rename(f"write={write}", f"{RETIRED}/{write}")
             else:
-                step //= 2
-        return known
+                for part in own:
+                    self.folder.rename(part.path, f"{RETIRED}/{write}-{part.level}")
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
+    """Make rows the content of a table, and return it."""
+    table = Table(rows.sparkSession, path, rows.schema, partition_by)
+    table.replace(rows)
+    return table
+
+
+def new_label(kind: str) -> str:
+    """A name for a write that no other has."""
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
+def scattered(parts: Sequence[Part]) -> list[Part]:
+    """The folders of those partitions that several writes have added to."""
+    writes = Counter(part.level for part in parts)
+    return [part for part in parts if writes[part.level] > 1]
+
 
-    @staticmethod
-    def _commit_name(number: int) -> str:
-        return f"commits/{number:010d}.json"
+def _part(path: str) -> Part:
+    write, written, *level = path.split("/")
+    return Part(int(written.removeprefix("written=")), write.removeprefix("write="), *level)

@@ -3,40 +3,34 @@
 Each batch is aggregated in its tasks before it meets the state, so a series that floods the feed
 costs one state update a batch. Only rows that changed are written.
 
-By default nothing is dropped for being late, so state that is keyed by time keeps growing, on disk
-in RocksDB. A `horizon` trades that away: older state is released, and later points are ignored.
+Nothing is dropped for being late, so state that is keyed by time keeps growing, on disk in RocksDB.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.functions.periods import DAY, day_of, event_window, whole_seconds
+from uptake.functions.periods import DAY, day_of, event_window
 from uptake.operators import aggregates
-from uptake.operators.distribution import cached
+from uptake.operators.distribution import cached, join_on_key
 from uptake.operators.messages import Decoding, decode, message_digest, to_points
 from uptake.operators.series import recency
 from uptake.schemas import field_key, series_key
 from uptake.sources.keyed_tables import KeyedTable
-from uptake.sources.tables import Batch, Table
+from uptake.sources.tables import WRITE_COLUMNS, Batch, Table
 from uptake.streaming.runner import Job
 
 
 def distinct_points(
-    messages: DataFrame,
-    decoding: Decoding = Decoding(),
-    field: str | None = None,
-    horizon: timedelta | None = None,
+    messages: DataFrame, decoding: Decoding = Decoding(), field: str | None = None
 ) -> DataFrame:
     """The points of a stream of messages, or of one field, counting a redelivered message once."""
     decoded = decode(_without_nearby_copies(messages), decoding).where(F.col("reason").isNull())
     if field:
         decoded = decoded.where(F.map_contains_key("fields", field))
-    if horizon:
-        decoded = decoded.withWatermark("ts", f"{whole_seconds(horizon)} seconds")
     once = decoded.withColumn("digest", message_digest()).dropDuplicates(["digest", "ts"])
     points = to_points(once, decoding)
     return points.where(F.col("field") == field) if field else points
@@ -95,8 +89,9 @@ def basic_stats(points: DataFrame, period: timedelta, output: str) -> Job:
 def top_k(points: DataFrame, k: int, output: str) -> Job:
     """Keep each day's `k` series with the highest mean. The points should be of one field.
 
-    A late point can lower a mean and let another series in, so all means are kept in a table of
-    their own, and the days that a batch touches are ranked again from it.
+    A day's new leaders are normally among its old ones and the series that changed. Only if a late
+    point lowers a leader to the last place or below can any other series get in; for that case all
+    means are kept in a table of their own, and the day is ranked again from it.
     """
     spark, series = points.sparkSession, series_key(points)
     daily = (
@@ -110,14 +105,24 @@ def top_k(points: DataFrame, k: int, output: str) -> Job:
         return best.select("day", "rank", *series, "mean_value")
 
     means = KeyedTable(spark, f"{output}/means", daily.schema, series, partition_by=["day"])
-    board = Table(spark, f"{output}/board", ranked(means.read(())).schema)
+    board = Table(spark, f"{output}/board", ranked(means.read(())).schema, partition_by=["day"])
+
+    def contenders(leaders: DataFrame, changed: DataFrame) -> DataFrame:
+        key, new = ["day", *series], F.col("new_value")
+        leaders = leaders.withColumn("last", F.min("mean_value").over(Window.partitionBy("day")))
+        moved = join_on_key(changed.withColumnRenamed("mean_value", "new_value"), leaders, key)
+        fallen = moved.where((new < F.col("mean_value")) & (new <= F.col("last")))
+        open_days = board.partitions_in(fallen)
+        unchanged = join_on_key(leaders, changed.select(*key), key, "left_anti")
+        known = changed.union(unchanged.select(*changed.columns))
+        return known.where(~F.col("day").isin(open_days)).unionByName(means.read(open_days))
 
     def store_batch(changed: DataFrame, batch: Batch) -> None:
         with cached(changed):
-            days = means.changes.partitions_in(changed)
+            standing = board.parts(board.partitions_in(changed))
             means.upsert(changed, batch)
-        other_days = board.read().where(~F.col("day").isin(days))
-        board.replace(ranked(means.read(days)).union(other_days).hint("rebalance"), batch=batch)
+            leaders = board.scan(standing).drop(*WRITE_COLUMNS)
+            board.replace(ranked(contenders(leaders, changed) if standing else changed), standing)
 
     return Job(daily, store_batch, board.read)
 

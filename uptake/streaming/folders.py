@@ -1,17 +1,68 @@
 """Ingesting metric files as other collectors drop them into a folder."""
 
+import json
+import uuid
+from collections.abc import Iterator
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
-from uptake.functions.text import glob_regex
 from uptake.operators.distribution import cached
 from uptake.sources import metric_files
 from uptake.sources.filesystem import Folder
+from uptake.sources.metric_files import FILES, FileChoice
 from uptake.sources.point_store import with_day
 from uptake.sources.tables import Batch, Table
-from uptake.streaming.runner import MAX_FILES_PER_BATCH, Job, file_reader
+from uptake.streaming.runner import MAX_FILES_PER_BATCH, Job
+
+LEDGER = f"{FILES}, outcome string, n_bad_lines bigint"
+
+
+class DroppedFiles(DataSource):
+    """A stream of the FILES that wait in a folder, for a job that moves each batch's files away.
+
+    The folder is the queue, so no name is remembered and any may be used again.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "dropped_files"
+
+    def schema(self) -> str:
+        return FILES
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        folder, take, ignore, settle, max_files = json.loads(self.options["wanted"])
+        choice = FileChoice(take, ignore, timedelta(seconds=settle))
+        return _WaitingFiles(folder, choice, max_files or None)
 
-LEDGER = "file_name string, outcome string, n_bad_lines bigint, batch string"
+
+class _WaitingFiles(DataSourceStreamReader):
+    """An offset lists its batch's files, the oldest first, so a repeated batch gets the same."""
+
+    def __init__(self, folder: str, choice: FileChoice, max_files: int | None):
+        self.folder, self.choice, self.max_files = folder, choice, max_files
+
+    def initialOffset(self) -> dict:
+        return {"files": []}
+
+    def latestOffset(self) -> dict:
+        waiting = sorted(
+            (entry.mtime_ns, name, entry.size)
+            for name, entry in metric_files.entries_of(self.folder, deep=self.choice.reaches(1))
+            if entry.is_file and self.choice.fits(name) and self.choice.is_settled(entry.mtime_ns)
+        )
+        files = [(name, size, modified) for modified, name, size in waiting[: self.max_files]]
+        return {"files": files, "listing": uuid.uuid4().hex} if files else self.initialOffset()
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(end["files"])]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        return map(tuple, partition.value)
 
 
 def watch_folder(
@@ -20,65 +71,68 @@ def watch_folder(
     finished_folder: str,
     error_folder: str,
     output: str,
-    pattern: str = metric_files.DEFAULT_PATTERN,
+    choice: FileChoice = FileChoice(),
     max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> Job:
-    """Store the points of each new file whose name fits a pattern, then move the file away.
+    """Store the points of each chosen file that appears, then move the file away.
 
     A file is stored whole or, if it has a bad line, not at all. Senders must write under another
-    name and rename, and must not use a name twice. In `pattern`, * is any text.
+    name and rename, or never pause for as long as the choice's settle time.
 
     `output` gets the tables `points` and `ledger`. Files are moved last, as the ledger says, so a
     batch that is repeated after a crash stores nothing twice and finishes the moves.
     """
-    points = Table(spark, f"{output}/points", metric_files.FILE_POINTS, partition_by=["day"])
+    points = Table(spark, f"{output}/points", f"{metric_files.FILE_POINTS}, day date", ["day"])
     ledger = Table(spark, f"{output}/ledger", LEDGER)
-    finished, failed = Folder(spark, finished_folder), Folder(spark, error_folder)
-    for needed in (Folder(spark, folder), finished, failed):
+    watched, finished, failed = (Folder(spark, p) for p in (folder, finished_folder, error_folder))
+    is_inside = (f"{f.qualified}/".startswith(f"{watched.qualified}/") for f in (finished, failed))
+    if choice.reaches(1) and any(is_inside):
+        raise ValueError(f"files cannot be moved to a watched subfolder of {folder}")
+    for needed in (watched, finished, failed):
         needed.create()
 
-    def judge(parsed: DataFrame) -> DataFrame:
-        # A scan yields no row for an empty file, so those are found by listing the folder.
-        is_empty = (F.col("size") == 0) & F.col("file_name").rlike(glob_regex(pattern))
-        empty_files = metric_files.list_files(spark, folder).where(is_empty).select("file_name")
-        return (
-            parsed.select("file_name", "is_bad")
-            .unionByName(empty_files, allowMissingColumns=True)
-            .groupBy("file_name")
-            .agg(F.count_if("is_bad").alias("n_bad_lines"))
-            .withColumn("outcome", F.when(F.col("n_bad_lines") > 0, "error").otherwise("finished"))
-        )
+    def store_files(files: DataFrame, batch: Batch) -> None:
+        lines = metric_files.read_lines(files, folder, choice.encoding)
+        with cached(metric_files.parse_lines(lines).drop("line")) as parsed:
+            sound = metric_files.sound_files_only(parsed)
+            points.append(with_day(metric_files.line_points(sound)), batch)
+            bad = parsed.groupBy("file_name").agg(F.count_if("is_bad").alias("n_bad_lines"))
+            judged = files.join(bad, "file_name", "left").fillna({"n_bad_lines": 0})
+            outcome = F.when(F.col("n_bad_lines") > 0, "error").otherwise("finished")
+            ledger.append(judged.withColumn("outcome", outcome), batch)
 
-    def store_batch(lines: DataFrame, batch: Batch) -> None:
-        name, is_error = f"{batch.stream}-{batch.number}", F.col("outcome") == "error"
-        if not ledger.latest().has(batch):
-            parsed = metric_files.parse_lines(lines).drop("line")
-            with cached(parsed), cached(judge(parsed)) as files:
-                sound = parsed.join(files.where(is_error), "file_name", "left_anti")
-                points.append(with_day(metric_files.line_points(sound)), batch)
-                ledger.append(files.withColumn("batch", F.lit(name)), batch)
-        destination = F.when(is_error, failed.qualified).otherwise(finished.qualified)
-        done = ledger.read().where(F.col("batch") == name)
-        metric_files.move_files(done.select("file_name", destination.alias("destination")), folder)
+    def store_batch(files: DataFrame, batch: Batch) -> None:
+        with cached(files):
+            if files.isEmpty():
+                return
+            if not ledger.has(batch):
+                store_files(files, batch)
+        place = F.when(F.col("outcome") == "error", failed.qualified).otherwise(finished.qualified)
+        done = ledger.scan(ledger.parts_of(batch))
+        metric_files.move_files(done.withColumn("destination", place), folder)
 
     def read() -> DataFrame:
         totals = F.count("*").alias("n_points"), F.sum("value").alias("value_sum")
-        stored = points.read().groupBy("file_name").agg(*totals)
+        stored = points.scan(points.parts()).groupBy("write", "file_name").agg(*totals)
         return (
-            ledger.read()
-            .join(stored, "file_name", "left")
+            ledger.scan(ledger.parts())
+            .join(stored, ["write", "file_name"], "left")
             .fillna(0)
             .select("file_name", "outcome", "n_points", "value_sum", "n_bad_lines")
         )
 
-    reader = file_reader(spark, max_files)
-    return Job(metric_files.read_lines(reader, folder, pattern), store_batch, read)
+    wanted = watched.qualified, choice.take, choice.ignore, choice.settle.total_seconds(), max_files
+    spark.dataSource.register(DroppedFiles)
+    arrivals = spark.readStream.load(format=DroppedFiles.name(), wanted=json.dumps(wanted))
+    return Job(arrivals, store_batch, read, is_queue=True)
 
 
-def with_ignored_files(report: DataFrame, folder: str) -> DataFrame:
-    """Add to the report of a drained watcher the files that it has left in the folder."""
-    left = metric_files.list_files(report.sparkSession, folder).select("file_name")
-    ignored = left.withColumns(
+def with_ignored_files(
+    report: DataFrame, folder: str, choice: FileChoice = FileChoice()
+) -> DataFrame:
+    """Add to a watcher's report the files in its folder whose names it does not take."""
+    others = metric_files.list_files(report.sparkSession, folder, choice).where("NOT fits")
+    ignored = others.select("file_name").withColumns(
         {"outcome": F.lit("ignored"), "n_points": F.lit(0), "value_sum": F.lit(0.0)}
     )
     return report.unionByName(ignored, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators import collectors
 from uptake.operators.distribution import cached
-from uptake.operators.messages import Decoding
+from uptake.operators.messages import Decoding, message_digest
 from uptake.plans.collect import snapshot_messages
 from uptake.plans.ingest import decoded_points
 from uptake.schemas import MESSAGE_COLUMNS
@@ -52,7 +52,7 @@ def publish_snapshots(
     def store_batch(arrived: DataFrame, batch: Batch) -> None:
         with cached(collectors.extract(arrived, targets)) as outcomes:
             rejects.append(collectors.rejected(outcomes), batch)
-            output.publish(snapshot_messages(outcomes), key=f"{batch.stream}-{batch.number}")
+            output.publish(snapshot_messages(outcomes), key=str(batch))
 
     return Job(snapshots, store_batch, output.read)
 
@@ -62,23 +62,23 @@ def drop_redeliveries(messages: DataFrame, feed: str) -> Job:
 
     `dropDuplicates` would keep an arbitrary copy among those of one batch, so the lowest `seq` is
     aggregated instead. A message is new if the first and the latest batch that saw it are the same.
-    A redelivery is recognised however late it comes, so every distinct message stays in the state.
+    A redelivery is recognised however late it comes, so each message's digest stays in the state.
     """
     output = Feed(messages.sparkSession, feed)
     output.folder.create()
+    is_new = F.min("batch_time") == F.max("batch_time")
     first_deliveries = (
         messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy("topic", "payload")
-        .agg(
-            F.min("seq").alias("seq"),
-            F.min_by("received_at", "seq").alias("received_at"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+        .groupBy(message_digest())
+        .agg(F.min("seq").alias("first"), is_new.alias("is_new"))
         .where("is_new")
-        .select(*MESSAGE_COLUMNS)
+        .select("first")
     )
+    both = messages.select(*MESSAGE_COLUMNS).unionByName(first_deliveries, allowMissingColumns=True)
 
-    def store_batch(new: DataFrame, batch: Batch) -> None:
-        output.forward(new, key=f"{batch.stream}-{batch.number}")
+    def store_batch(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            firsts = rows.selectExpr("first AS seq").dropna()
+            output.forward(rows.drop("first").join(firsts, "seq", "left_semi"), key=str(batch))
 
-    return Job(first_deliveries, store_batch, lambda: output.read().select(*MESSAGE_COLUMNS))
+    return Job(both, store_batch, lambda: output.read().select(*MESSAGE_COLUMNS))

@@ -8,7 +8,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from uptake.functions.periods import whole_seconds
 from uptake.operators.distribution import estimated_bytes
@@ -33,11 +33,14 @@ class Job:
 
     Progress is saved in a checkpoint folder. After a crash Spark repeats the last batch under the
     same number, and tables take each `Batch` only once, which together gives exactly-once results.
+
+    A source that `is_queue` shows its next batch only once the last one has been stored.
     """
 
     stream: DataFrame
     store_batch: Callable[[DataFrame, Batch], None]
     read: Callable[[], DataFrame]
+    is_queue: bool = False
 
     def start(self, checkpoint: str, flush_interval: timedelta = FLUSH_INTERVAL) -> StreamingQuery:
         """Run in the background until stopped, storing what has arrived at every interval."""
@@ -46,9 +49,13 @@ class Job:
 
     def drain(self, checkpoint: str) -> StreamingQuery:
         """Store everything that has arrived since the saved progress, then stop."""
-        query = self._writer(checkpoint).trigger(availableNow=True).start()
+        pace = {"processingTime": "0 seconds"} if self.is_queue else {"availableNow": True}
+        query = self._writer(checkpoint).trigger(**pace).start()
         try:
-            query.awaitTermination()
+            if self.is_queue:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
         finally:
             query.stop()
         return query
@@ -69,20 +76,18 @@ class Job:
             session.conf.set(ADAPTIVE_EXECUTION, adaptive)
 
 
-def file_reader(
-    spark: SparkSession, max_files: int | None = MAX_FILES_PER_BATCH
-) -> DataStreamReader:
-    """A reader for files as they appear, at most `max_files` of them in a batch."""
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
-
-
 def watch(
     spark: SparkSession, folder: str, schema: str, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, such as the feed, as a stream."""
+    """The rows of the Parquet files that appear in a folder, such as the feed, as a stream.
+
+    A batch takes at most `max_files` files, the oldest first. On a feed that is the order of `seq`.
+    """
     Folder(spark, folder).create()
-    return file_reader(spark, max_files).schema(schema).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 def in_instalments(rows: DataFrame, order: str) -> Iterator[DataFrame]:

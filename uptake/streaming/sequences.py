@@ -1,8 +1,8 @@
 """Live tables whose rows depend on their neighbours: rates, runs and repeats.
 
-Their memory is a stored table rather than Spark's state. Each batch reads back only the days and
-series it can affect, runs the same operators as the batch reports, and writes what changed. Points
-may be any amount late, and no executor holds anything between batches.
+Their memory is a stored table rather than Spark's state. Each batch reads back only the pages that
+hold the days and series it can affect, runs the same operators as the batch reports, and writes
+what changed. Points may be any amount late, and no executor holds anything between batches.
 """
 
 from datetime import timedelta
@@ -54,7 +54,7 @@ def derivative(
     def store_batch(arrived: DataFrame, batch: Batch) -> None:
         with cached(arrived):
             nearby = _days_within(arrived, reach + period)
-            stored = table.read(table.changes.partitions_in(nearby), among=nearby)
+            stored = table.find(nearby)
             earlier = rates.ends_as_log(stored)
             samples = marked(arrived, is_new=True).unionByName(marked(earlier, is_new=False))
             table.upsert(affected_periods(samples), batch)
@@ -84,7 +84,7 @@ def final_values(points: DataFrame, output: str, timeout: timedelta = runs.IDLE_
         with cached(arrived):
             spans = F.explode(F.array(F.col("day").cast("string"), F.lit(SEVERAL_DAYS)))
             nearby = _days_within(arrived, timeout).select(*key, spans.alias("span"))
-            before = table.read(table.changes.partitions_in(nearby), among=nearby)
+            before = table.find(nearby)
             pieces = pieces_of(arrived).unionByName(before.drop("span"))
             table.revise(before, filed(runs.join_pieces(pieces, timeout)), batch)
 
@@ -105,7 +105,7 @@ def suppress_repeats(
 
     def store_batch(arrived: DataFrame, batch: Batch) -> None:
         with cached(arrived):
-            last_passed = memory.read(among=arrived.select(*key))
+            last_passed = memory.find(arrived.select(*key))
             with cached(repeats.suppress_arrivals(arrived, last_passed, interval)) as kept:
                 passed.append(with_day(kept), batch)
                 last = (F.max_by(name, "seq").alias(name) for name in ("value", "ts", "seq"))
