@@ -61,14 +61,14 @@ def shuffle_records(
 
 def repeated_keys(
     texts: DataFrame,
-    extract: Callable[[list[bytes]], Records],
+    extract: Callable[..., Records],
     fields: Sequence[str],
     expected_records: float,
 ) -> DataFrame:
     """The records of texts whose key occurs more than once, as `doc_id` and the int `fields`.
 
     `extract` gives the records of some texts: an unsigned 64-bit `key`, the index of the `text`,
-    and the fields.
+    and the fields. If the texts have a column of `stretches`, it gets these too.
     """
     names = ["doc_id", *fields]
     return _shuffle_by_key(
@@ -83,13 +83,13 @@ def repeated_keys(
 
 def with_earliest_holders(
     texts: DataFrame,
-    extract: Callable[[list[bytes]], Records],
+    extract: Callable[..., Records],
     fields: Sequence[str],
     expected_records: float,
     summarize: Callable[[Records], Records],
     schema: str,
 ) -> DataFrame:
-    """Pair records with the earliest record of their key, where that is in an earlier document.
+    """Pair all later records of a key with its earliest one. `extract` is as in `repeated_keys`.
 
     `summarize` gets all pairs of some documents, as `doc_id` and the fields, and the same with the
     prefix `source_`. It returns the columns of `schema`. Pairs return to the batch they came from,
@@ -107,7 +107,7 @@ def with_earliest_holders(
 
     def back_home(batch: pa.Table) -> pa.Table:
         pairs = with_least({n: batch[n].to_numpy() for n in ["key", *names, *sources]}, sources)
-        later = pairs["doc_id"] > pairs["source_doc_id"]
+        later = np.any([pairs[name] != pairs[source] for name, source in zip(names, sources)], 0)
         return pa.table(summarize({name: values[later] for name, values in pairs.items()}))
 
     own, found = _schema(["batch", "key", "doc_id"], fields), _schema(sources[:1], sources[1:])
@@ -119,7 +119,7 @@ def with_earliest_holders(
 
 def _shuffle_by_key(
     texts: DataFrame,
-    extract: Callable[[list[bytes]], Records],
+    extract: Callable[..., Records],
     fields: Sequence[str],
     expected_records: float,
     reduce: Callable[[Records], Records],
@@ -135,7 +135,7 @@ def _shuffle_by_key(
     def emit(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Records]]:
         ids, parts = batch["doc_id"].to_numpy(), []
         for rows, group in text_groups(batch["text"]):
-            found = extract(group)
+            found = extract(group, *(column[rows] for column in batch.columns[2:]))
             parts.append({**found, "doc_id": ids[rows][found["text"]]})
         records = {n: np.concatenate([part[n] for part in parts]) for n in ["key", *place]}
         routes, proven = records["key"].copy(), is_repeated(records["key"])
@@ -151,7 +151,8 @@ def _shuffle_by_key(
 
     layout = {"batch": np.int64, "key": np.int64, **place, "proven": np.bool_}
     # Routes depend on a batch's rows, so a repeated task must get them in the same order.
-    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    wanted = [name for name in ("doc_id", "text", "stretches") if name in texts.columns]
+    ordered = texts.select(*wanted).sortWithinPartitions("doc_id")
     return shuffle_records(ordered, emit, layout, expected_records, reduce_repeated, schema)
 
 

@@ -7,13 +7,16 @@ Tokens are word shingles, and two passages are near duplicates by the Jaccard si
    subsequences that agree on all of them.
 3. Signatures are shuffled, and each window is paired with the earliest one of its signature. A
    passage in a million documents thus gives a million pairs, not their square.
-4. Neighbouring pairs with one source become a candidate, which is verified on all its shingles.
+4. That earliest window may hold only part of a passage that later ones share. So around all later
+   windows, every run of the least length is also paired with its own first occurrence.
+5. Neighbouring pairs with one source become a candidate, which is verified on all its shingles.
 
-Nothing unverified is removed. As with any min-hash search a passage can be missed, mainly one that
-is both barely long enough and barely similar enough; more `bands` make that rarer.
+Nothing unverified is removed, and no document that repeats a passage word for word is missed. As
+with any min-hash search an edited passage can be, mainly one that is both barely long enough and
+barely similar enough; more `bands` make that rarer.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -34,6 +37,10 @@ from uptake.operators.distribution import lookup
 # A low guess, used only to choose the number of buckets.
 BYTES_PER_WORD = 5
 
+CANDIDATES = """
+    doc_id long, first int, last int, start int, end int,
+    source_id long, source_start int, source_end int
+"""
 RESULT = """
     doc_id long, n_bytes long,
     passages array<struct<start: long, end: long, source_id: long, similarity: double>>, kept binary
@@ -71,17 +78,25 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
     of rows that share one, the greatest text counts. Other columns are ignored.
     """
     texts, total_bytes = texts_with_originals(documents)
-    windows_per_band = matching.hashes_per_band * (matching.hashes_per_band + 1)
-    candidates = with_earliest_holders(
-        texts.where("original_id IS NULL"),
-        partial(_signatures, matching=matching),
-        ("first", "last"),
-        total_bytes / BYTES_PER_WORD / matching.min_shingles * matching.bands * windows_per_band,
-        partial(_candidates, margin=2 * matching.min_shingles),
-        "doc_id long, start int, end int, source_id long, source_start int, source_end int",
-    )
+    originals, length = texts.where("original_id IS NULL"), matching.min_shingles
+
+    def paired(rows: DataFrame, extract: Callable, expected: float, margin: int) -> DataFrame:
+        merge = partial(_candidates, margin=margin)
+        records = partial(extract, matching=matching)
+        found = with_earliest_holders(rows, records, ("first", "last"), expected, merge, CANDIDATES)
+        return stored(found, "candidates")
+
+    windows_per_length = matching.bands * matching.hashes_per_band * (matching.hashes_per_band + 1)
+    n_windows = total_bytes / BYTES_PER_WORD / length * windows_per_length
+    alike = paired(originals, _signatures, n_windows, margin=2 * length)
+    stretches = F.collect_list(F.struct("first", "last")).alias("stretches")
+    around_later = originals.join(alike.groupBy("doc_id").agg(stretches), "doc_id")
+    n_runs = alike.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
+    equal = paired(around_later, _whole_runs, n_runs, margin=0)
+
     excerpt = F.struct("source_id", "source_start", "source_end").alias("excerpt")
-    candidates = stored(candidates.select("doc_id", "start", "end", excerpt), "candidates")
+    candidates = alike.union(equal).where("source_id < doc_id")
+    candidates = candidates.select("doc_id", "start", "end", excerpt)
     excerpts = (
         candidates.groupBy(F.col("excerpt.source_id").alias("doc_id"))
         .agg(F.collect_set("excerpt").alias("excerpts"))
@@ -91,10 +106,11 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
             StructType([candidates.schema["excerpt"]]).add("shingles", "binary"),
         )
     )
+    todo = F.collect_list(F.struct("excerpt.source_id", "start", "end", "shingles")).alias("todo")
     to_verify = (
         lookup(candidates, excerpts, "excerpt", "doc_id", "inner", broadcast_limit=0)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("excerpt.source_id", "start", "end", "shingles")).alias("todo"))
+        .agg(todo)
     )
     verify = partial(_verify, matching=matching, layout=to_arrow_schema(StructType.fromDDL(RESULT)))
     verified = texts.join(to_verify, "doc_id", "left").mapInArrow(verify, RESULT)
@@ -133,22 +149,44 @@ def _signatures(texts: list[bytes], matching: Matching) -> Records:
     return {"key": key, "text": text, "first": first - origin, "last": last - origin}
 
 
+def _whole_runs(texts: list[bytes], stretches: pa.ListArray, matching: Matching) -> Records:
+    """Each text's distinct runs of the least length that touch its stretches, with their hashes."""
+    (words, shingles), length = _shingled(texts, matching.shingle_words), matching.min_shingles
+    first, last = (column.to_numpy() for column in stretches.flatten().flatten())
+    text = np.repeat(np.arange(len(texts)), stretches.value_lengths().to_numpy())
+    starts, ends = arrays.merge_ranges(
+        words.offsets[text] + (first - length + 1).clip(min=0),
+        np.minimum(words.offsets[text] + last, words.offsets[text + 1] - matching.min_words) + 1,
+    )
+    _, runs = arrays.expand(starts, ends - starts)
+    totals = np.cumulative_sum(shingles, include_initial=True)
+    key = totals[runs + length] - totals[runs]
+    text = np.searchsorted(words.offsets, runs, "right") - 1
+    _, distinct = np.unique(key + arrays.mix(text.view(np.uint64)), return_index=True)
+    first = (runs - words.offsets[text])[distinct]
+    return dict(key=key[distinct], text=text[distinct], first=first, last=first + length - 1)
+
+
 def _candidates(pairs: Records, margin: int) -> Records:
     """Merge the pairs that lie close together in both documents into ranges with a margin."""
-    order = np.lexsort([pairs[name] for name in ("last", "first", "source_doc_id", "doc_id")])
+    order = np.lexsort([pairs[n] for n in ("key", "last", "first", "source_doc_id", "doc_id")])
     pairs = {name: values[order] for name, values in pairs.items()}
     shift = pairs["source_first"] - pairs["first"]
     opens = arrays.changes(pairs["doc_id"]) | arrays.changes(pairs["source_doc_id"])
-    opens[1:] |= (np.diff(pairs["first"]) > margin) | (np.abs(np.diff(shift)) > margin)
-    firsts = np.flatnonzero(opens)
-
-    def extent(side: str) -> Records:
-        start = np.minimum.reduceat(pairs[f"{side}first"], firsts) - margin
-        end = np.maximum.reduceat(pairs[f"{side}last"], firsts) + margin + 1
-        return {f"{side}start": start.clip(min=0), f"{side}end": end}
-
-    ids, source_ids = pairs["doc_id"][firsts], pairs["source_doc_id"][firsts]
-    return {"doc_id": ids, **extent(""), "source_id": source_ids, **extent("source_")}
+    opens[1:] |= (np.diff(pairs["first"]) > margin + 1) | (np.abs(np.diff(shift)) > margin)
+    heads = np.flatnonzero(opens)
+    first, source_first = (np.minimum.reduceat(pairs[n], heads) for n in ("first", "source_first"))
+    last, source_last = (np.maximum.reduceat(pairs[n], heads) for n in ("last", "source_last"))
+    return {
+        "doc_id": pairs["doc_id"][heads],
+        "first": first,
+        "last": last,
+        "start": (first - margin).clip(min=0),
+        "end": last + margin + 1,
+        "source_id": pairs["source_doc_id"][heads],
+        "source_start": (source_first - margin).clip(min=0),
+        "source_end": source_last + margin + 1,
+    }
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
@@ -184,20 +222,24 @@ def _verify(
 def _passages(
     text: bytes, original_id: int | None, candidates: list[dict], matching: Matching
 ) -> list[tuple[int, int, int, float]]:
-    """A text's passages in order, without those inside a longer one from the same source."""
+    """A text's passages in order, without those inside another from a source no later."""
     words, shingles = _shingled([text], matching.shingle_words)
     found = []
     if original_id is not None and len(shingles) >= matching.min_shingles:
         found.append((0, len(shingles), original_id, 1.0))
     for candidate in candidates:
         offset, theirs = candidate["start"], np.frombuffer(candidate["shingles"], np.uint64)
-        for start, end, similarity in _similar(shingles[offset : candidate["end"]], theirs, matching):
+        ours = shingles[offset : candidate["end"]]
+        for start, end, similarity in _similar(ours, theirs, matching):
             found.append((offset + start, offset + end, candidate["source_id"], similarity))
-    passages, reached = [], {}
+    passages, reached, reached_by = [], 0, 0
     for start, end, source, similarity in sorted(found, key=lambda p: (p[0], -p[1], p[2], -p[3])):
-        if end > reached.get(source, 0):
-            reached[source], last_word = end, end + matching.shingle_words - 2
-            passages.append((words.starts[start] - 1, words.ends[last_word] - 1, source, similarity))
+        if end > reached or source < reached_by:
+            last_word = end + matching.shingle_words - 2
+            place = words.starts[start] - words.origins[0], words.ends[last_word] - words.origins[0]
+            passages.append((*place, source, similarity))
+        if end > reached:
+            reached, reached_by = end, source
     return passages
 
 
