@@ -117,7 +117,8 @@ class LicenseIndex:
         ballots = np.stack([text, self.numbers[posting], start])
         order = np.lexsort(ballots)
         opens = np.flatnonzero(np.any([arrays.changes(row[order]) for row in ballots], axis=0))
-        weight, places = np.add.reduceat(self.shares[posting[order]], opens), ballots[:, order[opens]]
+        weight = np.add.reduceat(self.shares[posting[order]], opens)
+        places = ballots[:, order[opens]]
         return zip(*places[:, weight >= self.needed[places[1]]].tolist())
 
 

@@ -87,9 +87,8 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
 
     layout = {"variant": np.uint64, "mask": np.min_scalar_type(len(masks)).type}
     expected = fingerprints.count() * (n_inner + (len(masks) - n_inner) / 2**outer)
-    return shuffle_records(
-        fingerprints.select("fingerprint"), half_balls, layout, expected, collisions, "a long, b long"
-    )
+    centres = fingerprints.select("fingerprint")
+    return shuffle_records(centres, half_balls, layout, expected, collisions, "a long, b long")
 
 
 def near_duplicate_groups(

@@ -104,7 +104,7 @@ def _fit(
 ) -> convolution.Network:
     """Fit on a sample of the distinct texts, and correct for how its labels were balanced."""
     keyed = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text", "toxic"))
-    sizes = stored(keyed.select("toxic", "draw", F.length("text").alias("size")).distinct(), "sizes")
+    sizes = stored(keyed.selectExpr("toxic", "draw", "length(text) AS size").distinct(), "sizes")
     available = dict(sizes.groupBy("toxic").count().collect())
     negatives, positives = (
         sizes.where(F.col("toxic") == label).orderBy("draw").limit(sample_texts) for label in (0, 1)

@@ -75,13 +75,13 @@ def judge(pages: DataFrame, rules: Sequence[Rule], weights: Sequence[float]) ->
     """
     host, path = F.col("host"), F.col("path")
     ruling = F.lit(None).cast("struct<rule: string, verdict: string>")
-    fitting = [
-        F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
+
+    def if_it_fits(rule: Rule) -> Column:
+        fits = F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path)
+        name = F.lit(rule.host + rule.path).alias("rule")
+        return F.when(fits, F.struct(name, F.lit(rule.verdict).alias("verdict")))
+
+    fitting = map(if_it_fits, sorted(rules, key=lambda rule: -len(rule.host + rule.path)))
     learned = F.when(F.col("score") > 0.5, "block").otherwise("allow")
     verdict = F.coalesce("ruling.verdict", learned).alias("verdict")
     return (
