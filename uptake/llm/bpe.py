@@ -6,139 +6,135 @@ before it. A table of these last tokens holds the encoding of every prefix. Appe
 extends the table, and an edit leaves it valid up to the first changed byte.
 """
 
-import base64
-from array import array
-from collections.abc import Callable, Iterator, Sequence
-from math import inf
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from os.path import commonprefix
-from pathlib import Path
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake.llm.arrays import offsets_of
+from uptake.llm.arrays import changes, offsets_of
 from uptake.llm.corpus import text_bytes
+from uptake.llm.vocabulary import Vocabulary
 
 # How the public 50k byte-level vocabularies split a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What one task remembers of earlier answers.
-REMEMBERED_PAIRS = 300_000
-REMEMBERED_WORD_BYTES = 3 * 2**20
-
-
-class Vocabulary:
-    """Tokens by rank, and the two tokens that each one is merged from."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks = ranks
-        self.tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-        self.halves: dict[int, tuple[int, int]] = {}
-        for token, rank in sorted(ranks.items(), key=lambda entry: entry[1]):
-            self.tokens[rank] = token
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if self._is_made(left, cut) and self._is_made(right, len(token) - cut):
-                    self.tokens[left], self.tokens[right] = token[:cut], token[cut:]
-                    if self.stay_apart(left, right, until=rank):
-                        self.halves[rank] = left, right
-                        break
-
-    @classmethod
-    def from_file(cls, path: str | Path) -> "Vocabulary":
-        """Read a rank file, whose lines hold a token in base64 and its rank."""
-        lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)})
-
-    def _is_made(self, rank: int | None, size: int) -> bool:
-        return size == 1 or rank in self.halves
-
-    def reachable(self) -> Iterator[tuple[bytes, int]]:
-        """The tokens that merging can produce, with their ranks."""
-        return ((t, rank) for t, rank in self.ranks.items() if self._is_made(rank, len(t)))
-
-    def stay_apart(self, left: int, right: int, until: float = inf) -> bool:
-        """Whether no merge of a rank below `until` joins bytes of two neighbouring tokens.
-
-        Their merges are undone, latest first, to see whether the parts that touched at any time
-        would have been merged with each other before.
-        """
-        while self.ranks.get(self.tokens[left] + self.tokens[right], inf) >= until:
-            if left in self.halves and (left > right or right not in self.halves):
-                until, left = left, self.halves[left][1]
-            elif right in self.halves:
-                until, right = right + 1, self.halves[right][0]
-            else:
-                return True
-        return False
-
-
-class _Memo(dict):
-    """A function's results, all forgotten when their keys have used up an allowance."""
-
-    def __init__(self, compute: Callable, allowance: int, cost: Callable = lambda key: 1):
-        self.compute, self.allowance, self.cost, self.used = compute, allowance, cost, 0
-
-    def __missing__(self, key):
-        if self.used > self.allowance:
-            self.clear()
-            self.used = 0
-        self.used += self.cost(key)
-        value = self[key] = self.compute(key)
-        return value
+REMEMBERED_PAIRS = 2**18
+# Fewer pieces than this are extended one by one, which is then cheaper than a step on arrays.
+PIECES_IN_STEP = 64
 
 
 class Encoder:
     """Encodes with a vocabulary inside one task."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.ranks = vocabulary.ranks
-        self.sizes = [len(token or b"") for token in vocabulary.tokens]
-        self.longest = max(self.sizes)
+        self.vocabulary, self.reach = vocabulary, max(vocabulary.sizes)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.matcher = ahocorasick.Automaton()
-        for token, rank in vocabulary.reachable():
-            self.matcher.add_word(token.decode("latin-1"), (rank, len(token)))
-        self.matcher.make_automaton()
-        self.fits = _Memo(lambda pair: vocabulary.stay_apart(*pair), REMEMBERED_PAIRS)
+        self.fits = lru_cache(REMEMBERED_PAIRS)(vocabulary.stay_apart)
+        self.moves = pd.Index(np.fromiter(vocabulary.moves, np.int64))
+        self.targets = np.fromiter(vocabulary.moves.values(), np.int64)
+        self.fallback, self.longest = np.array(vocabulary.fallback), np.array(vocabulary.longest)
+        self.shorter, self.sizes = np.array(vocabulary.shorter), np.array(vocabulary.sizes)
+
+    def pieces(self, text: bytes) -> list[bytes]:
+        """The matches of the split pattern. Bytes that are not UTF-8 count as symbols."""
+        found = self.split(text.decode("utf-8", "surrogateescape"))
+        return [piece.encode("utf-8", "surrogateescape") for piece in found]
 
     def extend(self, last_tokens: list[int], piece: bytes) -> list[int]:
         """Complete the table of a piece, given the entries of its first bytes, and return it."""
-        known, fits = len(last_tokens), self.fits
-        matches = self.matcher.iter(piece.decode("latin-1"), max(0, known - self.longest))
-        for end, (token, size) in matches:
-            if end == known and (size > end or fits[last_tokens[end - size], token]):
+        known, state, words = len(last_tokens), 0, self.vocabulary
+        for end in range(max(0, known - self.reach), len(piece)):
+            while (move := state * 256 + piece[end]) not in words.moves:
+                state = words.fallback[state]
+            state = words.moves[move]
+            if end >= known:
+                token = words.longest[state]
+                while (size := words.sizes[token]) <= end:
+                    if self.fits(last_tokens[end - size], token):
+                        break
+                    token = words.shorter[token]
                 last_tokens.append(token)
-                known += 1
-        if known < len(piece):
-            raise ValueError("the vocabulary's ranks are not in the order of their merges")
         return last_tokens
 
     def encode_piece(self, piece: bytes, last_tokens: list[int]) -> list[int]:
         """The ids of a piece, read backwards from its table. A whole token stands for itself."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        table, ids, end = self.extend(last_tokens, piece), [], len(piece)
+        if piece in self.vocabulary.ranks:
+            return [self.vocabulary.ranks[piece]]
+        ids, end = [], len(piece)
         while end:
-            ids.append(token := table[end - 1])
-            end -= self.sizes[token]
+            ids.append(token := last_tokens[end - 1])
+            end -= self.vocabulary.sizes[token]
         return ids[::-1]
 
-    def pieces(self, text: bytes) -> list[bytes]:
-        """The matches of the split pattern. Bytes that are not UTF-8 count as symbols."""
-        found = self.split(text.decode("utf-8", "surrogateescape"))
-        return [piece.encode("utf-8", "surrogateescape") for piece in found]
-
-    def encode(self, text: bytes) -> list[int]:
-        """The ids of a text."""
-        return [token for piece in self.pieces(text) for token in self.encode_piece(piece, [])]
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        """The ids of many texts. Each distinct word is split once, and each piece encoded once."""
+        words, first_words = _cut_at_borders(texts)
+        words = words.dictionary_encode()
+        split = pa.array(
+            map(self.pieces, words.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.binary())
+        )
+        pieces = split.values.dictionary_encode()
+        order = pc.sort_indices(pieces.dictionary).to_numpy()
+        ids = self._encode_sorted(pieces.dictionary.take(order)).take(np.argsort(order))
+        by_word = _concatenated(ids.take(pieces.indices), split.offsets)
+        return _concatenated(by_word.take(words.indices), first_words)
+
+    def _encode_sorted(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """`extend` and `encode_piece` for all pieces in step, once for each distinct prefix."""
+        spelled = pieces.to_numpy(zero_copy_only=False)
+        data, origins = np.frombuffer(b"".join(spelled), np.uint8), offsets_of([*map(len, spelled)])
+        table = np.zeros(len(data), np.int32)
+        active, known = np.arange(len(spelled)), 0
+        prefixes, states = np.zeros_like(active), np.zeros(1, np.int64)
+        while len(active) >= PIECES_IN_STEP:
+            ends = origins[active] + known
+            opens = changes(prefixes * 256 + data[ends])
+            states = self._advance(states[prefixes[opens]], data[ends[opens]])
+            prefixes, known = np.cumsum(opens) - 1, known + 1
+            table[ends] = self._last_tokens(states, table, ends[opens], known)[prefixes]
+            goes_on = ends + 1 < origins[active + 1]
+            active, prefixes = active[goes_on], prefixes[goes_on]
+        for index in active:
+            own = table[origins[index] : origins[index + 1]]
+            own[:] = self.extend(own[:known].tolist(), spelled[index])
+
+        whole = np.array([self.vocabulary.ranks.get(piece, -1) for piece in spelled], np.int32)
+        table[origins[1:][whole >= 0] - 1] = whole[whole >= 0]
+        is_used, starts, ends = np.zeros(len(data), bool), origins[:-1], origins[1:] - 1
+        while len(ends):
+            is_used[ends] = True
+            ends = ends - self.sizes[table[ends]]
+            starts, ends = starts[ends >= starts], ends[ends >= starts]
+        return pa.ListArray.from_arrays(offsets_of(is_used)[origins], table[is_used])
+
+    def _advance(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        waiting = np.arange(len(states))
+        while len(waiting):
+            now = states[waiting]
+            move = self.moves.get_indexer(now * 256 + data[waiting])
+            states[waiting] = np.where(move >= 0, self.targets[move], self.fallback[now])
+            waiting = waiting[move < 0]
+        return states
+
+    def _last_tokens(
+        self, states: np.ndarray, table: np.ndarray, ends: np.ndarray, length: int
+    ) -> np.ndarray:
+        tokens = self.longest[states]
+        unsure = np.flatnonzero(self.sizes[tokens] < length)
+        while len(unsure):
+            before = table[ends[unsure] - self.sizes[tokens[unsure]]].astype(np.int64)
+            which, pairs = pd.factorize(before * len(self.sizes) + tokens[unsure])
+            lefts, rights = (part.tolist() for part in np.divmod(pairs, len(self.sizes)))
+            unsure = unsure[~np.fromiter(map(self.fits, lefts, rights), bool)[which]]
+            tokens[unsure] = self.shorter[tokens[unsure]]
+        return tokens
 
 
 class Draft:
@@ -199,15 +195,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        known = _Memo(lambda w: array("i", encoder.encode(w)).tobytes(), REMEMBERED_WORD_BYTES, len)
         for batch in batches:
-            words, firsts = _cut_at_borders(batch["text"].to_pylist())
-            words = words.dictionary_encode()
-            packed = list(map(known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
-            offsets = offsets_of(list(map(len, packed))) // 4
-            distinct = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-            by_word = distinct.take(words.indices)
-            ids = pa.ListArray.from_arrays(by_word.offsets.take(firsts), by_word.values)
+            ids = encoder.encode(batch["text"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
@@ -244,3 +233,8 @@ def _cut_at_borders(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
     return words, np.searchsorted(cuts, origins)
+
+
+def _concatenated(lists: pa.ListArray, firsts: np.ndarray | pa.Array) -> pa.ListArray:
+    """Join the lists from each of the given indexes up to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)

@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, applied to a whole table of a folder."""
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from uptake.llm import (
     toxicity,
     url_filter,
 )
+from uptake.llm.vocabulary import Vocabulary
+from uptake.queries.statements import load_statements
 from uptake.sources.filesystem import scratch_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -113,7 +116,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token `ids` with their count and digests. The folder defaults to $TOKENIZER_DIR."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    vocabulary = bpe.Vocabulary.from_file(folder / RANK_FILE)
+    vocabulary = Vocabulary.from_file(folder / RANK_FILE)
     decimals = [b"%d" % rank for rank in range(len(vocabulary.tokens))]
     return bpe.encode(documents, vocabulary).select(
         "doc_id",
@@ -148,3 +151,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest integer inner product."""
     vectors = top_k.quantized(corpus.read(spark, data_dir, "embeddings"), scale=64)
     return top_k.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def statements() -> dict[str, str]:
+    """What some of the queries return, by their names, stated independently in DuckDB's SQL."""
+    return load_statements(files("uptake.llm") / "sql")
