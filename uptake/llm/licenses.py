@@ -86,7 +86,7 @@ class LicenseIndex:
         for text, number, start in self._candidates(words):
             template, (origin, end) = self.templates[number], words.offsets[text : text + 2]
             slack = 0 if template.is_base else self.slack
-            stop = min(end, origin + start + len(template.words) + slack)
+            stop = min(end, origin + max(0, start + len(template.words) + slack))
             found = [b""] * max(0, -start) + words.spelled(origin + max(0, start), stop)
             if (coverage := _coverage(template, found, slack)) >= self.min_coverage:
                 matches[text].append((template, start, coverage))

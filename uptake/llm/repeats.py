@@ -19,7 +19,6 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +51,7 @@ def remove_repeats(
     """
     if length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
-    anchor_size = max(8, 1 << (length // 3).bit_length() - 1)
+    anchor_size = max(8, length // 24 * 8)
     places = length - anchor_size + 1
     texts, total_bytes = texts_with_originals(documents)
     originals = texts.where("original_id IS NULL")
@@ -87,16 +86,22 @@ def remove_repeats(
     )
 
 
+def _substring_hashes(data: bytes, size: int) -> np.ndarray:
+    """A hash of the `size` bytes, eight or more, that start at each position."""
+    hashes, covered = arrays.mix(arrays.eight_byte_lanes(data)), 8
+    while covered < size:
+        step = min(covered, size - covered)
+        hashes = hashes[:-step] * (arrays.GOLDEN + np.uint64(covered)) + hashes[step:]
+        covered += step
+    return hashes
+
+
 def _segments(texts: list[bytes], length: int, anchor_size: int) -> Records:
     """All segments of texts. `lead` is the anchor's offset in a segment's first window."""
     data, origins = b"".join([*texts, bytes(length)]), arrays.offsets_of([len(t) for t in texts])
     found = []
     for base in range(0, len(data) - length + 1, WINDOWS_AT_ONCE):
-        lanes = arrays.eight_byte_lanes(data[base : base + WINDOWS_AT_ONCE + length - 1])
-        hashes, covered = arrays.mix(lanes), 8
-        while covered < anchor_size:
-            hashes = hashes[:-covered] * (arrays.GOLDEN + np.uint64(covered)) + hashes[covered:]
-            covered *= 2
+        hashes = _substring_hashes(data[base : base + WINDOWS_AT_ONCE + length - 1], anchor_size)
         # The position fills a rank's lower half, so the leftmost of equal hashes is the anchor.
         ranks = hashes & ~arrays.LOWER_HALF | np.arange(len(hashes), dtype=np.uint64)
         firsts, least = arrays.sliding_minima(ranks, length - anchor_size + 1)
@@ -160,17 +165,10 @@ def _shards(segments: DataFrame, length: int, places: int, limit: int) -> DataFr
 def _first_places(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows that occur for the first time, from segments sorted by shard."""
     for shards in _whole_shards(batches):
-        opens = arrays.changes(shards["shard"].to_numpy())
-        alone = opens & np.roll(opens, -1)
-        # The windows of one segment have their anchor at different offsets, so none are equal.
-        single = shards.filter(alone)
-        windows = pc.binary_length(single["data"]).to_numpy() - np.int32(length - 1)
-        yield single.select(["doc_id", "start"]).append_column("windows", pa.array(windows))
-
-        shared, firsts = shards.filter(~alone), np.flatnonzero(opens[~alone])
+        firsts = np.flatnonzero(arrays.changes(shards["shard"].to_numpy()))
         cuts = firsts[arrays.changes(firsts // SEGMENTS_PER_ARRAY)]
-        for first, end in zip(cuts, [*cuts[1:], shared.num_rows]):
-            yield _sort_suffixes(shared.slice(first, end - first), length)
+        for first, end in zip(cuts, [*cuts[1:], shards.num_rows]):
+            yield _first_windows(shards.slice(first, end - first), length)
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,25 +183,42 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from unfinished
 
 
-def _sort_suffixes(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Build one suffix array over segments and keep the earliest of each run of equal windows."""
+def _first_windows(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The runs of windows in some whole shards that have no earlier equal."""
     pieces = segments["data"].to_pylist()
     data, origins = b"".join(pieces), arrays.offsets_of([len(piece) for piece in pieces])
-    suffixes = suffix_array(data)
-    owners = np.repeat(np.arange(len(pieces)), np.diff(origins))
-    suffixes = suffixes[suffixes + length <= origins[owners[suffixes] + 1]]
-    windows = sliding_window_view(np.frombuffer(data, np.uint8), length)[suffixes]
-    opens = np.append(True, (windows[1:] != windows[:-1]).any(axis=1))
-
+    owners, windows = arrays.expand(origins[:-1], np.diff(origins) - length + 1)
     ids = segments["doc_id"].to_numpy()[owners]
-    starts = np.arange(len(data)) + (segments["start"].to_numpy() - origins[:-1])[owners]
-    by_place = np.lexsort((starts[suffixes], ids[suffixes], np.cumsum(opens)))
-    earliest = suffixes[by_place[opens]]
-    firsts, ends = arrays.merge_ranges(earliest, earliest + 1)
-    columns = [ids[firsts], starts[firsts].astype(np.int32), (ends - firsts).astype(np.int32)]
+    starts = windows + (segments["start"].to_numpy() - origins[:-1])[owners]
+
+    # A window with a hash of its own is a first place, and need not be sorted.
+    is_first = ~arrays.is_repeated(_substring_hashes(data, length)[windows])
+    suspects = np.flatnonzero(~is_first)
+    if suspects.size:
+        order, opens = _sort_windows(data, windows[suspects], length)
+        suspects = suspects[order]
+        by_place = np.lexsort((starts[suspects], ids[suspects], np.cumsum(opens)))
+        is_first[suspects[by_place[opens]]] = True
+
+    begins, ends = arrays.merge_ranges(windows[is_first], windows[is_first] + 1)
+    at = np.searchsorted(windows, begins)
+    columns = [ids[at], starts[at].astype(np.int32), (ends - begins).astype(np.int32)]
     return pa.record_batch(columns, ["doc_id", "start", "windows"])
 
 
+def _sort_windows(data: bytes, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of windows in the suffix array of their bytes, and where equal runs open."""
+    begins, ends = arrays.merge_ranges(windows, windows + length)
+    _, positions = arrays.expand(begins, ends - begins)
+    text = np.frombuffer(data, np.uint8)[positions]
+    window_at = np.full(len(text), -1)
+    window_at[np.searchsorted(positions, windows)] = np.arange(len(windows))
+    suffixes = suffix_array(text.tobytes())
+    suffixes = suffixes[window_at[suffixes] >= 0]
+    prefixes = sliding_window_view(text, length)[suffixes]
+    return window_at[suffixes], np.append(True, (prefixes[1:] != prefixes[:-1]).any(axis=1))
+
+
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Cut out of each text the windows whose runs' weights do not cancel."""
     for batch in batches:
