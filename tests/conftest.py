@@ -19,6 +19,8 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The local disk under a second name, as storage that only Spark can open.
+        "spark.hadoop.fs.viewfs.mounttable.remote.linkFallback": "file:///",
     }
     with build_session("local[*]", settings) as session:
         session.sparkContext.setLogLevel("OFF")

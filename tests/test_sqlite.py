@@ -5,12 +5,10 @@ import time
 from contextlib import closing
 
 import pytest
-from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from tests.support import assert_same_rows, physical_plan, rows_of
 from uptake.operators.usage import latest_weeks
 from uptake.plans.refresh import import_countme, scan_countme
-from uptake.sources import sqlite
 from uptake.sources.sqlite import read_sqlite
 
 COLUMNS = "os_name TEXT, repo_tag TEXT, weeknum INTEGER, hits INTEGER"
@@ -59,13 +57,9 @@ def test_the_copy_is_replaced_only_when_missing_empty_or_outdated(spark, tmp_pat
     assert rows_after_import(4) == 4
 
 
-def test_one_file_on_other_storage_is_read_in_several_slices(spark, tmp_path, monkeypatch):
-    def elsewhere(path):
-        return SubTreeFileSystem(str(tmp_path), LocalFileSystem()), path.rpartition("/")[2]
-
-    database(tmp_path / "many.db", [("a", "b", 3, n) for n in range(2000)])
-    monkeypatch.setattr(sqlite, "open_in_task", elsewhere)
-    found = read_sqlite(spark, ["/remote/many.db"], "countme_totals", "hits long", (), 3000)
+def test_one_file_on_other_storage_is_read_in_several_slices(spark, tmp_path):
+    path = database(tmp_path / "remote.db", [("a", "b", 3, n) for n in range(2000)])
+    found = read_sqlite(spark, [f"viewfs://remote{path}"], "countme_totals", "hits long", (), 3000)
     hits, tasks = zip(*rows_of(found.selectExpr("hits", "spark_partition_id()")))
     assert hits == tuple(range(2000)) and len(set(tasks)) > 1
 

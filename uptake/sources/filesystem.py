@@ -47,6 +47,11 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def file_sizes(self) -> dict[str, int]:
+        """By qualified path, the size of each file in the folder, or of this if it is one."""
+        found = self._files.listStatus(self._resolve(""))
+        return {entry.getPath().toString(): entry.getLen() for entry in found if entry.isFile()}
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted relative paths that fit a glob of one or more levels."""
         found = self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or ()

@@ -1,16 +1,19 @@
 """Reading one table out of SQLite database files, in parallel."""
 
+import os
+import re
 import shutil
 import sqlite3
 import urllib.request
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import closing, contextmanager
-from tempfile import NamedTemporaryFile
+import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import closing
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,10 +21,9 @@ from uptake.operators.distribution import shuffle_partitions
 from uptake.sources.filesystem import Folder, open_in_task, scratch_folder
 
 BYTES_PER_SLICE = 64 * 2**20
-# Copying a file is about this much faster than decoding it, so thinner slices would gain nothing.
-SLICES_PER_FILE = 32
 ROWS_PER_BATCH = 20_000
 DOWNLOAD_TIMEOUT_SECONDS = 60
+MOUNTED = "file:"
 
 
 def read_sqlite(
@@ -36,82 +38,65 @@ def read_sqlite(
 
     Reading fails if a file lacks the table or a `required` column; other missing columns are null.
 
-    A file is read in slices of row ids by several tasks. SQLite can only seek in a file of its own
-    machine, so on any storage a task streams the file to its disk and removes that copy when done.
+    Every file is read in slices of row ids by many tasks, and none is held in memory. SQLite must
+    seek in its file, so Spark hands the executors those that they have not mounted. These need
+    room on each executor's disk and names that differ.
     """
+    if not files:
+        raise ValueError("no database files were given")
     layout = to_arrow_schema(StructType.fromDDL(schema))
+    paths, sizes = zip(*(found for name in files for found in _databases_at(spark, name)))
+    for path in paths:
+        if not path.startswith(MOUNTED):
+            spark.sparkContext.addFile(quote(path, safe="/:@"))
+
+    def read(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, size, number in (row.values() for batch in slices for row in batch.to_pylist()):
+            with closing(_connect(path, size)) as database:
+                select = _select(database, path, table, layout.names, required)
+                own_rows = _slice(database, table, number, size // bytes_per_slice + 1)
+                cursor = database.execute(f"{select} WHERE {own_rows}")
+                while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(layout)))
+
+    databases = spark.createDataFrame(pa.table({"path": paths, "size": sizes}))
+    numbers = F.sequence(F.lit(0), F.floor(F.col("size") / bytes_per_slice))
+    slices = databases.withColumn("number", F.explode(numbers))
+    return slices.repartition(shuffle_partitions(slices)).mapInArrow(read, schema)
+
+
+def _databases_at(spark: SparkSession, name: str) -> list[tuple[str, int]]:
+    """The qualified path and size of a file, of a downloaded one, or of those in a folder."""
+    place = Folder(spark, _download(spark, name) if re.match("https?://", name) else name)
+    sizes, own_path = place.file_sizes(), place.qualified
+    if found := [(p, size) for p, size in sizes.items() if p == own_path or p.endswith(".db")]:
+        return found
+    raise FileNotFoundError(f"there is no database file in {name}")
 
-    def cut(path: str, url: str) -> Iterator[pa.RecordBatch]:
-        if url:
-            _download(url, path)
-        for name, size in _databases_at(path):
-            count = min(size // bytes_per_slice + 1, SLICES_PER_FILE)
-            columns = {"path": [name] * count, "number": range(count), "count": [count] * count}
-            yield pa.record_batch(columns)
-
-    def read(path: str, number: int, count: int) -> Iterator[pa.RecordBatch]:
-        with _connect(path) as database:
-            select = _select(database, path, table, layout.names, required)
-            cursor = database.execute(f"{select} WHERE {_slice(database, table, number, count)}")
-            while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(layout)))
 
-    slices = _for_each_row(_places(spark, files), cut, "path string, number long, count long")
-    return _for_each_row(slices.repartition(shuffle_partitions(slices)), read, schema)
+def _download(spark: SparkSession, url: str) -> str:
+    """Let a task stream a file to shared storage, and return its path."""
+    path = f"{scratch_folder(spark, 'download').qualified}/{uuid.uuid4().hex}.db"
 
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, location = open_in_task(path)
+        with (
+            urllib.request.urlopen(url, timeout=DOWNLOAD_TIMEOUT_SECONDS) as body,
+            files.open_output_stream(location) as file,
+        ):
+            shutil.copyfileobj(body, file)
+        return batches
 
-def _for_each_row(
-    work: DataFrame, do: Callable[..., Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield from do(**row)
+    spark.range(1, numPartitions=1).mapInArrow(copy, "id long").collect()
+    return path
 
-    return work.mapInArrow(run, schema)
 
-
-def _places(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """The `path` of each file or folder, and the `url` to download it from first, if any."""
-    if not files:
-        raise ValueError("no database files were given")
-    places = [
-        {"path": f"{scratch_folder(spark, 'download').qualified}/copy.db", "url": name}
-        if name.startswith(("http://", "https://"))
-        else {"path": Folder(spark, name).qualified, "url": ""}
-        for name in files
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(places))
-
-
-def _databases_at(path: str) -> list[tuple[str, int]]:
-    files, location = open_in_task(path)
-    if (entry := files.get_file_info(location)).is_file:
-        return [(path, entry.size)]
-    entries = files.get_file_info(FileSelector(location))
-    if found := [(f"{path}/{e.base_name}", e.size) for e in entries if e.extension == "db"]:
-        return found
-    raise FileNotFoundError(f"there is no database file in {path}")
-
-
-def _download(url: str, path: str) -> None:
-    files, location = open_in_task(path)
-    with (
-        urllib.request.urlopen(url, timeout=DOWNLOAD_TIMEOUT_SECONDS) as body,
-        files.open_output_stream(location) as copy,
-    ):
-        shutil.copyfileobj(body, copy)
-
-
-@contextmanager
-def _connect(path: str) -> Iterator[sqlite3.Connection]:
-    files, location = open_in_task(path)
-    with files.open_input_stream(location) as content, NamedTemporaryFile() as copy:
-        shutil.copyfileobj(content, copy)
-        copy.flush()
-        address = f"file:{quote(copy.name)}?mode=ro&immutable=1"
-        with closing(sqlite3.connect(address, uri=True)) as database:
-            yield database
+def _connect(path: str, size: int) -> sqlite3.Connection:
+    is_mounted = path.startswith(MOUNTED)
+    location = open_in_task(path)[1] if is_mounted else SparkFiles.get(path.rpartition("/")[2])
+    if os.path.getsize(location) != size:
+        raise OSError(f"{path} has changed while this application ran")
+    return sqlite3.connect(f"file:{quote(location)}?mode=ro&immutable=1", uri=True)
 
 
 def _select(
