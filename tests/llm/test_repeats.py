@@ -41,6 +41,7 @@ def test_odd_texts_and_crowded_anchors(spark, length, segments_per_anchor):
     texts = [None, "", "short", "short", "a" * 700, "ab" * 300, "é" * 49 + "x", passage[:100]]
     texts += [passage[:99] + "!", passage[:60], passage[60:], prose(1, 25_000), prose(1, 24_000)]
     texts += [prose(n, 9) + passage[draw.randrange(60) :] + prose(-n, 3) for n in range(2, 60)]
+    texts += [f"x{'-' * 200_000}y{'abc' * 900}z{'abc' * 30}", passage[:40] * 400]
     texts += ["".join(draw.choices("ab", k=300)) for _ in range(5)] + texts[4:9]
     by_id = dict(zip(draw.sample(range(-(2**62), 2**62 - 1), len(texts)), texts))
     first_id = next(iter(by_id))

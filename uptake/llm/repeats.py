@@ -10,7 +10,8 @@ sorted alone. Consecutive windows with one anchor travel together as a *segment*
 3. Equal windows are neighbours in a shard's suffix array, which gives the first place of each.
 4. A document loses the windows of step 1 that are not such a first place.
 
-Hashes only decide which bytes meet; whether windows are equal is decided on the bytes.
+These hashes only decide which bytes meet; whether windows are equal is decided on the bytes. Later
+copies of a whole text, known by their SHA-256, can hold no first place and skip steps 1 to 3.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ from uptake.operators.distribution import lookup
 SEGMENTS_PER_ANCHOR = 128
 SEGMENTS_PER_ARRAY = 256
 WINDOWS_AT_ONCE = 2**15
+NO_LEAD = -1
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -67,7 +69,7 @@ def remove_repeats(
     )
     segments = stored(segments, "segments")
     firsts = (
-        _shards(segments, length, places, segments_per_anchor)
+        _shards(segments.where(F.col("lead") != NO_LEAD), length, places, segments_per_anchor)
         .repartition("shard")
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_first_places, length=length), "doc_id long, start int, windows int")
@@ -114,9 +116,26 @@ def _segments(texts: list[bytes], length: int, anchor_size: int) -> Records:
     text = np.searchsorted(origins[:-1], anchors, "right") - 1
     starts = np.maximum(firsts, origins[text])
     ends = np.minimum(np.append(firsts[1:], len(data)), origins[text + 1] - length + 1)
-    columns = {"start": starts - origins[text], "windows": ends - starts, "lead": anchors - starts}
-    inside = ends > starts
-    return {name: values[inside] for name, values in {"key": keys, "text": text, **columns}.items()}
+    found = dict(key=keys, text=text, start=starts, windows=ends - starts, lead=anchors - starts)
+    found = _fold_echoes(data, {name: v[ends > starts] for name, v in found.items()}, length)
+    return found | {"start": found["start"] - origins[found["text"]]}
+
+
+def _fold_echoes(data: bytes, segments: dict[str, np.ndarray], length: int) -> dict:
+    """Make one segment, without a lead, of a long row of them that each equal the one before.
+
+    A text with a short period would otherwise give a segment for every few bytes.
+    """
+    start, windows, lead = segments["start"], segments["windows"], segments["lead"]
+    differs = np.any([arrays.changes(segments[name]) for name in ("key", "text", "windows")], 0)
+    heads, keep = np.append(np.flatnonzero(differs), len(start)), np.ones(len(start), bool)
+    for row in np.flatnonzero(np.diff(heads) > 2 * length):
+        # The last windows of a row reach beyond the periodic stretch.
+        first, end = heads[row] + 1, heads[row + 1] - length
+        low, high, period = start[first], start[end] + length - 1, windows[first]
+        if data[low:high] == data[low - period : high - period]:
+            windows[first], lead[first], keep[first + 1 : end] = start[end] - low, NO_LEAD, False
+    return {name: values[keep] for name, values in segments.items()}
 
 
 def _with_bytes(mark: Column, length: int) -> Column:
