@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from uptake.operators.distribution import cached
 from uptake.sources import metric_files
-from uptake.sources.filesystem import Folder
+from uptake.sources.filesystem import Folder, open_in_task
 from uptake.sources.metric_files import FILES, FileChoice
 from uptake.sources.point_store import with_day
 from uptake.sources.tables import Batch, Table
@@ -62,7 +62,11 @@ class _WaitingFiles(DataSourceStreamReader):
         return [InputPartition(end["files"])]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        return map(tuple, partition.value)
+        """Leaves out what has been moved away since the listing, by this job or by its sender."""
+        files, location = open_in_task(self.folder)
+        for name, size, modified in partition.value:
+            if files.get_file_info(f"{location}/{name}").is_file:
+                yield name, size, modified
 
 
 def watch_folder(
