@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.llm.corpus import lower_ascii
-from uptake.operators.distribution import cached
+from uptake.operators.distribution import cached, evaluate_once
 
 FEATURES = 2**15
 GRAM_SIZES = (3, 4, 5)
@@ -84,10 +84,11 @@ def judge(pages: DataFrame, rules: Sequence[Rule], weights: Sequence[float]) ->
     fitting = map(if_it_fits, sorted(rules, key=lambda rule: -len(rule.host + rule.path)))
     learned = F.when(F.col("score") > 0.5, "block").otherwise("allow")
     verdict = F.coalesce("ruling.verdict", learned).alias("verdict")
+    # Rows held in memory would otherwise be scored before the weights are folded into a constant.
     return (
-        _with_parts(pages, F.col("page_id"))
+        evaluate_once(_with_parts(pages, F.col("page_id")), features=_features())
         .withColumn("ruling", F.coalesce(*fitting, ruling))
-        .withColumn("score", _probability(_features(), weights))
+        .withColumn("score", _probability(F.col("features"), weights))
         .select("page_id", "host", "path", "ruling.rule", verdict, "score")
     )
 
