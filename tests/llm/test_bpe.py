@@ -76,11 +76,12 @@ def test_bytes_that_are_no_text_survive(encoder, vocabulary):
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     rows = [(0, None), (1, ""), *[(2, "<|endoftext|>")] * 2, (None, prose(1, 30_000))]
-    encoded = bpe.encode(documents_of(spark, rows), vocabulary)
-    found = encoded.withColumn("decoded", bpe.decode(encoded.ids, vocabulary))
+    encoded = queries.tokenized(documents_of(spark, rows))
+    found = encoded.select("doc_id", "ids", bpe.decode(encoded.ids, vocabulary))
     assert found.collect() == [(n, library(text or ""), (text or "").encode()) for n, text in rows]
-    assert "Exchange" not in physical_plan(found)
-    assert bpe.encode(documents_of(spark, []), vocabulary).collect() == []
+    plan = physical_plan(encoded)
+    assert "Exchange" not in plan and plan.count("EvalPython") == plan.count("token_ids(") == 1
+    assert queries.tokenized(documents_of(spark, [])).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):

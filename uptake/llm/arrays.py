@@ -65,12 +65,12 @@ def split_words(texts: Sequence[bytes], table: bytes) -> Words:
     return Words(data, origins, np.searchsorted(starts, origins), starts, ends)
 
 
-def text_groups(column: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
+def text_groups(column: pa.Array, limit: int = GROUP_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """A column of bytes without nulls as small groups of whole texts, each with its rows."""
     texts, first, size = column.to_pylist(), 0, 0
     for end, text in enumerate(texts, 1):
         size += len(text)
-        if size >= GROUP_BYTES or end == len(texts):
+        if size >= limit or end == len(texts):
             yield slice(first, end), texts[first:end]
             first, size = end, 0
 

@@ -6,8 +6,10 @@ before it. A table of these last tokens holds the encoding of every prefix. Appe
 extends the table, and an edit leaves it valid up to the first changed byte.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -15,17 +17,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from uptake.llm.arrays import changes, offsets_of
-from uptake.llm.corpus import text_bytes
+from uptake.llm.arrays import changes, offsets_of, text_groups
 from uptake.llm.vocabulary import Vocabulary
 
 # How the public 50k byte-level vocabularies split a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PAIRS = 2**18
+REMEMBERED_PAIRS = 2**17
+BYTES_AT_ONCE, IDS_AT_ONCE = 2**22, 2**17
 # Fewer pieces than this are extended one by one, which is then cheaper than a step on arrays.
 PIECES_IN_STEP = 64
 
@@ -186,41 +188,70 @@ def _is_border(before, after):
     return (after == ord(" ")) & (before > ord(" ")) & (before <= ord("~"))
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row for each input row: `doc_id` and the token `ids` of its whole text.
+def encode(text: Column, vocabulary: Vocabulary) -> Column:
+    """The token ids of a text, given as a string or as bytes.
 
-    Null and empty texts have no ids, and no text is read as a special token. Repeated rows and rows
-    without an id are encoded like any other. Other columns are ignored, and nothing is shuffled.
+    Null and empty texts have no ids, texts of any length are encoded whole, and no text is read as
+    a special token. A row's ids depend on its own text alone, so nothing is shuffled.
     """
+    encoders: list[Encoder] = []
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
-        for batch in batches:
-            ids = encoder.encode(batch["text"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+    @F.arrow_udf("array<int>")
+    def token_ids(texts: pa.Array) -> pa.Array:
+        if not encoders:
+            encoders.append(Encoder(vocabulary))
+        groups = text_groups(texts, BYTES_AT_ONCE)
+        return pa.concat_arrays([encoders[0].encode(group) for _, group in groups])
 
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id long, ids array<int>")
+    return token_ids(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; null if it is null or has an unknown id."""
-    return spell(ids, vocabulary.tokens)
+    tokens = pa.array(vocabulary.tokens, pa.binary())
 
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(_spelled(lists, tokens, b"")))
 
-def spell(ids: Column, spellings: Sequence[bytes | None], separator: bytes = b"") -> Column:
-    """Look up each id of an array in a list of byte strings, and join these."""
-    table = pa.array([*spellings, None], pa.binary())
+    return decoded(ids)
 
-    @F.arrow_udf("binary")
-    def spelled(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        parts = table.take(np.where(numbers < 0, len(table) - 1, numbers.clip(max=len(table) - 1)))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        nested = pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null())
-        return pc.binary_join(nested, pa.scalar(separator))
-
-    return spelled(ids)
+
+def with_digests(ids: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of the `ids` from `encode` with what it takes to check them.
+
+    That is `n_tokens`, and the SHA-256 of the ids as decimals joined by commas and of the bytes
+    that they decode to. Applied straight to `encode`, it runs in the same Python process.
+    """
+    tokens = pa.array(vocabulary.tokens, pa.binary())
+    decimals = pa.array([b"%d" % rank for rank in range(len(tokens))])
+
+    def digests(groups: Iterator[pa.BinaryArray]) -> pa.Array:
+        return pa.array(sha256(text).hexdigest() for group in groups for text in group.to_pylist())
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>")
+    def described(lists: pa.Array) -> pa.Array:
+        columns = {
+            "n_tokens": lists.value_lengths().cast(pa.int64()),
+            "ids_sha256": digests(_spelled(lists, decimals, b",")),
+            "decoded_sha256": digests(_spelled(lists, tokens, b"")),
+            "ids": lists,
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    return described(ids)
+
+
+def _spelled(lists: pa.ListArray, table: pa.Array, separator: bytes) -> Iterator[pa.BinaryArray]:
+    """Look up the ids of each list in a table and join what is found, a few lists at a time."""
+    cuts = np.flatnonzero(changes(lists.offsets.to_numpy()[:-1] // IDS_AT_ONCE))
+    for first, end in pairwise([*cuts, len(lists)]):
+        some = lists[first:end]
+        ids = some.flatten().fill_null(-1).to_numpy()
+        found = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
+        offsets = offsets_of(some.value_lengths().fill_null(0).to_numpy())
+        nested = pa.ListArray.from_arrays(offsets, found, mask=some.is_null())
+        yield pc.binary_join(nested, pa.scalar(separator))
 
 
 def _cut_at_borders(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:

@@ -114,17 +114,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token `ids` with their count and digests. The folder defaults to $TOKENIZER_DIR."""
+    """One row for each input row: `doc_id`, and its token `ids` with their count and digests.
+
+    A null text is empty. Repeated rows and rows without an id are encoded like any other, and other
+    columns are ignored. The folder of the rank file defaults to $TOKENIZER_DIR.
+    """
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     vocabulary = Vocabulary.from_file(folder / RANK_FILE)
-    decimals = [b"%d" % rank for rank in range(len(vocabulary.tokens))]
-    return bpe.encode(documents, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.spell(F.col("ids"), decimals, b","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
-        "ids",
-    )
+    encoded = bpe.with_digests(bpe.encode(F.col("text"), vocabulary), vocabulary)
+    return documents.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
