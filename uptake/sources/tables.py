@@ -84,8 +84,11 @@ class Table:
 
     def parts(self, partitions: Collection[str] | None = None) -> list[Part]:
         """The folders that hold some or all partitions now, oldest first."""
-        replaced = {part for parts in self._notes().values() for part in parts}
-        present = (part for part in self.parts_of("*") if part not in replaced)
+        rewrites = None
+        # A listing is repeated if a rewrite has appeared or finished while it was made.
+        while rewrites != (rewrites := self.folder.matching(f"write=rewrite-*/{NOTE}*")):
+            replaced = {part for parts in self._notes().values() for part in parts}
+            present = [part for part in self.parts_of("*") if part not in replaced]
         return [part for part in present if partitions is None or part.partition in partitions]
 
     def parts_of(self, write: Batch | str) -> list[Part]:
@@ -191,8 +194,11 @@ class Table:
         counted = Observation()
         writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**self.options)
         with self.folder.draft() as draft:
-            path = self.folder / f"{draft}/written={written or time.time_ns() // 1000}"
+            path = self.folder / f"{draft}/rows"
             writer.save(path, self.file_format, partitionBy=self.partition_by)
+            # The time is that of appearing, so a slow write is not older than what it overrides.
+            dated = f"written={written or time.time_ns() // 1000}"
+            self.folder.rename(f"{draft}/rows", f"{draft}/{dated}")
             if replaces:
                 self.folder.write_text(f"{draft}/{NOTE}", "\n".join(p.path for p in replaces))
                 self.retire(())
