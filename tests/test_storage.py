@@ -5,6 +5,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.sql import functions as F
 
 from tests.support import MONDAY, at, feed_of, log_of, payload, point, rows_of, rows_scanned, table
@@ -13,7 +14,7 @@ from uptake.plans import ingest, maintenance
 from uptake.plans.retention import TieredStore
 from uptake.schemas import POINTS
 from uptake.sources.feed import Feed, PublishError, from_kafka
-from uptake.sources.filesystem import scratch_folder
+from uptake.sources.filesystem import Folder, scratch_folder
 from uptake.sources.keyed_tables import ROWS_PER_PAGE, KeyedTable, open_stored
 from uptake.sources.point_store import PointStore
 from uptake.sources.tables import Batch, Table, WriteConflict
@@ -153,6 +154,21 @@ def test_kafka_records_become_messages_in_the_order_of_their_offsets(spark):
     assert [row[1:3] for row in found] == [("", None), ("a", "1"), ("a", "2")]
 
 
+def test_a_listing_costs_the_same_calls_however_long_it_is(spark, tmp_path, monkeypatch):
+    folder, calls, call = Folder(spark, tmp_path), [], JavaMember.__call__
+    monkeypatch.setattr(JavaMember, "__call__", lambda *args: calls.append(1) or call(*args))
+
+    def calls_to_list(names):
+        for name in names:
+            (tmp_path / name).mkdir(exist_ok=True)
+        calls.clear()
+        assert folder.names() == folder.matching("*") == sorted(names)
+        return len(calls)
+
+    odd = ["a,b", "é %41", "two\nlines"]
+    assert calls_to_list([]) <= calls_to_list(odd) == calls_to_list([*odd, *map(str, range(500))])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -18,7 +18,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -27,6 +28,13 @@ class Folder:
     def _resolve(self, name: str):
         return self._to_path(self / name)
 
+    def _paths_in(self, listing) -> list[str]:
+        """The paths of a listing. They leave the JVM as one text, since every call is slow."""
+        if not listing:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
     @property
     def qualified(self) -> str:
         """The folder's absolute path with its scheme, which means the same on every machine."""
@@ -44,7 +52,8 @@ class Folder:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         if not self.exists(name):
             return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name)))
+        paths = self._paths_in(self._files.listStatus(self._resolve(name)))
+        found = (path.rpartition("/")[2] for path in paths)
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
     def file_sizes(self) -> dict[str, int]:
@@ -54,9 +63,9 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted relative paths that fit a glob of one or more levels."""
-        found = self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or ()
+        found = self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
         levels = pattern.count("/") + 1
-        return sorted("/".join(entry.getPath().toString().split("/")[-levels:]) for entry in found)
+        return sorted("/".join(path.split("/")[-levels:]) for path in self._paths_in(found))
 
     def rename(self, old: str, new: str) -> None:
         """Rename a file or folder. It is no error if another job has just done the same."""
