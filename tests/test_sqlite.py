@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows, physical_plan, rows_of
 from uptake.operators.usage import latest_weeks
 from uptake.plans.refresh import import_countme, scan_countme
-from uptake.sources.sqlite import read_sqlite
+from uptake.sources.sqlite import HANDOUT_SETTING, read_sqlite
 
 COLUMNS = "os_name TEXT, repo_tag TEXT, weeknum INTEGER, hits INTEGER"
 ROWS = [("\tÉ 系统\r\n", "epel-9", 1, 2**62), (None, None, None, None), *[("", " ", 2, 0)] * 2]
@@ -64,6 +64,15 @@ def test_one_file_on_other_storage_is_read_in_several_slices(spark, tmp_path):
     assert hits == tuple(range(2000)) and len(set(tasks)) > 1
 
 
+def test_only_mounted_files_may_be_too_large_to_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("uptake.sources.sqlite.HANDOUT_LIMIT_BYTES", 1000)
+    path = database(tmp_path / "large.db", ROWS)
+    with pytest.raises(ValueError, match=HANDOUT_SETTING):
+        scan_countme(spark, [f"viewfs://remote{path}"])
+    assert not any(name.endswith("large.db") for name in spark.sparkContext.listFiles)
+    assert scan_countme(spark, [path]).count() == len(ROWS)
+
+
 def test_the_newest_week_prunes_the_imported_table(spark, tmp_path):
     copy = import_countme(spark, [database(tmp_path / "a.db", ROWS)], tmp_path / "copy")
     filters = physical_plan(latest_weeks(copy.read())).partition("PartitionFilters")[2]

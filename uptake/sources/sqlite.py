@@ -6,7 +6,7 @@ import shutil
 import sqlite3
 import urllib.request
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing
 from urllib.parse import quote
 
@@ -25,6 +25,9 @@ ROWS_PER_BATCH = 20_000
 DOWNLOAD_TIMEOUT_SECONDS = 60
 MOUNTED = "file:"
 
+# How much of its disk an executor may give to the databases of one read.
+HANDOUT_SETTING, HANDOUT_LIMIT_BYTES = "spark.uptake.sqlite.handoutLimitBytes", 8 * 2**30
+
 
 def read_sqlite(
     spark: SparkSession,
@@ -40,15 +43,13 @@ def read_sqlite(
 
     Every file is read in slices of row ids by many tasks, and none is held in memory. SQLite must
     seek in its file, so Spark hands the executors those that they have not mounted. These need
-    room on each executor's disk and names that differ.
+    names that differ, and must together be within HANDOUT_SETTING. Mounted files have no limit.
     """
     if not files:
         raise ValueError("no database files were given")
     layout = to_arrow_schema(StructType.fromDDL(schema))
     paths, sizes = zip(*(found for name in files for found in _databases_at(spark, name)))
-    for path in paths:
-        if not path.startswith(MOUNTED):
-            spark.sparkContext.addFile(quote(path, safe="/:@"))
+    _hand_out(spark, {p: size for p, size in zip(paths, sizes) if not p.startswith(MOUNTED)})
 
     def read(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, size, number in (row.values() for batch in slices for row in batch.to_pylist()):
@@ -74,6 +75,18 @@ def _databases_at(spark: SparkSession, name: str) -> list[tuple[str, int]]:
     raise FileNotFoundError(f"there is no database file in {name}")
 
 
+def _hand_out(spark: SparkSession, sizes: Mapping[str, int]) -> None:
+    """Give every executor a copy of some files, if they are small enough for that."""
+    limit = int(spark.conf.get(HANDOUT_SETTING, str(HANDOUT_LIMIT_BYTES)))
+    if (total := sum(sizes.values())) > limit:
+        raise ValueError(
+            f"{total} bytes of databases are too many to copy to every executor: mount their"
+            f" storage on the executors and give {MOUNTED} paths, or raise {HANDOUT_SETTING}"
+        )
+    for path in sizes:
+        spark.sparkContext.addFile(quote(path, safe="/:@"))
+
+
 def _download(spark: SparkSession, url: str) -> str:
     """Let a task stream a file to shared storage, and return its path."""
     path = f"{scratch_folder(spark, 'download').qualified}/{uuid.uuid4().hex}.db"
