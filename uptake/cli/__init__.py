@@ -7,23 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from uptake.cli import batch, streams, summaries
-from uptake.cli.options import assignment
+from uptake.cli.options import Command, assignment
 from uptake.session import build_session, configure
 
 COMMANDS = (*batch.COMMANDS, *summaries.COMMANDS, *streams.COMMANDS)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(
-        prog="uptake", description="Adoption and community metrics for software projects."
-    )
+def build_parser(
+    program: str, description: str, commands: Sequence[Command]
+) -> argparse.ArgumentParser:
+    """The parser for a program's subcommands and the options of its Spark session."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
     parser.add_argument(
         "--conf", type=assignment, action="append", default=[], help="a Spark setting, NAME=VALUE"
     )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         summary = command.run.__doc__
         subparser = subcommands.add_parser(command.name, help=summary, description=summary)
         subparser.set_defaults(run=command.run)
@@ -34,7 +34,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one subcommand, in the given session or in a new one that is stopped afterwards."""
-    args = build_parser().parse_args(argv)
+    description = "Adoption and community metrics for software projects."
+    run_command(build_parser("uptake", description, COMMANDS).parse_args(argv), spark)
+
+
+def run_command(args: argparse.Namespace, spark: SparkSession | None = None) -> None:
+    """Run the subcommand that a parser from `build_parser` has read."""
     if spark is not None:
         args.run(configure(spark), args)
         return
