@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import sys
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,11 @@ from hypothesis import strategies as st
 from tests.llm.support import documents_of, prose, sample_texts
 from tests.support import evaluate, physical_plan, rows_of
 from uptake.llm import bpe, queries
+from uptake.llm.splitting import SPLIT_PATTERN, splitter
 from uptake.llm.vocabulary import Vocabulary
 
 BITS = [*" \n\x1c\xa0'aé字🙂1=", "  ", "\r\n", "ll", "'s", "the"]
-TEXTS = st.lists(st.sampled_from(BITS)).map("".join) | st.text(st.characters(max_codepoint=0x52F))
+TEXTS = st.lists(st.sampled_from(BITS)).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +31,8 @@ def encoder(vocabulary):
     return bpe.Encoder(vocabulary)
 
 
-def library_for(ranks):
-    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+def library_for(ranks, pattern=SPLIT_PATTERN):
+    options = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -63,6 +65,20 @@ def test_many_pieces_in_step_and_the_longest_alone(encoder, library):
     assert encoder.encode([t.encode() for t in texts]).to_pylist() == list(map(library, texts))
 
 
+@pytest.mark.parametrize(("category", "member"), [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_character_is_in_the_class_that_the_library_gives_it(category, member):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    matched_bytes = library_for({bytes([byte]): byte for byte in range(256)}, category)
+    first_piece = splitter().match
+    joined = [other for other in characters if first_piece(member + other).end() == 2]
+    assert set(joined) == set(bytes(matched_bytes(characters)).decode())
+
+
+def test_characters_after_unicode_16_are_symbols(encoder, library):
+    texts = [f"a{new}'s 1{new}2 {new}." for new in "\u088f\ua7ce\U00011de0\U000323b0"]
+    assert encoder.encode([t.encode() for t in texts]).to_pylist() == list(map(library, texts))
+
+
 def test_a_token_that_merging_cannot_reach_spells_only_a_whole_piece():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"xyz": 257, b"abab": 258}
     encoder, text = bpe.Encoder(Vocabulary(ranks)), "xyz,xyzab ababab"

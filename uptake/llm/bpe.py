@@ -16,16 +16,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from uptake.llm.arrays import changes, offsets_of, text_groups
+from uptake.llm.splitting import splitter
 from uptake.llm.vocabulary import Vocabulary
 
-# How the public 50k byte-level vocabularies split a text into pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 REMEMBERED_PAIRS = 2**17
 BYTES_AT_ONCE, IDS_AT_ONCE = 2**22, 2**17
 # Fewer pieces than this are extended one by one, which is then cheaper than a step on arrays.
@@ -37,7 +34,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.reach = vocabulary, max(vocabulary.sizes)
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split = splitter().findall
         self.fits = lru_cache(REMEMBERED_PAIRS)(vocabulary.stay_apart)
         self.moves = pd.Index(np.fromiter(vocabulary.moves, np.int64))
         self.targets = np.fromiter(vocabulary.moves.values(), np.int64)
