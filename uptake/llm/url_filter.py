@@ -31,6 +31,12 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    @classmethod
+    def parse(cls, verdict: str, text: str) -> "Rule":
+        """A rule written like `example.com/en/`. A host alone stands for all its paths."""
+        host, slash, path = text.partition("/")
+        return cls(verdict, host.encode().lower().decode(), slash + path)
+
 
 def starter_labels(spark: SparkSession) -> DataFrame:
     """The bundled table of invented `url` examples, with `blocked` 1 for spam, ads and the like."""
