@@ -15,18 +15,33 @@ from uptake.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reach their language's toxicity threshold."""
+    """Drop the documents that reach their language's toxicity threshold.
+
+    Whole texts are scored, a null one as empty. A null language has the default threshold, and a
+    score that ties with it is dropped. Repeated rows and rows without an id are judged one by one.
+    Further columns pass through, and an empty table stays empty.
+    """
     return queries.toxicity_model(docs, corpus.read(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep the row with the largest id."""
+    """Of texts that are equal but for the case of A to Z, keep the row with the largest id.
+
+    Whole texts are compared, and a null one equals the empty one. Of repeated rows one stays; a row
+    without an id stays only if no equal text has one. Further columns pass through, and an empty
+    table stays empty.
+    """
     corpus.prepare(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of close SimHash fingerprints, keep the row with the smallest id."""
+    """Of each group of close SimHash fingerprints, keep the row with the smallest id.
+
+    Whole texts are fingerprinted; null and blank ones have fingerprint zero. Of rows that tie one
+    stays, and a row without an id stays only if its group has none. Further columns pass through,
+    and an empty table stays empty.
+    """
     corpus.prepare(spark)
     return simhash.drop_near_duplicates(
         docs, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_DISTANCE
@@ -34,13 +49,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mixture. A document of a scarce source has one row for each epoch it is in."""
+    """Draw the mixture. A document of a scarce source has one row for each epoch it is in.
+
+    Whole texts are counted, a null one as no tokens. A null language or source is a node of its
+    own. Rows of one leaf that share an id are drawn together, and a row without one by its text.
+    Further columns pass through, and an empty table stays empty.
+    """
     corpus.prepare(spark)
     return mixing.mix(docs, queries.RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its token ids, with digests of them and of what they decode to."""
+    """Give each row its token ids, with digests of them and of what they decode to.
+
+    Whole texts are encoded; null and empty ones have no ids. Repeated rows and rows without an id
+    each get their row. Further columns are left out, and an empty table stays empty.
+    """
     corpus.prepare(spark)
     return queries.tokenized(docs)
 
