@@ -15,6 +15,8 @@ from uptake.operators.distribution import lookup
 
 SAMPLE_TEXTS_PER_LABEL = 5000
 SAMPLE_BYTES_PER_LABEL = 24 * 2**20
+# The sample is fetched in this many parts, one after another.
+SAMPLE_PARTS = 12
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
@@ -116,15 +118,22 @@ def _fit(
         .where(F.col("used") <= sample_bytes)
     )
     sample = keyed.join(F.broadcast(chosen.select("draw")), "draw").select("draw", "toxic", "text")
-    sample = sample.dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    texts = [r for _, group in text_groups(sample["text"]) for r in convolution.word_rows(group)]
-    labels = sample["toxic"].to_numpy()
+    texts, labels = _fetch_examples(sample.dropDuplicates(["draw"]))
     network = convolution.fit(texts, labels, seed)
     if 0 < (toxic := labels.sum()) < len(labels):
         network.intercept += log(available[1] / toxic) - log(available[0] / (len(labels) - toxic))
     return network
 
 
+def _fetch_examples(sample: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sample's word rows and labels in the order of its draws. No text is held for long."""
+    examples = sorted(
+        (row.draw, row.toxic, *convolution.word_rows([row.text]))
+        for row in sample.repartition(SAMPLE_PARTS, "toxic", "draw").toLocalIterator()
+    )
+    return [rows for *_, rows in examples], np.array([toxic for _, toxic, _ in examples], int)
+
+
 def _score(network: convolution.Network, text: Column) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
