@@ -8,7 +8,7 @@ import xxhash
 
 from tests.llm.support import documents_of, prose, sample_texts
 from tests.support import in_order, rows_of, table
-from uptake.llm import queries, simhash
+from uptake.llm import corpus, queries, simhash
 from uptake.llm.components import component_roots
 
 
@@ -74,6 +74,16 @@ def test_odd_rows(spark):
     assert rows_of(simhash.drop_near_duplicates(documents)) == rows_of(documents_of(spark, kept))
 
 
+def test_repeated_rows_are_reduced_before_they_are_shuffled_to_the_join(spark):
+    rows = [(1, prose(1, 50)), (2, prose(2, 50))]
+    with corpus.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(documents_of(spark, rows * 200 + [(3, rows[0][1])]))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("partial_first")
+        assert plan.count("Exchange") == 2
+        assert rows_of(kept) == rows_of(documents_of(spark, rows))
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(documents_of(spark, [])).collect() == []
 

@@ -101,7 +101,8 @@ def near_duplicate_groups(
     texts of any length count in full. Repeated rows each get their row. A row without an id links
     others but names no component. Columns other than `doc_id` and `text` are ignored.
     """
-    rows, groups = _grouped(documents, shingle_words, max_distance)
+    rows, rooted = _rooted(documents, shingle_words, max_distance)
+    groups = lookup(rooted.drop("first"), _first_rows(rooted), "root", "fingerprint").drop("root")
     return lookup(rows, groups, "fingerprint", "doc_id").select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
     )
@@ -110,10 +111,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: one that has the group's smallest id."""
-    _, groups = _grouped(documents, shingle_words, max_distance)
+    """Exactly one row of each group, with all its columns: one that has the group's smallest id.
+
+    Repeated rows and the members of a group are reduced in their tasks before the two are joined,
+    so each side of the join has one row for each key, however large a group is.
+    """
+    _, rooted = _rooted(documents, shingle_words, max_distance)
+    # A struct would be cast for the join, and the texts shuffled a second time.
+    key = F.concat_ws(":", "first.content", "first.doc_id").alias("key")
+    staying = stored(_first_rows(rooted).select(key), "first-rows")
     rows = documents.select(_identity().alias("first"), F.struct("*").alias("row"))
-    return rows.join(groups, "first", "left_semi").dropDuplicates(["first"]).select("row.*")
+    distinct = rows.select(key, "row").dropDuplicates(["key"])
+    return distinct.join(staying, "key", "left_semi").select("row.*")
 
 
 def _identity() -> Column:
@@ -123,10 +132,15 @@ def _identity() -> Column:
     )
 
 
-def _grouped(
+def _first_rows(rooted: DataFrame) -> DataFrame:
+    """For each `root`, the identity of the `first` row of its group."""
+    return rooted.groupBy("root").agg(F.min("first").alias("first"))
+
+
+def _rooted(
     documents: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows' fingerprints, and for each distinct one the identity of its group's `first` row."""
+    """The rows' fingerprints, and for each distinct one its `first` row and its group's `root`."""
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("shingles need a word at least, and the distance cannot be negative")
     hashed = fingerprint(text_bytes(), shingle_words).alias("fingerprint")
@@ -136,5 +150,4 @@ def _grouped(
     roots = component_roots(close_links(distinct, max_distance)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "roots")
-    groups = lookup(rooted.drop("first"), rooted.groupBy("root").agg(first), "root", "fingerprint")
-    return rows.drop("first"), groups.drop("root")
+    return rows.drop("first"), rooted
