@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents_of, prose
 from tests.support import rows_of, table
@@ -43,6 +44,21 @@ def test_without_examples_nothing_is_rejected(spark):
     assert untrained.drop_toxic(documents_of(spark, [(1, "grobnik")])).count() == 1
 
 
+def test_training_reads_the_corpus_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted_text(number):
+        reads.add(1)
+        return f"text {number}"
+
+    documents = spark.range(20).select(
+        F.col("id").alias("doc_id"), counted_text("id").alias("text"), F.lit("en").alias("lang")
+    )
+    toxicity.train(documents, labels_of(spark, [(n, n % 2) for n in range(20)]))
+    assert reads.value == 20
+
+
 def test_wider_filters_learn_the_order_of_words():
     def examples(numbers):
         phrases = ["fine very bad not", "very not bad fine"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators.distribution import lookup, materialize
 from uptake.session import configure
+from uptake.sources.filesystem import scratch_folder
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -61,6 +62,17 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+@contextmanager
+def held(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `stored`, for bulky rows: their files are removed again when the block ends."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, purpose)
+    with folder.draft() as draft:
+        path = folder / f"{draft}/rows"
+        with settings(spark, STORING_SETTINGS):
+            rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8 bytes; null is empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")

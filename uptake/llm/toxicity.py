@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from uptake.llm import convolution
 from uptake.llm.arrays import text_groups
-from uptake.llm.corpus import stored, text_bytes
+from uptake.llm.corpus import held, stored, text_bytes
 from uptake.operators.distribution import lookup
 
 SAMPLE_TEXTS_PER_LABEL = 5000
@@ -66,14 +66,16 @@ def train(
     The network is fitted on a seeded sample of whole texts: for each label at most `sample_texts`,
     of `sample_bytes` in all. Thresholds are then calibrated on all labelled documents. Null labels
     are ignored, and of conflicting ones 1 counts. Without toxic examples nothing is rejected.
+
+    The corpus is read and joined once; sampling and calibration read only its labelled part.
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     known = stored(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")), "labels")
     texts = documents.select("doc_id", "lang", text_bytes().alias("text"))
-    labelled = lookup(texts, known, "doc_id", "text", "inner")
-    network = _fit(labelled, sample_texts, sample_bytes, seed)
-    scored = labelled.select("lang", "toxic", _score(network, F.col("text")).alias("score"))
-    return ToxicityModel(network, stored(calibrate(scored), "thresholds"))
+    with held(lookup(texts, known, "doc_id", "text", "inner"), "labelled") as labelled:
+        network = _fit(labelled, sample_texts, sample_bytes, seed)
+        scored = labelled.select("lang", "toxic", _score(network, F.col("text")).alias("score"))
+        return ToxicityModel(network, stored(calibrate(scored), "thresholds"))
 
 
 def calibrate(scored: DataFrame) -> DataFrame:
