@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import documents_of, prose, sample_texts
-from tests.support import evaluate, physical_plan, rows_of
+from tests.support import evaluate, physical_plan, rows_of, table
 from uptake.llm import bpe, queries
 from uptake.llm.splitting import SPLIT_PATTERN, splitter
 from uptake.llm.vocabulary import Vocabulary
@@ -58,6 +58,34 @@ def test_an_edit_keeps_the_tables_of_other_words(encoder):
     assert [old is new for old, new in zip(before, draft.tables)] == [True, True, False, True, True]
 
 
+def test_a_column_of_ids_is_edited_as_if_it_were_encoded_anew(spark, vocabulary, library):
+    draw, rows, expected = random.Random(2), [], []
+    texts = ["".join(draw.choices(BITS, k=draw.randrange(30))) for _ in range(3000)]
+    for text in [*texts, prose(1, 30_000)]:
+        start, end = sorted(draw.randint(0, len(text)) for _ in range(2))
+        new = "".join(draw.choices(BITS, k=draw.randrange(4)))
+        rows.append((library(text), len(text[:start].encode()), len(text[:end].encode()), new))
+        expected.append((library(text[:start] + new + text[end:]), library(text + new)))
+    edits = table(spark, "ids array<int>, start int, end int, new string", rows).coalesce(1)
+    edited = bpe.edit(edits.ids, edits.start, edits.end, edits.new, vocabulary)
+    assert edits.select(edited, bpe.append(edits.ids, edits.new, vocabulary)).collect() == expected
+
+
+def test_odd_edits_and_that_distant_ids_are_left_alone(spark, vocabulary, library):
+    letters, word = library("o") + library("n") + library("e"), library("one")
+    cases = [
+        ((letters + library(" two three"), 9, 10, "H"), letters + library(" two tHree")),
+        ((word, 1, None, None), library("o")),
+        (([], None, None, None), []),
+        *(((ids, 0, 0, "x"), None) for ids in (None, [None], [-1], [10**6])),
+        *(((word, *bounds, "x"), None) for bounds in ((-1, 0), (2, 1), (0, 4))),
+    ]
+    rows, expected = zip(*cases)
+    edits = table(spark, "ids array<int>, start int, end int, new string", rows).coalesce(1)
+    found = edits.select(bpe.edit(edits.ids, edits.start, edits.end, edits.new, vocabulary))
+    assert tuple(row[0] for row in found.collect()) == expected
+
+
 def test_many_pieces_in_step_and_the_longest_alone(encoder, library):
     draw = random.Random(1)
     texts = ["".join(draw.choices(BITS, k=draw.randrange(40))) for _ in range(2000)]

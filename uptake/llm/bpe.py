@@ -11,6 +11,7 @@ from functools import lru_cache
 from hashlib import sha256
 from itertools import pairwise
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -203,6 +204,74 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     return token_ids(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
+def append(ids: Column, text: Column, vocabulary: Vocabulary) -> Column:
+    """The ids of an encoded text with more text at its end. Only its last word is encoded again."""
+    return edit(ids, F.lit(None), F.lit(None), text, vocabulary)
+
+
+def edit(ids: Column, start: Column, end: Column, text: Column, vocabulary: Vocabulary) -> Column:
+    """The ids of an encoded text with `text` in place of its bytes from `start` up to `end`.
+
+    Only the words around the range are encoded again, yet for ids that came from `encode` the
+    result is the encoding of the whole new text. A null text is empty, and a null bound is the end.
+    The result is null if the ids are null or unknown, or if the range is not within their bytes.
+    """
+    encoders: list[Encoder] = []
+
+    @F.arrow_udf("array<int>")
+    def edited(lists: pa.Array, starts: pa.Array, ends: pa.Array, texts: pa.Array) -> pa.Array:
+        if not encoders:
+            encoders.append(Encoder(vocabulary))
+        rows = zip(lists, starts.to_pylist(), ends.to_pylist(), texts.to_pylist())
+        splices = [_splice(encoders[0], own.values, *change) for own, *change in rows]
+        words = pa.array([splice.words if splice else b"" for splice in splices], pa.binary())
+        groups = text_groups(words, BYTES_AT_ONCE)
+        middles = (new.values for _, group in groups for new in encoders[0].encode(group))
+        joined = [
+            np.concatenate([splice.before, middle, splice.after]) if splice else None
+            for splice, middle in zip(splices, middles)
+        ]
+        return pa.array(joined, pa.list_(pa.int32()))
+
+    new = F.coalesce(text.cast("binary"), F.lit(b""))
+    return edited(ids.cast("array<int>"), start.cast("long"), end.cast("long"), new)
+
+
+class _Splice(NamedTuple):
+    """The changed words of a text, and the ids on either side of them that stay."""
+
+    before: np.ndarray
+    words: bytes
+    after: np.ndarray
+
+
+def _splice(
+    encoder: Encoder, listed: pa.Array | None, start: int | None, end: int | None, text: bytes
+) -> _Splice | None:
+    """Cut ids at the nearest word borders that an edit leaves alone; None if it cannot apply."""
+    if listed is None or listed.null_count:
+        return None
+    ids, tokens = listed.to_numpy(), encoder.vocabulary.tokens
+    if np.any((ids < 0) | (ids >= len(tokens))) or not encoder.sizes[ids].all():
+        return None
+    offsets = offsets_of(encoder.sizes[ids])
+    start, end = (offsets[-1] if bound is None else bound for bound in (start, end))
+    if not 0 <= start <= end <= offsets[-1]:
+        return None
+
+    def continues_word(at: int) -> bool:
+        return 0 < at < len(ids) and not _is_border(tokens[ids[at - 1]][-1], tokens[ids[at]][0])
+
+    first = max(np.searchsorted(offsets, start) - 1, 0)
+    last = min(np.searchsorted(offsets, end, "right"), len(ids))
+    while continues_word(first):
+        first -= 1
+    while continues_word(last):
+        last += 1
+    old, origin = b"".join(tokens[token] for token in ids[first:last]), offsets[first]
+    return _Splice(ids[:first], old[: start - origin] + text + old[end - origin :], ids[last:])
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; null if it is null or has an unknown id."""
     tokens = pa.array(vocabulary.tokens, pa.binary())
