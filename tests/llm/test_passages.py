@@ -1,15 +1,18 @@
 """Compact windows against all subsequences, and passage removal on planted cases."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import documents_of, prose, sample_texts
-from uptake.llm import queries
+from uptake.llm import passages, queries
 from uptake.llm.arrays import mix
 from uptake.llm.compact_windows import cartesian_windows, join_windows
-from uptake.llm.passages import remove_repeated_passages
+from uptake.llm.excerpt_index import ExcerptIndex
+from uptake.llm.passages import Matching, remove_repeated_passages
 
 
 @given(st.lists(st.integers(1, 30), max_size=30), st.integers(1, 6))
@@ -96,6 +99,60 @@ def test_a_passage_is_found_although_others_had_all_its_signatures_first(found):
         assert [p.source_id for p in found[number].passages] == [number - 1] * (number % 4 == 3)
 
 
+def revisions(chain):
+    """Ten made-up versions of a passage, each of which changes one word of an earlier one."""
+    draw, versions = random.Random(chain), [prose(chain + 7000, 60).split()]
+    for number in range(9):
+        versions.append(list(draw.choice(versions[-2:])))
+        versions[-1][draw.randrange(60)] = f"edit{number}"
+    return {10 * chain + number: " ".join(words) for number, words in enumerate(versions)}
+
+
+def repeating_by_all_pairs(texts):
+    """The ids of texts that are similar to an earlier one with which they share a signature."""
+    shingles, keys = {}, {}
+    for number, text in texts.items():
+        shingles[number] = set(zip(*(text.split()[skip:] for skip in range(5))))
+        keys[number] = set(passages._signatures([text.encode()], Matching())["key"])
+    return {
+        later
+        for later, a in shingles.items()
+        for earlier, b in shingles.items()
+        if earlier < later and keys[earlier] & keys[later] and len(a & b) / len(a | b) >= 0.8
+    }
+
+
+def test_revisions_are_tried_against_every_earlier_holder_in_any_tiles(spark, monkeypatch):
+    chains = [revisions(chain) for chain in range(100)]
+    expected = set().union(*map(repeating_by_all_pairs, chains))
+    rows = documents_of(spark, [row for chain in chains for row in chain.items()])
+    result = sorted(remove_repeated_passages(rows).collect())
+    assert len(expected) > 890
+    assert expected - {row.doc_id for row in result if row.passages} == set()
+    for row in result:
+        assert all(row.doc_id // 10 * 10 <= p.source_id < row.doc_id for p in row.passages)
+    monkeypatch.setattr(passages, "WINDOWS_PER_TILE", 2)
+    assert sorted(remove_repeated_passages(rows).collect()) == result
+
+
+@given(st.lists(st.lists(st.integers(0, 9), min_size=6, max_size=20), min_size=2, max_size=6))
+def test_the_index_rules_out_no_excerpt_that_matches(tokens):
+    matching = Matching(min_words=6, shingle_words=1, similarity=0.7)
+    *others, ours = excerpts = [np.array(each, np.uint64) for each in tokens]
+    index = ExcerptIndex(excerpts, matching.min_shingles, matching.similarity)
+    for number, theirs in enumerate(others):
+        for start, end, _ in passages._similar(ours, theirs, matching):
+            for first, last in (start, end - 1), (start + 2, start + 2):
+                assert number in index.partners(ours, first, last, len(others))
+
+
+def test_the_index_finds_a_late_partner_among_many_holders_of_a_short_line():
+    excerpts = np.arange(100, 100_100, dtype=np.uint64).reshape(1000, 100)
+    excerpts[:, 30:70] = np.arange(40)
+    excerpts[999, 75:90] = excerpts[900, 75:90]
+    assert list(ExcerptIndex(excerpts, 46, 0.8).partners(excerpts[999], 40, 50, 999)) == [900]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents_of(spark, [])).collect() == []
 

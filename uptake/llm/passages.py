@@ -10,37 +10,56 @@ Tokens are word shingles, and two passages are near duplicates by the Jaccard si
 4. That earliest window may hold only part of a passage that later ones share. So around all later
    windows, every run of the least length is also paired with its own first occurrence.
 5. Neighbouring pairs with one source become a candidate, which is verified on all its shingles.
+6. A window that no verified passage covers goes on to the other earlier holders of its signature,
+   in their order, until one matches or none is left.
 
 Nothing unverified is removed, and no document that repeats a passage word for word is missed. As
-with any min-hash search an edited passage can be, mainly one that is both barely long enough and
-barely similar enough; more `bands` make that rarer.
+with any min-hash search an edited passage can be if it shares no signature with its source, mainly
+one that is both barely long enough and barely similar enough; more `bands` make that rarer.
 """
 
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby, islice, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from uptake.llm import arrays
 from uptake.llm.buckets import Records, with_earliest_holders
 from uptake.llm.compact_windows import cartesian_windows, join_windows
 from uptake.llm.corpus import stored, texts_with_originals
-from uptake.operators.distribution import lookup
+from uptake.llm.excerpt_index import ExcerptIndex
+from uptake.operators.distribution import lookup, shuffle_partitions
 
 # A low guess, used only to choose the number of buckets.
 BYTES_PER_WORD = 5
 
+# About this many holders of a signature meet as many of its unmatched windows in one tile.
+WINDOWS_PER_TILE = 8192
+ROWS_PER_BATCH = 2048
+
 CANDIDATES = """
     doc_id long, first int, last int, start int, end int,
     source_id long, source_start int, source_end int
 """
+WINDOWS = """
+    windows array<struct<key: long, first: int, last: int, source_first: int, source_last: int>>
+"""
+# Verified ranges, counted in shingles.
+MATCHES = "doc_id long, start int, end int, source_id long, similarity double"
+HOLDERS = """
+    doc_id long, start int, shingles binary,
+    key long, first int, last int, offered_in array<long>, asks_in array<long>
+"""
 RESULT = """
     doc_id long, n_bytes long,
     passages array<struct<start: long, end: long, source_id: long, similarity: double>>, kept binary
@@ -66,6 +85,11 @@ class Matching:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def margin(self) -> int:
+        """The number of shingles on either side of a window that are compared with it."""
+        return 2 * self.min_shingles
+
 
 def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each `doc_id`: `n_bytes`, its repeated `passages`, and the `kept` text.
@@ -80,23 +104,34 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
     texts, total_bytes = texts_with_originals(documents)
     originals, length = texts.where("original_id IS NULL"), matching.min_shingles
 
-    def paired(rows: DataFrame, extract: Callable, expected: float, margin: int) -> DataFrame:
-        merge = partial(_candidates, margin=margin)
+    def paired(
+        rows: DataFrame, extract: Callable, expected: float, merge: Callable, schema: str
+    ) -> DataFrame:
         records = partial(extract, matching=matching)
-        found = with_earliest_holders(rows, records, ("first", "last"), expected, merge, CANDIDATES)
+        found = with_earliest_holders(rows, records, ("first", "last"), expected, merge, schema)
         return stored(found, "candidates")
 
     windows_per_length = matching.bands * matching.hashes_per_band * (matching.hashes_per_band + 1)
     n_windows = total_bytes / BYTES_PER_WORD / length * windows_per_length
-    alike = paired(originals, _signatures, n_windows, margin=2 * length)
+    with_windows = partial(_candidates, margin=matching.margin, list_windows=True)
+    alike = paired(originals, _signatures, n_windows, with_windows, f"{CANDIDATES}, {WINDOWS}")
     stretches = F.collect_list(F.struct("first", "last")).alias("stretches")
     around_later = originals.join(alike.groupBy("doc_id").agg(stretches), "doc_id")
     n_runs = alike.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
-    equal = paired(around_later, _whole_runs, n_runs, margin=0)
+    equal = paired(around_later, _whole_runs, n_runs, partial(_candidates, margin=0), CANDIDATES)
+
+    matches = stored(_verified(alike.drop("windows").union(equal), texts, matching), "matches")
+    further = stored(_further_matches(_holders(alike, matches), texts, matching), "matches")
+    cut = partial(_cut, matching=matching, layout=to_arrow_schema(StructType.fromDDL(RESULT)))
+    trimmed = texts.join(_listed(matches.union(further)), "doc_id", "left").mapInArrow(cut, RESULT)
+    return trimmed.withColumn("kept", F.col("kept").cast("string"))
+
 
+def _verified(candidates: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The MATCHES within the candidates whose source is an earlier document."""
     excerpt = F.struct("source_id", "source_start", "source_end").alias("excerpt")
-    candidates = alike.union(equal).where("source_id < doc_id")
-    candidates = candidates.select("doc_id", "start", "end", excerpt)
+    candidates = candidates.where("source_id < doc_id").select("doc_id", "start", "end", excerpt)
+    texts = texts.select("doc_id", "text")
     excerpts = (
         candidates.groupBy(F.col("excerpt.source_id").alias("doc_id"))
         .agg(F.collect_set("excerpt").alias("excerpts"))
@@ -112,9 +147,92 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
         .groupBy("doc_id")
         .agg(todo)
     )
-    verify = partial(_verify, matching=matching, layout=to_arrow_schema(StructType.fromDDL(RESULT)))
-    verified = texts.join(to_verify, "doc_id", "left").mapInArrow(verify, RESULT)
-    return verified.withColumn("kept", F.col("kept").cast("string"))
+    return _map_rows(texts.join(to_verify, "doc_id"), partial(_verify, matching=matching), MATCHES)
+
+
+def _listed(matches: DataFrame) -> DataFrame:
+    """Each document's distinct `matches` in one row."""
+    match = F.struct("start", "end", "source_id", "similarity")
+    return matches.groupBy("doc_id").agg(F.collect_set(match).alias("matches"))
+
+
+def _holders(alike: DataFrame, matches: DataFrame) -> DataFrame:
+    """By document, the `windows` that no match covers and the other holders of their signatures.
+
+    A signature's holders are dealt into blocks and its uncovered windows into shares. Each block
+    meets each share in one tile, so no signature makes a task large.
+    """
+
+    def is_covered(match: Column) -> Column:
+        return (match["start"] <= F.col("first")) & (F.col("last") < match["end"])
+
+    covered = F.coalesce(F.exists("matches", is_covered), F.lit(False))
+    later = (
+        alike.join(_listed(matches), "doc_id", "left")
+        .select("doc_id", "source_id", "matches", F.inline("windows"))
+        .withColumn("is_open", (F.col("source_id") < F.col("doc_id")) & ~covered)
+    )
+    later = stored(later.drop("matches"), "windows")
+    earliest = "source_id", "source_first", "source_last"
+    # A signature's only later window has met its only earlier holder already.
+    signatures = (
+        later.groupBy("key")
+        .agg(
+            *(F.min(name).alias(name) for name in earliest),
+            F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_open"),
+            F.count("*").alias("n_later"),
+            F.count_if("is_open").alias("n_open"),
+        )
+        .where("n_open > 0 AND n_later > 1")
+    )
+    signatures = stored(signatures, "signatures")
+    firsts = signatures.withColumnsRenamed(dict(zip(earliest, ("doc_id", "first", "last"))))
+    holders = (
+        lookup(later.drop(*earliest), signatures.drop(*earliest), "key", "doc_id", "inner")
+        .where("is_open OR doc_id < last_open")
+        .unionByName(firsts.withColumn("is_open", F.lit(False)))
+    )
+    blocks, shares = (F.ceil(F.col(name) / WINDOWS_PER_TILE) for name in ("n_later", "n_open"))
+    block, share = (F.pmod(F.xxhash64("doc_id", "first"), count) for count in (blocks, shares))
+    offered_in = F.sequence(block * shares, (block + 1) * shares - 1).alias("offered_in")
+    asks_in = F.when(F.col("is_open"), F.sequence(share, blocks * shares - 1, shares))
+    window = F.struct("key", "first", "last", offered_in, asks_in.alias("asks_in"))
+    return holders.groupBy("doc_id").agg(F.collect_list(window).alias("windows"))
+
+
+def _further_matches(holders: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """For each uncovered window, the one of the MATCHES that covers it from the earliest source."""
+    with_texts = holders.join(texts.select("doc_id", "text"), "doc_id")
+    asks_in = F.coalesce("asks_in", F.array())
+    tiles = (
+        _map_rows(with_texts, partial(_surroundings, matching=matching), HOLDERS)
+        .withColumn("tile", F.explode(F.array_union("offered_in", asks_in)))
+        .withColumn("asks", F.array_contains(asks_in, F.col("tile")))
+        .drop("offered_in", "asks_in")
+        .repartition(shuffle_partitions(holders), "key", "tile")
+        .sortWithinPartitions("key", "tile", "doc_id", "first", "last")
+    )
+    search = partial(_search_tiles, matching=matching)
+    return (
+        _map_rows(tiles, search, f"key long, first int, last int, place array<int>, {MATCHES}")
+        .groupBy("doc_id", "key", "first", "last")
+        .agg(F.min(F.struct("source_id", "place", "start", "end", "similarity")).alias("match"))
+        .select("doc_id", "match.start", "match.end", "match.source_id", "match.similarity")
+    )
+
+
+def _map_rows(
+    rows: DataFrame, convert: Callable[[Iterable[dict]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Turn the rows of each task into others."""
+    layout = to_arrow_type(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in batch.to_pylist())
+        for made in batched(convert(given), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(made, layout))
+
+    return rows.mapInArrow(run, schema)
 
 
 def _shingled(texts: list[bytes], size: int) -> tuple[arrays.Words, np.ndarray]:
@@ -167,7 +285,7 @@ def _whole_runs(texts: list[bytes], stretches: pa.ListArray, matching: Matching)
     return dict(key=key[distinct], text=text[distinct], first=first, last=first + length - 1)
 
 
-def _candidates(pairs: Records, margin: int) -> Records:
+def _candidates(pairs: Records, margin: int, list_windows: bool = False) -> Records:
     """Merge the pairs that lie close together in both documents into ranges with a margin."""
     order = np.lexsort([pairs[n] for n in ("key", "last", "first", "source_doc_id", "doc_id")])
     pairs = {name: values[order] for name, values in pairs.items()}
@@ -177,7 +295,7 @@ def _candidates(pairs: Records, margin: int) -> Records:
     heads = np.flatnonzero(opens)
     first, source_first = (np.minimum.reduceat(pairs[n], heads) for n in ("first", "source_first"))
     last, source_last = (np.maximum.reduceat(pairs[n], heads) for n in ("last", "source_last"))
-    return {
+    candidates = {
         "doc_id": pairs["doc_id"][heads],
         "first": first,
         "last": last,
@@ -187,6 +305,11 @@ def _candidates(pairs: Records, margin: int) -> Records:
         "source_start": (source_first - margin).clip(min=0),
         "source_end": source_last + margin + 1,
     }
+    if list_windows:
+        names = ["key", "first", "last", "source_first", "source_last"]
+        windows = pa.StructArray.from_arrays([pairs[name] for name in names], names)
+        candidates["windows"] = pa.ListArray.from_arrays(np.append(heads, len(order)), windows)
+    return candidates
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
@@ -201,16 +324,61 @@ def _excerpts(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator
         )
 
 
-def _verify(
+def _verify(rows: Iterable[dict], matching: Matching) -> Iterator[tuple]:
+    """The MATCHES among each document's candidates."""
+    for row in rows:
+        _, shingles = _shingled([row["text"]], matching.shingle_words)
+        for candidate in row["todo"]:
+            offset, theirs = candidate["start"], np.frombuffer(candidate["shingles"], np.uint64)
+            ours, source = shingles[offset : candidate["end"]], candidate["source_id"]
+            for start, end, similarity in _similar(ours, theirs, matching):
+                yield row["doc_id"], offset + start, offset + end, source, similarity
+
+
+def _surroundings(rows: Iterable[dict], matching: Matching) -> Iterator[tuple]:
+    """The HOLDERS: each document's windows, with the shingles around them."""
+    for row in rows:
+        _, shingles = _shingled([row["text"]], matching.shingle_words)
+        for window in row["windows"]:
+            start = max(0, window["first"] - matching.margin)
+            excerpt = shingles[start : window["last"] + matching.margin + 1]
+            yield row["doc_id"], start, excerpt.tobytes(), *window.values()
+
+
+def _search_tiles(rows: Iterable[dict], matching: Matching) -> Iterator[tuple]:
+    """Each asking window with the place of its tile's earliest matching holder, and the match."""
+    for (key, _), tile in groupby(rows, itemgetter("key", "tile")):
+        earliest, asking = {}, defaultdict(list)
+        for row in tile:
+            earliest.setdefault(row["shingles"], (row["doc_id"], [row["first"], row["last"]]))
+            if row["asks"]:
+                first, last = row["first"] - row["start"], row["last"] - row["start"]
+                asking[row["doc_id"], row["shingles"], first, last].append(row["start"])
+        sources, places = zip(*earliest.values())
+        excerpts = [np.frombuffer(shingles, np.uint64) for shingles in earliest]
+        index = ExcerptIndex(excerpts, matching.min_shingles, matching.similarity)
+        for (doc_id, shingles, first, last), offsets in asking.items():
+            ours = np.frombuffer(shingles, np.uint64)
+            found = (
+                (other, *match)
+                for other in index.partners(ours, first, last, bisect_left(sources, doc_id))
+                for match in _similar(ours, excerpts[other], matching, around=(first, last))
+            )
+            for (other, start, end, similarity), offset in product(islice(found, 1), offsets):
+                match = doc_id, offset + start, offset + end, sources[other], similarity
+                yield key, offset + first, offset + last, places[other], *match
+
+
+def _cut(
     batches: Iterator[pa.RecordBatch], matching: Matching, layout: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Verify each document's candidates and cut out the passages among them."""
+    """Cut each document's passages out of its text."""
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
             text, passages = row["text"], []
-            if row["todo"] or row["original_id"] is not None:
-                passages = _passages(text, row["original_id"], row["todo"] or [], matching)
+            if row["matches"] or row["original_id"] is not None:
+                passages = _passages(text, row["original_id"], row["matches"] or [], matching)
             kept = text
             if passages:
                 starts, ends, *_ = zip(*passages)
@@ -220,18 +388,13 @@ def _verify(
 
 
 def _passages(
-    text: bytes, original_id: int | None, candidates: list[dict], matching: Matching
+    text: bytes, original_id: int | None, matches: list[dict], matching: Matching
 ) -> list[tuple[int, int, int, float]]:
     """A text's passages in order, without those inside another from a source no later."""
     words, shingles = _shingled([text], matching.shingle_words)
-    found = []
+    found = [tuple(match.values()) for match in matches]
     if original_id is not None and len(shingles) >= matching.min_shingles:
         found.append((0, len(shingles), original_id, 1.0))
-    for candidate in candidates:
-        offset, theirs = candidate["start"], np.frombuffer(candidate["shingles"], np.uint64)
-        ours = shingles[offset : candidate["end"]]
-        for start, end, similarity in _similar(ours, theirs, matching):
-            found.append((offset + start, offset + end, candidate["source_id"], similarity))
     passages, reached, reached_by = [], 0, 0
     for start, end, source, similarity in sorted(found, key=lambda p: (p[0], -p[1], p[2], -p[3])):
         if end > reached or source < reached_by:
@@ -244,12 +407,13 @@ def _passages(
 
 
 def _similar(
-    ours: np.ndarray, theirs: np.ndarray, matching: Matching
+    ours: np.ndarray, theirs: np.ndarray, matching: Matching, around: tuple[int, int] | None = None
 ) -> Iterator[tuple[int, int, float]]:
     """Ranges of our shingles that are similar enough to a range of theirs, with the similarity.
 
     A range runs from one common shingle to another. If it falls short, or has a gap that could be
-    a passage of its own, it is split where the two texts part for longest.
+    a passage of its own, it is split where the two texts part for longest. With `around`, only
+    a range that holds those two of our shingles is looked for.
     """
     distinct, places = np.unique(theirs, return_index=True)
     found = np.searchsorted(distinct, ours).clip(max=len(distinct) - 1)
@@ -268,6 +432,8 @@ def _similar(
         start, end, matched = here[first], here[last] + 1, there[first : last + 1]
         if end - start < matching.min_shingles:
             continue
+        if around and not (start <= around[0] and around[1] < end):
+            continue
         breaks = gaps[first:last]
         if breaks.max(initial=0) <= matching.min_shingles:
             a = set(ours[start:end].tolist())
