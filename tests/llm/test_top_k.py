@@ -36,13 +36,29 @@ def test_ties_copies_and_huge_scores_in_any_blocks(spark, magnitude, block):
 
 def test_odd_rows(spark):
     usable = [(0, [1, -1]), (1, [2]), (2, []), (3, [-1, 1, 5]), (3, [-1, 1, 5]), (20, [0, 0])]
-    others = [(40, None), (4, [1, None]), (5, [math.nan]), (60, [-math.inf]), (7, [3e38])]
+    others = [(40, None), (4, [1, None]), (5, [math.nan]), (60, [-math.inf]), (7, [math.inf])]
     vectors = vectors_of(spark, [*usable, *others, (None, [1])])
     found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, 20)
     assert rows_of(found) == list(plainly(usable, 20))
     assert top_inner_products(vectors_of(spark, []), vectors_of(spark, []), 1).collect() == []
 
 
+@pytest.mark.parametrize("block", [1, 100])
+def test_long_vectors_are_queries_and_candidates(spark, block):
+    rows = [(0, [2.0**40, 0.5]), (1, [3, 2.0**45]), (2, [2.0**20, 1.5]), (20, [1, 1])]
+    rows += [(3, [-(2.0**50)]), (4, [])]
+    vectors = vectors_of(spark, rows)
+    found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, 4, 10, block)
+    assert rows_of(found) == list(plainly(rows, 4))
+
+
+@pytest.mark.parametrize("component", [3e38, 2.0**40, -(2.0**40)])
+def test_what_does_not_fit_a_long_is_an_error(spark, component):
+    vectors = vectors_of(spark, [(0, [2.0**40]), (7, [component])])
+    with pytest.raises(Exception, match="vector 7 does not fit in 64 bits"):
+        top_inner_products(vectors.where("vec_id = 0"), vectors, 1).collect()
+
+
 def test_on_the_sample_embeddings(spark, data_dir):
     found = queries.nearest_embeddings(spark, data_dir).toArrow()
     assert_same_table(found, stated(data_dir, "nearest_embeddings"))

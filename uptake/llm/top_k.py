@@ -7,11 +7,12 @@ dimensions cannot lift it above the query's k-th best. Each group passes on only
 """
 
 from collections.abc import Iterator
-from math import ceil
+from heapq import nsmallest
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.arrays import expand
@@ -24,18 +25,26 @@ COMPACT_BELOW = 0.05
 
 # Up to these squared lengths, scores are exact as doubles and as longs.
 EXACT_AS_DOUBLE, EXACT_AS_LONG = 2**52, 2**61
+LONGS = range(-(2**63), 2**63)
+OVERFLOW = "the score of query %s and vector %s does not fit in 64 bits"
 
 
 def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and the `vector` of floor(scale x component), for the usable rows of `embedding`.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if
-    the vector is so long that its scores might not fit in 64 bits.
+    Rows take no part if their id or vector is null, or if a component is null or not finite. A
+    scaled component that does not fit in 64 bits is an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    mass = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (mass < float(EXACT_AS_LONG)))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        fits = (scaled >= float(LONGS.start)) & (scaled < float(LONGS.stop))
+        problem = F.format_string("a component of vector %s does not fit in 64 bits", "vec_id")
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(problem))
+
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", whole)
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -51,6 +60,7 @@ def top_inner_products(
     Both tables are as `quantized` returns them, and other columns are ignored. A query never finds
     its own id, and ties go to the smaller id. A shorter vector counts as filled up with zeros. Of
     rows that share an id, the greatest vector counts. Block sizes do not affect the result.
+    It is an error if a score that belongs in the result does not fit in 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -68,17 +78,22 @@ def top_inner_products(
         )
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64), *_search(query_rows, candidate_rows, k)]
-        return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+        (asked, long_asked), (offered, long_offered) = map(_by_length, (query_rows, candidate_rows))
+        found = [np.empty((3, 0), np.int64), *_search(asked, offered, k)]
+        best = pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+        rest = [*_search_long(long_asked, candidate_rows, k), *_search_long(asked, long_offered, k)]
+        return pa.concat_tables([best, pa.Table.from_pylist(rest, best.schema)])
 
     sides = ("query_block", query_blocks), ("candidate_block", candidate_blocks)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    overflow = F.raise_error(F.format_string(OVERFLOW, "query_id", "vec_id"))
     return (
         in_groups(queries, *sides[0], *sides[1])
         .cogroup(in_groups(candidates, *sides[1], *sides[0]))
         .applyInArrow(search, "query_id long, vec_id long, score long")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.coalesce("score", overflow))
     )
 
 
@@ -93,6 +108,29 @@ class _Columns:
         self.remaining = np.sqrt(after) * (1 + 1e-9)
 
 
+def _by_length(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The rows whose scores with each other are sure to be exact as longs, and the longer ones."""
+    if not rows.num_rows:
+        return rows, rows
+    masses = np.square(_matrix(rows["vector"].combine_chunks()), dtype=float).sum(axis=1)
+    return rows.filter(masses < EXACT_AS_LONG), rows.filter(masses >= EXACT_AS_LONG)
+
+
+def _search_long(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[dict]:
+    """The top k in integers of any size. Too low a score is null, as other blocks may beat it."""
+    if not queries.num_rows or not candidates.num_rows:
+        return
+    ids = candidates["vec_id"].to_pylist()
+    vectors = _matrix(pa.concat_arrays([*queries["vector"].chunks, *candidates["vector"].chunks]))
+    asked, offered = np.split(vectors.astype(object), [queries.num_rows])
+    for query_id, query in zip(queries["vec_id"].to_pylist(), asked):
+        others = (pair for pair in zip(offered @ query, ids) if pair[1] != query_id)
+        for score, vec_id in nsmallest(k, others, key=lambda pair: (-pair[0], pair[1])):
+            if score >= LONGS.stop:
+                raise OverflowError(OVERFLOW % (query_id, vec_id))
+            yield dict(query_id=query_id, vec_id=vec_id, score=score if score in LONGS else None)
+
+
 def _search(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np.ndarray]:
     """Rows of query ids, candidate ids and scores: the top k of one block against another."""
     if not queries.num_rows or not candidates.num_rows:
