@@ -1,77 +1,263 @@
-"""Finding, among many excerpts, all that may share a passage with a given one.
+"""Finding, among many excerpts, the earliest that shares a passage with a given one.
 
 Excerpts are arrays of shingles. Only those are ruled out that cannot reach the similarity, so a
 line that is common but too short to be a passage does not have its holders compared pair by pair.
+All windows are searched together, in chunks of a fixed size however many pairs there are.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from uptake.llm.arrays import expand
+from uptake.llm.arrays import changes, expand, mix, offsets_of
 
-# Excerpts are searched in growing steps, since the caller mostly stops at an early one.
-FIRST_STEP, GROWTH = 64, 4
+# One step tries as many excerpts as a number has bits.
+STEP = 64
+BITS = np.uint64(1) << np.arange(STEP, dtype=np.uint64)
+BITS_BELOW = np.cumulative_sum(BITS, include_initial=True)
+
+SHINGLES_PER_CHUNK = 2**16
+
+
+class Asks(NamedTuple):
+    """Windows from `first` to `last` of an `excerpt`, to be found in an excerpt below `before`."""
+
+    excerpt: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    before: np.ndarray
+
+
+class Pairs(NamedTuple):
+    """Asks with other excerpts. Each pair has `sizes` common shingles, at `here` and `there`."""
+
+    ask: np.ndarray
+    other: np.ndarray
+    sizes: np.ndarray
+    here: np.ndarray
+    there: np.ndarray
 
 
 class ExcerptIndex:
-    """Which excerpts have each shingle, for passages of a least `length` and `similarity`."""
+    """Which excerpts have each shingle, for passages of a least `length` and `similarity`.
+
+    Consecutive excerpts may form groups of the given sizes, and then meet only within them. A
+    *place* counts shingles through all excerpts.
+    """
 
-    def __init__(self, excerpts: Sequence[np.ndarray], length: int, similarity: float):
-        self.size, self.length, self.similarity = len(excerpts), length, similarity
-        self.shingles, codes = np.unique(np.concatenate(excerpts), return_inverse=True)
-        owners = np.repeat(np.arange(self.size), [len(excerpt) for excerpt in excerpts])
-        self.entries = np.sort(codes * self.size + owners)
+    def __init__(
+        self,
+        excerpts: Sequence[np.ndarray],
+        length: int,
+        similarity: float,
+        groups: Sequence[int] | None = None,
+    ):
+        self.excerpts, self.length, self.similarity = excerpts, length, similarity
+        sizes, groups = [len(excerpt) for excerpt in excerpts], groups or [len(excerpts)]
+        self.offsets, self.leaders = offsets_of(sizes), np.repeat(offsets_of(groups)[:-1], groups)
+        salts = mix(self.leaders.view(np.uint64))
+        codes, order = _sorted_codes(np.concatenate(excerpts) + np.repeat(salts, sizes))
+        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+        opens = changes(codes) | changes(owners)
+
+        # For each place: its shingle's code, and that shingle's neighbouring places in the excerpt.
+        self.codes, self.previous, self.following = np.full((3, len(order)), -1, np.int32)
+        again = np.flatnonzero(~opens)
+        self.codes[order] = codes
+        self.previous[order[again]] = order[again - 1]
+        self.following[order[again - 1]] = order[again]
+        self.repeats = np.flatnonzero(self.previous >= 0)
+
+        # By code and excerpt: the first place. For each code: its earliest holder, and how many.
+        self.places, owners = order[opens], owners[opens]
+        self.ranks = (np.arange(len(sizes)) - self.leaders).astype(np.int32)[owners]
+        heads = np.flatnonzero(changes(codes[opens])).astype(np.int32)
+        self.earliest, self.crowds = owners[heads], np.diff(heads, append=np.int32(len(owners)))
+
+    def earliest_matches(self, asks: Asks) -> Iterator[tuple[int, int, int, int, float]]:
+        """Each ask that has a match, its earliest excerpt, and the start, end and similarity."""
+        is_open = np.ones(len(asks.excerpt), bool)
+        for pairs in self._pairs(asks, is_open):
+            for pair, *match in sorted(self._matches(asks, pairs)):
+                if is_open[ask := pairs.ask[pair]]:
+                    is_open[ask] = False
+                    yield ask, pairs.other[pair], *match
 
     def partners(self, ours: np.ndarray, first: int, last: int, before: int) -> Iterator[int]:
         """In order, the excerpts below `before` that may share a passage around `first` to `last`.
 
         `ours` must be one of the excerpts.
         """
-        lists = np.searchsorted(self.shingles, ours) * self.size
-        starts = np.searchsorted(self.entries, lists)
-        seen = self.entries[starts] < lists + before
-        if np.count_nonzero(seen) < self.similarity * self.length:
-            return
-        weights = self._weights(ours, first)
-        if not self._may_cover(seen[None], weights, first, last)[0]:
+        number = next(n for n, excerpt in enumerate(self.excerpts) if np.array_equal(excerpt, ours))
+        asks = Asks(*np.array([[number], [first], [last], [before]]))
+        for pairs in self._pairs(asks, np.ones(1, bool)):
+            yield from pairs.other
+
+    def _pairs(self, asks: Asks, is_open: np.ndarray) -> Iterator[Pairs]:
+        """The pairs that may match, earlier excerpts first, for as long as their asks are open."""
+        chunks = _chunks(np.diff(self.offsets)[asks.excerpt])
+        found = zip(*(self._seen_places(asks, chosen) for chosen in chunks))
+        owner, seen, *needs = map(np.concatenate, found)
+        if not len(seen):
             return
-        searched = 0
-        while searched < before:
-            searched = min(before, max(FIRST_STEP, GROWTH * searched))
-            ends = np.searchsorted(self.entries, lists + searched)
-            sizes = ends - starts
-            # A passage has an end outside any shorter stretch, so the most crowded can be skipped.
-            totals = np.cumulative_sum(sizes, include_initial=True)
-            crowds = totals[self.length - 1 :] - totals[: len(totals) - self.length + 1]
-            sizes[crowds.argmax() :][: self.length - 1] = 0
-            others = np.unique(self.entries[expand(starts, sizes)[1]] % self.size)
-            wanted = lists[:, None] + others
-            shared = self.entries.take(np.searchsorted(self.entries, wanted), mode="clip") == wanted
-            yield from others[self._may_cover(shared.T, weights, first, last)]
-            starts = ends
-
-    def _weights(self, ours: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
-        """The most that each shingle adds to a range around `first`, if shared and if missing.
-
-        The similarity is that of sets, so only a shingle's nearest place on either side can count
-        for it, and only one of its places against it.
+        heads, codes = np.flatnonzero(changes(owner)), self.codes[seen]
+        asking, sizes = owner[heads], np.diff(heads, append=len(seen))
+        needs = [(codes[need], np.flatnonzero(changes(owner[need]))) for need in needs]
+        leaders = self.leaders[asks.excerpt[asking]]
+        earlier = asks.before[asking] - leaders
+        holders, begins = np.zeros(len(self.crowds), np.uint64), np.zeros_like(self.crowds)
+        for skipped in range(0, earlier.max(), STEP):
+            if not (is_open[asking] & (earlier > skipped)).any():
+                return
+            entries = np.flatnonzero((self.ranks >= skipped) & (self.ranks < skipped + STEP))
+            held = self.codes[self.places[entries]]
+            firsts = np.flatnonzero(changes(held))
+            held = held[firsts]
+            holders[held] = np.bitwise_or.reduceat(BITS[self.ranks[entries] - skipped], firsts)
+            begins[held] = entries[firsts]
+            possible = BITS_BELOW[(earlier - skipped).clip(0, STEP) * is_open[asking]]
+            for needed, starts in needs:
+                possible &= np.bitwise_or.reduceat(holders[needed], starts)
+            some = np.flatnonzero(possible)
+            bits, rows = np.nonzero(BITS[:, None] & possible[some])
+            rows = some[rows]
+            for chosen in _chunks(sizes[rows]):
+                if not (chosen := chosen[is_open[asking[rows[chosen]]]]).size:
+                    continue
+                bit, row = bits[chosen], rows[chosen]
+                pair, at = expand(heads[row], sizes[row])
+                code = codes.take(at)
+                # With the other excerpt's bit on top, the bits that are left count its entry.
+                upto = holders.take(code) << (STEP - 1 - bit).astype(np.uint64).take(pair)
+                shared = np.flatnonzero(upto >= BITS[-1])
+                entry = begins.take(code.take(shared)) + np.bitwise_count(upto.take(shared)) - 1
+                common = np.diff(np.searchsorted(shared, offsets_of(sizes[row])))
+                places = seen.take(at.take(shared)), self.places.take(entry)
+                yield Pairs(asking[row], leaders[row] + skipped + bit, common, *places)
+            holders[held] = 0
+
+    def _seen_places(self, asks: Asks, chosen: np.ndarray) -> list[np.ndarray]:
+        """The asks that may match, with each of their places whose shingle an earlier excerpt has.
+
+        Three masks follow, in each of which a partner must share a place: the possible starts of a
+        passage, its possible ends, and those of either outside the most crowded stretch.
         """
-        right = first + np.unique(ours[first:], return_index=True)[1]
-        left = first - np.unique(ours[first::-1], return_index=True)[1]
-        outwards = np.argsort(np.abs(np.arange(len(ours)) - first), kind="stable")
-        gains, costs = np.zeros((2, len(ours)))
-        gains[left] = gains[right] = 1 - self.similarity
-        costs[outwards[np.unique(ours[outwards], return_index=True)[1]]] = -self.similarity
-        return gains, costs
-
-    def _may_cover(
-        self, shared: np.ndarray, weights: tuple[np.ndarray, np.ndarray], first: int, last: int
-    ) -> np.ndarray:
-        """Whether each row has a long, dense range between shared shingles around the two given."""
-        totals = np.cumulative_sum(np.where(shared, *weights), axis=1, include_initial=True)
-        lowest = np.minimum.accumulate(np.where(shared, totals[:, :-1], np.inf), axis=1)
-        ends = np.arange(max(last, self.length - 1), shared.shape[1])
-        best = totals[:, ends + 1] - lowest[:, np.minimum(first, ends - self.length + 1)]
-        # The bound errs downwards, so that rounding never drops an excerpt.
-        return (shared[:, ends] & (best > -1e-3)).any(axis=1)
+        origins = self.offsets[asks.excerpt[chosen]]
+        sizes = self.offsets[asks.excerpt[chosen] + 1] - origins
+        (row, places), borders = expand(origins, sizes), offsets_of(sizes)
+        at, codes, stop = np.arange(len(places)), self.codes[places], np.repeat(borders[1:], sizes)
+        first, last = (np.repeat(borders[:-1] + n[chosen], sizes) for n in (asks.first, asks.last))
+        seen = self.earliest.take(codes) < np.repeat(asks.before[chosen], sizes)
+
+        # The similarity is that of sets, so only a shingle's nearest place on either side can count
+        # for it, and only one of its places against it.
+        pivot, following, is_left = places[first], self.following[places], at < first
+        costs = (is_left & (following < 0)) | (~is_left & (self.previous[places] < pivot))
+        gains = costs | (is_left & (following > pivot))
+        weights = (seen & gains) * (1 - self.similarity) - (~seen & costs) * self.similarity
+
+        # Each ask's totals lie far below those before it, so no dense range spans two asks.
+        totals = np.cumsum(weights) - row * (2 * sizes.max() + 1)
+        lowest = np.minimum.accumulate(np.where(seen, totals - weights, np.inf))
+        highest = np.maximum.accumulate(np.where(seen, totals, -np.inf)[::-1])[::-1]
+        back = np.minimum(first, at - self.length + 1)
+        ahead = np.maximum(last, at + self.length - 1)
+        # The bounds err downwards, so that rounding never drops an excerpt.
+        starts = highest.take(ahead, mode="clip") - totals + weights > -1e-3
+        ends = totals - lowest.take(back, mode="clip") > -1e-3
+        starts &= seen & (at <= first) & (ahead < stop)
+        ends &= seen & (at >= last) & (back >= 0)
+
+        # A passage has an end outside any shorter stretch, so the most crowded can be skipped.
+        loads = offsets_of(self.crowds.take(codes) * (starts | ends))
+        crowds = loads[np.minimum(at + self.length - 1, stop)] - loads[:-1]
+        skip = np.repeat(_middle_maxima(crowds, borders), sizes)
+        needs = starts, ends, (starts | ends) & ((at < skip) | (at >= skip + self.length - 1))
+        may_match = np.all([np.logical_or.reduceat(need, borders[:-1]) for need in needs], axis=0)
+        kept = np.flatnonzero(seen & np.repeat(may_match, sizes))
+        numbers = chosen[row[kept]].astype(np.int32), places[kept].astype(np.int32)
+        return [*numbers, *(need[kept] for need in needs)]
+
+    def _matches(self, asks: Asks, pairs: Pairs) -> Iterator[tuple[int, int, int, float]]:
+        """The pairs with a similar range around their window: its start, end and similarity.
+
+        A range runs from one common shingle to another. If it falls short, or has a gap that could
+        be a passage of its own, it is split where the two texts part for longest.
+        """
+        here, there = pairs.here, self._lined_up(pairs)
+        origins = self.offsets[asks.excerpt[pairs.ask]]
+        low, high = origins + asks.first[pairs.ask], origins + asks.last[pairs.ask]
+        gaps, previous = np.diff(here, append=here[-1]), self.previous.take(here)
+        parting = np.maximum(gaps, np.abs(np.diff(there, append=there[-1])))
+        pair = np.flatnonzero(pairs.sizes >= self.similarity * self.length)
+        first = offsets_of(pairs.sizes)[pair]
+        last = first + pairs.sizes[pair] - 1
+        while True:
+            start, end = here[first], here[last] + 1
+            fits = (end - start >= self.length) & (start <= low[pair]) & (high[pair] < end)
+            if not fits.any():
+                return
+            pair, first, last, start, end = (each[fits] for each in (pair, first, last, start, end))
+            borders = offsets_of(sizes := last - first + 1)
+            heads, tails = borders[:-1], borders[1:] - 1
+            at = np.arange(borders[-1]) + np.repeat(first - heads, sizes)
+            breaks, matched = gaps.take(at), there.take(at)
+            breaks[tails] = 0
+            is_whole = np.maximum.reduceat(breaks, heads) <= self.length
+            theirs = np.minimum.reduceat(matched, heads), np.maximum.reduceat(matched, heads) + 1
+            again = np.flatnonzero(previous.take(at) >= np.repeat(start, sizes))
+            common = sizes - np.diff(np.searchsorted(again, borders))
+            similarity = common / (self._distinct(start, end) + self._distinct(*theirs) - common)
+            good = is_whole & (similarity >= self.similarity)
+            found = pair, start - origins[pair], end - origins[pair], similarity
+            yield from zip(*(each[good].tolist() for each in found))
+            breaks = np.where(np.repeat(is_whole, sizes), parting.take(at), breaks)
+            breaks[tails] = 0
+            cut = at[_middle_maxima(breaks, borders)]
+            pair, first, last, cut = (each[~good] for each in (pair, first, last, cut))
+            is_left = high[pair] <= here[cut]
+            first, last = np.where(is_left, first, cut + 1), np.where(is_left, cut, last)
+
+    def _lined_up(self, pairs: Pairs) -> np.ndarray:
+        """Their places, with a shingle that they have several times in line with most others."""
+        if (self.following.take(pairs.there) < 0).all():
+            return pairs.there
+        lifts = np.arange(len(pairs.sizes)) << 32
+        shifts = np.sort(pairs.there - pairs.here + np.repeat(lifts, pairs.sizes))
+        usual = shifts[offsets_of(pairs.sizes)[:-1] + pairs.sizes // 2] - lifts
+        each = usual, self.offsets[pairs.other], self.offsets[pairs.other + 1] - 1
+        shift, least, greatest = (np.repeat(values, pairs.sizes) for values in each)
+        in_line = np.minimum(np.maximum(pairs.here + shift, least), greatest)
+        is_equal = self.codes.take(in_line) == self.codes.take(pairs.here)
+        return np.where(is_equal, in_line.astype(np.int32), pairs.there)
+
+    def _distinct(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of different shingles in each range of places."""
+        firsts = np.searchsorted(self.repeats, starts)
+        owner, at = expand(firsts, np.searchsorted(self.repeats, ends) - firsts)
+        inside = self.previous[self.repeats[at]] >= starts[owner]
+        return ends - starts - np.bincount(owner[inside], minlength=len(starts))
+
+
+def _sorted_codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A small number for each distinct value, and the value's index, sorted by the two."""
+    order = np.argsort(values)
+    codes = np.cumsum(changes(values[order]), dtype=np.int32) - 1
+    order |= codes.astype(np.int64) << 32
+    order.sort()
+    return codes, order.astype(np.int32)
+
+
+def _chunks(sizes: np.ndarray) -> list[np.ndarray]:
+    """The indexes of consecutive items that together have about SHINGLES_PER_CHUNK shingles."""
+    heads = np.flatnonzero(changes(offsets_of(sizes)[:-1] // SHINGLES_PER_CHUNK))
+    return np.split(np.arange(len(sizes)), heads[1:])
+
+
+def _middle_maxima(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Between each two borders, the index of the greatest value; of several, the middle one."""
+    greatest = np.repeat(np.maximum.reduceat(values, borders[:-1]), np.diff(borders))
+    found = np.flatnonzero(values == greatest)
+    bounds = np.searchsorted(found, borders)
+    return found[(bounds[:-1] + bounds[1:]) // 2]

@@ -37,7 +37,7 @@ from uptake.llm import arrays
 from uptake.llm.buckets import Records, with_earliest_holders
 from uptake.llm.compact_windows import cartesian_windows, join_windows
 from uptake.llm.corpus import stored, texts_with_originals
-from uptake.llm.excerpt_index import ExcerptIndex
+from uptake.llm.excerpt_index import SHINGLES_PER_CHUNK, Asks, ExcerptIndex
 from uptake.operators.distribution import lookup, shuffle_partitions
 
 # A low guess, used only to choose the number of buckets.
@@ -346,27 +346,46 @@ def _surroundings(rows: Iterable[dict], matching: Matching) -> Iterator[tuple]:
 
 
 def _search_tiles(rows: Iterable[dict], matching: Matching) -> Iterator[tuple]:
-    """Each asking window with the place of its tile's earliest matching holder, and the match."""
+    """Each asking window with the place of its tile's earliest matching holder, and the match.
+
+    Most tiles are tiny, so they are gathered until they fill a chunk and then searched together.
+    """
+    holders, groups, asking, size = [], [], defaultdict(list), 0
     for (key, _), tile in groupby(rows, itemgetter("key", "tile")):
-        earliest, asking = {}, defaultdict(list)
-        for row in tile:
-            earliest.setdefault(row["shingles"], (row["doc_id"], [row["first"], row["last"]]))
-            if row["asks"]:
-                first, last = row["first"] - row["start"], row["last"] - row["start"]
-                asking[row["doc_id"], row["shingles"], first, last].append(row["start"])
-        sources, places = zip(*earliest.values())
-        excerpts = [np.frombuffer(shingles, np.uint64) for shingles in earliest]
-        index = ExcerptIndex(excerpts, matching.min_shingles, matching.similarity)
-        for (doc_id, shingles, first, last), offsets in asking.items():
-            ours = np.frombuffer(shingles, np.uint64)
-            found = (
-                (other, *match)
-                for other in index.partners(ours, first, last, bisect_left(sources, doc_id))
-                for match in _similar(ours, excerpts[other], matching, around=(first, last))
-            )
-            for (other, start, end, similarity), offset in product(islice(found, 1), offsets):
-                match = doc_id, offset + start, offset + end, sources[other], similarity
-                yield key, offset + first, offset + last, places[other], *match
+        numbers = {}
+        for doc_id, windows in groupby(tile, itemgetter("doc_id")):
+            before = len(holders)
+            for row in windows:
+                number = numbers.setdefault(row["shingles"], len(holders))
+                if number == len(holders):
+                    excerpt = np.frombuffer(row["shingles"], np.uint64)
+                    holders.append((excerpt, doc_id, [row["first"], row["last"]]))
+                    size += len(excerpt)
+                if row["asks"]:
+                    first, last = row["first"] - row["start"], row["last"] - row["start"]
+                    asking[number, first, last, before].append((key, doc_id, row["start"]))
+                    size += 1
+        groups.append(len(numbers))
+        if size >= SHINGLES_PER_CHUNK:
+            yield from _search(holders, groups, asking, matching)
+            holders, groups, asking, size = [], [], defaultdict(list), 0
+    yield from _search(holders, groups, asking, matching)
+
+
+def _search(
+    holders: list[tuple], groups: list[int], asking: dict[tuple, list], matching: Matching
+) -> Iterator[tuple]:
+    """The rows of `_search_tiles` for some tiles, whose numbers of holders are in `groups`."""
+    if not asking:
+        return
+    excerpts, sources, places = zip(*holders)
+    index = ExcerptIndex(excerpts, matching.min_shingles, matching.similarity, groups)
+    asks = list(asking)
+    for ask, other, start, end, similarity in index.earliest_matches(Asks(*np.array(asks).T)):
+        _, first, last, _ = asks[ask]
+        for key, doc_id, offset in asking[asks[ask]]:
+            match = doc_id, offset + start, offset + end, sources[other], similarity
+            yield key, offset + first, offset + last, places[other], *match
 
 
 def _cut(
@@ -407,13 +426,12 @@ def _passages(
 
 
 def _similar(
-    ours: np.ndarray, theirs: np.ndarray, matching: Matching, around: tuple[int, int] | None = None
+    ours: np.ndarray, theirs: np.ndarray, matching: Matching
 ) -> Iterator[tuple[int, int, float]]:
     """Ranges of our shingles that are similar enough to a range of theirs, with the similarity.
 
     A range runs from one common shingle to another. If it falls short, or has a gap that could be
-    a passage of its own, it is split where the two texts part for longest. With `around`, only
-    a range that holds those two of our shingles is looked for.
+    a passage of its own, it is split where the two texts part for longest.
     """
     distinct, places = np.unique(theirs, return_index=True)
     found = np.searchsorted(distinct, ours).clip(max=len(distinct) - 1)
@@ -432,8 +450,6 @@ def _similar(
         start, end, matched = here[first], here[last] + 1, there[first : last + 1]
         if end - start < matching.min_shingles:
             continue
-        if around and not (start <= around[0] and around[1] < end):
-            continue
         breaks = gaps[first:last]
         if breaks.max(initial=0) <= matching.min_shingles:
             a = set(ours[start:end].tolist())
