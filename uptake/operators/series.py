@@ -27,15 +27,25 @@ from uptake.functions.periods import (
     seconds_between,
     whole_seconds,
 )
-from uptake.operators.distribution import lookup, materialize
+from uptake.operators.distribution import by_day, lookup, materialize
 from uptake.schemas import field_key, series_key
 
 
-def current_points(log: DataFrame) -> DataFrame:
-    """One row for each series, field and time: the last write wins, field by field."""
-    others = set(log.columns) - {*field_key(log), "ts", "value", "seq"}
+def by_time(log: DataFrame, *ignored_tags: str) -> DataFrame:
+    """Add `day`, and arrange the rows `by_day` so that those of one series and time meet."""
+    key = series_key(log.drop(*ignored_tags))
+    return by_day(log.withColumn("day", day_of("ts")), "ts", *key)
+
+
+def current_points(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row for each series, field and time: the last write wins, field by field.
+
+    Only writes that agree in the `within` columns compete. Naming the `day` of a log that is
+    arranged by it saves the shuffle.
+    """
+    others = set(log.columns) - {*field_key(log), *within, "ts", "value", "seq"}
     carried = (F.max_by(name, "seq").alias(name) for name in sorted(others))
-    return _resolve(log, *carried).select(*log.columns)
+    return _resolve(log, *carried, within=within).select(*log.columns)
 
 
 def count_rewrites(log: DataFrame) -> DataFrame:
@@ -51,8 +61,8 @@ def count_writes(log: DataFrame) -> DataFrame:
     return _resolve(log, F.count("*").alias("n_writes")).select(*log.columns, "n_writes")
 
 
-def _resolve(log: DataFrame, *also: Column) -> DataFrame:
-    return log.groupBy(*field_key(log), "ts").agg(
+def _resolve(log: DataFrame, *also: Column, within: Sequence[str] = ()) -> DataFrame:
+    return log.groupBy(*field_key(log), "ts", *within).agg(
         F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"), *also
     )
 
@@ -81,16 +91,22 @@ def effect_of_merge(log: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def merge_hosts(*sources: DataFrame) -> DataFrame:
+def merge_hosts(
+    *sources: DataFrame, last: Column | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """One row for each point whichever host reported it, and whether the readings `conflict`.
 
     The winner comes from the earliest of the sources; then it has the least host, null last, and
-    then the greatest value.
+    then the greatest value. Readings for which `last` holds count as a source after all others.
+    `within` is as in `current_points`.
     """
     ranked = (source.withColumn("priority", F.lit(n)) for n, source in enumerate(sources))
     readings = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ranked)
-    key = [*field_key(readings.drop("host")), "ts"]
-    best = (F.max(F.when(F.col("priority") == n, F.col("value"))) for n in range(len(sources)))
+    priority = F.col("priority")
+    if last is not None:
+        readings = readings.withColumn("priority", F.when(last, len(sources)).otherwise(priority))
+    key = [*field_key(readings.drop("host")), "ts", *within]
+    best = (F.max(F.when(priority == n, F.col("value"))) for n in range(len(sources) + 1))
     by_host = readings.groupBy(*key, "host").agg(
         F.min("priority").alias("priority"),
         F.coalesce(*best).alias("best"),
@@ -99,13 +115,15 @@ def merge_hosts(*sources: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
     )
     winner = F.min(F.struct("priority", F.isnull("host").alias("is_unnamed"), "host", "best"))
-    return by_host.groupBy(*key).agg(
+    # Spark finds these groups by sorting, which a leading hash makes cheap.
+    merged = by_host.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(
         winner["best"].alias("value"),
         winner["host"].alias("host"),
         F.sum("n").alias("n_readings"),
         F.count("*").alias("n_hosts"),
         (F.min("least") != F.max("greatest")).alias("conflict"),
     )
+    return merged.select(*merged.drop("_hash", *within).columns, *within)
 
 
 def recency(earliest: bool = False) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from uptake.operators import aggregates, series
 from uptake.operators.distribution import materialize
@@ -12,7 +13,7 @@ from uptake.plans.archive import quarantine_lines
 from uptake.plans.ingest import decoded_points, merge_backlog
 from uptake.sources import metric_files
 from uptake.sources.metric_files import FileChoice
-from uptake.sources.point_store import PointStore, with_day
+from uptake.sources.point_store import PointStore, with_day, without_overridden
 from uptake.sources.tables import Table, replace_table
 
 SETTLED_FILES = FileChoice(settle=timedelta(milliseconds=50))
@@ -37,11 +38,15 @@ def merge_collectors(
     merge_backlog(messages, store, f"{quarantine}/messages", decoding)
     lines = metric_files.chosen_lines(spark, drop_folder, choice, run_time)
     parsed = quarantine_lines(metric_files.parse_lines(lines), f"{quarantine}/lines")
-    history = series.merge_hosts(
-        series.current_points(PointStore(spark, store).points()).drop("seq"),
-        metric_files.line_points(metric_files.sound_files_only(parsed)).drop("file_name"),
-    )
-    return replace_table(with_day(history), output, ["day"])
+    dropped = metric_files.line_points(metric_files.sound_files_only(parsed), "line_number")
+    # Each line is a reading of its own, so it shares the store's shuffle but overwrites nothing.
+    origin = "file_name", "line_number"
+    dropped = dropped.withColumns({"_line": F.struct(*origin), "seq": F.lit(0)}).drop(*origin)
+    rows = PointStore(spark, store).writes().unionByName(dropped, allowMissingColumns=True)
+    log = without_overridden(series.by_time(rows, "host"))
+    readings = series.current_points(log, within=["day", "_line"])
+    history = series.merge_hosts(readings, last=F.col("_line").isNotNull(), within=["day"])
+    return replace_table(history, output, ["day"], arranged=True)
 
 
 def condense_feed(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake.operators.distribution import cached
 from uptake.operators.messages import Decoding, decode, rejected, to_points, without_used_text
-from uptake.operators.series import current_points
+from uptake.operators.series import by_time, current_points
 from uptake.schemas import MESSAGES
 from uptake.sources.point_store import PointStore
 from uptake.sources.tables import WRITE_COLUMNS, Batch, Part, Table
@@ -61,7 +61,8 @@ def merge_backlog(
     the folders of the write, which becomes visible all at once.
     """
     with decoded_points(messages, quarantine, decoding) as points:
-        return PointStore(messages.sparkSession, store).merge(current_points(points))
+        incoming = current_points(by_time(points), within=["day"])
+        return PointStore(messages.sparkSession, store).merge(incoming, arranged=True)
 
 
 def replay_quarantine(

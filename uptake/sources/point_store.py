@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from uptake.functions.periods import as_utc, day_of
-from uptake.operators.distribution import join_on_key
+from uptake.operators.distribution import join_on_key, whole_group
 from uptake.schemas import POINTS, field_key
 from uptake.sources.tables import WRITE_COLUMNS, Part, Table, new_label, scattered
 
@@ -21,6 +21,14 @@ def with_day(rows: DataFrame, time_column: str = "ts") -> DataFrame:
     return rows.withColumn("day", day_of(time_column))
 
 
+def without_overridden(writes: DataFrame) -> DataFrame:
+    """The log among a store's `writes`. Rows from elsewhere, without `written`, all stay."""
+    point = whole_group("day", "ts", *field_key(writes))
+    overridden = F.col("written") < F.max("_merged_at").over(point)
+    marked = writes.withColumn("overridden", F.coalesce(overridden, F.lit(False)))
+    return marked.where(~F.col("overridden")).drop("overridden", "written", "_merged_at")
+
+
 class PointStore(Table):
     """Points as they were written.
 
@@ -48,17 +56,25 @@ class PointStore(Table):
         """The rows in some folders that no merge has overridden; among these, `seq` decides."""
         return self._marked(parts).where(~F.col("overridden")).drop("overridden")
 
+    def writes(self) -> DataFrame:
+        """All rows, for a job that shuffles them anyway and then takes `without_overridden`."""
+        rows = self.scan(self.parts())
+        merged_at = F.when(F.col("write").startswith(MERGE), F.col("written")).alias("_merged_at")
+        key = field_key(rows.drop("write", "day"))
+        return rows.select(*key, "value", "ts", "seq", "written", merged_at)
+
     def add_writes(self, log: DataFrame) -> None:
         """Append points under their own `seq`, except for the writes that are stored already."""
         self.append_new(with_day(log), ["seq", *field_key(log), "ts"])
 
-    def merge(self, incoming: DataFrame) -> list[Part]:
+    def merge(self, incoming: DataFrame, arranged: bool = False) -> list[Part]:
         """Make each incoming point the current one, and return the folders of this write.
 
         Nothing stored is read or rewritten; compaction does that in its own time.
         """
         write = new_label(MERGE)
-        self.append(with_day(incoming.withColumn("seq", F.lit(MERGED_SEQ).cast("bigint"))), write)
+        rows = with_day(incoming.withColumn("seq", F.lit(MERGED_SEQ).cast("bigint")))
+        self.append(rows, write, arranged)
         return self.parts_of(write)
 
     def compact(self, days: Collection[str] | None = None) -> None:
