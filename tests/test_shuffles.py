@@ -74,3 +74,20 @@ def test_a_history_is_merged_in_one_shuffle(spark, log, plans, tmp_path):
     ]
     of_damaged_names = plans["out"].count("Exchange hashpartitioning(file_name")
     assert shuffles(plans["out"]) - of_damaged_names == shuffles(plans["store"]) == 1
+
+
+def test_a_daily_rollup_is_built_and_refreshed_in_one_shuffle_each(
+    spark, log, plans, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(maintenance, "BROADCAST_LIMIT_BYTES", 0, raising=False)
+    maintenance.build_daily_rollup(log, tmp_path / "daily")
+    assert shuffles(plans["daily"]) == 1
+    changed = log_of(spark, [point(MONDAY, 7, org="a")]).withColumn("seq", F.lit(999))
+    daily = maintenance.refresh_daily_rollup(log.union(changed), changed, tmp_path / "daily")
+    assert shuffles(plans["daily"]) == 1
+    assert rows_of(daily.read(), "org", "touched", "n_points", "sum_value") == [
+        ("a", False, 24, 48),
+        ("a", True, 24, 53),
+        ("b", False, 24, 48),
+        ("b", False, 24, 48),
+    ]

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators.aggregates import SUMMARY_FIGURES, summarise
-from uptake.operators.distribution import join_on_key
+from uptake.operators.distribution import (
+    BROADCAST_LIMIT_BYTES,
+    by_day,
+    estimated_bytes,
+    whole_group,
+)
 from uptake.operators.series import count_rewrites, current_points
 from uptake.operators.usage import usage_history
 from uptake.schemas import field_key
@@ -36,7 +41,7 @@ def tidy(spark: SparkSession, path: str) -> list[str]:
 
 def build_daily_rollup(log: DataFrame, rollup: str) -> KeyedTable:
     """Summarise a log for each series, field and day. `touched` is false until a refresh."""
-    return _store_daily_rollup(with_day(log), rollup, touched=False)
+    return _store_daily_rollup(by_day(with_day(log), *field_key(log)), rollup, touched=False)
 
 
 def refresh_daily_rollup(log: DataFrame, changed: DataFrame, rollup: str) -> KeyedTable:
@@ -51,18 +56,28 @@ def refresh_daily_rollup(log: DataFrame, changed: DataFrame, rollup: str) -> Key
     # The days travel as text, since PySpark cannot make literals of very early dates.
     days = [day for (day,) in changed.select(F.col("day").cast("string")).distinct().collect()]
     dated = log if "day" in log.columns else with_day(log)
-    affected = join_on_key(
-        dated.where(F.col("day").isin(days)), changed.select(*key).distinct(), key, "left_semi"
+    dated, marks = dated.where(F.col("day").isin(days)), changed.select(*key)
+    if estimated_bytes(changed) <= BROADCAST_LIMIT_BYTES:
+        hashes = F.broadcast(marks.select(F.xxhash64(*key).alias("_hash")).distinct())
+        dated = dated.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    # The changed keys travel with the points, so finding and summarising these is one shuffle.
+    both = dated.unionByName(marks.withColumn("_mark", F.lit(True)), allowMissingColumns=True)
+    affected = (
+        by_day(both, *field_key(log))
+        .withColumn("_is_affected", F.max("_mark").over(whole_group(*key)))
+        .where("_is_affected AND _mark IS NULL")
+        .drop("_is_affected", "_mark")
     )
     return _store_daily_rollup(affected, rollup, touched=True)
 
 
 def _store_daily_rollup(log: DataFrame, rollup: str, touched: bool) -> KeyedTable:
+    """Upsert the summaries of a log that is arranged `by_day` and field."""
     key = [*field_key(log), "day"]
-    rows = summarise(current_points(log), ["day"]).select(*key, *SUMMARY_FIGURES)
+    rows = summarise(current_points(log, within=["day"]), ["day"]).select(*key, *SUMMARY_FIGURES)
     rows = rows.withColumn("touched", F.lit(touched))
     table = KeyedTable(log.sparkSession, rollup, rows.schema, key, partition_by=["day"])
-    table.upsert(rows)
+    table.upsert(rows, arranged=True)
     return table
 
 

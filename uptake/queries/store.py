@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.periods import MINUTE, WEEK, instant
 from uptake.operators import coverage, messages, series
-from uptake.operators.distribution import materialize
+from uptake.operators.distribution import cached, materialize
 from uptake.operators.projects import reading
 from uptake.plans import archive, dashboards, maintenance, retention
 from uptake.queries.settings import RUN_TIME
@@ -119,7 +119,8 @@ def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily summary, then update just the rows that the feed's messages touch."""
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "rollup")
     maintenance.build_daily_rollup(inputs.points, out / "daily")
-    incoming = series.current_points(messages.to_points(messages.decode(inputs.messages)))
-    incoming = materialize(incoming, "incoming")
+    with cached(messages.to_points(messages.decode(inputs.messages))) as decoded:
+        incoming = series.current_points(series.by_time(decoded), within=["day"])
+        incoming = materialize(incoming.drop("day"), "incoming")
     log = series.overlay(inputs.points, incoming)
     return maintenance.refresh_daily_rollup(log, incoming, out / "daily").read()

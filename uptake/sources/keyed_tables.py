@@ -56,9 +56,9 @@ class KeyedTable:
         near = changes.where(_in_ranges(sorted(slots)))
         return self._newest(join_on_key(near, keys.distinct(), keys.columns, "left_semi"))
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, arranged: bool = False) -> None:
         """Store rows, at most one for each key, in the place of those with the same key."""
-        self.changes.append(self._stamped(rows, F.lit(False)), batch)
+        self.changes.append(self._stamped(rows, F.lit(False)), batch, arranged)
 
     def revise(self, before: DataFrame, after: DataFrame, batch: Batch | None = None) -> None:
         """Turn the stored rows `before` into the rows `after`, writing only what differs."""
