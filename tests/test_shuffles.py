@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import MONDAY, feed_of, log_of, payload, physical_plan, point, rows_of
 from uptake.operators import distribution, series
 from uptake.plans import history, maintenance
+from uptake.queries.store import write_metric_files
 from uptake.sources.point_store import without_overridden
 
 HOURS = [MONDAY + timedelta(hours=hour) for hour in range(48)]
@@ -91,3 +92,10 @@ def test_a_daily_rollup_is_built_and_refreshed_in_one_shuffle_each(
         ("b", False, 24, 48),
         ("b", False, 24, 48),
     ]
+
+
+def test_the_lines_of_an_archive_take_one_shuffle(spark, log, plans, tmp_path):
+    log.write.parquet(str(tmp_path / "points.parquet"))
+    tally = write_metric_files(spark, tmp_path)
+    assert rows_of(tally, "n_lines", "n_values", "value_sum") == [(48, 48, 96)] * 2
+    assert shuffles(plans["archive"]) == 1

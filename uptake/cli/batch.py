@@ -350,8 +350,9 @@ def backfill_usage(spark: SparkSession, args: Namespace) -> None:
 )
 def write_archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the store as metric text files."""
-    points = series.current_points(PointStore(spark, args.store).points())
-    archive.write_archive(points, args.output, args.quarantine, args.lines_per_file)
+    log = series.by_time(PointStore(spark, args.store).points())
+    points = series.current_points(log, within=["day"])
+    archive.write_archive(points, args.output, args.quarantine, args.lines_per_file, arranged=True)
 
 
 @COMMANDS.add(

@@ -24,9 +24,13 @@ class Metric:
     ts: datetime
 
 
-def merge_fields(points: DataFrame) -> DataFrame:
-    """One metric for each series and time, with a `fields` map in the order of the names."""
-    metrics = gather(points, [*series_key(points), "ts"], F.struct("field", "value"), "fields")
+def merge_fields(points: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One metric for each series and time, with a `fields` map in the order of the names.
+
+    Points that are arranged `by_time` stay in their tasks if `within` names their `day`.
+    """
+    key = [*series_key(points), "ts", *within]
+    metrics = gather(points, key, F.struct("field", "value"), "fields", arranged=bool(within))
     return metrics.withColumn("fields", F.map_from_entries("fields"))
 
 

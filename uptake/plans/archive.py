@@ -44,16 +44,21 @@ def export_lines(messages: DataFrame, output: str, decoding: Decoding = Decoding
 
 
 def write_archive(
-    points: DataFrame, archive: str, quarantine: str, lines_per_file: int = LINES_PER_FILE
+    points: DataFrame,
+    archive: str,
+    quarantine: str,
+    lines_per_file: int = LINES_PER_FILE,
+    arranged: bool = False,
 ) -> Table:
     """Replace an archive with current points, in files of one measurement, one day and a size.
 
     Points that no line can hold replace the content of the quarantine table, which is returned.
+    Points that are `arranged` by `series.by_time` are not shuffled again.
     """
-    tags = tag_names(points)
+    tags, within = tag_names(points), ["day"] if arranged else []
     judged = points.withColumn("reason", why_unwritable(tags))
-    unwritable = replace_table(judged.where("reason IS NOT NULL"), quarantine)
-    lines = merge_fields(judged.where("reason IS NULL").drop("reason")).select(
+    unwritable = replace_table(judged.where("reason IS NOT NULL").drop(*within), quarantine)
+    lines = merge_fields(judged.where("reason IS NULL").drop("reason"), within).select(
         format_line(tags).alias("line"),
         F.url_encode("measurement").alias("measurement"),
         day_of("ts").alias("day"),
@@ -65,7 +70,7 @@ def write_archive(
         file_format="csv",
         options={**VERBATIM_LINES, "maxRecordsPerFile": str(lines_per_file)},
     )
-    files.replace(lines)
+    files.replace(lines, arranged=arranged)
     return unwritable
 
 

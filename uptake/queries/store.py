@@ -102,7 +102,8 @@ def align_series_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the store as text files split by measurement, day and size, and tally them."""
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark, "archive")
-    archive.write_archive(series.current_points(inputs.points), out / "archive", out / "quarantine")
+    points = series.current_points(series.by_time(inputs.points), within=["day"])
+    archive.write_archive(points, out / "archive", out / "quarantine", arranged=True)
     return archive.describe_archive(archive.read_archive(spark, out / "archive"))
 
 
