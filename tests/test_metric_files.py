@@ -27,7 +27,7 @@ from uptake.sources import metric_files
 from uptake.sources.metric_files import FileChoice, line_points, parse_lines
 from uptake.sources.point_store import PointStore
 from uptake.sources.tables import Table
-from uptake.streaming.folders import watch_folder, with_ignored_files
+from uptake.streaming.folders import _WaitingFiles, watch_folder, with_ignored_files
 
 NAME = r"(?:[^,= \\]|\\[,= \\])+"
 VALUE = r'-?\d+i|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|"(?:[^"\\]|\\.)*"'
@@ -250,3 +250,26 @@ def test_a_merged_history_prefers_the_store_and_shows_conflicts(spark, tmp_path)
         ("stars", 2, "a", 3, 2, True),
     ]
     assert len(list(folder.iterdir())) == 3
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    folder, done, errors, tables, progress = (tmp_path / name for name in "idetp")
+    lay_out(folder, {f"{number}.out": "m a=1 1" for number in range(2100)})
+    job = watch_folder(spark, folder, done, errors, tables)
+    job.drain(str(progress))
+    assert rows_of(job.read(), "outcome", "n_points") == [("finished", 1)] * 2100
+    assert len(list(done.iterdir())) == 2100
+    assert len(Table(spark, tables / "ledger").parts()) == 1
+
+
+def test_a_backlog_is_listed_once_and_a_file_that_changes_meanwhile_waits(tmp_path):
+    def next_batch():
+        (partition,) = reader.partitions({}, reader.latestOffset())
+        return [name for name, *_ in reader.read(partition)]
+
+    for age, name in enumerate(["a.out", "b.out", "c.out"], 1):
+        os.utime(lay_out(tmp_path, {name: "m a=1 1"}) / name, (age, age))
+    reader = _WaitingFiles(f"file:{tmp_path}", FileChoice(), None, max_bytes=1)
+    assert next_batch() == ["a.out"]
+    lay_out(tmp_path, {"b.out": "m a=22 1"})
+    assert [next_batch() for _ in range(5)] == [[], ["c.out"], ["a.out"], ["c.out"], ["b.out"]]

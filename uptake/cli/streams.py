@@ -22,10 +22,13 @@ from uptake.streaming.runner import MAX_FILES_PER_BATCH, Job, watch
 
 COMMANDS = options.Commands()
 
-PACE = (
+TIMING = (
     required("--checkpoint", "folder in which progress is saved"),
     option("--drain", "stop once everything that has arrived is stored", action="store_true"),
     duration("--flush", "time between batches", "10s"),
+)
+PACE = (
+    *TIMING,
     option("--max-files", "most files in a batch", type=int, default=MAX_FILES_PER_BATCH),
 )
 LIVE_TABLE = (FEED, OUTPUT, *PACE, *DECODING)
@@ -76,7 +79,8 @@ def stream_publish(spark: SparkSession, args: Namespace) -> None:
     required("--errors", "folder for the files that have a bad line"),
     *options.file_options(),
     OUTPUT,
-    *PACE,
+    *TIMING,
+    option("--max-files", "most files in a batch, which otherwise ends at 256 MiB", type=int),
 )
 def watch_folder(spark: SparkSession, args: Namespace) -> None:
     """Store metric text files as they appear, then move them away."""

@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,14 @@ from uptake.sources.filesystem import Folder, open_in_task
 from uptake.sources.metric_files import FILES, FileChoice
 from uptake.sources.point_store import with_day
 from uptake.sources.tables import Batch, Table
-from uptake.streaming.runner import MAX_FILES_PER_BATCH, Job
+from uptake.streaming.runner import Job
 
 LEDGER = f"{FILES}, outcome string, n_bad_lines bigint"
 
+# Each batch has a fixed cost, so it is filled by size. Opening a file counts as some bytes more.
+MAX_BYTES_PER_BATCH, OPEN_COST_BYTES = 256 * 2**20, 4096
+FILES_PER_TASK = 2000
+
 
 class DroppedFiles(DataSource):
     """A stream of the FILES that wait in a folder, for a job that moves each batch's files away.
@@ -35,39 +41,50 @@ class DroppedFiles(DataSource):
         return FILES
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        folder, take, ignore, settle, max_files = json.loads(self.options["wanted"])
+        folder, take, ignore, settle, max_files, max_bytes = json.loads(self.options["wanted"])
         choice = FileChoice(take, ignore, timedelta(seconds=settle))
-        return _WaitingFiles(folder, choice, max_files or None)
+        return _WaitingFiles(folder, choice, max_files or None, max_bytes)
 
 
 class _WaitingFiles(DataSourceStreamReader):
-    """An offset lists its batch's files, the oldest first, so a repeated batch gets the same."""
+    """An offset lists its batch's files, the oldest first, so a repeated batch gets the same.
+
+    The folder is listed again only when all files of the last listing have been handed out.
+    """
 
-    def __init__(self, folder: str, choice: FileChoice, max_files: int | None):
-        self.folder, self.choice, self.max_files = folder, choice, max_files
+    def __init__(self, folder: str, choice: FileChoice, max_files: int | None, max_bytes: int):
+        self.folder, self.choice = folder, choice
+        self.max_files, self.max_bytes = max_files, max_bytes
+        self.backlog = deque()
 
     def initialOffset(self) -> dict:
         return {"files": []}
 
     def latestOffset(self) -> dict:
-        waiting = sorted(
-            (entry.mtime_ns, name, entry.size)
-            for name, entry in metric_files.entries_of(self.folder, deep=self.choice.reaches(1))
-            if entry.is_file and self.choice.fits(name) and self.choice.is_settled(entry.mtime_ns)
-        )
-        files = [(name, size, modified) for modified, name, size in waiting[: self.max_files]]
+        self.backlog = self.backlog or deque(sorted(self._waiting()))
+        files, load = [], 0
+        while self.backlog and load < self.max_bytes and len(files) != self.max_files:
+            modified, name, size = self.backlog.popleft()
+            files.append((name, size, modified))
+            load += size + OPEN_COST_BYTES
         return {"files": files, "listing": uuid.uuid4().hex} if files else self.initialOffset()
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(end["files"])]
+        return list(map(InputPartition, list(batched(end["files"], FILES_PER_TASK)) or [()]))
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        """Leaves out what has been moved away since the listing, by this job or by its sender."""
+        """Leaves out what has been moved since the listing. A changed file waits for the next."""
         files, location = open_in_task(self.folder)
         for name, size, modified in partition.value:
-            if files.get_file_info(f"{location}/{name}").is_file:
+            entry = files.get_file_info(f"{location}/{name}")
+            if entry.is_file and (entry.size, entry.mtime_ns) == (size, modified):
                 yield name, size, modified
 
+    def _waiting(self) -> Iterator[tuple[int, str, int]]:
+        for name, entry in metric_files.entries_of(self.folder, deep=self.choice.reaches(1)):
+            if entry.is_file and self.choice.fits(name) and self.choice.is_settled(entry.mtime_ns):
+                yield entry.mtime_ns, name, entry.size
+
 
 def watch_folder(
     spark: SparkSession,
@@ -76,12 +93,14 @@ def watch_folder(
     error_folder: str,
     output: str,
     choice: FileChoice = FileChoice(),
-    max_files: int | None = MAX_FILES_PER_BATCH,
+    max_files: int | None = None,
+    max_bytes: int = MAX_BYTES_PER_BATCH,
 ) -> Job:
     """Store the points of each chosen file that appears, then move the file away.
 
     A file is stored whole or, if it has a bad line, not at all. Senders must write under another
-    name and rename, or never pause for as long as the choice's settle time.
+    name and rename, or never pause for as long as the choice's settle time. A batch ends once it
+    has `max_bytes` or, if given, `max_files`.
 
     `output` gets the tables `points` and `ledger`. Files are moved last, as the ledger says, so a
     batch that is repeated after a crash stores nothing twice and finishes the moves.
@@ -125,7 +144,8 @@ def watch_folder(
             .select("file_name", "outcome", "n_points", "value_sum", "n_bad_lines")
         )
 
-    wanted = watched.qualified, choice.take, choice.ignore, choice.settle.total_seconds(), max_files
+    settle = choice.settle.total_seconds()
+    wanted = watched.qualified, choice.take, choice.ignore, settle, max_files, max_bytes
     spark.dataSource.register(DroppedFiles)
     arrivals = spark.readStream.load(format=DroppedFiles.name(), wanted=json.dumps(wanted))
     return Job(arrivals, store_batch, read, is_queue=True)
