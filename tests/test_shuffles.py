@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import MONDAY, feed_of, log_of, payload, physical_plan, point, rows_of
-from uptake.operators import distribution, series
+from uptake.operators import distribution, repeats, series
 from uptake.plans import history, maintenance
 from uptake.queries.store import write_metric_files
 from uptake.sources.point_store import without_overridden
@@ -99,3 +99,16 @@ def test_the_lines_of_an_archive_take_one_shuffle(spark, log, plans, tmp_path):
     tally = write_metric_files(spark, tmp_path)
     assert rows_of(tally, "n_lines", "n_values", "value_sum") == [(48, 48, 96)] * 2
     assert shuffles(plans["archive"]) == 1
+
+
+def test_sparse_fields_are_thinned_out_in_one_shuffle_however_many_arrive(spark):
+    times = [MONDAY + timedelta(minutes=minute) for minute in range(30)]
+    sparse = [point(ts, 1, org=str(org)) for ts in times[::6] for org in range(20)]
+    last_kept = log_of(spark, [point(MONDAY, 1, org="0"), point(MONDAY, 1)])
+    kept = repeats.suppress_arrivals(log_of(spark, sparse), last_kept, rows_per_chunk=5)
+    expected = sorted((str(org), ts) for ts in times[::12] for org in range(20))[1:]
+    assert shuffles(physical_plan(kept)) == 1
+    assert rows_of(kept, "org", "ts") == expected
+    mixed = log_of(spark, sparse + [point(ts, 1) for ts in times])
+    kept = repeats.suppress_arrivals(mixed, last_kept, rows_per_chunk=5)
+    assert rows_of(kept, "org", "ts") == [(None, times[10]), (None, times[20]), *expected]

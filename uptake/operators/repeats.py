@@ -47,13 +47,26 @@ def suppress_arrivals(
     """The points that are kept when each field is taken in order of arrival, `seq`.
 
     `last_kept` holds the point that each field passed last before these arrived.
+
+    Only fields with more than `rows_per_chunk` points are cut up, so their list is short. Any other
+    is a single chunk, whose start is known.
     """
-    wait, blocked = whole_seconds(interval), with_even_blocks(points, "seq", rows_per_chunk)
+    wait, field = whole_seconds(interval), F.xxhash64(*field_key(points))
+    counts = points.groupBy(field).count().where(F.col("count") > rows_per_chunk)
+    dense = [hashed for hashed, _ in counts.collect()]
     # Without a number, the point passed last comes before all others and is not passed again.
     opening = last_kept.withColumns({"block": F.lit(0), "seq": F.lit(None)})
-    chunks = _in_chunks(blocked.unionByName(opening), "seq", "second")
-    chunks = _with_starts(chunks, wait, by_time=False)
-    return _walk(chunks, wait).dropna(subset="seq").select(*points.columns)
+
+    def chunks(blocked: DataFrame, chosen: Column) -> DataFrame:
+        return _in_chunks(blocked.unionByName(opening).where(chosen), "seq", "second")
+
+    whole = chunks(points.withColumn("block", F.lit(0)), ~field.isin(dense))
+    kept = _walk(whole.withColumn("due", F.lit(AT_ONCE)), wait)
+    if dense:
+        blocked = with_even_blocks(points.where(field.isin(dense)), "seq", rows_per_chunk)
+        pieces = _with_starts(chunks(blocked, field.isin(dense)), wait, by_time=False)
+        kept = kept.unionByName(_walk(pieces, wait))
+    return kept.dropna(subset="seq").select(*points.columns)
 
 
 def _in_chunks(points: DataFrame, *order: str) -> DataFrame:
