@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MONDAY, feed_of, log_of, payload, physical_plan, point, rows_of
 from uptake.operators import distribution, repeats, series
-from uptake.plans import history, maintenance
+from uptake.plans import history, maintenance, retention
 from uptake.queries.store import write_metric_files
 from uptake.sources.point_store import without_overridden
 
@@ -112,3 +112,12 @@ def test_sparse_fields_are_thinned_out_in_one_shuffle_however_many_arrive(spark)
     mixed = log_of(spark, sparse + [point(ts, 1) for ts in times])
     kept = repeats.suppress_arrivals(mixed, last_kept, rows_per_chunk=5)
     assert rows_of(kept, "org", "ts") == [(None, times[10]), (None, times[20]), *expected]
+
+
+def test_expiring_points_are_summarised_in_one_shuffle(spark, log, plans, tmp_path):
+    maintenance.load_points(log, tmp_path / "store")
+    tiers = retention.TieredStore(spark, tmp_path / "store", tmp_path / "summaries")
+    tiers.roll_up(HOURS[24].date(), HOURS[24].date() + timedelta(days=1), tmp_path / "q")
+    found = rows_of(tiers.read(), "tier", "n_points", "sum_value")
+    assert found == [("day", 24, 48)] * 2 + [("hour", 1, 2)] * 48
+    assert shuffles(plans["summaries"]) == 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.periods import DAY, HOUR, period_start, whole_seconds
 from uptake.operators.aggregates import SUMMARY_FIGURES, merge_summaries, summarise
-from uptake.operators.distribution import join_on_key, materialize
+from uptake.operators.distribution import by_day, join_on_key, materialize
 from uptake.operators.series import current_points
 from uptake.schemas import field_key
 from uptake.sources.point_store import PointStore, with_day
@@ -65,7 +65,7 @@ class TieredStore:
         else:
             rows = summarised(points)
         tier = F.when(is_daily, "day").otherwise("hour")
-        self.summaries.replace(rows.withColumn("tier", tier), stored)
+        self.summaries.replace(rows.withColumn("tier", tier), stored, arranged=not stored)
         self.raw.retire(expiring)
 
     def read(self) -> DataFrame:
@@ -94,7 +94,8 @@ class TieredStore:
 
     def _current(self, parts: list[Part]) -> DataFrame:
         log = self.raw.log(parts)
-        return with_day(current_points(log.select(*field_key(log), "value", "ts", "seq")))
+        dated = with_day(log.select(*field_key(log), "value", "ts", "seq"))
+        return current_points(by_day(dated, *field_key(dated)), within=["day"])
 
     def _compared(self, points: DataFrame, parts: list[Part]) -> tuple[DataFrame, DataFrame]:
         """The points, each with the summary that has `counted` its second, and the summaries."""
