@@ -121,3 +121,9 @@ def test_expiring_points_are_summarised_in_one_shuffle(spark, log, plans, tmp_pa
     found = rows_of(tiers.read(), "tier", "n_points", "sum_value")
     assert found == [("day", 24, 48)] * 2 + [("hour", 1, 2)] * 48
     assert shuffles(plans["summaries"]) == 1
+
+
+def test_a_log_is_compacted_in_one_shuffle(log, plans, tmp_path):
+    store = maintenance.write_compacted(log.union(log), tmp_path / "store")
+    assert rows_of(store.read(), "value", "n_rows", "n_values") == [(2, 4, 2)] * 96
+    assert shuffles(plans["store"]) == 1

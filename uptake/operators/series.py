@@ -48,11 +48,12 @@ def current_points(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return _resolve(log, *carried, within=within).select(*log.columns)
 
 
-def count_rewrites(log: DataFrame) -> DataFrame:
-    """The current points, with how many rows (`n_rows`) and distinct values each was given."""
-    key = [*field_key(log), "ts"]
+def count_rewrites(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The `current_points`, with how many rows (`n_rows`) and distinct values each was given."""
+    key = [*field_key(log), "ts", *within]
     by_value = log.groupBy(*key, "value").agg(F.max("seq").alias("seq"), F.count("*").alias("n"))
-    counted = _resolve(by_value, F.sum("n").alias("n_rows"), F.count("*").alias("n_values"))
+    counts = F.sum("n").alias("n_rows"), F.count("*").alias("n_values")
+    counted = _resolve(by_value, *counts, within=within)
     return counted.select(*log.columns, "n_rows", "n_values")
 
 

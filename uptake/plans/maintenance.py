@@ -10,7 +10,7 @@ from uptake.operators.distribution import (
     estimated_bytes,
     whole_group,
 )
-from uptake.operators.series import count_rewrites, current_points
+from uptake.operators.series import by_time, count_rewrites, current_points
 from uptake.operators.usage import usage_history
 from uptake.schemas import field_key
 from uptake.sources.keyed_tables import KeyedTable, open_stored
@@ -18,16 +18,16 @@ from uptake.sources.point_store import MERGE, PointStore, with_day
 from uptake.sources.tables import Table
 
 
-def load_points(log: DataFrame, store: str) -> PointStore:
+def load_points(log: DataFrame, store: str, arranged: bool = False) -> PointStore:
     """Make a log of points the content of a store."""
     points_store = PointStore(log.sparkSession, store)
-    points_store.replace(with_day(log))
+    points_store.replace(with_day(log), arranged=arranged)
     return points_store
 
 
 def write_compacted(log: DataFrame, store: str) -> PointStore:
     """Make the current points of a log, with their counts of rewrites, the content of a store."""
-    return load_points(count_rewrites(log), store)
+    return load_points(count_rewrites(by_time(log), within=["day"]), store, arranged=True)
 
 
 def tidy(spark: SparkSession, path: str) -> list[str]:
