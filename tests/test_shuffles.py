@@ -127,3 +127,12 @@ def test_a_log_is_compacted_in_one_shuffle(log, plans, tmp_path):
     store = maintenance.write_compacted(log.union(log), tmp_path / "store")
     assert rows_of(store.read(), "value", "n_rows", "n_values") == [(2, 4, 2)] * 96
     assert shuffles(plans["store"]) == 1
+
+
+def test_the_effect_of_a_merge_is_found_in_bounded_tasks(spark, log):
+    incoming = log_of(spark, [point(MONDAY, n, org=org) for n, org in enumerate("abc", 1)])
+    effect = series.effect_of_merge(log, incoming)
+    plan = physical_plan(effect)
+    assert shuffles(plan) == 1 and "Aggregate" not in plan.partition("Exchange")[2]
+    outcomes = dict(rows_of(effect.groupBy("outcome").count()))
+    assert outcomes == {"inserted": 1, "kept": 94, "unchanged": 1, "updated": 1}

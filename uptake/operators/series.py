@@ -85,8 +85,8 @@ def effect_of_merge(log: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     merged = incoming.select(*key, F.col("value").alias("new_value"))
     return (
-        log.unionByName(merged, allowMissingColumns=True)
-        .groupBy(*key)
+        by_time(log.unionByName(merged, allowMissingColumns=True))
+        .groupBy(*key, "day")
         .agg(F.max_by("value", "seq").alias("old_value"), F.max(new).alias("new_value"))
         .select(*key, F.coalesce(new, old).alias("value"), old, outcome.alias("outcome"))
     )
