@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import MONDAY, feed_of, log_of, payload, physical_plan, point, rows_of
-from uptake.operators import distribution, repeats, series
+from uptake.operators import distribution, rates, repeats, series
 from uptake.plans import history, maintenance, retention
 from uptake.queries.store import write_metric_files
 from uptake.sources.point_store import without_overridden
@@ -136,3 +136,11 @@ def test_the_effect_of_a_merge_is_found_in_bounded_tasks(spark, log):
     assert shuffles(plan) == 1 and "Aggregate" not in plan.partition("Exchange")[2]
     outcomes = dict(rows_of(effect.groupBy("outcome").count()))
     assert outcomes == {"inserted": 1, "kept": 94, "unchanged": 1, "updated": 1}
+
+
+def test_rates_are_reduced_only_in_bounded_tasks(log):
+    found = rates.derivative(log, timedelta(hours=1))
+    plan = physical_plan(found)
+    assert shuffles(plan) == plan.count(", 10), REPARTITION_BY_NUM") == 2
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert rows_of(found, "rate") == [(0,)] * 94

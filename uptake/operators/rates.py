@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.functions.periods import seconds_between, whole_seconds
+from uptake.functions.periods import period_start, seconds_between, whole_seconds
 from uptake.operators.aggregates import in_periods
-from uptake.operators.distribution import join_on_key
+from uptake.operators.distribution import join_on_key, task_count
 from uptake.operators.series import current_points, recency
 from uptake.schemas import field_key, series_key
 
@@ -60,12 +60,18 @@ def with_rates(ends: DataFrame, period: timedelta, max_roll_over: int = MAX_ROLL
 
 
 def derivative(log: DataFrame, period: timedelta, max_roll_over: int = MAX_ROLL_OVER) -> DataFrame:
-    """Each field's change per second in every period that has two samples to measure between."""
+    """Each field's change per second in every period that has two samples to measure between.
+
+    A well-compressed file holds millions of periods, too many for the task that reads it. So the
+    points are counted and dealt into tasks of a bounded size before they are reduced.
+    """
+    key, tasks = field_key(log), task_count(log, log.count())
+    ends = period_ends(log.repartition(*tasks, *key, period_start("ts", period)), period)
     return (
-        with_rates(period_ends(log, period), period, max_roll_over)
+        with_rates(ends.repartition(*tasks, *key), period, max_roll_over)
         .where(F.col("rate").isNotNull())
         .withColumnRenamed("last_ts", "to_ts")
-        .select(*field_key(log), "period_start", "from_ts", "to_ts", "rate")
+        .select(*key, "period_start", "from_ts", "to_ts", "rate")
     )
 
 
